@@ -94,7 +94,9 @@ def as_json(value: str) -> Column:
 
 def compact_json(text: str) -> Column:
     """JSON text rewritten on one line with non-ASCII characters unescaped; null if it is invalid."""
-    rewritten = _once(_parse(text, "STRING"), _json("v"))
+    # Spark's parser escapes emoji when it copies nested text. A variant spells them out again.
+    unescaped = r"IF(contains(c, r'\uD'), coalesce(to_json(try_parse_json(c)), c), c)"
+    rewritten = _once(_parse(text, "STRING"), f"transform(array({_json('v')}), c -> {unescaped})[0]")
     return F.when(F.expr(f"{text} = '{{}}'"), "{}").otherwise(rewritten)
 
 

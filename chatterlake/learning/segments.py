@@ -21,9 +21,9 @@ def chatter_segments(messages: DataFrame, segments: int = 5, seed: int = 7) -> D
             F.expr("count_if(is_sub) / count(*) AS sub_share"),
         )
     )
-    if habits.isEmpty():
-        return habits.withColumn("segment", F.lit(0))
     traits = F.expr("array(ln(messages), log1p(avg_len), emote_share, sub_share)")
+    if len(habits.select(traits).distinct().take(2)) < 2:
+        return habits.withColumn("segment", F.lit(0))
     points = habits.withColumn("traits", array_to_vector(traits))
     points = StandardScaler(withMean=True, inputCol="traits", outputCol="features").fit(points).transform(points)
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.02, predictionCol="segment").fit(points)

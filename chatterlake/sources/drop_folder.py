@@ -80,10 +80,9 @@ def _depth(spark: SparkSession, root: str) -> int:
 
 def _lines(reader, root: str, depth: int, file_set: FileSet) -> DataFrame:
     # A recursive listing passes over folders such as "_inbox", but Spark does list one that is named to it.
-    parent, _, name = files.literal(root).replace(",", r"\,").rpartition("/")
-    starts = [name, *(f"{name}/{'*/' * level}[_.]*" for level in range(depth - 1))]
+    hidden = ",".join(f"/{'*/' * level}[_.]*" for level in range(max(depth - 1, 1)))
     text = reader.options(recursiveFileLookup=True, pathGlobFilter=file_set.name, lineSep="\n")
-    lines = text.format("text").load(f"{parent}/{{{','.join(starts)}}}")
+    lines = text.format("text").load(f"{files.literal(root)}{{,{hidden}}}")
 
     segments = len([segment for segment in root.split("/") if segment])
     below_root = rf"regexp_replace(_metadata.file_path, r'\A([^/]++/++){{{segments}}}', '')"
