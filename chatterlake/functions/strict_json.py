@@ -1,113 +1,100 @@
-"""Strict, typed access to JSON text, built on ``from_json``.
+"""Strict, typed access to JSON text, built on ``from_json`` and the variant type.
 
-On its own ``from_json`` is too forgiving to validate a feed: it ignores whatever follows the first value, and
-it reads any value into a string column, so ``"5"`` and ``5`` look the same. Two small changes to the text fix
-that without leaving the JVM:
-
-* the text is parsed as the first item of a two-item array, which only works if it is exactly one value;
-* every string literal gets a leading tag, so a value that is read as text still shows its JSON type.
-
-``object_fields`` and ``object_entries`` return such *tagged* values, and the ``as_*`` functions read them.
+On its own ``from_json`` is too forgiving to validate a feed: it ignores whatever follows the first value, and it
+reads any value into a string column, so ``"5"`` and ``5`` look the same. Here the text is parsed as the first item
+of a two-item array, which only works if it is exactly one value, and fields are read as variants, which keep their
+JSON type. The ``as_*`` functions then turn such a variant into a plain column if its type fits.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TAG = "~"
-_STRING_BODY = r'((?:[^"\\]++|\\.)*+)'
+from chatterlake.schemas import Schema
+
 _OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'bad')"
+_BIGINT_MAX = 2**63 - 1
 
 
-def _parse(text: str, data_type: str) -> str:
-    """SQL for the tagged value that ``text`` spells, or null unless it is one valid value of that type."""
-    tagged = f"""regexp_replace({text}, r'"{_STRING_BODY}"', '"{_TAG}$1"')"""
-    wrapped = f"""concat('{{"items":[', {tagged}, ',null]}}')"""
-    parsed = f"from_json({wrapped}, 'items ARRAY<{data_type}>, bad STRING', {_OPTIONS})"
-    sound = "p.bad IS NULL AND size(p.items) = 2 AND p.items[1] IS NULL"
-    return f"transform(array({parsed}), p -> IF({sound}, p.items[0], NULL))[0]"
+def _let(value: str, body: str) -> str:
+    """SQL that evaluates ``value`` a single time and hands it to ``body`` under the name ``v``."""
+    return f"transform(array({value}), v -> {body})[0]"
 
 
-def _fields(text: str, names: Iterable[str]) -> str:
-    names = list(names)
-    tagged = ", ".join(f"`{_TAG}{name}`: STRING" for name in names)
-    plain = ", ".join(f"`{name}`: STRING" for name in names)
-    return f"CAST({_parse(text, f'STRUCT<{tagged}>')} AS STRUCT<{plain}>)"
+def _parse(text: str, data_type: str) -> str:
+    """SQL for the value that ``text`` spells, or null unless it is one valid value of that type."""
+    wrapped = f"""concat('{{"items":[', {text}, ',null],"end":true}}')"""
+    parsed = f"from_json({wrapped}, 'items ARRAY<{data_type}>, end BOOLEAN, bad STRING', {_OPTIONS})"
+    return _let(parsed, "IF(v.bad IS NULL AND v.end AND size(v.items) = 2, v.items[0], NULL)")
 
 
-def _string(value: str) -> str:
-    return f"IF(startswith({value}, '{_TAG}'), substring({value}, 2), NULL)"
+def _field(text: str, key: str) -> str:
+    return f"{_parse(text, f'STRUCT<`{key}`: VARIANT>')}.`{key}`"
 
 
-def _json(value: str) -> str:
-    quoted = f"trim(BOTH '[]' FROM to_json(array(substring({value}, 2))))"
-    untagged = f"""regexp_replace({value}, r'"{_TAG}{_STRING_BODY}"', '"$1"')"""
-    return f"IF(startswith({value}, '{_TAG}'), {quoted}, {untagged})"
+def _as(value: str, data_type: str) -> str:
+    # A cast alone would also turn "5" into a number and 5 into a string.
+    fits = {"string": "= 'STRING'", "boolean": "= 'BOOLEAN'", "double": "NOT IN ('STRING', 'BOOLEAN')"}
+    test = fits.get(data_type, "= 'BIGINT'")
+    return f"IF(schema_of_variant({value}) {test}, try_cast({value} AS {data_type}), NULL)"
 
 
-def _once(value: str, body: str) -> Column:
-    """Evaluate ``value`` a single time and hand it to ``body`` under the name ``v``."""
-    return F.expr(f"transform(array({value}), v -> {body})[0]")
+def json_value(text: str) -> Column:
+    """The value that the text spells, as a variant; null if the text is not exactly one JSON value."""
+    return F.expr(f"IF({text} = '{{}}', parse_json('{{}}'), {_parse(text, 'VARIANT')})")
 
 
-def object_fields(text: str, names: Iterable[str]) -> Column:
-    """A struct of the named fields, tagged; null unless the text is one JSON object."""
-    return F.expr(_fields(text, names))
+def object_fields(text: str, fields: Schema) -> Column:
+    """A struct of an object's fields, each read as 'variant' or 'string'; null unless the text is one object."""
+    members = ", ".join(f"`{name}`: {data_type}" for name, data_type in fields.items())
+    return F.expr(_parse(text, f"STRUCT<{members}>"))
 
 
 def object_entries(text: str) -> Column:
-    """An object's top-level ``(key, value)`` pairs, values tagged. A repeated key keeps its last value."""
+    """An object's top-level ``(key, value)`` pairs, values as variants. A repeated key keeps its last value."""
     is_last = "NOT array_contains(slice(map_keys(v), i + 2, size(v)), e.key)"
-    distinct = f"IF(size(array_distinct(map_keys(v))) = size(v), map_entries(v), filter(map_entries(v), (e, i) -> {is_last}))"
-    entries = f"transform({distinct}, e -> struct(substring(e.key, 2) AS key, e.value AS value))"
-    return _once(_parse(text, "MAP<STRING, STRING>"), entries)
+    has_repeats = "size(array_distinct(map_keys(v))) < size(v)"
+    entries = f"IF({has_repeats}, filter(map_entries(v), (e, i) -> {is_last}), map_entries(v))"
+    return F.expr(_let(_parse(text, "MAP<STRING, VARIANT>"), entries))
 
 
 def type_name(value: str) -> Column:
-    """The JSON type of a tagged value: string, number, boolean, null, array or object."""
+    """The JSON type of a variant: string, number, boolean, null, array or object."""
     return F.expr(
-        f"""CASE coalesce(left({value}, 1), 'n')
-            WHEN 'n' THEN 'null' WHEN '{_TAG}' THEN 'string' WHEN '{{' THEN 'object' WHEN '[' THEN 'array'
-            WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END"""
+        f"""CASE substring_index(schema_of_variant({value}), '<', 1)
+            WHEN 'VOID' THEN 'null' WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
+            WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END"""
     )
 
 
 def as_type(value: str, data_type: str) -> Column:
-    """A tagged value as a string, boolean, int, bigint or double; null if its JSON type does not fit."""
-    if data_type == "string":
-        return F.expr(_string(value))
-    if data_type == "boolean":
-        return F.expr(f"CASE {value} WHEN 'true' THEN true WHEN 'false' THEN false END")
-    return F.expr(f"try_cast({value} AS {data_type})")
+    """A variant as a string, boolean, int, bigint or double; null if its JSON type does not fit."""
+    return F.expr(_as(value, data_type))
 
 
 def as_identifier(value: str) -> Column:
-    """A tagged string, or the digits of a tagged integer."""
-    return F.expr(rf"coalesce({_string(value)}, IF({value} RLIKE r'\A-?[0-9]+\z', {value}, NULL))")
-
+    """A variant's string, or the digits of its integer. An integer beyond 64 bits is held as a decimal."""
+    is_huge = f"schema_of_variant({value}) LIKE 'DECIMAL(%,0)' AND abs(try_cast({value} AS DEC(38))) > {_BIGINT_MAX}"
+    return F.expr(f"IF(schema_of_variant({value}) IN ('STRING', 'BIGINT') OR {is_huge}, string({value}), NULL)")
 
-def as_json(value: str) -> Column:
-    """A tagged value of any type as compact JSON text, with all its keys in their order."""
-    return F.expr(_json(value))
 
+def field_as_json(text: str, key: str, raw: str) -> Column:
+    """An object's field of any type as compact JSON text, with its keys in their order.
 
-def compact_json(text: str) -> Column:
-    """JSON text rewritten on one line with non-ASCII characters unescaped; null if it is invalid."""
-    # Spark's parser escapes emoji when it copies nested text. A variant spells them out again.
-    unescaped = r"IF(contains(c, r'\uD'), coalesce(to_json(try_parse_json(c)), c), c)"
-    rewritten = _once(_parse(text, "STRING"), f"transform(array({_json('v')}), c -> {unescaped})[0]")
-    return F.when(F.expr(f"{text} = '{{}}'"), "{}").otherwise(rewritten)
+    ``raw``, the field read as a string, is that already, except that a JSON string has lost its quotes. Only in
+    that rare case is the text parsed again.
+    """
+    may_be_string = rf"""{text} RLIKE r'"\Q{key}\E"\s*:\s*"'"""
+    return F.expr(f"IF({may_be_string} AND {raw} IS NOT NULL, to_json({_field(text, key)}), {raw})")
 
 
 def json_string(text: str, key: str) -> Column:
     """An object's top-level field if it is a JSON string, else null."""
-    return _once(f"{_fields(text, [key])}.`{key}`", _string("v"))
+    return F.expr(_let(_field(text, key), _as("v", "string")))
 
 
 def json_uint(text: str, key: str) -> Column:
     """An object's top-level string or number if it is written only in digits and fits an int, else null."""
-    digits = rf"regexp_extract(v, r'\A{_TAG}?([0-9]+)\z', 1)"
+    is_digits = r"schema_of_variant(v) IN ('STRING', 'BIGINT') AND string(v) RLIKE r'\A[0-9]+\z'"
     # The parser reads -0 as 0. Spelling it -1 instead keeps the sign and changes no digits-only value.
     signed = rf"regexp_replace({text}, r'(:\s*)-0(?![0-9])', '$1-1')"
-    return _once(f"{_fields(signed, [key])}.`{key}`", f"try_cast(nullif({digits}, '') AS INT)")
+    return F.expr(_let(_field(signed, key), f"IF({is_digits}, try_cast(v AS INT), NULL)"))

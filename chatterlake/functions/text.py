@@ -5,6 +5,12 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SPAN = (
+    r"(?:(?:\A|/)[^:/]*+:|\G(?!\A),)"  # after a chunk's id, or after the span before
+    r"(?:[^/]*?,)??"  # pass over pieces that are no spans
+    r"([0-9]{1,9}+-[0-9]{1,9}+)(?![^,/])"
+)
+
 
 def extract_emotes(text: str = "text", spans: str = "emotes") -> Column:
     """The emote names that a span string points at, in the order written and with repeats.
@@ -13,11 +19,9 @@ def extract_emotes(text: str = "text", spans: str = "emotes") -> Column:
     Anything that is not such a span is skipped. A span is clipped at the end of the text, and a reversed one
     names the empty string. The result is never null.
     """
-    without_ids = rf"regexp_replace({spans}, r'/[^:/]*:?|\A[^:/]*:|\A[^:/]+', ',')"
-    ranges = rf"regexp_extract_all({without_ids}, r',([0-9]{{1,9}}-[0-9]{{1,9}})(?=,|\z)', 1)"
-    start, end = "int(substring_index(span, '-', 1))", "int(substring_index(span, '-', -1))"
-    name = f"substring(coalesce({text}, ''), {start} + 1, {end} - {start} + 1)"
-    return F.expr(f"IF({spans} <> '', transform({ranges}, span -> {name}), array())")
+    first, last = "int(substring_index(span, '-', 1))", "int(substring_index(span, '-', -1))"
+    name = f"substring(left(coalesce({text}, ''), {last} + 1), {first} + 1)"
+    return F.expr(f"IF({spans} <> '', transform(regexp_extract_all({spans}, r'{_SPAN}'), span -> {name}), array())")
 
 
 def words(text: str = "text") -> Column:

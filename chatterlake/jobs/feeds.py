@@ -1,6 +1,7 @@
 """Turn stored chat and heartbeats back into ordered feeds for consumers downstream."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from chatterlake import schemas
 from chatterlake.operators.ranking import number_as_stored, number_rows, sort_evenly
 from chatterlake.plans.parsing import keyed_records
-from chatterlake.session import for_each_concurrently
+from chatterlake.session import run_concurrently
 from chatterlake.sources import files
 from chatterlake.sources.stored import store
 
@@ -26,7 +27,7 @@ def publish_keyed(streams: Mapping[str, DataFrame], folder: str) -> None:
         ordered = sort_evenly(keyed_records(streams[name]), ["key", F.asc_nulls_last("ts")])
         store(ordered.select("key", "value"), f"{folder}/stream_name={name}")
 
-    for_each_concurrently(next(iter(streams.values())).sparkSession, publish, streams)
+    run_concurrently(next(iter(streams.values())).sparkSession, [partial(publish, name) for name in streams])
 
 
 def read_published(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ lets Spark read the document back in parallel too.
 
 import json
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from chatterlake.functions import strict_json
 from chatterlake.operators.ranking import number_rows
 from chatterlake.plans import reports
-from chatterlake.session import for_each_concurrently
+from chatterlake.session import run_concurrently
 from chatterlake.sources import files
 from chatterlake.sources.scratch import scratch_folder
 
@@ -50,7 +51,7 @@ def export_snapshot(gold: Mapping[str, DataFrame], path: str, note: str = DEFAUL
         lines = objects.selectExpr("concat(',', to_json(struct(*), map('ignoreNullFields', 'false')))")
         lines.write.text(f"{pieces}/{section}", compression="none")
 
-    for_each_concurrently(spark, render, SECTIONS)
+    run_concurrently(spark, [partial(render, section) for section in SECTIONS])
     with files.replacing(spark, path) as document:
         document.write(f'{{\n"generated_note":{json.dumps(note, ensure_ascii=False)}')
         for section in SECTIONS:

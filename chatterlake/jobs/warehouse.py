@@ -1,6 +1,7 @@
 """The stored warehouse: two Silver and seven Gold tables in one folder."""
 
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chatterlake import schemas
 from chatterlake.operators.joins import union_all
 from chatterlake.plans import gold, silver
-from chatterlake.session import for_each_concurrently
+from chatterlake.session import run_concurrently
 from chatterlake.sources.stored import StoredTable
 
 DEFAULT_DATABASE = "chatterlake"
@@ -95,7 +96,7 @@ def build_warehouse(
         table = warehouse.table(name)
         publish(name, table.arrange(cleaned[name]))
         stored = table.read()
-        for_each_concurrently(spark, lambda model: publish(model.__name__, model(stored)), _MODELS[name])
+        run_concurrently(spark, [partial(publish, model.__name__, model(stored)) for model in _MODELS[name]])
 
-    for_each_concurrently(spark, build_branch, cleaned)
+    run_concurrently(spark, [partial(build_branch, name) for name in cleaned])
     return warehouse

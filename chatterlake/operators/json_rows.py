@@ -1,5 +1,7 @@
 """Turn a column of JSON objects into typed columns."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,23 +15,34 @@ JSON_TEXT = "json"
 """A field type: any value, kept as JSON text."""
 
 
-def with_json_fields(rows: DataFrame, text: str, fields: Schema) -> DataFrame:
+def with_json_fields(rows: DataFrame, text: str, fields: Schema, watched: Sequence[str] = ()) -> DataFrame:
     """Add one column per field, null where it is absent or of the wrong type. Unknown fields are ignored.
 
-    Two flags come with them: ``is_object`` says that the text is exactly one JSON object, and ``is_mistyped``
-    that one of the fields holds a value of another type.
+    Flags come with them: ``is_object`` says that the text is exactly one JSON object, ``is_mistyped`` that a field
+    holds a value of another type, and ``has_<name>`` that a ``watched`` field is present, even as null.
     """
+    read_as = {name: "string" if kind == JSON_TEXT else "variant" for name, kind in fields.items()}
     # Spark copies a projection into every filter above it. It does not do so across a generator, so going
     # through this one-item array parses each text once.
-    parsed = rows.withColumn("_json", F.explode(F.array(strict_json.object_fields(text, fields))))
-    typed = parsed.withColumns({name: _read(f"_json.{name}", kind) for name, kind in fields.items()})
-    mistyped = " OR ".join(f"(_json.{name} IS NOT NULL AND {name} IS NULL)" for name in fields)
-    return typed.selectExpr("* EXCEPT (_json)", "_json IS NOT NULL AS is_object", f"{mistyped} AS is_mistyped")
-
-
-def _read(value: str, kind: str) -> Column:
+    parsed = rows.withColumn("_json", F.explode(F.array(strict_json.object_fields(text, read_as))))
+    typed = parsed.withColumns({name: _read(text, name, kind) for name, kind in fields.items()})
+    misfits = [
+        f"({name} IS NULL AND _json.{name} IS NOT NULL AND NOT is_variant_null(_json.{name}))"
+        for name, kind in fields.items()
+        if kind != JSON_TEXT
+    ]
+    return typed.selectExpr(
+        "* EXCEPT (_json)",
+        "_json IS NOT NULL AS is_object",
+        f"{' OR '.join(misfits)} AS is_mistyped",
+        *(f"_json.{name} IS NOT NULL AS has_{name}" for name in watched),
+    )
+
+
+def _read(text: str, name: str, kind: str) -> Column:
+    value = f"_json.{name}"
     if kind == IDENTIFIER:
         return strict_json.as_identifier(value)
     if kind == JSON_TEXT:
-        return strict_json.as_json(value)
+        return strict_json.field_as_json(text, name, value)
     return strict_json.as_type(value, kind)

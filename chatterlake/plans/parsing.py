@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatterlake import schemas
-from chatterlake.functions.strict_json import compact_json
+from chatterlake.functions.strict_json import json_value
 from chatterlake.functions.text import is_blank
 from chatterlake.operators.json_rows import IDENTIFIER, JSON_TEXT, with_json_fields
 
@@ -31,17 +31,19 @@ def decode_records(records: DataFrame) -> DataFrame:
     and no message type. No record can fail the job. A mistyped field is null, and a record that cannot be
     decoded, or a heartbeat without a usable count, is rejected with all fields null.
     """
-    is_base64 = r"length(payload) % 4 = 0 AND payload RLIKE r'\A[A-Za-z0-9+/]*+={0,2}\z'"
-    texts = records.selectExpr("*", f"IF({is_base64}, try_validate_utf8(string(unbase64(payload))), NULL) AS _text")
-    parsed = with_json_fields(texts, "_text", RECORD_FIELDS).withColumns(
+    bodies = records.selectExpr("*", "try_to_binary(payload, 'base64') AS _bytes")
+    # Spark's decoder also takes white space and missing padding, either of which upsets the ratio of 4 to 3.
+    padding = "int(endswith(payload, '=')) + int(endswith(payload, '=='))"
+    is_standard = f"3L * octet_length(payload) = 4L * (octet_length(_bytes) + {padding})"
+    texts = bodies.selectExpr("*", f"IF({is_standard}, try_validate_utf8(string(_bytes)), NULL) AS _text")
+    parsed = with_json_fields(texts, "_text", RECORD_FIELDS, watched=["viewer_count"]).withColumns(
         {
-            "channel": F.expr(f"IF(channel <> '', channel, '{UNKNOWN_CHANNEL}')"),
+            "channel": F.expr(f"coalesce(nullif(channel, ''), '{UNKNOWN_CHANNEL}')"),
             "kind": F.expr(
                 """CASE WHEN NOT is_object THEN 'rejected'
-                    WHEN msg_type <> '' THEN 'chat'
-                    WHEN viewer_count IS NOT NULL THEN 'heartbeat'
-                    WHEN array_contains(json_object_keys(_text), 'viewer_count') THEN 'rejected'
-                    ELSE 'chat' END"""
+                    WHEN NOT has_viewer_count OR msg_type <> '' THEN 'chat'
+                    WHEN viewer_count IS NULL THEN 'rejected'
+                    ELSE 'heartbeat' END"""
             ),
         }
     )
@@ -72,11 +74,7 @@ def keyed_records(rows: DataFrame) -> DataFrame:
 
     ``event_info`` is embedded as the JSON value that it spells, or as null if it is invalid.
     """
-    rows = payload_to_json(rows)
-    plain = ", ".join(name for name in rows.columns if name != "event_info")
-    value = f"to_json(struct({plain}), map('ignoreNullFields', 'false'))"
     if "event_info" in rows.columns:
-        rows = rows.withColumn("event_info", compact_json("event_info"))
-        value = f"""concat('{{"event_info":', coalesce(event_info, 'null'), ',', substring({value}, 2))"""
+        rows = payload_to_json(rows).withColumn("event_info", json_value("event_info"))
     key = "string(coalesce(room_id, 0))" if "room_id" in rows.columns else "'0'"
-    return rows.selectExpr(f"{key} AS key", f"{value} AS value", "ts")
+    return rows.selectExpr(f"{key} AS key", "to_json(struct(*), map('ignoreNullFields', 'false')) AS value", "ts")

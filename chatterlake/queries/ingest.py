@@ -42,7 +42,7 @@ def load_viewer_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each dropped file's blank, malformed, mistyped and good lines, and quarantine the bad ones."""
     inputs = Inputs(spark, data_dir)
-    return bronze.audit_lines(inputs.table("landing_lines"), inputs.folder("quarantine"))
+    return bronze.audit_lines(inputs.lines(), inputs.folder("quarantine"))
 
 
 def publish_keyed_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from chatterlake import schemas
 from chatterlake.plans import gold, silver
 from chatterlake.plans.parsing import CHAT_FIELDS, parse_lines
 from chatterlake.plans.scoring import ChatScorer
+from chatterlake.session import configure, on_all_cores
 from chatterlake.sources.archive import restore_files
 from chatterlake.sources.drop_folder import CHAT_FILES
 from chatterlake.sources.scratch import materialize, scratch_folder
@@ -26,10 +27,21 @@ class Inputs:
     spark: SparkSession
     data_dir: str
 
+    def __post_init__(self) -> None:
+        configure(self.spark)
+
     def table(self, name: str) -> DataFrame:
         """An input table."""
         return read_table(self.spark, self.data_dir, name)
 
+    def records(self) -> DataFrame:
+        """The captured stream records, ready to be decoded."""
+        return on_all_cores(self.table("stream_records"))
+
+    def lines(self) -> DataFrame:
+        """The archived lines, ready to be parsed."""
+        return on_all_cores(self.table("landing_lines"))
+
     @cached_property
     def scorer(self) -> ChatScorer:
         """The scorer with the folder's two lexicons."""
@@ -78,7 +90,7 @@ class Inputs:
 
     def dropped_chat(self) -> DataFrame:
         """The good lines of the archived chat files, as raw chat."""
-        lines = self.table("landing_lines").where(CHAT_FILES.holds())
+        lines = self.lines().where(CHAT_FILES.holds())
         return parse_lines(lines, CHAT_FIELDS).where("status = 'good'").select(*schemas.CHAT)
 
     def drop_folder(self) -> str:

@@ -10,24 +10,24 @@ from chatterlake.queries.inputs import Inputs
 def decode_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stream record's main fields, and whether it is chat, a heartbeat or rejected."""
     fields = ("ts", "channel", "room_id", "msg_type", "user_id", "text", "emotes", "viewer_count", "game")
-    return parsing.decode_records(Inputs(spark, data_dir).table("stream_records")).select("seq", "kind", *fields)
+    return parsing.decode_records(Inputs(spark, data_dir).records()).select("seq", "kind", *fields)
 
 
 def batch_chat_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery's chat count, sentiment and top emote per channel."""
     inputs = Inputs(spark, data_dir)
-    chat = parsing.chat_records(inputs.table("stream_records"))
+    chat = parsing.chat_records(inputs.records())
     return deliveries.chat_metrics(deliveries.tally_records(chat, inputs.scorer))
 
 
 def batch_latest_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's newest heartbeat in each delivery."""
-    return deliveries.latest_viewers(parsing.heartbeat_records(Inputs(spark, data_dir).table("stream_records")))
+    return deliveries.latest_viewers(parsing.heartbeat_records(Inputs(spark, data_dir).records()))
 
 
 def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery's number of chat records and the channels that it covered."""
-    return deliveries.delivery_summary(parsing.decode_records(Inputs(spark, data_dir).table("stream_records")))
+    return deliveries.delivery_summary(parsing.decode_records(Inputs(spark, data_dir).records()))
 
 
 def _store_and_now(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:

@@ -89,4 +89,4 @@ def pseudonym_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each channel's live count of a minute differs from what the batch layer would count."""
-    return audits.live_batch_reconciliation(chat_records(Inputs(spark, data_dir).table("stream_records")))
+    return audits.live_batch_reconciliation(chat_records(Inputs(spark, data_dir).records()))

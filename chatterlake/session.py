@@ -1,20 +1,26 @@
-"""Session settings, and running independent Spark actions side by side."""
+"""Session settings, and making use of all the cores that a session has."""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-# Results depend on none of these: every job works in any session and any time zone.
-SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+SQL_SETTINGS = {
+    # A key that is repeated inside nested JSON keeps its last value, as it does at the top level.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Split a hot join key even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # No stream here waits for its watermark to emit rows, so a micro-batch without records has nothing to do.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+"""Settings that can be changed in a running session. No result depends on the session's time zone."""
+
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column makes plan building several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -22,18 +28,34 @@ SETTINGS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName("chatterlake").config(map={**SETTINGS, **(settings or {})})
+    chosen = {**STARTUP_SETTINGS, **SQL_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("chatterlake").config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def configure(spark: SparkSession) -> None:
+    """Apply :data:`SQL_SETTINGS` to a session that was built elsewhere, except those that its owner has set."""
+    for name, value in SQL_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session wants for a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def for_each_concurrently(spark: SparkSession, action: Callable, items: Iterable) -> None:
-    """Run ``action`` on all items at once, so that small Spark jobs fill the cores big ones leave idle."""
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan that would leave half the cores idle, ahead of costly work per row. A large scan stays as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
+def run_concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent actions at once, so that small Spark jobs fill the cores that big ones leave idle.
+
+    All of them have ended by the time the first failure is raised.
+    """
     with ThreadPoolExecutor() as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-    for outcome in pending:
-        outcome.result()
+        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [outcome.result() for outcome in pending]

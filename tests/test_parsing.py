@@ -78,9 +78,10 @@ def test_entries_keep_the_last_of_a_repeated_key(spark):
     assert tuples(entries.select("key", strict_json.type_name("value"))) == types
 
 
-def test_compact_json_is_one_unescaped_line(spark):
-    expected = {'{\n "a": "\\u00e9\\n" }': '{"a":"é\\n"}', '"x"': '"x"', "{}": "{}", '{"a":': None, "": None, "1 2": None}
-    assert evaluated(spark, strict_json.compact_json("doc"), expected) == expected
+def test_a_json_value_is_written_back_as_one_unescaped_line(spark):
+    expected = {'{\n "a": "\\u00e9\\n" }': '{"a":"é\\n"}', '"x"': '"x"', "{}": "{}"}
+    expected |= dict.fromkeys(['{"a":', "", "1 2"])
+    assert evaluated(spark, F.to_json(strict_json.json_value("doc")), expected) == expected
 
 
 def test_records_are_routed_by_their_content(spark):
