@@ -44,4 +44,5 @@ def percentage(part: str, whole: str) -> Column:
 
 def percent_of_max(value: str, greatest: str) -> Column:
     """The width of a bar: a whole percentage of the greatest value, halves up, or 0 if that is 0."""
-    return F.expr(f"coalesce(try_cast(floor(try_divide(200L * ({value}) + ({greatest}), 2L * ({greatest}))) AS INT), 0)")
+    rounded = f"floor(try_divide(200L * ({value}) + ({greatest}), 2L * ({greatest})))"
+    return F.expr(f"coalesce(try_cast({rounded} AS INT), 0)")

@@ -177,4 +177,5 @@ def blend_sentiment(text_score: str, tally: str) -> Column:
 
 def sentiment_label(score: str) -> Column:
     """'pos' or 'neg' for a score strictly outside the neutral band, else 'neu'."""
-    return F.expr(f"CASE WHEN {score} > {NEUTRAL_BAND}D THEN 'pos' WHEN {score} < -{NEUTRAL_BAND}D THEN 'neg' ELSE 'neu' END")
+    value = F.expr(score)
+    return F.when(value > NEUTRAL_BAND, "pos").when(value < -NEUTRAL_BAND, "neg").otherwise("neu")

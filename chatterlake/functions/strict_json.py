@@ -78,13 +78,13 @@ def as_identifier(value: str) -> Column:
 
 
 def field_as_json(text: str, key: str, raw: str) -> Column:
-    """An object's field of any type as compact JSON text, with its keys in their order.
+    """An object's field of any type as compact JSON text, with all its keys.
 
-    ``raw``, the field read as a string, is that already, except that a JSON string has lost its quotes. Only in
-    that rare case is the text parsed again.
+    ``raw``, the field read as a string, is that already, except that a JSON string has lost its quotes and emoji
+    are escaped. Only in those rare cases is the text parsed again.
     """
-    may_be_string = rf"""{text} RLIKE r'"\Q{key}\E"\s*:\s*"'"""
-    return F.expr(f"IF({may_be_string} AND {raw} IS NOT NULL, to_json({_field(text, key)}), {raw})")
+    is_spoilt = rf"""contains({raw}, r'\uD') OR {text} RLIKE r'"\Q{key}\E"\s*:\s*"'"""
+    return F.expr(f"IF({raw} IS NOT NULL AND ({is_spoilt}), to_json({_field(text, key)}), {raw})")
 
 
 def json_string(text: str, key: str) -> Column:

@@ -12,8 +12,9 @@ from chatterlake.plans.scoring import ChatScorer
 from chatterlake.sources import files
 from chatterlake.sources.drop_folder import CHAT_FILES, VIEWER_FILES, FileSet, has_files, read_lines
 from chatterlake.sources.scratch import materialize
-from chatterlake.sources.stored import StoredTable, store
+from chatterlake.sources.stored import StoredTable, no_rows, store
 
+_LANDED_LINE = {"line_text": "string", "file_path": "string", "offset": "bigint"}
 _IS_BAD = "status IN ('malformed', 'mistyped')"
 
 
@@ -31,8 +32,10 @@ def land_chat_files(spark: SparkSession, drop_folder: str, bronze_folder: str, f
 
 def read_landed_lines(spark: SparkSession, bronze_folder: str) -> DataFrame:
     """The lines in Bronze, each with the ``file_path`` that it came from."""
-    reader = spark.read.schema("line_text string, file_path string, offset bigint")
-    return reader.text(files.literal(bronze_folder), lineSep="\n")
+    folder = files.literal(bronze_folder)
+    if not files.glob(spark, f"{folder}/file_path=*"):
+        return no_rows(spark, _LANDED_LINE)
+    return spark.read.schema(schemas.ddl(_LANDED_LINE)).text(folder, lineSep="\n")
 
 
 def landed_files(spark: SparkSession, bronze_folder: str) -> DataFrame:

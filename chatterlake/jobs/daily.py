@@ -1,4 +1,7 @@
-"""The daily batch: from dropped files to a tested warehouse and a published snapshot."""
+"""The daily batch: from dropped files to a tested warehouse and a published snapshot.
+
+The output folder holds ``bronze/``, ``warehouse/``, ``quality_report/`` and ``snapshot.json``.
+"""
 
 import logging
 from dataclasses import dataclass
@@ -6,11 +9,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from chatterlake.jobs import bronze
+from chatterlake.jobs.increments import refresh_warehouse
 from chatterlake.jobs.snapshot import export_snapshot, read_snapshot
 from chatterlake.jobs.warehouse import DEFAULT_DATABASE, Warehouse, build_warehouse
 from chatterlake.plans.quality import Verdict, quality_gate
 from chatterlake.plans.scoring import ChatScorer
-from chatterlake.sources.stored import store
+from chatterlake.plans.silver import silver_chat
+from chatterlake.session import run_concurrently
+from chatterlake.sources.stored import StoredTable, store
 
 logger = logging.getLogger(__name__)
 
@@ -43,24 +49,61 @@ def run_daily(
     scorer: ChatScorer | None = None,
     database: str = DEFAULT_DATABASE,
 ) -> DailyRun:
-    """Land, score, model, check and publish.
+    """Land, score, model, check and publish everything in ``input_folder``.
 
     Each stage replaces its own output from the stage before, so after a stop at any point the job is simply run
     again. When a check fails, the earlier snapshot stays and the failure is logged and kept in ``quality_report``.
     """
     zone = f"{output_folder}/bronze"
-    bronze.land_chat_files(spark, input_folder, f"{zone}/chat")
-    lines = bronze.read_landed_lines(spark, f"{zone}/chat")
-    scorer = scorer or ChatScorer.create()
-    chat = bronze.store_scored_lines(lines, f"{zone}/chat_scored", scorer, f"{database}.chat_scored")
-    heartbeats = bronze.load_viewer_files(spark, input_folder, f"{zone}/viewers", f"{database}.viewers_bronze")
-    warehouse = build_warehouse(chat.scored.read(), heartbeats.read(), f"{output_folder}/warehouse", salt, database)
 
+    def load_chat() -> StoredTable:
+        bronze.land_chat_files(spark, input_folder, f"{zone}/chat")
+        lines = bronze.read_landed_lines(spark, f"{zone}/chat")
+        name = f"{database}.chat_scored"
+        return bronze.store_scored_lines(lines, f"{zone}/chat_scored", scorer or ChatScorer.create(), name).scored
+
+    def load_heartbeats() -> StoredTable:
+        return bronze.load_viewer_files(spark, input_folder, f"{zone}/viewers", f"{database}.viewers_bronze")
+
+    logger.info("Loading %s into Bronze.", input_folder)
+    chat, heartbeats = run_concurrently(spark, [load_chat, load_heartbeats])
+    logger.info("Building the warehouse.")
+    warehouse = build_warehouse(chat.read(), heartbeats.read(), f"{output_folder}/warehouse", salt, database)
+    return _check_and_publish(warehouse, output_folder)
+
+
+def run_increment(
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    salt: str,
+    scorer: ChatScorer | None = None,
+    database: str = DEFAULT_DATABASE,
+) -> DailyRun:
+    """Merge the new, late and resent chat in ``input_folder`` into what :func:`run_daily` built, and publish.
+
+    Use the salt of that run. Heartbeats have no key that would tell a resent one from a new one, so only the full
+    run loads them. This job, too, is simply run again after a stop.
+    """
+    warehouse = Warehouse(spark, f"{output_folder}/warehouse")
+    if not warehouse.exists():
+        raise FileNotFoundError(f"there is no warehouse in {output_folder} to merge into")
+    logger.info("Scoring the chat in %s.", input_folder)
+    folder, name = f"{output_folder}/bronze/chat_increment", f"{database}.chat_increment"
+    chat = bronze.score_chat_files(spark, input_folder, folder, scorer or ChatScorer.create(), name).scored
+    changes = refresh_warehouse(warehouse, silver_chat(chat.read(), salt))
+    logger.info("Changed days: %s.", ", ".join(sorted(changes.days)) or "none")
+    warehouse.register(database)
+    return _check_and_publish(warehouse, output_folder)
+
+
+def _check_and_publish(warehouse: Warehouse, output_folder: str) -> DailyRun:
     tables = warehouse.read_all()
     run = DailyRun(warehouse, quality_gate(tables), f"{output_folder}/snapshot.json")
     report = store(run.verdict.report, f"{output_folder}/quality_report")
     if run.verdict.passed:
         export_snapshot(tables, run.snapshot_path)
+        logger.info("All checks passed. Published %s.", run.snapshot_path)
     else:
         logger.warning("Quality checks failed, so the snapshot was not replaced. See %s.", report.path)
     return run

@@ -8,15 +8,25 @@ from pyspark.sql import functions as F
 
 from chatterlake import schemas
 from chatterlake.operators.ranking import number_as_stored, number_rows, sort_evenly
-from chatterlake.plans.parsing import keyed_records
+from chatterlake.plans.parsing import CHAT_FIELDS, good_rows, keyed_records, record_key
 from chatterlake.session import run_concurrently
 from chatterlake.sources import files
+from chatterlake.sources.drop_folder import CHAT_FILES, VIEWER_FILES, read_lines
 from chatterlake.sources.stored import store
 
+STREAM_NAMES = ("chat", "viewers")
 FEED_GAP_SECONDS = 12.0
 FEED_ROW = {"row_no": "bigint", **schemas.HEARTBEAT}
 
 
+def read_drop_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The good rows of a drop folder's chat files and of its heartbeat files, by stream name."""
+    return {
+        "chat": good_rows(read_lines(spark, folder, CHAT_FILES), CHAT_FIELDS),
+        "viewers": good_rows(read_lines(spark, folder, VIEWER_FILES), schemas.HEARTBEAT),
+    }
+
+
 def publish_keyed(streams: Mapping[str, DataFrame], folder: str) -> None:
     """Write each stream's rows to its own sink as ``(key, value)`` records, keyed by room and in time order.
 
@@ -24,8 +34,9 @@ def publish_keyed(streams: Mapping[str, DataFrame], folder: str) -> None:
     """
 
     def publish(name: str) -> None:
-        ordered = sort_evenly(keyed_records(streams[name]), ["key", F.asc_nulls_last("ts")])
-        store(ordered.select("key", "value"), f"{folder}/stream_name={name}")
+        # A sort reads its input twice, so rows are encoded after it.
+        ordered = sort_evenly(streams[name], [record_key(streams[name]), F.asc_nulls_last("ts")])
+        store(keyed_records(ordered), f"{folder}/stream_name={name}")
 
     run_concurrently(next(iter(streams.values())).sparkSession, [partial(publish, name) for name in streams])
 

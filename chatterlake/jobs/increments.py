@@ -1,15 +1,22 @@
-"""Bring stored tables up to date with a new drop of chat, without rebuilding them."""
+"""Bring stored tables up to date with a new drop of chat, without rebuilding them.
+
+Tables that are derived from Silver are written before Silver itself. Once Silver holds an increment, a repeated
+merge finds nothing to change, and could not know that they were still due.
+"""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatterlake.jobs.warehouse import Warehouse
 from chatterlake.operators.joins import join_matching_nulls, upsert
 from chatterlake.plans import gold
 from chatterlake.plans.history import match_orphans
 from chatterlake.plans.reports import daily_totals
 from chatterlake.plans.silver import PREFERENCE, SILVER_KEY
+from chatterlake.session import run_concurrently
 from chatterlake.sources.scratch import materialize
 from chatterlake.sources.stored import StoredTable, partitions_of, store
 
@@ -19,10 +26,32 @@ _STANDING = ", ".join(f"{name} IS NULL, {name}" for name in PREFERENCE if name !
 
 @dataclass(frozen=True)
 class SilverChanges:
-    """The rows that an increment adds or corrects, with their ``outcome``, and the days that they fall on."""
+    """The ``rows`` that an increment adds to or corrects in stored Silver, each with its ``outcome``.
+
+    ``days`` are all the days that they fall on, and ``corrected_days`` those on which a stored row is replaced.
+    """
 
+    silver: StoredTable
     rows: DataFrame
     days: set[str]
+    corrected_days: set[str]
+
+    def merged(self) -> DataFrame:
+        """The changed days as they will be once the changes are applied."""
+        only_added_to = self.silver.read(self.days - self.corrected_days)
+        return self._survivors().unionByName(only_added_to).unionByName(self.rows.drop("outcome"))
+
+    def apply(self) -> None:
+        """Rewrite the corrected days. The others, such as old days with a few late rows, only get new files."""
+        is_corrected = self.silver.in_partitions(self.corrected_days)
+        rows = self.rows.drop("outcome")
+        self.silver.rewrite(self._survivors().unionByName(rows.where(is_corrected)), self.corrected_days)
+        if self.days - self.corrected_days:
+            self.silver.append(rows.where(~is_corrected))
+
+    def _survivors(self) -> DataFrame:
+        replaced = self.rows.where("outcome = 'replaced'").select(*SILVER_KEY)
+        return join_matching_nulls(self.silver.read(self.corrected_days), replaced, SILVER_KEY, "left_anti")
 
 
 def find_silver_changes(silver: StoredTable, increment: DataFrame) -> SilverChanges:
@@ -31,36 +60,56 @@ def find_silver_changes(silver: StoredTable, increment: DataFrame) -> SilverChan
     A row is 'inserted' if its message is new, and 'replaced' if it is a preferred copy of a stored one. Copies
     share their time, so no other day can hold a match.
     """
+    silver.recover()
     increment = materialize(increment)
-    stored = silver.read(partitions_of(increment, "dt")).selectExpr(*SILVER_KEY, f"struct({_STANDING}) AS stored")
+    touched = silver.read(partitions_of(increment, "dt"))
+    # Unlike the outer join below, this semi-join lets Spark leave the stored days in place if the increment is small.
+    matches = join_matching_nulls(touched, increment.select(*SILVER_KEY), SILVER_KEY, "left_semi")
+    stored = matches.selectExpr(*SILVER_KEY, f"struct({_STANDING}) AS stored")
     changes = materialize(
         join_matching_nulls(increment, stored, SILVER_KEY, "left")
         .where(f"stored IS NULL OR struct({_STANDING}) < stored")
         .selectExpr(*increment.columns, "IF(stored IS NULL, 'inserted', 'replaced') AS outcome")
     )
-    return SilverChanges(changes, partitions_of(changes, "dt"))
+    corrections = changes.where("outcome = 'replaced'")
+    return SilverChanges(silver, changes, partitions_of(changes, "dt"), partitions_of(corrections, "dt"))
 
 
 def merge_silver(silver: StoredTable, increment: DataFrame, totals: StoredTable | None = None) -> SilverChanges:
-    """Upsert cleaned new chat into Silver, rewriting only the days that change.
+    """Upsert cleaned new chat into Silver, and refresh stored daily ``totals`` for the days that change."""
+    changes = find_silver_changes(silver, increment)
+    if totals:
+        totals.overwrite(totals.arrange(daily_totals(gold.fact_message(changes.merged()))), changes.days)
+    changes.apply()
+    return changes
+
 
-    Stored daily ``totals`` are refreshed for the same days. They are written first: once Silver holds the
-    increment, a repeated merge finds nothing to change and could not know that they were still due.
+def refresh_warehouse(warehouse: Warehouse, increment: DataFrame) -> SilverChanges:
+    """Merge cleaned new chat into a built warehouse, which then equals one built from all the chat.
+
+    The facts are replaced for the changed days only. A correction can take a name or a subscription out of a
+    dimension, so those are derived again, from Silver's key columns. No old message is scored or shuffled.
     """
-    silver.recover()
+    silver = warehouse.table("silver_chat")
     changes = find_silver_changes(silver, increment)
-    replaced = changes.rows.where("outcome = 'replaced'").select(*SILVER_KEY)
-    kept = join_matching_nulls(silver.read(changes.days), replaced, SILVER_KEY, "left_anti")
-    merged = kept.unionByName(changes.rows.drop("outcome"))
-    if totals:
-        totals.overwrite(daily_totals(gold.fact_message(merged)), changes.days)
-    silver.rewrite(merged, changes.days)
+    if changes.days:
+        changed = changes.merged()
+        whole = silver.read(silver.partitions() - changes.days).unionByName(changed)
+
+        def replace(model, source: DataFrame, days: set[str] | None) -> None:
+            table = warehouse.table(model.__name__)
+            table.overwrite(table.arrange(model(source)), days)
+
+        facts = [partial(replace, model, changed, changes.days) for model in gold.CHAT_FACTS]
+        dimensions = [partial(replace, model, whole, None) for model in gold.CHAT_DIMENSIONS]
+        run_concurrently(warehouse.spark, facts + dimensions)
+        changes.apply()
     return changes
 
 
 def store_daily_totals(silver: StoredTable, folder: str) -> StoredTable:
     """Compute the daily totals of every room afresh, stored by day so that single days can be replaced."""
-    return store(daily_totals(gold.fact_message(silver.read())), folder, partition_by="dt")
+    return store(daily_totals(gold.fact_message(silver.read())).hint("rebalance", "dt"), folder, partition_by="dt")
 
 
 def merge_users(users: StoredTable, increment: DataFrame) -> DataFrame:

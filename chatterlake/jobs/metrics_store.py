@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatterlake import schemas
 from chatterlake.functions.clock import time_bucket
-from chatterlake.sources.stored import StoredTable, partitions_of
+from chatterlake.plans import deliveries
+from chatterlake.plans.parsing import decode_records
+from chatterlake.plans.scoring import ChatScorer
+from chatterlake.sources.stored import StoredTable, no_rows, partitions_of
 
 SLOT_SECONDS = 600
 
@@ -24,6 +27,17 @@ def fill_store(store: StoredTable, items: DataFrame) -> None:
     store.overwrite(store.arrange(with_slot(items)))
 
 
+def backfill_store(store: StoredTable, records: DataFrame, scorer: ChatScorer) -> None:
+    """Replace the store's content by the items of captured records, such as after an outage or a new lexicon.
+
+    A second's mean is taken over all its records, where the running consumer keeps that of its last delivery.
+    """
+    tallies = deliveries.tally_records(decode_records(records), scorer)
+    nothing = no_rows(store.spark, schemas.METRICS_ITEM)
+    items = deliveries.apply_deliveries(nothing, tallies, deliveries.delivery_seconds(records))
+    fill_store(store, deliveries.with_whole_second_mean(items))
+
+
 def expire_items(store: StoredTable, now: int) -> None:
     """Remove the items that expire at or before ``now``. An item without an expiry stays for good."""
     store.recover()

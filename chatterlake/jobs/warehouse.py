@@ -10,6 +10,7 @@ from chatterlake import schemas
 from chatterlake.operators.joins import union_all
 from chatterlake.plans import gold, silver
 from chatterlake.session import run_concurrently
+from chatterlake.sources import files
 from chatterlake.sources.stored import StoredTable
 
 DEFAULT_DATABASE = "chatterlake"
@@ -34,11 +35,8 @@ LAYOUTS = {
     "fact_viewer": Layout(schemas.FACT_VIEWER, "date_key"),
 }
 
-# The Gold models that read each Silver table. A model is stored under its own name.
-_MODELS = {
-    "silver_chat": [gold.fact_message, gold.fact_event, gold.dim_user, gold.dim_channel, gold.dim_date],
-    "silver_viewers": [gold.fact_viewer, gold.dim_game],
-}
+# The Gold models that read each Silver table.
+_MODELS = {"silver_chat": gold.CHAT_FACTS + gold.CHAT_DIMENSIONS, "silver_viewers": gold.VIEWER_MODELS}
 
 
 @dataclass(frozen=True)
@@ -52,10 +50,19 @@ class Warehouse:
         """One of the nine tables."""
         return StoredTable(self.spark, f"{self.folder}/{name}", *LAYOUTS[name])
 
+    def exists(self) -> bool:
+        """Whether a warehouse has been built in the folder."""
+        return files.exists(self.spark, self.table("silver_chat").path)
+
     def read_all(self) -> dict[str, DataFrame]:
         """Every table by name."""
         return {name: self.table(name).read() for name in LAYOUTS}
 
+    def register(self, database: str = DEFAULT_DATABASE) -> None:
+        """Make every table, with the days that it has now, queryable by name in ``database``."""
+        for name in LAYOUTS:
+            self.table(name).register(f"{database}.{name}")
+
     def row_counts(self) -> DataFrame:
         """The ``row_count`` of every ``table_name``."""
         tables = self.read_all().items()

@@ -39,7 +39,8 @@ def forecast_viewers(heartbeats: DataFrame, ahead: int = 10 * MINUTE) -> DataFra
         predicted = model.fit(training.withColumn("label", F.expr("log1p(actual_viewers) - level"))).transform(examples)
     growth = f"least(greatest(growth, -{MAX_LOG_GROWTH}), {MAX_LOG_GROWTH})"
     forecast = f"greatest(expm1(level + {growth}), 0) AS forecast"
-    return predicted.where(f"minute_s >= {held_out}").selectExpr("channel", "minute_s", "viewers", "actual_viewers", forecast)
+    last_week = predicted.where(f"minute_s >= {held_out}")
+    return last_week.selectExpr("channel", "minute_s", "viewers", "actual_viewers", forecast)
 
 
 def _examples(minutes: DataFrame, ahead: int) -> DataFrame:
@@ -51,6 +52,7 @@ def _examples(minutes: DataFrame, ahead: int) -> DataFrame:
 
     ramps = [f"exp(-greatest(minute_s - start_s, 0) / {span * MINUTE})" for span in RAMP_MINUTES]
     trends = [f"coalesce(avg(log_viewers) {last(span * MINUTE)} - level, 0)" for span in TREND_MINUTES]
+    signals = f"array({', '.join(ramps + trends)}) AS signals"
     return (
         minutes.selectExpr("*", "log1p(nullif(viewers, 0)) AS log_viewers")
         .selectExpr(
@@ -59,6 +61,6 @@ def _examples(minutes: DataFrame, ahead: int) -> DataFrame:
             f"coalesce(last(log_viewers, true) {last(5 * MINUTE)}, 0) AS level",
             f"coalesce(unix_seconds(max(started) {last(5 * MINUTE)}), min(minute_s) {last(HOUR)}) AS start_s",
         )
-        .selectExpr("channel", "minute_s", "viewers", "actual_viewers", "level", f"array({', '.join(ramps + trends)}) AS signals")
+        .selectExpr("channel", "minute_s", "viewers", "actual_viewers", "level", signals)
         .where("actual_viewers IS NOT NULL")
     )

@@ -20,7 +20,7 @@ def recommend_channels(messages: DataFrame, size: int = 5) -> DataFrame:
     the first n + ``size`` of either list, so no user is ever scored against every room.
     """
     visits = materialize(daily_visits(messages)).withColumn("day", F.unix_date("date_key"))
-    known = (
+    known = materialize(
         visits.where(f"day < {first_held_out_day(visits)}")
         .groupBy("user_key", "channel_key")
         .agg(F.expr("sum(messages) AS messages"), F.expr("max(day) AS last_day"))
@@ -34,10 +34,14 @@ def recommend_channels(messages: DataFrame, size: int = 5) -> DataFrame:
     offers = (
         wanted.join(_ranked_lists(known), ["home", "position"])
         .groupBy("user_key", "channel_key")
-        .agg(F.expr(f"min(struct(home = {_ANY_HOME}, position)) AS preference"))
+        .agg(
+            F.expr(f"min(position) FILTER (WHERE home <> {_ANY_HOME}) AS by_likeness"),
+            F.expr(f"min(position) FILTER (WHERE home = {_ANY_HOME}) AS by_popularity"),
+        )
         .join(known, ["user_key", "channel_key"], "left_anti")
     )
-    return top_per_group(offers, ["user_key"], ["preference"], size).select("user_key", "place", "channel_key")
+    best = top_per_group(offers, ["user_key"], [F.asc_nulls_last("by_likeness"), "by_popularity"], size)
+    return best.select("user_key", "place", "channel_key")
 
 
 def _ranked_lists(known: DataFrame) -> DataFrame:

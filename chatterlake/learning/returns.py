@@ -26,7 +26,8 @@ def predict_chatter_return(messages: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS messages"))
     )
     held_out = first_held_out_day(activity)
-    training = materialize(_users_on(activity, held_out - WEEK_DAYS).selectExpr("features", "double(returned) AS label"))
+    week_before = _users_on(activity, held_out - WEEK_DAYS)
+    training = materialize(week_before.selectExpr("features", "double(returned) AS label"))
     users = _users_on(activity, held_out)
 
     if training.select("label").distinct().count() == 2:

@@ -23,10 +23,13 @@ DOCUMENT_SECONDS = 1800
 MAX_FEATURES = 1 << 17
 """The model's width. Words beyond it, the rarest, share a feature with another word."""
 
-DOCUMENTS_PER_STEP = 20_000
+MIN_DOCUMENTS_PER_STEP = 20_000
+"""The steps of online learning share out the corpus between them, but none takes fewer documents than this."""
 
 
-def chat_topics(silver_chat: DataFrame, topics: int = 12, steps: int = 20, top_words: int = 10, seed: int = 7) -> DataFrame:
+def chat_topics(
+    silver_chat: DataFrame, topics: int = 12, steps: int = 20, top_words: int = 10, seed: int = 7
+) -> DataFrame:
     """Each room's ``share`` of every ``topic`` per day, with the words that describe the topic.
 
     A room's shares add up to 1 for each day on which it used any topical word.
@@ -42,7 +45,7 @@ def chat_topics(silver_chat: DataFrame, topics: int = 12, steps: int = 20, top_w
         k=topics,
         maxIter=steps,
         seed=seed,
-        subsamplingRate=min(1.0, DOCUMENTS_PER_STEP / corpus.count()),
+        subsamplingRate=min(1.0, max(1 / steps, MIN_DOCUMENTS_PER_STEP / corpus.count())),
         learningOffset=1.0,
         optimizeDocConcentration=False,
     ).fit(corpus)
@@ -63,8 +66,11 @@ def _word_counts(silver_chat: DataFrame) -> DataFrame:
     return (
         silver_chat.where(f"{IS_MESSAGE} AND room_id > 0 AND ts IS NOT NULL")
         .select("room_id", time_bucket("ts", DOCUMENT_SECONDS).alias("start_s"), F.explode(tokens).alias("token"))
-        .groupBy(F.expr("room_id AS channel_key"), "start_s", word.alias("word"))
+        # Counting first runs the pattern once per token of a document, not once per use.
+        .groupBy(F.expr("room_id AS channel_key"), "start_s", "token")
         .count()
+        .groupBy("channel_key", "start_s", word.alias("word"))
+        .agg(F.expr("sum(count) AS count"))
     )
 
 
@@ -80,7 +86,11 @@ def _vocabulary(counts: DataFrame) -> DataFrame:
         counts.where("word <> ''")
         .join(sizes, ["channel_key", "start_s"])
         .groupBy("word")
-        .agg(F.expr("count(*) AS documents"), F.expr("sum(count) AS uses"), F.expr("sum(count * (count - 1) / size) AS repeats"))
+        .agg(
+            F.expr("count(*) AS documents"),
+            F.expr("sum(count) AS uses"),
+            F.expr("sum(count * (count - 1D) / size) AS repeats"),
+        )
         .withColumn("total", total)
     )
     topical = spread.where("documents >= 3 AND repeats * total >= 2D * uses * (uses - 1)")

@@ -41,12 +41,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         roots = forest_roots(ends.groupBy("node").agg(F.expr("min(smaller) AS parent"))).drop("depth")
         levels.append(roots)
         contracted = links.join(roots.toDF("a", "root_a"), "a").join(roots.toDF("b", "root_b"), "b")
-        remaining = contracted.where("root_a <> root_b")
-        links = materialize(remaining.selectExpr("least(root_a, root_b) AS a", "greatest(root_a, root_b) AS b").distinct())
+        between_trees = contracted.selectExpr("least(root_a, root_b) AS a", "greatest(root_a, root_b) AS b")
+        links = materialize(between_trees.where("a <> b").distinct())
 
     labels = levels.pop()
     for finer in reversed(levels):
-        labels = finer.join(labels.toDF("root", "merged"), "root", "left").selectExpr("node", "coalesce(merged, root) AS root")
+        lifted = finer.join(labels.toDF("root", "merged"), "root", "left")
+        labels = lifted.selectExpr("node", "coalesce(merged, root) AS root")
     labels = labels.toDF("node", "component")
     sizes = labels.groupBy("component").agg(F.expr("count(*) AS size"))
     return labels.join(sizes, "component").select("node", "component", "size")
@@ -63,7 +64,9 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     # A link of no weight from each node to itself keeps nodes that nobody links to in the result.
     nodes = links.selectExpr("stack(2, source, weight, target, 0L) AS (source, weight)")
     nodes = nodes.groupBy("source").agg(F.expr("sum(weight) AS outgoing"))
-    shares = links.join(nodes, "source").selectExpr("source", "target", f"{damping}D * weight / outgoing AS share", "NULL AS passes")
+    shares = links.join(nodes, "source").selectExpr(
+        "source", "target", f"{damping}D * weight / outgoing AS share", "NULL AS passes"
+    )
     stays = nodes.selectExpr("source", "source AS target", "0D AS share", f"IF(outgoing > 0, {damping}D, 0D) AS passes")
     moves = materialize(shares.unionByName(stays))
 

@@ -39,8 +39,7 @@ def versions(observations: DataFrame, keys: Sequence[str], value: str) -> DataFr
         f"sum(runs - continued) OVER ({forwards}) - runs AS shift",
         f"min(IF(continued = 1, second_run, first_run)) OVER ({later}) AS next_change",
     )
-    return (
-        runs.join(stitched, [*keys, "hour"])
-        .where("run > continued")
-        .selectExpr(*keys, "shift + run AS version_no", value, "ts AS valid_from", "coalesce(ends, next_change) AS valid_to")
+    changes = runs.join(stitched, [*keys, "hour"]).where("run > continued")
+    return changes.selectExpr(
+        *keys, "shift + run AS version_no", value, "ts AS valid_from", "coalesce(ends, next_change) AS valid_to"
     )

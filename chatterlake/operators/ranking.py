@@ -33,7 +33,8 @@ def number_as_stored(stored: DataFrame, keys: Sequence[str], name: str) -> DataF
     shifts = pieces.selectExpr(
         "_file", *keys, f"sum(_rows) OVER (PARTITION BY {run} ORDER BY {file_order}) - _last AS _shift"
     )
-    return join_matching_nulls(placed, shifts, ["_file", *keys]).selectExpr(*stored.columns, f"_index + _shift AS {name}")
+    shifted = join_matching_nulls(placed, shifts, ["_file", *keys])
+    return shifted.selectExpr(*stored.columns, f"_index + _shift AS {name}")
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:

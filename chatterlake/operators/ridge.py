@@ -56,4 +56,5 @@ def _with_product(state: DataFrame, shared: DataFrame) -> DataFrame:
         "feature", "repeats * sum(direction) OVER (PARTITION BY example) AS prediction"
     )
     pulls = predicted.groupBy("feature").agg(F.expr("sum(prediction) AS pull"))
-    return state.join(pulls, "feature", "left").selectExpr("* EXCEPT (pull)", "alone * direction + coalesce(pull, 0) AS product")
+    product = "alone * direction + coalesce(pull, 0) AS product"
+    return state.join(pulls, "feature", "left").selectExpr("* EXCEPT (pull)", product)

@@ -16,7 +16,9 @@ def cell_of(gap: int, time: str = "ts") -> Column:
     return F.expr(f"floor({time} / {gap}) AS cell")
 
 
-def fold_cells(rows: DataFrame, keys: Sequence[str], gap: int, totals: Sequence[str] = (), time: str = "ts") -> DataFrame:
+def fold_cells(
+    rows: DataFrame, keys: Sequence[str], gap: int, totals: Sequence[str] = (), time: str = "ts"
+) -> DataFrame:
     """One span per key and cell: ``first_ts``, ``last_ts`` and the sums of the ``totals`` columns."""
     bounds = [F.expr(f"min({time}) AS first_ts"), F.expr(f"max({time}) AS last_ts")]
     return rows.groupBy(*keys, cell_of(gap, time)).agg(*bounds, *_sums(totals))

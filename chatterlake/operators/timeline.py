@@ -94,7 +94,8 @@ def total_between(
     ``after`` and ``until`` are expressions on a range. Its start is never inside it.
     """
     probes = ranges.selectExpr(key, "struct(*) AS _range", f"double({after}) AS _after", f"double({until}) AS _until")
-    probes = probes.selectExpr(key, "_range", f"stack(2, -1, _after, true, 1, _until, {include_end}) AS (_sign, ts, inclusive)")
+    both_ends = f"stack(2, -1, _after, true, 1, _until, {include_end}) AS (_sign, ts, inclusive)"
+    probes = probes.selectExpr(key, "_range", both_ends)
     totals = totals_until(probes, points, key, [measure]).selectExpr("_range.*", f"_sign * {measure} AS _signed")
     return totals.groupBy(*ranges.columns).agg(F.expr(f"sum(_signed) AS {measure}"))
 
@@ -131,6 +132,7 @@ def with_earlier_max(rows: DataFrame, key: str, order: str, value: str, name: st
     width = (high - low) // (8 * shuffle_partitions(rows.sparkSession)) + 1
     blocked = rows.selectExpr("*", f"{order} div {width} AS _block")
     peaks = blocked.groupBy(key, "_block").agg(F.expr(f"max({value}) AS _peak"))
-    carried = peaks.selectExpr(key, "_block", f"max(_peak) OVER (PARTITION BY {key} ORDER BY _block {_BEFORE}) AS _carried")
+    earlier_blocks = f"PARTITION BY {key} ORDER BY _block {_BEFORE}"
+    carried = peaks.selectExpr(key, "_block", f"max(_peak) OVER ({earlier_blocks}) AS _carried")
     local = f"max({value}) OVER (PARTITION BY {key}, _block ORDER BY {order} {_BEFORE})"
     return blocked.join(carried, [key, "_block"]).selectExpr(*rows.columns, f"greatest(_carried, {local}) AS {name}")

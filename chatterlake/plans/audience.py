@@ -49,6 +49,23 @@ def active_chatters(messages: DataFrame) -> DataFrame:
     )
 
 
+def roaming_chatters(messages: DataFrame, min_rooms: int = 5) -> DataFrame:
+    """The users who wrote in ``min_rooms`` or more rooms on some day. People keep to a few; bots do this daily."""
+    return (
+        daily_visits(messages)
+        .groupBy("user_key", "date_key")
+        .agg(F.expr("count(*) AS rooms"), F.expr("sum(messages) AS written"))
+        .groupBy("user_key")
+        .agg(
+            F.expr("sum(written) AS messages"),
+            F.expr("count(*) AS active_days"),
+            F.expr(f"count_if(rooms >= {min_rooms}) AS roaming_days"),
+            F.expr("max(rooms) AS peak_rooms"),
+        )
+        .where("roaming_days > 0")
+    )
+
+
 def retention_cohorts(silver_chat: DataFrame) -> DataFrame:
     """For each day's new users in Silver, how many are active so many days later."""
     days = silver_chat.where("user_key IS NOT NULL AND dt IS NOT NULL").select("user_key", "dt").distinct()

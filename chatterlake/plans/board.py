@@ -7,7 +7,7 @@ second: pass the clock for a running store, or :func:`latest_second` for a store
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatterlake.functions.clock import time_bucket
+from chatterlake.functions.clock import epoch_to_date, time_bucket
 from chatterlake.functions.exact import mean_of_total, percent_of_max, score_total
 from chatterlake.functions.sentiment import sentiment_label
 from chatterlake.operators.joins import fill_grid, join_matching_nulls, union_all
@@ -173,3 +173,19 @@ def live_board(items: DataFrame, now: int, selected: str | None = None) -> DataF
         "is_stale",
     )
     return board if selected is None else select_tab(board, recent, selected)
+
+
+def continue_daily_trend(trend: DataFrame, items: DataFrame) -> DataFrame:
+    """Serve both layers as one: ``reports.daily_trend``, plus the store's figures for channel days that it lacks.
+
+    ``layer`` tells them apart. Live figures are provisional: they cover only the store's retention, and they count
+    events and redeliveries too.
+    """
+    live = (
+        items.where(f"NOT {_IS_VIEWER_ITEM} AND msg_count > 0")
+        .groupBy(epoch_to_date("window_s").cast("string").alias("dt"), "channel")
+        .agg(F.expr("sum(msg_count) AS messages"), score_total("coalesce(sent_sum, 0)").alias("mood"))
+        .join(trend, ["dt", "channel"], "left_anti")
+        .select("dt", "channel", "messages", mean_of_total("mood", "messages").alias("avg_sentiment"))
+    )
+    return trend.selectExpr("*", "'batch' AS layer").unionByName(live.selectExpr("*", "'live' AS layer"))

@@ -72,3 +72,9 @@ def dim_date(silver_chat: DataFrame) -> DataFrame:
 def dim_game(silver_viewers: DataFrame) -> DataFrame:
     """The stream categories that were shown."""
     return silver_viewers.where("game <> ''").selectExpr("game AS game_name").distinct()
+
+
+# Each model is stored under its own name.
+CHAT_FACTS = (fact_message, fact_event)
+CHAT_DIMENSIONS = (dim_user, dim_channel, dim_date)
+VIEWER_MODELS = (fact_viewer, dim_game)

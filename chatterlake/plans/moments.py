@@ -1,13 +1,13 @@
-"""What chat does together: bursts, copied lines and favourite emotes."""
+"""What chat does together: bursts, copied lines, favourite emotes, and who is there to moderate it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatterlake.functions.clock import time_bucket
+from chatterlake.functions.clock import MINUTE, epoch_to_date, time_bucket
 from chatterlake.functions.exact import mean_score
 from chatterlake.functions.text import extract_emotes, plain_phrase
 from chatterlake.operators import sessions
-from chatterlake.operators.ranking import top_with_share
+from chatterlake.operators.ranking import top_per_group, top_with_share
 from chatterlake.plans.silver import IS_MESSAGE
 from chatterlake.sources.scratch import materialize
 
@@ -80,3 +80,51 @@ def emote_usage(silver_chat: DataFrame, size: int = 7) -> DataFrame:
     )
     leaders = top_with_share(usage, "channel_key", "uses", "emote", size, "use_share")
     return leaders.select("channel_key", "place", "emote", "uses", "messages", "chatters", "use_share")
+
+
+def trending_emotes(silver_chat: DataFrame, size: int = 5, lookback_days: int = 7) -> DataFrame:
+    """Each day's emotes whose uses rise furthest above what their share of the days before would give.
+
+    ``surprise`` is that excess in units of a count's chance variation, so neither a rare emote's third use nor a
+    common one's small swing leads. A day with no emote in the days before it has no rows.
+    """
+    used = materialize(
+        silver_chat.where(f"{IS_MESSAGE} AND room_id > 0 AND dt IS NOT NULL AND emotes <> ''")
+        .select("dt", F.explode_outer(extract_emotes()).alias("emote"))
+        .where("emote <> ''")
+        .groupBy("dt", "emote")
+        .agg(F.expr("count(*) AS uses"))
+    )
+    days = (
+        used.selectExpr("dt", "uses", f"explode(sequence(0, {lookback_days})) AS later")
+        .groupBy(F.expr("date_add(dt, later) AS dt"))
+        .agg(F.expr("sum(IF(later = 0, uses, 0)) AS today"), F.expr("sum(IF(later > 0, uses, NULL)) AS past"))
+    )
+    before = f"PARTITION BY emote ORDER BY dt RANGE BETWEEN {lookback_days} PRECEDING AND 1 PRECEDING"
+    rising = (
+        used.selectExpr("*", f"coalesce(sum(uses) OVER ({before}), 0) AS earlier")
+        .join(days, "dt")
+        .selectExpr("*", "earlier / past * today AS expected_uses")
+        .selectExpr("*", "(uses - expected_uses) / sqrt(expected_uses + 1) AS surprise")
+        .where("surprise > 0")
+    )
+    leaders = top_per_group(rising, ["dt"], [F.desc("surprise"), "emote"], size)
+    return leaders.select("dt", "place", "emote", "uses", "expected_uses", "surprise")
+
+
+def moderator_coverage(messages: DataFrame, presence_minutes: int = 10) -> DataFrame:
+    """Per room and day, the share of messages written in a moderator's minute or the ``presence_minutes`` after."""
+    lately = f"PARTITION BY channel_key ORDER BY minute_s RANGE {presence_minutes * MINUTE} PRECEDING"
+    return (
+        messages.where("channel_key > 0 AND ts IS NOT NULL")
+        .groupBy("channel_key", time_bucket("ts", MINUTE).alias("minute_s"))
+        .agg(F.expr("count(*) AS written"), F.expr("count_if(is_mod) AS by_mods"))
+        .selectExpr("*", f"sum(by_mods) OVER ({lately}) > 0 AS covered")
+        .groupBy("channel_key", epoch_to_date("minute_s").alias("date_key"))
+        .agg(
+            F.expr("sum(written) AS messages"),
+            F.expr("sum(by_mods) AS mod_messages"),
+            F.expr("sum(IF(covered, written, 0)) AS covered_messages"),
+        )
+        .selectExpr("*", "covered_messages / messages AS coverage")
+    )

@@ -1,6 +1,6 @@
 """From wire formats to rows and back: lines of dropped files, and the records of the two streams."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatterlake import schemas
@@ -24,6 +24,11 @@ def parse_lines(lines: DataFrame, fields: schemas.Schema) -> DataFrame:
     return with_json_fields(lines, "line_text", fields).withColumn("status", status).drop("is_object", "is_mistyped")
 
 
+def good_rows(lines: DataFrame, fields: schemas.Schema) -> DataFrame:
+    """The fields of the good lines alone."""
+    return parse_lines(lines, fields).where("status = 'good'").select(*fields)
+
+
 def decode_records(records: DataFrame) -> DataFrame:
     """Replace each base64 ``payload`` by its fields and its ``kind``: 'chat', 'heartbeat' or 'rejected'.
 
@@ -69,12 +74,17 @@ def payload_to_json(chat: DataFrame) -> DataFrame:
     return chat.withColumn("event_info", F.to_json("event_info"))
 
 
+def record_key(rows: DataFrame) -> Column:
+    """The key under which chat or heartbeats are published: the room id as text, or '0' without one."""
+    return F.expr("string(coalesce(room_id, 0))") if "room_id" in rows.columns else F.lit("0")
+
+
 def keyed_records(rows: DataFrame) -> DataFrame:
-    """Chat or heartbeats as ``(key, value, ts)``: the room id, or '0' without one, and the row as a JSON object.
+    """Chat or heartbeats as their ``key`` and a ``value``, which is the row as a JSON object.
 
     ``event_info`` is embedded as the JSON value that it spells, or as null if it is invalid.
     """
     if "event_info" in rows.columns:
         rows = payload_to_json(rows).withColumn("event_info", json_value("event_info"))
-    key = "string(coalesce(room_id, 0))" if "room_id" in rows.columns else "'0'"
-    return rows.selectExpr(f"{key} AS key", "to_json(struct(*), map('ignoreNullFields', 'false')) AS value", "ts")
+    value = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    return rows.select(record_key(rows).alias("key"), value.alias("value"))

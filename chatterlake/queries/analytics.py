@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatterlake.plans import audience, broadcasts, gold, moments, networks, silver, sketches
-from chatterlake.queries.inputs import SALT, Inputs
+from chatterlake.plans import audience, broadcasts, gold, moments, networks, sketches
+from chatterlake.queries.inputs import Inputs
 from chatterlake.sources.stored import store
 
 
@@ -61,6 +61,21 @@ def emote_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return moments.emote_usage(Inputs(spark, data_dir).silver("room_id", "msg_type", "user_key", "text", "emotes"))
 
 
+def trending_emotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's five emotes that were used most surprisingly often, given the week before."""
+    return moments.trending_emotes(Inputs(spark, data_dir).silver("room_id", "msg_type", "text", "emotes", "dt"))
+
+
+def moderator_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each room's chat was written while a moderator was around, per day."""
+    return moments.moderator_coverage(Inputs(spark, data_dir).messages("ts", "channel_key", "is_mod"))
+
+
+def roaming_chatters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts that wrote in five or more rooms on one day, as bots do."""
+    return audience.roaming_chatters(Inputs(spark, data_dir).messages("channel_key", "user_key", "date_key"))
+
+
 def active_chatters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact daily, weekly and new chatters per room."""
     return audience.active_chatters(Inputs(spark, data_dir).messages("channel_key", "user_key", "date_key"))
@@ -68,7 +83,7 @@ def active_chatters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each day's new users are active on later days."""
-    return audience.retention_cohorts(silver.appearances(Inputs(spark, data_dir).table("chat_raw"), SALT))
+    return audience.retention_cohorts(Inputs(spark, data_dir).appearances())
 
 
 def chat_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,4 +146,5 @@ def audience_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gift_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The networks of users who are connected by gifted subscriptions."""
-    return networks.gift_networks(Inputs(spark, data_dir).silver("msg_type", "user_key", "event_info"), SALT)
+    inputs = Inputs(spark, data_dir)
+    return networks.gift_networks(inputs.silver("msg_type", "user_key", "event_info"), inputs.salt)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatterlake.jobs import bronze, feeds
 from chatterlake.jobs.daily import run_daily
-from chatterlake.queries.inputs import SALT, Inputs
+from chatterlake.queries.inputs import Inputs
 
 FEED_START = 1_781_200_000
 
@@ -12,7 +12,7 @@ FEED_START = 1_781_200_000
 def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole daily job on the archived drop folder; return table sizes, checks and any snapshot."""
     inputs = Inputs(spark, data_dir)
-    run = run_daily(spark, inputs.drop_folder(), inputs.folder("lake"), SALT, inputs.scorer, inputs.database)
+    run = run_daily(spark, inputs.drop_folder(), inputs.folder("lake"), inputs.salt, inputs.scorer, inputs.database)
     return run.summary()
 
 

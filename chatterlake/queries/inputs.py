@@ -7,22 +7,29 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from chatterlake import schemas
+from chatterlake.jobs.warehouse import Warehouse
 from chatterlake.plans import gold, silver
-from chatterlake.plans.parsing import CHAT_FIELDS, parse_lines
+from chatterlake.plans.parsing import CHAT_FIELDS, good_rows
 from chatterlake.plans.scoring import ChatScorer
-from chatterlake.session import configure, on_all_cores
+from chatterlake.session import configure
 from chatterlake.sources.archive import restore_files
-from chatterlake.sources.drop_folder import CHAT_FILES
+from chatterlake.sources.drop_folder import CHAT_FILES, VIEWER_FILES
 from chatterlake.sources.scratch import materialize, scratch_folder
 from chatterlake.sources.tables import read_table
 
 SALT = "chat-salt:"
-"""The named queries' salt. It is public, so give the jobs a secret one of your own for real data."""
+"""The named queries' default salt. It is public, so set a secret one of your own for real data."""
+
+SALT_SETTING = "spark.chatterlake.secret.salt"
+"""The session setting that replaces :data:`SALT`. Spark masks settings with 'secret' in their name."""
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """One query's view of a data folder. Derived tables hold only the columns that are asked for."""
+    """One query's view of a data folder. Derived tables hold only the columns that are asked for.
+
+    The folder holds either the raw input tables or a built warehouse, whose stored Silver is then read as it is.
+    """
 
     spark: SparkSession
     data_dir: str
@@ -30,17 +37,22 @@ class Inputs:
     def __post_init__(self) -> None:
         configure(self.spark)
 
+    @property
+    def salt(self) -> str:
+        """The salt of the pseudonyms."""
+        return self.spark.conf.get(SALT_SETTING, SALT)
+
     def table(self, name: str) -> DataFrame:
         """An input table."""
         return read_table(self.spark, self.data_dir, name)
 
     def records(self) -> DataFrame:
         """The captured stream records, ready to be decoded."""
-        return on_all_cores(self.table("stream_records"))
+        return read_table(self.spark, self.data_dir, "stream_records", on_all_cores=True)
 
     def lines(self) -> DataFrame:
         """The archived lines, ready to be parsed."""
-        return on_all_cores(self.table("landing_lines"))
+        return read_table(self.spark, self.data_dir, "landing_lines", on_all_cores=True)
 
     @cached_property
     def scorer(self) -> ChatScorer:
@@ -50,13 +62,23 @@ class Inputs:
     def silver(self, *columns: str) -> DataFrame:
         """Silver chat. Scoring comes after de-duplication, so that copies are not scored."""
         columns = columns or tuple(schemas.SILVER_CHAT)
+        if self._warehouse:
+            return self._warehouse.table("silver_chat").read().select(*columns)
         if "sentiment_score" not in columns:
-            return silver.silver_chat(self.table("chat_raw"), SALT, columns)
+            return silver.silver_chat(self.table("chat_raw"), self.salt, columns)
         unscored = [name for name in dict.fromkeys([*columns, "text", "emotes"]) if name != "sentiment_score"]
         return self.scorer.score(self.silver(*unscored)).selectExpr(*columns)
 
+    def appearances(self) -> DataFrame:
+        """Silver's ``user_key`` and ``dt``, for queries to which repeats make no difference."""
+        if self._warehouse:
+            return self.silver("user_key", "dt")
+        return silver.appearances(self.table("chat_raw"), self.salt)
+
     def heartbeats(self) -> DataFrame:
         """Silver heartbeats."""
+        if self._warehouse:
+            return self._warehouse.table("silver_viewers").read()
         return silver.silver_viewers(self.table("viewers_raw"))
 
     def messages(self, *columns: str) -> DataFrame:
@@ -73,25 +95,26 @@ class Inputs:
 
     def messages_and_channels(self, *columns: str) -> tuple[DataFrame, DataFrame]:
         """The message fact and the channel dimension, from a single pass over chat."""
-        chat = materialize(self.silver(*gold.silver_columns([*columns, "channel", "channel_key"])))
+        chat = self._stored_silver(*columns, "channel", "channel_key")
         return gold.fact_message(chat, columns), gold.dim_channel(chat)
 
     def star(self, *measures: str) -> dict[str, DataFrame]:
         """The chat side of the star schema from a single pass: keys, dimensions and the given message measures."""
         keys = ("channel_key", "user_key", "date_key")
-        chat = materialize(self.silver(*gold.silver_columns([*keys, "channel", "is_sub", *measures])))
+        chat = self._stored_silver(*keys, "channel", "is_sub", *measures)
         return {
             "fact_message": gold.fact_message(chat, [*keys, *measures]),
             "fact_event": gold.fact_event(chat, [*keys, "event_type"]),
-            "dim_channel": gold.dim_channel(chat),
-            "dim_user": gold.dim_user(chat),
-            "dim_date": gold.dim_date(chat),
+            **{model.__name__: model(chat) for model in gold.CHAT_DIMENSIONS},
         }
 
     def dropped_chat(self) -> DataFrame:
         """The good lines of the archived chat files, as raw chat."""
-        lines = self.lines().where(CHAT_FILES.holds())
-        return parse_lines(lines, CHAT_FIELDS).where("status = 'good'").select(*schemas.CHAT)
+        return good_rows(self.lines().where(CHAT_FILES.holds()), CHAT_FIELDS)
+
+    def dropped_heartbeats(self) -> DataFrame:
+        """The good lines of the archived heartbeat files, as raw heartbeats."""
+        return good_rows(self.lines().where(VIEWER_FILES.holds()), schemas.HEARTBEAT)
 
     def drop_folder(self) -> str:
         """Restore the archived files, and give the folder that holds them."""
@@ -111,3 +134,13 @@ class Inputs:
     @cached_property
     def _workspace(self) -> str:
         return scratch_folder(self.spark, "query")
+
+    @cached_property
+    def _warehouse(self) -> Warehouse | None:
+        warehouse = Warehouse(self.spark, self.data_dir)
+        return warehouse if warehouse.exists() else None
+
+    def _stored_silver(self, *fact_columns: str) -> DataFrame:
+        """Silver for several readers, which must not each clean the raw chat again."""
+        chat = self.silver(*gold.silver_columns(fact_columns))
+        return chat if self._warehouse else materialize(chat)

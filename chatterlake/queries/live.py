@@ -30,6 +30,14 @@ def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.delivery_summary(parsing.decode_records(Inputs(spark, data_dir).records()))
 
 
+def backfill_live_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the metrics store from captured records in one batch, with each second's mean over all its records."""
+    inputs = Inputs(spark, data_dir)
+    store = metrics_store.open_store(spark, inputs.folder("store"))
+    metrics_store.backfill_store(store, inputs.records(), inputs.scorer)
+    return store.read().drop("slot")
+
+
 def _store_and_now(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
     items = Inputs(spark, data_dir).table("metrics_store")
     return items, board.latest_second(items)
@@ -45,6 +53,18 @@ def recent_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return board.recent_metrics(*_store_and_now(spark, data_dir)).orderBy("window_s", "channel")
 
 
+def channel_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The board's tab bar: the messages of the last 15 seconds, for all channels and for each."""
+    items, now = _store_and_now(spark, data_dir)
+    return board.channel_activity(board.recent_metrics(items, now), now).select("tab", "messages").orderBy("tab")
+
+
+def feed_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest second with chat, and whether that is so long ago that the feed counts as stale."""
+    items, now = _store_and_now(spark, data_dir)
+    return board.feed_staleness(board.recent_metrics(items, now), now)
+
+
 def viewer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live channels by their latest viewer count."""
     return board.viewer_ranking(board.current_viewers(*_store_and_now(spark, data_dir)))

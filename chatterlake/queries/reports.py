@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chatterlake.jobs import snapshot
-from chatterlake.plans import gold, reports
+from chatterlake.plans import board, gold, reports
 from chatterlake.queries.inputs import Inputs
+from chatterlake.sources.scratch import materialize
 
 
 def export_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +37,12 @@ def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_trend(*Inputs(spark, data_dir).messages_and_channels(*columns))
 
 
+def daily_trend_to_now(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily trend, continued from the live store for the days that the batch layer has not reached."""
+    trend = materialize(daily_trend(spark, data_dir))
+    return board.continue_daily_trend(trend, Inputs(spark, data_dir).table("metrics_store"))
+
+
 def daily_channel_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages for every observed day and every channel, zeros included."""
     return reports.daily_channel_grid(*Inputs(spark, data_dir).messages_and_channels("channel_key", "date_key"))

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlake.functions.exact import score_total
+from chatterlake.jobs.feeds import publish_keyed
 from chatterlake.plans.parsing import chat_records, heartbeat_records
-from chatterlake.queries.inputs import SALT, Inputs
+from chatterlake.queries.inputs import Inputs
 from chatterlake.sources.archive import restore_files
 from chatterlake.sources.drop_folder import CHAT_FILES, watch_lines
+from chatterlake.sources.scratch import materialize
 from chatterlake.streaming import alerts, event_time, feed, ingest, live, windows
 from chatterlake.streaming.job import StreamJob
 
@@ -39,6 +41,17 @@ def stream_live_board(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(live.LiveBoard(spark, inputs.folder("job"), inputs.scorer), inputs, order="batch_id")
 
 
+def stream_published_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the dropped files and consume them on the real clock; return the store's totals per channel."""
+    inputs = Inputs(spark, data_dir)
+    rows = {"chat": materialize(inputs.dropped_chat()), "viewers": inputs.dropped_heartbeats()}
+    publish_keyed(rows, inputs.folder("sinks"))
+    job = live.LiveMetrics(spark, inputs.folder("job"), inputs.scorer)
+    job.start(*(feed.watch_published(spark, inputs.folder("sinks"), name) for name in rows)).awaitTermination()
+    by_channel = job.result().where("msg_count IS NOT NULL").groupBy("channel")
+    return by_channel.agg(F.expr("sum(msg_count) AS msg_count"), (score_total("sent_sum") / 1e6).alias("sent_sum"))
+
+
 def stream_score_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the archived files as they appear in a watched folder; return the scored table's totals per file."""
     inputs = Inputs(spark, data_dir)
@@ -54,7 +67,7 @@ def stream_score_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silver_chat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed Silver from the stream, keeping the first delivery of each message; return the table."""
     inputs = Inputs(spark, data_dir)
-    return _run(ingest.SilverFeed(spark, inputs.folder("job"), inputs.scorer, SALT), inputs)
+    return _run(ingest.SilverFeed(spark, inputs.folder("job"), inputs.scorer, inputs.salt), inputs)
 
 
 def stream_event_time_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +91,7 @@ def stream_sliding_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_raid_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise one alert per raid, with its size and the audience that was already there."""
     inputs = Inputs(spark, data_dir)
-    return _run(alerts.RaidAlerts(spark, inputs.folder("job"), SALT), inputs)
+    return _run(alerts.RaidAlerts(spark, inputs.folder("job"), inputs.salt), inputs)
 
 
 def stream_chat_viewer_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +106,7 @@ def stream_chat_viewer_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_chat_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each chatter's sessions, which end at a pause of more than five minutes."""
     inputs = Inputs(spark, data_dir)
-    return _run(event_time.LiveSessions(spark, inputs.folder("job"), SALT), inputs)
+    return _run(event_time.LiveSessions(spark, inputs.folder("job"), inputs.salt), inputs)
 
 
 def stream_approx_chatters(spark: SparkSession, data_dir: str) -> DataFrame:

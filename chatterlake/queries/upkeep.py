@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from chatterlake import schemas
 from chatterlake.jobs import increments
-from chatterlake.jobs.warehouse import Warehouse
+from chatterlake.jobs.warehouse import Warehouse, build_warehouse
 from chatterlake.operators.joins import join_matching_nulls
-from chatterlake.plans import audits, gold, history, silver
-from chatterlake.plans.parsing import chat_records
-from chatterlake.queries.inputs import SALT, Inputs
+from chatterlake.plans import audits, gold, history, monitoring, reports, silver
+from chatterlake.plans.parsing import chat_records, decode_records
+from chatterlake.queries.inputs import Inputs
 from chatterlake.sources.scratch import materialize
 from chatterlake.sources.stored import StoredTable
 
@@ -21,7 +21,7 @@ def _stored(inputs: Inputs, name: str, rows: DataFrame) -> StoredTable:
 
 
 def _silver_increment(inputs: Inputs) -> DataFrame:
-    return silver.silver_chat(inputs.scorer.score(inputs.dropped_chat()), SALT)
+    return silver.silver_chat(inputs.scorer.score(inputs.dropped_chat()), inputs.salt)
 
 
 def _with_outcome(table: StoredTable, changes: DataFrame, key: tuple[str, ...]) -> DataFrame:
@@ -41,7 +41,7 @@ def merge_dim_user(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     columns = ("user_key", "is_sub", "dt")
     table = _stored(inputs, "dim_user", gold.dim_user(inputs.silver(*columns)))
-    changes = increments.merge_users(table, silver.silver_chat(inputs.dropped_chat(), SALT, columns))
+    changes = increments.merge_users(table, silver.silver_chat(inputs.dropped_chat(), inputs.salt, columns))
     return _with_outcome(table, changes, ("user_key",))
 
 
@@ -54,6 +54,15 @@ def refresh_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.read().withColumn("refreshed", F.expr("string(dt)").isin(changes.days))
 
 
+def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse and merge the dropped chat into Silver and Gold; return its headline totals afterwards."""
+    inputs = Inputs(spark, data_dir)
+    chat, heartbeats = inputs.scorer.score(inputs.table("chat_raw")), inputs.table("viewers_raw")
+    built = build_warehouse(chat, heartbeats, inputs.folder("warehouse"), inputs.salt, inputs.database)
+    increments.refresh_warehouse(built, _silver_increment(inputs))
+    return reports.kpi_totals(built.read_all())
+
+
 def channel_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each room's names, with the period in which each was used."""
     return history.channel_name_history(Inputs(spark, data_dir).silver("room_id", "ts", "channel"))
@@ -84,9 +93,20 @@ def event_payload_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudonym_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users would share a pseudonym at each key length."""
-    return audits.pseudonym_collisions(Inputs(spark, data_dir).table("chat_raw"), SALT)
+    inputs = Inputs(spark, data_dir)
+    return audits.pseudonym_collisions(inputs.table("chat_raw"), inputs.salt)
 
 
 def live_batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each channel's live count of a minute differs from what the batch layer would count."""
     return audits.live_batch_reconciliation(chat_records(Inputs(spark, data_dir).records()))
+
+
+def delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stream's records per minute, how many were rejected or late, and the longest delay."""
+    return monitoring.delivery_lag(decode_records(Inputs(spark, data_dir).records()))
+
+
+def viewer_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The viewer counts that are under half or over twice what the minutes around them show."""
+    return monitoring.viewer_anomalies(Inputs(spark, data_dir).heartbeats())

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatterlake import schemas
 from chatterlake.jobs import warehouse
-from chatterlake.plans import gold, quality, silver
-from chatterlake.queries.inputs import SALT, Inputs
+from chatterlake.plans import gold, quality
+from chatterlake.queries.inputs import Inputs
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store all nine tables; return the rows and nulls of every stored column."""
     inputs = Inputs(spark, data_dir)
     chat, heartbeats = inputs.scorer.score(inputs.table("chat_raw")), inputs.table("viewers_raw")
-    built = warehouse.build_warehouse(chat, heartbeats, inputs.folder("warehouse"), SALT, inputs.database)
+    built = warehouse.build_warehouse(chat, heartbeats, inputs.folder("warehouse"), inputs.salt, inputs.database)
     return built.column_profile()
 
 
@@ -38,7 +38,7 @@ def dim_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that have chat, with their calendar parts."""
-    return gold.dim_date(silver.appearances(Inputs(spark, data_dir).table("chat_raw"), SALT))
+    return gold.dim_date(Inputs(spark, data_dir).appearances())
 
 
 def dim_game(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 SQL_SETTINGS = {
     # A key that is repeated inside nested JSON keeps its last value, as it does at the top level.
@@ -12,6 +12,8 @@ SQL_SETTINGS = {
     # Split a hot join key even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Opening a file costs about as much as parsing this much chat. The default packs the largest files into one task.
+    "spark.sql.files.openCostInBytes": "128k",
     # No stream here waits for its watermark to emit rows, so a micro-batch without records has nothing to do.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
@@ -28,14 +30,17 @@ STARTUP_SETTINGS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Leave ``master`` out under ``spark-submit``."""
-    chosen = {**STARTUP_SETTINGS, **SQL_SETTINGS, **(settings or {})}
-    builder = SparkSession.builder.appName("chatterlake").config(map=chosen)
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("chatterlake").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    configure(spark)
+    return spark
 
 
 def configure(spark: SparkSession) -> None:
-    """Apply :data:`SQL_SETTINGS` to a session that was built elsewhere, except those that its owner has set."""
-    for name, value in SQL_SETTINGS.items():
+    """Apply :data:`SQL_SETTINGS` to a session, except those that its owner has set."""
+    # Folders are listed by as many tasks as a shuffle has, not by one task each.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_partitions(spark))}
+    for name, value in (SQL_SETTINGS | listing).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 
@@ -45,12 +50,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that would leave half the cores idle, ahead of costly work per row. A large scan stays as it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
-
-
 def run_concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions at once, so that small Spark jobs fill the cores that big ones leave idle.
 

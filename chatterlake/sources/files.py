@@ -37,6 +37,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file_under(spark: SparkSession, path: str, size: int) -> bool:
+    """Whether the path is a single file of fewer than ``size`` bytes."""
+    system, location = _locate(spark, path)
+    status = system.getFileStatus(location)
+    return status.isFile() and status.getLen() < size
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it is there already."""
     system, location = _locate(spark, path)

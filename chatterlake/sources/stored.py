@@ -1,10 +1,12 @@
 """Plain Parquet tables that can be replaced, in whole or by partition, and that survive an interrupted job."""
 
 import json
+import secrets
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chatterlake.schemas import Schema, ddl
 from chatterlake.sources import files
@@ -20,7 +22,7 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
 
 def partitions_of(rows: DataFrame, column: str) -> set[str]:
     """The partitions that rows fall in, named as in folder names. ``column`` must be a date or a time slot."""
-    names = rows.select(column).distinct().selectExpr(f"coalesce(string({column}), '{NULL_PARTITION}')")
+    names = rows.select(column).distinct().select(_as_partition_name(column))
     return {name for (name,) in names.collect()}
 
 
@@ -52,6 +54,17 @@ class StoredTable:
         """The names of the partitions that hold rows."""
         return {_partition_name(path) for path in self._data_files(["*"])}
 
+    def in_partitions(self, partitions: Collection[str]) -> Column:
+        """Whether a row belongs to one of these partitions."""
+        return _as_partition_name(self.partition_by).isin(list(partitions))
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows as new files. An interrupted append has added some of those files, or none."""
+        # Under the usual attempt number, Hadoop would also commit the files that a killed job left pending.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        writer = self.arrange(rows.selectExpr(*self.schema)).write.options(**attempt)
+        writer.parquet(self.path, mode="append", partitionBy=self.partition_by)
+
     def clear(self, partitions: Collection[str]) -> None:
         """Overwrite partitions with no rows."""
         for name in partitions:
@@ -152,6 +165,10 @@ def store(rows: DataFrame, path: str, partition_by: str | None = None) -> Stored
     return table
 
 
+def _as_partition_name(column: str) -> Column:
+    return F.expr(f"coalesce(string({column}), '{NULL_PARTITION}')")
+
+
 def _partition_name(data_file: str) -> str:
     return data_file.split("/")[-2].partition("=")[2]
 

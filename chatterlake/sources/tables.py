@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chatterlake import schemas
+from chatterlake.sources import files
 
 INPUT_TABLES = {
     "chat_raw": schemas.CHAT,
@@ -14,7 +15,19 @@ INPUT_TABLES = {
     "word_lexicon": schemas.LEXICON_WORD,
 }
 
+ROW_GROUP_BYTES = 4 << 20
+"""About the smallest piece of a Parquet file that a task can be given."""
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan an input table with its declared schema."""
-    return spark.read.schema(schemas.ddl(INPUT_TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+
+def read_table(spark: SparkSession, data_dir: str, name: str, on_all_cores: bool = False) -> DataFrame:
+    """Scan an input table with its declared schema.
+
+    Ask for ``on_all_cores`` ahead of costly work per row. A single file that is too small to give every core a
+    piece is then spread by a shuffle; a large table never is.
+    """
+    path = f"{data_dir}/{name}.parquet"
+    rows = spark.read.schema(schemas.ddl(INPUT_TABLES[name])).parquet(files.literal(path))
+    cores = spark.sparkContext.defaultParallelism
+    if on_all_cores and files.is_file_under(spark, path, cores * ROW_GROUP_BYTES):
+        return rows.repartition(cores)
+    return rows

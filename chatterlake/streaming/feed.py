@@ -1,4 +1,4 @@
-"""The record feed as a streaming source, and replaying a captured feed through a job."""
+"""Streaming sources of records, and replaying a captured feed through a job."""
 
 from collections.abc import Iterator
 from itertools import pairwise
@@ -17,6 +17,31 @@ def read_records(spark: SparkSession, folder: str, file_format: str = "parquet",
     return reader.format(file_format).load(files.literal(folder))
 
 
+def stamp_arrivals(messages: DataFrame) -> DataFrame:
+    """Records from a stream of plain JSON messages ``(topic, key, value, offset)``, as Spark's Kafka source gives.
+
+    Each micro-batch is one delivery, which arrives at the time when Spark plans it. A repeated micro-batch keeps
+    that time. Offsets order the records of one key, which is what the live metrics need.
+    """
+    return messages.selectExpr(
+        "offset AS seq",
+        "topic AS stream_name",
+        "coalesce(string(key), '0') AS partition_key",
+        "unix_millis(current_timestamp()) AS batch_id",
+        "current_timestamp() AS arrived_at",
+        r"coalesce(replace(base64(binary(value)), '\r\n'), '') AS payload",
+    )
+
+
+def watch_published(spark: SparkSession, folder: str, stream_name: str) -> DataFrame:
+    """Records from one of the sinks that ``jobs.feeds.publish_keyed`` writes, stamped as they are read."""
+    sink = f"{folder}/stream_name={stream_name}"
+    files.make_folder(spark, sink)
+    published = spark.readStream.schema("key string, value string").parquet(files.literal(sink))
+    offset = "shiftleft(bigint(regexp_extract(_metadata.file_name, 'part-([0-9]+)')), 32) + _metadata.row_index"
+    return stamp_arrivals(published.selectExpr(f"'{stream_name}' AS topic", "key", "value", f"{offset} AS offset"))
+
+
 def cut(rows: DataFrame, order: str, parts: int) -> list[DataFrame]:
     """Cut rows into about equal parts along an integer expression. Rows with equal values stay together."""
     fractions = ", ".join(f"{part / parts}D" for part in range(1, parts + 1))

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chatterlake.schemas import Schema
 from chatterlake.sources import files
+from chatterlake.sources.scratch import scratch_scope
 from chatterlake.sources.stored import StoredTable, no_rows
 
 
@@ -33,10 +34,14 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .foreachBatch(self.process)
+            .foreachBatch(self._process_in_scope)
             .start()
         )
 
+    def _process_in_scope(self, batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            self.process(batch, number)
+
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the plan."""

@@ -6,6 +6,7 @@ import pytest
 from chatterlake.plans.scoring import ChatScorer
 from chatterlake.session import build_session
 from tests.awkward import write_awkward_folder
+from tests.support import MANY_TASKS
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +15,10 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            # Thousands of tiny jobs gain nothing from the optimizing compiler or from large memory pages.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.buffer.pageSize": "1m",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
@@ -27,16 +32,10 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def many_tasks(spark):
-    """Make small tables behave like large ones: split files, keep every shuffle task and broadcast nothing."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.files.maxPartitionBytes": "4096",
-    }
-    for name, value in settings.items():
+    for name, value in MANY_TASKS.items():
         spark.conf.set(name, value)
     yield
-    for name in settings:
+    for name in MANY_TASKS:
         spark.conf.unset(name)
 
 

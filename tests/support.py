@@ -3,7 +3,9 @@
 import base64
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from pathlib import Path
 from unittest.mock import patch
@@ -13,7 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from chatterlake.queries import definitions
+from chatterlake.queries import all_queries, definitions
 from chatterlake.sources.stored import StoredTable, no_rows
 from chatterlake.sources.tables import INPUT_TABLES
 
@@ -30,6 +32,49 @@ ARROW_TYPES = {
 MIDNIGHT = 1_767_225_600
 """2026-01-01 00:00 UTC."""
 
+MANY_TASKS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.files.maxPartitionBytes": "4096",
+}
+"""Makes small tables behave like large ones: split files, keep every shuffle task and broadcast nothing."""
+
+
+def session_with(spark, settings):
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
+@dataclass(frozen=True)
+class Finished:
+    """A query's result, which can be compared like the DataFrame that it came from."""
+
+    dtypes: list
+    rows: list
+
+    def collect(self):
+        return self.rows
+
+
+def selected_names(request):
+    """The ``name`` parameters of the selected tests that use the requesting fixture."""
+    return [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+
+
+def run_ahead(spark, data_dir, names):
+    """For a fixture: start named queries a few at a time, as small ones leave most cores idle. Yields futures."""
+    queries = all_queries()
+
+    def run(name):
+        result = queries[name](spark, data_dir)
+        return Finished(result.dtypes, result.collect())
+
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
 
 def arrow_table(schema, rows):
     """Rows are tuples, or dicts in which absent columns are null. The schema is a mapping or 'name type, ...'."""

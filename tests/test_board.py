@@ -44,7 +44,8 @@ def delivered(spark, scorer, stored, contents):
     rows = [record(seq, content, batch_id, NOW) for seq, (batch_id, content) in enumerate(contents)]
     records = frame(spark, STREAM_RECORD, rows)
     tallies = deliveries.tally_records(decode_records(records), scorer)
-    return deliveries.apply_deliveries(frame(spark, METRICS_ITEM, stored), tallies, deliveries.delivery_seconds(records))
+    seconds = deliveries.delivery_seconds(records)
+    return deliveries.apply_deliveries(frame(spark, METRICS_ITEM, stored), tallies, seconds)
 
 
 def test_deliveries_in_one_second_add_up_but_the_last_sets_mean_and_emote(spark, scorer):

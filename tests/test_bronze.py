@@ -42,7 +42,8 @@ def test_landing_finds_every_chat_file_and_changes_no_byte(spark, tmp_path, many
 
 
 def test_restoring_an_archive_gives_its_files_back(spark, tmp_path):
-    files = {path: [path, "", "é"] for path in CHAT_PATHS} | {"long.jsonl": [str(n) for n in range(25_000)], "one": [""]}
+    files = {path: [path, "", "é"] for path in CHAT_PATHS}
+    files |= {"long.jsonl": [str(n) for n in range(25_000)], "one": [""]}
     rows = [(path, number, line) for path, lines in files.items() for number, line in enumerate(lines, start=1)]
     restore_files(frame(spark, ARCHIVED_LINE, rows[::-1]), f"{tmp_path}/a b")
     restored = {str(p.relative_to(tmp_path / "a b")): p.read_text() for p in tmp_path.rglob("*") if p.is_file()}

@@ -47,7 +47,8 @@ def test_live_unique_chatters(spark, folder, exact):
 
 
 def test_a_sketch_stays_small_for_a_huge_audience(spark):
-    messages = spark.range(500_000).selectExpr("1 AS channel_key", "string(id) AS user_key", "DATE'2026-01-01' AS date_key")
+    day = "DATE'2026-01-01' AS date_key"
+    messages = spark.range(500_000).selectExpr("1 AS channel_key", "string(id) AS user_key", day)
     daily = sketches.chatter_sketches(messages)
     assert len(daily.first().sketch) < 10_000
     assert sketches.roll_up_chatters(daily).first().chatters == pytest.approx(500_000, rel=0.05)
@@ -108,5 +109,6 @@ def test_learned_emote_weights(spark, folder, exact):
 
     listed = dict(exact["message_scores"].query("s", "FROM emote_weights").fetchall())
     rows = sorted(learning.learn_emote_weights(spark, folder).collect())
-    assert [(row.emote, row.messages, row.listed_weight) for row in rows] == [(n, counts[n], listed.get(n)) for n in place]
+    expected = [(name, counts[name], listed.get(name)) for name in place]
+    assert [(row.emote, row.messages, row.listed_weight) for row in rows] == expected
     assert [row.learned_weight for row in rows] == pytest.approx(np.linalg.solve(matrix, moments), abs=0.002)

@@ -27,7 +27,8 @@ def test_weeks_start_on_sunday(spark):
 def test_exact_halves_go_away_from_zero(spark):
     rows = [(1, 0.5005), (2, -0.5005), (3, -0.0004), (4, 0.1), (4, 0.2), (4, -0.2985), (5, None)]
     means = frame(spark, "grp int, score double", rows).groupBy("grp").agg(exact.mean_score("score"))
-    assert {grp: repr(mean) for grp, mean in means.collect()} == {1: "0.501", 2: "-0.501", 3: "0.0", 4: "0.001", 5: "None"}
+    expected = {1: "0.501", 2: "-0.501", 3: "0.0", 4: "0.001", 5: "None"}
+    assert {grp: repr(mean) for grp, mean in means.collect()} == expected
 
 
 def test_percentages(spark):

@@ -4,9 +4,10 @@ from datetime import date
 from pathlib import Path
 
 from chatterlake.jobs import increments
+from chatterlake.jobs.warehouse import build_warehouse
 from chatterlake.plans import gold, reports
 from chatterlake.plans.silver import silver_chat
-from chatterlake.schemas import CHAT, DIM_USER
+from chatterlake.schemas import CHAT, DIM_USER, HEARTBEAT
 from chatterlake.sources.stored import NULL_PARTITION, store
 from tests.support import MIDNIGHT, assert_same_rows, chat, frame, stop_while_writing
 
@@ -42,6 +43,32 @@ def test_a_merge_rewrites_only_the_days_that_change(spark, scorer, tmp_path):
     assert (data_files(silver), data_files(totals)) == settled
 
 
+def test_late_chat_is_added_beside_the_files_of_its_day(spark, scorer, tmp_path):
+    silver = store(cleaned(spark, scorer, HISTORY), f"{tmp_path}/silver", "dt")
+    before, late = set(data_files(silver)), [chat(ts=day(1), text="late")]
+    increments.merge_silver(silver, cleaned(spark, scorer, late))
+    assert set(data_files(silver)) > before
+    assert_same_rows(silver.read(), cleaned(spark, scorer, HISTORY + late))
+
+
+def test_a_refreshed_warehouse_equals_a_rebuilt_one_even_after_stops(spark, scorer, tmp_path):
+    def built(folder, rows):
+        scored, heartbeats = scorer.score(frame(spark, CHAT, rows)), frame(spark, HEARTBEAT, [])
+        return build_warehouse(scored, heartbeats, f"{tmp_path}/{folder}", "salt", "increment_tests")
+
+    # The correction takes the only subscription and the only use of a name out of the dimensions.
+    history = [*HISTORY, chat(user_id="8", channel="misspelt", is_sub=True)]
+    drop = [*DROP, chat(user_id="8"), chat(ts=day(9), msg_type="raid")]
+    warehouse = built("refreshed", history)
+    for victim in ("fact_message", "silver_chat"):
+        with stop_while_writing(warehouse.table(victim)):
+            increments.refresh_warehouse(warehouse, cleaned(spark, scorer, drop))
+    increments.refresh_warehouse(warehouse, cleaned(spark, scorer, drop))
+
+    for name, rebuilt in built("rebuilt", history + drop).read_all().items():
+        assert_same_rows(warehouse.table(name).read(), rebuilt)
+
+
 def test_interrupted_merges_end_like_a_full_rebuild(spark, scorer, tmp_path):
     silver = store(cleaned(spark, scorer, HISTORY), f"{tmp_path}/silver", "dt")
     totals = increments.store_daily_totals(silver, f"{tmp_path}/totals")
@@ -64,7 +91,8 @@ def test_a_correction_can_take_away_the_totals_of_a_day(spark, scorer, tmp_path)
 
 def test_an_interrupted_user_merge_keeps_one_row_per_user(spark, tmp_path):
     early, late = date(2026, 1, 1), date(2026, 1, 9)
-    users = store(frame(spark, DIM_USER, [("a", None, late), ("b", True, early), (None, False, None)]), f"{tmp_path}/users")
+    known = [("a", None, late), ("b", True, early), (None, False, None)]
+    users = store(frame(spark, DIM_USER, known), f"{tmp_path}/users")
     sightings = [("a", False, early), ("b", False, late), ("c", None, None), (None, None, late)]
     increment = frame(spark, "user_key string, is_sub boolean, dt date", sightings)
     with stop_while_writing(users):

@@ -5,7 +5,7 @@ from functools import cache
 import pytest
 
 from chatterlake.queries import all_queries, definitions
-from tests.support import Definitions, write_data_folder
+from tests.support import MANY_TASKS, Definitions, run_ahead, selected_names, session_with, write_data_folder
 
 QUERIES = all_queries()
 DEFINED = [name for name in QUERIES if name in definitions.defined()]
@@ -23,25 +23,39 @@ def empty_data(tmp_path_factory):
     return write_data_folder(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module")
+def on_sample(request, spark, sample_data):
+    yield from run_ahead(spark, str(sample_data / "sf0.01"), selected_names(request))
+
+
+@pytest.fixture(scope="module")
+def on_awkward(request, spark, awkward_data):
+    yield from run_ahead(session_with(spark, MANY_TASKS), awkward_data, selected_names(request))
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty_data):
+    yield from run_ahead(spark, empty_data, selected_names(request))
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_matches_its_definition_on_sample_tables(spark, sample_data, name):
-    folder = str(sample_data / "sf0.01")
-    definitions_over(folder).assert_matches(name, QUERIES[name](spark, folder))
+def test_matches_its_definition_on_sample_tables(sample_data, on_sample, name):
+    definitions_over(str(sample_data / "sf0.01")).assert_matches(name, on_sample[name].result())
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_matches_its_definition_on_awkward_tables(spark, awkward_data, many_tasks, name):
-    definitions_over(awkward_data).assert_matches(name, QUERIES[name](spark, awkward_data))
+def test_matches_its_definition_on_awkward_tables(awkward_data, on_awkward, name):
+    definitions_over(awkward_data).assert_matches(name, on_awkward[name].result())
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_copes_with_empty_tables(spark, empty_data, name):
+def test_copes_with_empty_tables(empty_data, on_empty, name):
     if name in REFUSE_EMPTY_INPUT:
         with pytest.raises(REFUSE_EMPTY_INPUT[name], match="heartbeat"):
-            QUERIES[name](spark, empty_data)
+            on_empty[name].result()
     elif name in DEFINED:
-        definitions_over(empty_data).assert_matches(name, QUERIES[name](spark, empty_data))
+        definitions_over(empty_data).assert_matches(name, on_empty[name].result())
     elif name == "stream_live_board":
-        definitions_over(empty_data).assert_matches("live_board", QUERIES[name](spark, empty_data))
+        definitions_over(empty_data).assert_matches("live_board", on_empty[name].result())
     else:
-        assert QUERIES[name](spark, empty_data).collect() == []
+        assert on_empty[name].result().collect() == []

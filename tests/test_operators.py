@@ -81,7 +81,8 @@ def test_as_of_join(spark, tolerance, strict):
         return known[-1] if known else None
 
     unplaced = [("a", None), (None, 0.0)]
-    rows, known = frame(spark, "key string, ts double", probes + unplaced), frame(spark, POINT, [*samples, (None, 0, 1)])
+    rows = frame(spark, "key string, ts double", probes + unplaced)
+    known = frame(spark, POINT, [*samples, (None, 0, 1)])
     expected = [(*probe, latest(*probe)) for probe in probes] + [(*probe, None) for probe in unplaced]
     assert_same_rows(timeline.latest_value(rows, known, "key", "value", tolerance, strict), expected)
 
@@ -133,7 +134,9 @@ def test_overlaps_are_exact_despite_members_who_are_everywhere(spark, min_shared
     members = defaultdict(set)
     for group, member in rows:
         members[group].add(member)
-    pairs = [(a, b, len(members[a] & members[b]), len(members[a]), len(members[b])) for a, b in combinations(range(40), 2)]
+    pairs = [
+        (a, b, len(members[a] & members[b]), len(members[a]), len(members[b])) for a, b in combinations(range(40), 2)
+    ]
     actual = overlapping_groups(frame(spark, "grp int, member int", rows + rows[:50]), min_shared, tile_groups=5)
     assert_same_rows(actual, [pair for pair in pairs if pair[2] >= min_shared])
 

@@ -28,7 +28,7 @@ def test_line_statuses(spark):
             *('{"bits": 1.0}', '{"bits": 1e2}', '{"bits": 2147483648}', '{"is_sub": "true"}', '{"is_sub": 1}'),
         ],
         "malformed": [
-            *("null", "7", '"x"', "[{}]", "{} x", "{}{}", "{},{}", "{}]", "{}]}", "{},null", "{'ts': 1}"),
+            *("null", "7", '"x"', "[{}]", "{} x", "{}{}", "{},{}", "{}]", "{}]}", "{},null", "{},null]}", "{'ts': 1}"),
             *('{"ts": NaN}', '{"ts": 01}', '{"ts": 1,}', '{"ts": 1', '{"text": "a\tb"}', '{"other": "\\x"}'),
         ],
     }
@@ -57,7 +57,8 @@ def test_damaged_lines_are_judged_like_a_strict_parser_does(spark):
 def test_values_survive_parsing(spark):
     long_text = '~"\\ 😀\n' * 40_000
     payloads = [{"z": 1, "a": {"é": ['~"', None]}}, "[quoted]", "", [], 5, False]
-    lines = [json.dumps({"ts": 1766076043.165, "user_id": 10**25, "text": long_text, "event_info": p}) for p in payloads]
+    fields = {"ts": 1766076043.165, "user_id": 10**25, "text": long_text}
+    lines = [json.dumps({**fields, "event_info": payload}) for payload in payloads]
     rows = parsed(spark, lines)
     assert {(row.ts, row.user_id, row.text) for row in rows} == {(1766076043.165, str(10**25), long_text)}
     assert [row.event_info for row in rows] == [json.dumps(p, separators=",:", ensure_ascii=False) for p in payloads]

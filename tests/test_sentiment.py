@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import string
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -80,6 +81,21 @@ def test_spans_name_their_emotes(spark):
     assert [row[0] for row in names.collect()] == [case[2] for case in cases]
 
 
+def test_random_span_strings_are_read_like_splitting_them_does(spark):
+    rng = random.Random(4)
+    text, pieces = "a😀cdé fg", ["0-2", "1-1", "3-99", "5-2", "12-13", "7", "-", "x", " ", *"::,,,//"]
+    span_strings = {"".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(5000)}
+    span_strings.add("1:" + "x," * 20_000 + "0-1," * 5000)
+
+    def names(spans):
+        ranges = [span for chunk in spans.split("/") for span in chunk.partition(":")[2].split(",")]
+        bounds = [found for span in ranges if (found := re.fullmatch(r"(\d{1,9})-(\d{1,9})", span))]
+        return [text[int(found[1]) : int(found[2]) + 1] for found in bounds]
+
+    extracted = frame(spark, MESSAGE, [(text, spans) for spans in span_strings]).select("emotes", extract_emotes())
+    assert dict(extracted.collect()) == {spans: names(spans) for spans in span_strings}
+
+
 def test_starter_lexicons_label_everyday_chat(spark, scorer):
     cases = [
         ("this is so good Pog", "", "pos"),

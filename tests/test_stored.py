@@ -50,6 +50,13 @@ def test_a_rewrite_that_fails_while_staging_changes_nothing(table):
     assert table.read().count() == 4
 
 
+def test_an_append_ignores_what_a_killed_job_left_pending(table):
+    rows = frame(table.spark, ROW, [(5, 1), (6, None)])
+    rows.write.partitionBy("day").parquet(f"{table.path}/_temporary/0/task_killed")
+    table.append(rows)
+    assert_same_rows(table.read(), [(1, 1), (2, 2), (3, 3), (4, None), (5, 1), (6, None)])
+
+
 def test_a_table_that_was_never_written_is_empty(spark, tmp_path):
     missing = StoredTable(spark, f"{tmp_path}/missing", {"value": "int", "day": "date"}, "day")
     assert missing.read().dtypes == [("value", "int"), ("day", "date")]
@@ -93,8 +100,18 @@ def test_expiry_removes_items_from_the_files_and_survives_a_stop(spark, tmp_path
 
 def test_scratch_space_is_the_folder_that_the_cluster_names():
     def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert scratch.shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(cluster({}))
+
+
+def test_a_scope_gives_back_only_the_scratch_space_taken_inside_it(spark):
+    kept = scratch.scratch_folder(spark, "outside")
+    with scratch.scratch_scope():
+        taken = scratch.scratch_folder(spark, "inside")
+        assert files.exists(spark, taken)
+    assert files.exists(spark, kept) and not files.exists(spark, taken)
+    assert kept.startswith(spark.conf.get(scratch.SETTING))

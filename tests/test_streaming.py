@@ -1,17 +1,32 @@
 """The streaming jobs give the same result however their feed is cut, and when micro-batches are repeated."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from chatterlake.jobs.feeds import publish_keyed
 from chatterlake.plans.parsing import chat_records, heartbeat_records
 from chatterlake.queries.inputs import SALT, Inputs
 from chatterlake.queries.streams import stream_live_board
-from chatterlake.schemas import STREAM_RECORD
+from chatterlake.schemas import CHAT, STREAM_RECORD
 from chatterlake.sources.drop_folder import CHAT_FILES, watch_lines
 from chatterlake.streaming import alerts, event_time, feed, ingest, live, windows
-from tests.support import MIDNIGHT, Definitions, Stop, assert_same_rows, chat, frame, record, tuples, write_files
+from tests.support import (
+    MIDNIGHT,
+    Definitions,
+    Stop,
+    assert_same_rows,
+    chat,
+    frame,
+    record,
+    selected_names,
+    tuples,
+    write_files,
+)
 
 JOBS = {
     "stream_live_metrics": lambda i, folder: live.LiveMetrics(i.spark, folder, i.scorer, i.table("metrics_store")),
@@ -46,17 +61,25 @@ def deliver(job, folder, *records):
     return job.result()
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_cuts_through_deliveries_and_repeated_batches_change_nothing(spark, awkward_data, tmp_path, name):
+@pytest.fixture(scope="module")
+def after_stops(request, spark, awkward_data, tmp_path_factory):
+    """Each job's result, as a future, from a feed in three instalments that were each applied twice."""
     inputs = Inputs(spark, awkward_data)
 
-    def new_job():
-        return JOBS[name](inputs, f"{tmp_path}/job")
+    def run(name, folder):
+        new_job = partial(JOBS[name], inputs, f"{folder}/job")
+        for records in feed.replay(inputs.table("stream_records"), f"{folder}/feed", instalments=3):
+            streams = (chat_records(records), heartbeat_records(records)) if name.endswith("join") else (records,)
+            run_twice(new_job, *streams)
+        return new_job().result()
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in selected_names(request)}
 
-    for records in feed.replay(inputs.table("stream_records"), f"{tmp_path}/feed", instalments=3):
-        streams = (chat_records(records), heartbeat_records(records)) if name.endswith("join") else (records,)
-        run_twice(new_job, *streams)
-    Definitions(awkward_data).assert_matches(name, new_job().result())
+
+@pytest.mark.parametrize("name", JOBS)
+def test_cuts_through_deliveries_and_repeated_batches_change_nothing(awkward_data, after_stops, name):
+    Definitions(awkward_data).assert_matches(name, after_stops[name].result())
 
 
 @pytest.mark.parametrize("data", ["sample", "awkward"])
@@ -98,10 +121,37 @@ def test_files_are_scored_once_wherever_and_whenever_they_appear(spark, scorer,
     instalments = [{"chat_a.jsonl": [chat(), chat(), '{"cut']}, {"_new/x/_y/chat_a.jsonl": [chat()], "notes": ["x"]}]
     for files in instalments:
         run_twice(new_job, watch_lines(spark, write_files(tmp_path / "drop", files), CHAT_FILES))
-    assert_same_rows(new_job().result().groupBy("file_path").count(), [("chat_a.jsonl", 2), ("_new/x/_y/chat_a.jsonl", 1)])
+    by_file = new_job().result().groupBy("file_path").count()
+    assert_same_rows(by_file, [("chat_a.jsonl", 2), ("_new/x/_y/chat_a.jsonl", 1)])
     assert tuples(new_job().rejected()) == [("chat_a.jsonl", '{"cut', "malformed")]
 
 
+def test_a_repeated_batch_of_published_records_keeps_its_arrival_time(spark, scorer, tmp_path):
+    publish_keyed({"chat": frame(spark, CHAT, [chat(text="é" * 200)] * 3)}, f"{tmp_path}/sinks")
+    stores = []
+
+    class Observed(live.LiveMetrics):
+        def process(self, batch, number):
+            super().process(batch, number)
+            stores.append(tuples(self.result().select("channel", "msg_count", "window_s")))
+
+    started = int(time.time())
+    records = feed.watch_published(spark, f"{tmp_path}/sinks", "chat")
+    run_twice(lambda: Observed(spark, f"{tmp_path}/job", scorer), records)
+    ((channel, count, second),) = stores[0]
+    assert stores == [stores[0]] * 2 and (channel, count) == ("alpha", 3) and started <= second <= time.time()
+
+
+def test_a_stream_leaves_no_scratch_tables_behind(spark, tmp_path):
+    job, shared = event_time.ChatPerHeartbeat(spark, f"{tmp_path}/job"), Path(spark.conf.get("spark.checkpoint.dir"))
+    heartbeat = {"ts": MIDNIGHT, "channel": "alpha", "viewer_count": 4}
+    frame(spark, STREAM_RECORD, [record(1, chat()), record(2, heartbeat)]).write.parquet(f"{tmp_path}/feed")
+    records, before = feed.read_records(spark, f"{tmp_path}/feed"), set(shared.iterdir())
+    job.start(chat_records(records), heartbeat_records(records)).awaitTermination()
+    assert job.result().first().messages_per_100 == 25
+    assert set(shared.iterdir()) == before
+
+
 def test_a_running_job_takes_two_feeds_as_they_grow(spark, scorer, tmp_path):
     job = live.LiveMetrics(spark, f"{tmp_path}/job", scorer)
     folders = [Path(tmp_path, name) for name in ("chat", "viewers")]
