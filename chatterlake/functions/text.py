@@ -31,10 +31,8 @@ def words(text: str = "text") -> Column:
 
 def plain_phrase(text: str = "text") -> Column:
     """The text with A-Z lower-cased and ASCII white space squeezed, so that retyped lines compare equal."""
-    # On ASCII text the much faster `lower` does the same.
-    by_letter = f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
-    lowered = f"IF(octet_length({text}) = length({text}), lower({text}), {by_letter})"
-    return F.expr(rf"trim(regexp_replace({lowered}, r'\s{{2,}}|[\t-\r]', ' '))")
+    squeezed = rf"trim(regexp_replace({text}, r'\s{{2,}}|[\t-\r]', ' '))"
+    return F.expr(f"translate({squeezed}, '{ascii_uppercase}', '{ascii_lowercase}')")
 
 
 def is_blank(text: str) -> Column:

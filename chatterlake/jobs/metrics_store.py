@@ -5,11 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from chatterlake import schemas
 from chatterlake.functions.clock import time_bucket
 from chatterlake.plans import deliveries
-from chatterlake.plans.parsing import decode_records
 from chatterlake.plans.scoring import ChatScorer
 from chatterlake.sources.stored import StoredTable, no_rows, partitions_of
 
-SLOT_SECONDS = 600
+SLOT_SECONDS = 300
 
 
 def open_store(spark: SparkSession, folder: str) -> StoredTable:
@@ -32,9 +31,8 @@ def backfill_store(store: StoredTable, records: DataFrame, scorer: ChatScorer) -
 
     A second's mean is taken over all its records, where the running consumer keeps that of its last delivery.
     """
-    tallies = deliveries.tally_records(decode_records(records), scorer)
     nothing = no_rows(store.spark, schemas.METRICS_ITEM)
-    items = deliveries.apply_deliveries(nothing, tallies, deliveries.delivery_seconds(records))
+    items = deliveries.apply_deliveries(nothing, deliveries.stamped_tallies(records, scorer))
     fill_store(store, deliveries.with_whole_second_mean(items))
 
 

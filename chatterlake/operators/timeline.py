@@ -1,8 +1,9 @@
 """As-of lookups, range totals and interval joins over rows with a time column ``ts``.
 
-A window or join on the key alone would hand a hot key to one task. These operators work per key *and* block of
-time, and carry only a summary from block to block. Apart from :func:`join_intervals`, whose result is the pairs,
-none of them pairs rows up, so their cost stays linear when both sides are dense.
+A window on the key alone would hand a hot key to one task. The windows here run per key *and* block of time, over
+one row per instant, so the clock bounds their size whatever the traffic. Everything else is an equi-join, which
+Spark splits when it is skewed. Apart from :func:`join_intervals`, whose result is the pairs, the cost of these
+operators stays linear when both sides are dense.
 """
 
 from collections.abc import Sequence
@@ -16,15 +17,16 @@ from chatterlake.session import shuffle_partitions
 from chatterlake.sources.scratch import materialize
 
 BLOCK_SECONDS = 900
+SPANS_PER_CELL = 32
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
-def _block(time: str, width: int = BLOCK_SECONDS) -> str:
-    return f"floor(({time}) / {width})"
+def _block(time: str, width: float = BLOCK_SECONDS) -> str:
+    return f"floor(({time}) / {width}D)"
 
 
-def _blocks(start: str, end: str, width: int = BLOCK_SECONDS) -> str:
+def _blocks(start: str, end: str, width: float = BLOCK_SECONDS) -> str:
     return f"explode(sequence({_block(start, width)}, {_block(end, width)}))"
 
 
@@ -33,30 +35,41 @@ def latest_value(
 ) -> DataFrame:
     """As-of join: give each row the value of its key's latest sample, at most ``tolerance`` seconds before it.
 
-    ``samples`` has one row per key and time, and each is copied into the few blocks that it can reach. Rows
-    without such a sample, a key or a time get null.
+    ``samples`` has one row per key and time. Rows without such a sample, a key or a time get null.
+
+    A sample holds for a span of time, and rows are joined to spans by cells of time. Where samples crowd together
+    they move to a level with finer cells, so a row meets few spans however densely its key was sampled. Each level
+    in use takes one join; regular polling needs only the first.
     """
-    width = max(BLOCK_SECONDS, tolerance // 4)
-    # Rows without a time match nothing, so they can be spread by their content.
-    spread = f"IF(ts IS NULL, hash({', '.join(rows.columns)}), 0) AS _spread"
-    probes = rows.selectExpr("*", f"{_block('ts', width)} AS _block", spread)
-    reach = _blocks("ts", f"ts + {tolerance}", width)
-    known = samples.dropna(subset=[key, "ts"]).selectExpr(
-        key, "ts", f"struct(ts, {value}) AS _sample", f"{reach} AS _block", "0 AS _spread"
+    timed = _with_later_times(samples.dropna(subset=[key, "ts"]), key, tolerance, _next=1, _crowd=SPANS_PER_CELL)
+    crowding = f"coalesce(ceil(log({SPANS_PER_CELL}, {tolerance} / (_crowd - ts))), 0)"
+    spans = materialize(
+        timed.selectExpr(f"{key} AS _key", f"{value} AS _value", "ts AS _from", "_next", f"{crowding} AS _level")
     )
-    on_a_tie = "_sample IS NOT NULL" if strictly_before else "_sample IS NULL"
-    window = f"PARTITION BY {key}, _block, _spread ORDER BY ts, {on_a_tie} {_SO_FAR}"
-    matched = union_all([probes, known]).selectExpr("*", f"last(_sample, true) OVER ({window}) AS _latest")
-    fresh = f"IF(ts - _latest.ts <= {tolerance}, _latest.{value}, NULL) AS {value}"
-    return matched.where("_sample IS NULL").selectExpr(*rows.columns, fresh)
+    after, until = (">", "<=") if strictly_before else (">=", "<")
+    holds = f"ts {after} _from AND ts - _from <= {tolerance} AND (_next IS NULL OR ts {until} _next)"
+    matched = rows.withColumn(value, F.lit(None).cast(samples.schema[value].dataType))
+    for (level,) in sorted(spans.select("_level").distinct().collect()):
+        width = tolerance / SPANS_PER_CELL**level
+        reach = _blocks("_from", f"coalesce(_next, _from + {tolerance})", width)
+        cells = spans.where(f"_level = {level}").selectExpr("*", f"{reach} AS _cell")
+        joined = matched.join(cells, F.expr(f"{key} = _key AND {_block('ts', width)} = _cell AND {holds}"), "left")
+        matched = joined.selectExpr(*rows.columns, f"coalesce({value}, _value) AS {value}")
+    return matched
 
 
 def with_next_time(samples: DataFrame, key: str, tolerance: int) -> DataFrame:
     """Add ``next_ts``, the time of the key's next sample if that comes within ``tolerance`` seconds."""
+    return _with_later_times(samples, key, tolerance, next_ts=1)
+
+
+def _with_later_times(samples: DataFrame, key: str, tolerance: int, **steps: int) -> DataFrame:
+    """Add, under each name, the time of the sample so many steps later, if that is within ``tolerance``."""
     copies = samples.selectExpr("*", f"{_blocks(f'ts - {tolerance}', 'ts')} AS _block")
-    paired = copies.selectExpr("*", f"lead(ts) OVER (PARTITION BY {key}, _block ORDER BY ts) AS _next")
-    soon = f"IF(_next - ts <= {tolerance}, _next, NULL) AS next_ts"
-    return paired.where(f"_block = {_block('ts')}").selectExpr(*samples.columns, soon)
+    in_block = f"PARTITION BY {key}, _block ORDER BY ts"
+    paired = copies.selectExpr("*", *(f"lead(ts, {step}) OVER ({in_block}) AS {name}" for name, step in steps.items()))
+    soon = (f"IF({name} - ts <= {tolerance}, {name}, NULL) AS {name}" for name in steps)
+    return paired.where(f"_block = {_block('ts')}").selectExpr(*samples.columns, *soon)
 
 
 def totals_until(probes: DataFrame, points: DataFrame, key: str, measures: Sequence[str]) -> DataFrame:
@@ -65,9 +78,9 @@ def totals_until(probes: DataFrame, points: DataFrame, key: str, measures: Seque
     A probe has a ``ts`` and a flag ``inclusive``, which says whether points at that very time count. The total
     of any range is the difference of two probes. Keys and times must not be null.
     """
-    marks = union_all(
-        [probes.selectExpr("*", "IF(inclusive, 1, -1) AS _turn"), points.selectExpr(key, "ts", *measures, "0 AS _turn")]
-    ).selectExpr("*", f"{_block('ts')} AS _block")
+    instants = points.groupBy(key, "ts").agg(*(F.expr(f"sum({name}) AS {name}") for name in measures))
+    marks = union_all([probes.selectExpr("*", "IF(inclusive, 1, -1) AS _turn"), instants.selectExpr("*", "0 AS _turn")])
+    marks = marks.selectExpr("*", f"{_block('ts')} AS _block")
     in_block = f"PARTITION BY {key}, _block ORDER BY ts, _turn"
     running = marks.selectExpr(
         *probes.columns,

@@ -1,4 +1,4 @@
-"""Fold decoded stream records into per-delivery figures, and those into the items of the live metrics store.
+"""Fold stream records into per-delivery figures, and those into the items of the live metrics store.
 
 A delivery is the set of records that reached the consumer together, under one ``batch_id``. Records are first
 reduced to *tallies*, which can be added up, so a delivery that is processed in pieces gives the same figures.
@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from chatterlake.functions.exact import mean_of_total, score_total
 from chatterlake.operators.joins import union_all
+from chatterlake.plans.parsing import decode_records
 from chatterlake.plans.scoring import ChatScorer
 from chatterlake.schemas import Schema
 
 VIEWER_PREFIX = "#viewers#"
 RETENTION_SECONDS = 1800
 
-TALLY: Schema = {
+STAMPED_TALLY: Schema = {
     "batch_id": "bigint",
+    "window_s": "bigint",
     "channel": "string",
     "kind": "string",
     "emote": "string",
@@ -27,8 +29,8 @@ TALLY: Schema = {
 }
 """Per delivery, channel and kind of record: one row with a null ``emote`` for the records, and one per emote."""
 
-_TALLY_KEY = ("batch_id", "channel", "kind", "emote")
 _HEARTBEAT = "struct(coalesce(ts, 0) AS ts, seq, viewer_count AS viewers, coalesce(game, '') AS game)"
+_CHAT_FIGURES = ("msg_count", "sent_sum", "avg_sentiment", "top_emote")
 
 
 def tally_records(decoded: DataFrame, scorer: ChatScorer) -> DataFrame:
@@ -38,7 +40,7 @@ def tally_records(decoded: DataFrame, scorer: ChatScorer) -> DataFrame:
         f"IF(kind = 'heartbeat', {_HEARTBEAT}, NULL) AS heartbeat",
         "posexplode(array_prepend(emote_names, NULL)) AS (span_no, emote)",
     )
-    return marks.groupBy(*_TALLY_KEY).agg(
+    return marks.groupBy("batch_id", "channel", "kind", "emote").agg(
         F.expr("count(*) AS uses"),
         score_total("sentiment_score").alias("mood"),
         F.expr("min(struct(seq, span_no)) AS first_seen"),
@@ -46,9 +48,15 @@ def tally_records(decoded: DataFrame, scorer: ChatScorer) -> DataFrame:
     )
 
 
+def stamped_tallies(records: DataFrame, scorer: ChatScorer) -> DataFrame:
+    """The tallies of undecoded records, with ``window_s``: the second in which the delivery's last record arrived."""
+    seconds = records.groupBy("batch_id").agg(F.expr("unix_seconds(max(arrived_at)) AS window_s"))
+    return tally_records(decode_records(records), scorer).join(seconds, "batch_id")
+
+
 def add_tallies(pieces: DataFrame) -> DataFrame:
-    """Combine the tallies of several pieces of the same deliveries."""
-    return pieces.groupBy(*_TALLY_KEY).agg(
+    """Combine the stamped tallies of several pieces of the same deliveries."""
+    return pieces.groupBy("batch_id", "window_s", "channel", "kind", "emote").agg(
         F.expr("sum(uses) AS uses"),
         F.expr("sum(mood) AS mood"),
         F.expr("min(first_seen) AS first_seen"),
@@ -58,15 +66,19 @@ def add_tallies(pieces: DataFrame) -> DataFrame:
 
 def chat_metrics(tallies: DataFrame) -> DataFrame:
     """Per delivery and channel: records, their sentiment, and the most used emote (ties: the one seen first)."""
+    return _figures(tallies.where("kind = 'chat'"), "batch_id", "channel").drop("newest")
+
+
+def _figures(tallies: DataFrame, *keys: str) -> DataFrame:
     return (
-        tallies.where("kind = 'chat'")
-        .selectExpr("*", "IF(emote IS NULL, uses, 0) AS records", "IF(emote IS NULL, mood, 0) AS total")
-        .groupBy("batch_id", "channel")
+        tallies.selectExpr("*", "IF(emote IS NULL, uses, 0) AS records", "IF(emote IS NULL, mood, 0) AS total")
+        .groupBy(*keys)
         .agg(
             F.expr("sum(records) AS msg_count"),
             F.expr("sum(total) / 1e6 AS sent_sum"),
             mean_of_total("sum(total)", "sum(records)").alias("avg_sentiment"),
             F.expr("coalesce(min_by(emote, struct(emote IS NULL, -uses, first_seen)), '') AS top_emote"),
+            F.expr("max(newest) AS newest"),
         )
     )
 
@@ -87,30 +99,14 @@ def delivery_summary(decoded: DataFrame) -> DataFrame:
     )
 
 
-def delivery_seconds(records: DataFrame) -> DataFrame:
-    """Each delivery's ``window_s``: the epoch second in which its last record arrived."""
-    return records.groupBy("batch_id").agg(F.expr("unix_seconds(max(arrived_at)) AS window_s"))
-
-
-def apply_deliveries(items: DataFrame, tallies: DataFrame, seconds: DataFrame) -> DataFrame:
-    """The store's items after the tallied deliveries have taken effect, in the order of their ids.
+def apply_deliveries(items: DataFrame, tallies: DataFrame) -> DataFrame:
+    """The store's items after the deliveries of stamped tallies have taken effect, in the order of their ids.
 
     Chat adds its count and sentiment sum to the item of its channel and second, and overwrites the mean and the
     top emote. A heartbeat replaces its whole item, which is kept under the channel name with ``VIEWER_PREFIX``.
     """
-    viewers = tallies.where("kind = 'heartbeat' AND emote IS NULL").selectExpr(
-        "batch_id",
-        f"concat('{VIEWER_PREFIX}', channel) AS channel",
-        "channel AS channel_name",
-        "newest.viewers",
-        "newest.game",
-        "true AS replaces",
-    )
-    writes = union_all([chat_metrics(tallies), viewers]).join(seconds, "batch_id")
-    writes = writes.selectExpr("*", f"window_s + {RETENTION_SECONDS} AS expire_at")
-
     # A stored item has no delivery, so its turn sorts first.
-    turns = union_all([items, writes]).selectExpr("*", "struct(batch_id, replaces) AS turn")
+    turns = union_all([items, _writes(tallies)]).selectExpr("*", "struct(batch_id, replaces) AS turn")
     last_replacement = "max(IF(replaces, turn, NULL)) OVER (PARTITION BY channel, window_s)"
     sent_sum = F.when(F.expr("count(*) = 1"), F.max("sent_sum")).otherwise(score_total("sent_sum") / 1e6)
     return (
@@ -127,6 +123,22 @@ def apply_deliveries(items: DataFrame, tallies: DataFrame, seconds: DataFrame) -
     )
 
 
+def _writes(tallies: DataFrame) -> DataFrame:
+    """What each delivery writes to each item, and whether it ``replaces`` the item."""
+    figures = _figures(tallies.where("kind <> 'rejected'"), "batch_id", "window_s", "channel", "kind")
+    return figures.selectExpr("*", "kind = 'heartbeat' AS replaces").selectExpr(
+        "batch_id",
+        "replaces",
+        f"IF(replaces, concat('{VIEWER_PREFIX}', channel), channel) AS channel",
+        "window_s",
+        *(f"IF(replaces, NULL, {name}) AS {name}" for name in _CHAT_FIGURES),
+        "IF(replaces, channel, NULL) AS channel_name",
+        "newest.viewers",
+        "newest.game",
+        f"window_s + {RETENTION_SECONDS} AS expire_at",
+    )
+
+
 def with_whole_second_mean(items: DataFrame) -> DataFrame:
     """Replace each item's mean, which is that of its last delivery, by the mean of all its records."""
     return items.withColumn("avg_sentiment", mean_of_total("bigint(rint(sent_sum * 1e6))", "msg_count"))

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from chatterlake import schemas
 from chatterlake.functions.clock import time_bucket
 from chatterlake.jobs.metrics_store import SLOT_SECONDS, expire_items, fill_store, open_store, with_slot
 from chatterlake.operators.joins import union_all
 from chatterlake.plans import board, deliveries
-from chatterlake.plans.parsing import decode_records
 from chatterlake.plans.scoring import ChatScorer
 from chatterlake.sources.stored import no_rows
 from chatterlake.streaming.job import BatchLog, Editions, StreamJob, cached
@@ -43,31 +43,33 @@ class LiveMetrics(StreamJob):
         self.store = open_store(spark, f"{folder}/store")
         self._scorer = scorer
         self._initial = no_rows(spark, schemas.METRICS_ITEM) if initial is None else initial
-        logged = {**deliveries.TALLY, "window_s": "bigint", "slot": "bigint"}
-        self._tallies = BatchLog(spark, f"{folder}/tallies", logged, "slot")
-        if initial is not None and not self._tallies.slots():
-            fill_store(self.store, initial)
+        self._tallies = BatchLog(spark, f"{folder}/tallies", {**deliveries.STAMPED_TALLY, "slot": "bigint"}, "slot")
+
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        if not self._tallies.slots():
+            fill_store(self.store, self._initial)
+        return super().start(*streams, every=every)
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
-        fields = ("kind", "ts", "channel", "text", "emotes", "viewer_count", "game")
-        return decode_records(union_all(streams)).select("seq", "batch_id", "arrived_at", *fields)
+        return union_all(streams).select("seq", "batch_id", "arrived_at", "payload")
 
     def process(self, batch: DataFrame, number: int) -> None:
         # A tally is logged in every slot that its delivery could still end up in, so each slot stands alone.
         nearby = [time_bucket(f"window_s + {side * DELIVERY_SPREAD_SECONDS}", SLOT_SECONDS) for side in (-1, 1)]
-        with cached(batch):
-            stamped = deliveries.tally_records(batch, self._scorer).join(deliveries.delivery_seconds(batch), "batch_id")
-            self._tallies.append(stamped.withColumn("slot", F.explode(F.array_distinct(F.array(*nearby)))), number)
+        tallies = deliveries.stamped_tallies(batch, self._scorer)
+        self._tallies.append(tallies.withColumn("slot", F.explode(F.array_distinct(F.array(*nearby)))), number)
         if slots := self._tallies.slots(number):
             self.store.overwrite(with_slot(self._items_in(slots)), slots)
 
     def _items_in(self, slots: set[str]) -> DataFrame:
         logged = self._tallies.read(slots)
         seconds = logged.groupBy("slot", "batch_id").agg(F.expr("max(window_s) AS window_s"))
-        seconds = seconds.where(f"window_s >= slot AND window_s < slot + {SLOT_SECONDS}")
-        tallies = deliveries.add_tallies(logged.join(seconds, ["slot", "batch_id"], "left_semi"))
-        in_slots = " OR ".join(f"window_s BETWEEN {slot} AND {int(slot) + SLOT_SECONDS - 1}" for slot in slots)
-        return deliveries.apply_deliveries(self._initial.where(in_slots), tallies, seconds.drop("slot"))
+        ending_here = seconds.where(f"window_s >= slot AND window_s < slot + {SLOT_SECONDS}")
+        tallies = deliveries.add_tallies(logged.drop("window_s").join(ending_here, ["slot", "batch_id"]))
+        starts = [int(slot) for slot in slots]
+        # The range lets Parquet skip the initial items altogether once the stream has moved past them.
+        in_range = self._initial.where(f"window_s >= {min(starts)} AND window_s < {max(starts) + SLOT_SECONDS}")
+        return deliveries.apply_deliveries(in_range.where(time_bucket("window_s", SLOT_SECONDS).isin(starts)), tallies)
 
     def result(self) -> DataFrame:
         return self.store.read().drop("slot")

@@ -53,14 +53,20 @@ class Finished:
 
     dtypes: list
     rows: list
+    plan: str = ""
 
     def collect(self):
         return self.rows
 
 
+def physical_plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def selected_names(request):
     """The ``name`` parameters of the selected tests that use the requesting fixture."""
-    return [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    return list(dict.fromkeys(item.callspec.params["name"] for item in users))
 
 
 def run_ahead(spark, data_dir, names):
@@ -69,7 +75,7 @@ def run_ahead(spark, data_dir, names):
 
     def run(name):
         result = queries[name](spark, data_dir)
-        return Finished(result.dtypes, result.collect())
+        return Finished(result.dtypes, result.collect(), physical_plan(result))
 
     pool = ThreadPoolExecutor(max_workers=5)
     yield {name: pool.submit(run, name) for name in names}

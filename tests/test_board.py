@@ -3,7 +3,6 @@
 import pytest
 
 from chatterlake.plans import board, deliveries, reports
-from chatterlake.plans.parsing import decode_records
 from chatterlake.schemas import HEARTBEAT, METRICS_ITEM, STREAM_RECORD
 from tests.support import assert_same_rows, chat, frame, record, tuples
 
@@ -42,10 +41,8 @@ def test_chart_lines_skip_unseen_buckets_and_the_open_one(spark):
 def delivered(spark, scorer, stored, contents):
     """The store after ``(batch_id, content)`` records that all arrive in the same second."""
     rows = [record(seq, content, batch_id, NOW) for seq, (batch_id, content) in enumerate(contents)]
-    records = frame(spark, STREAM_RECORD, rows)
-    tallies = deliveries.tally_records(decode_records(records), scorer)
-    seconds = deliveries.delivery_seconds(records)
-    return deliveries.apply_deliveries(frame(spark, METRICS_ITEM, stored), tallies, seconds)
+    tallies = deliveries.stamped_tallies(frame(spark, STREAM_RECORD, rows), scorer)
+    return deliveries.apply_deliveries(frame(spark, METRICS_ITEM, stored), tallies)
 
 
 def test_deliveries_in_one_second_add_up_but_the_last_sets_mean_and_emote(spark, scorer):

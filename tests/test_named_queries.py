@@ -1,5 +1,6 @@
 """Every named query against its plain SQL definition, on sample, awkward and empty tables."""
 
+import re
 from functools import cache
 
 import pytest
@@ -43,6 +44,11 @@ def test_matches_its_definition_on_sample_tables(sample_data, on_sample, name):
     definitions_over(str(sample_data / "sf0.01")).assert_matches(name, on_sample[name].result())
 
 
+@pytest.mark.parametrize("name", DEFINED)
+def test_ends_without_cross_joins_or_row_by_row_python(on_sample, name):
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", on_sample[name].result().plan)
+
+
 @pytest.mark.parametrize("name", DEFINED)
 def test_matches_its_definition_on_awkward_tables(awkward_data, on_awkward, name):
     definitions_over(awkward_data).assert_matches(name, on_awkward[name].result())

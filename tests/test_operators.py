@@ -3,7 +3,7 @@
 import random
 import statistics
 from collections import Counter, defaultdict
-from itertools import combinations, groupby
+from itertools import accumulate, combinations, groupby
 
 import numpy as np
 import pytest
@@ -87,6 +87,19 @@ def test_as_of_join(spark, tolerance, strict):
     assert_same_rows(timeline.latest_value(rows, known, "key", "value", tolerance, strict), expected)
 
 
+def test_as_of_join_with_samples_from_microseconds_to_hours_apart(spark):
+    rng = random.Random(15)
+    times = list(accumulate(10 ** rng.uniform(-6, 4) for _ in range(300)))
+    probes = [("a", at + shift) for at in times for shift in (0, 1e-5, -1e-3, 0.2, 300, 301)]
+
+    def latest(at):
+        return max((place for place, ts in enumerate(times) if 0 <= at - ts <= 300), default=None)
+
+    samples = frame(spark, POINT, [("a", ts, place) for place, ts in enumerate(times)])
+    matched = timeline.latest_value(frame(spark, "key string, ts double", probes), samples, "key", "value", 300)
+    assert_same_rows(matched, [(key, at, latest(at)) for key, at in probes])
+
+
 @pytest.mark.parametrize("include_end", [False, True])
 def test_range_totals(spark, include_end):
     rows = points(5)
