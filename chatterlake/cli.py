@@ -36,7 +36,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run the key checks on a stored warehouse, and show the keys behind any failure."""
-    tables = Warehouse(spark, _existing(spark, options.warehouse)).read_all()
+    tables = _tables(spark, options)
     verdict = quality.quality_gate(tables)
     _show(verdict.report, options)
     if verdict.passed:
@@ -47,7 +47,7 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _snapshot(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write a stored warehouse's reports as one JSON document, without checking it."""
-    snapshot.export_snapshot(Warehouse(spark, _existing(spark, options.warehouse)).read_all(), options.output)
+    snapshot.export_snapshot(_tables(spark, options), options.output)
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -72,9 +72,10 @@ def _live(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _board(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Show the live board's tiles for a metrics store."""
+    """Show a panel of the live board for a metrics store."""
     store = metrics_store.open_store(spark, _existing(spark, options.store))
-    _show(board.live_board(store.read(), options.now, options.channel).orderBy("tab"), options)
+    panel = board.board_panel(store.read(), options.panel, options.now, options.channel)
+    _show(panel.orderBy([name for name in ("tab", "place", "bucket_s") if name in panel.columns]), options)
 
 
 def _expire(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -84,7 +85,17 @@ def _expire(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query on a folder of raw tables or on a stored warehouse."""
-    result = all_queries()[options.name](spark, _existing(spark, options.data))
+    _deliver(all_queries()[options.name](spark, _existing(spark, options.data)), options)
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run your own Spark SQL over the nine tables of a stored warehouse."""
+    for name, table in _tables(spark, options).items():
+        table.createOrReplaceTempView(name)
+    _deliver(spark.sql(options.statement), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -104,6 +115,13 @@ def _scorer(spark: SparkSession, options: argparse.Namespace) -> ChatScorer:
     return ChatScorer.create(words, emotes)
 
 
+def _tables(spark: SparkSession, options: argparse.Namespace) -> dict[str, DataFrame]:
+    warehouse = Warehouse(spark, options.warehouse)
+    if not warehouse.exists():
+        raise FileNotFoundError(f"there is no warehouse in {options.warehouse}")
+    return warehouse.read_all()
+
+
 def _existing(spark: SparkSession, path: str) -> str:
     """A mistyped path must not pass for an empty table."""
     if not files.exists(spark, path):
@@ -161,13 +179,17 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--emotes", help="a Parquet table of (emote, weight)")
 
     tiles, expiry = add("board", _board, store="the metrics store"), add("expire", _expire, store="the metrics store")
+    tiles.add_argument("--panel", choices=board.PANELS, default="tiles")
     tiles.add_argument("--channel", help="show only this channel's tab")
     for command in (tiles, expiry):
         command.add_argument("--now", type=int, default=int(time.time()), help="an epoch second; by default the clock")
 
     query = add("query", _query, data="a folder of raw tables, or a warehouse folder")
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see the list command")
-    query.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
+    sql = add("sql", _sql, warehouse="the warehouse folder")
+    sql.add_argument("statement", metavar="SQL")
+    for command in (query, sql):
+        command.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     return parser
 
 

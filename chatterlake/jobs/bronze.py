@@ -17,25 +17,40 @@ from chatterlake.sources.stored import StoredTable, no_rows, store
 _LANDED_LINE = {"line_text": "string", "file_path": "string", "offset": "bigint"}
 _IS_BAD = "status IN ('malformed', 'mistyped')"
 
+# Most file systems allow 255 bytes for a folder's name, and escaping can triple a path.
+_IS_LONG_PATH = "octet_length(file_path) > 80"
+_PATH_DIGEST = "sha2(file_path, 256)"
+
 
 def land_chat_files(spark: SparkSession, drop_folder: str, bronze_folder: str, file_set: FileSet = CHAT_FILES) -> None:
     """Replace Bronze by the lines of the drop folder's chat files, unchanged and in order.
 
     They stay JSON Lines text, under ``file_path=<source>/offset=<first byte>``, so that a large file is landed
-    by many tasks.
+    by many tasks. A path too long to name a folder is replaced there by its digest, and kept in ``_long_paths``.
     """
-    lines = read_lines(spark, drop_folder, file_set).withColumn("position", F.monotonically_increasing_id())
-    ordered = lines.sortWithinPartitions("file_path", "offset", "position").drop("position")
+    lines = read_lines(spark, drop_folder, file_set)
+    folder_name = F.expr(f"IF({_IS_LONG_PATH}, {_PATH_DIGEST}, file_path)")
+    placed = lines.withColumns({"file_path": folder_name, "position": F.monotonically_increasing_id()})
+    ordered = placed.sortWithinPartitions("file_path", "offset", "position").drop("position")
     writer = ordered.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy("file_path", "offset").text(bronze_folder)
+    if files.glob(spark, f"{files.literal(bronze_folder)}/file_path={'[0-9a-f]' * 64}"):
+        long_paths = lines.where(_IS_LONG_PATH).selectExpr(f"{_PATH_DIGEST} AS digest", "file_path AS path")
+        _long_paths(spark, bronze_folder).overwrite(long_paths.distinct())
 
 
 def read_landed_lines(spark: SparkSession, bronze_folder: str) -> DataFrame:
     """The lines in Bronze, each with the ``file_path`` that it came from."""
-    folder = files.literal(bronze_folder)
+    folder, long_paths = files.literal(bronze_folder), _long_paths(spark, bronze_folder)
     if not files.glob(spark, f"{folder}/file_path=*"):
         return no_rows(spark, _LANDED_LINE)
-    return spark.read.schema(schemas.ddl(_LANDED_LINE)).text(folder, lineSep="\n")
+    lines = spark.read.schema(schemas.ddl(_LANDED_LINE)).text(folder, lineSep="\n")
+    named = lines.join(long_paths.read(), F.expr("file_path = digest"), "left")
+    return named.selectExpr("line_text", "coalesce(path, file_path) AS file_path", "offset")
+
+
+def _long_paths(spark: SparkSession, bronze_folder: str) -> StoredTable:
+    return StoredTable(spark, f"{bronze_folder}/_long_paths/rows", {"digest": "string", "path": "string"})
 
 
 def landed_files(spark: SparkSession, bronze_folder: str) -> DataFrame:

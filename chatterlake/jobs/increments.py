@@ -136,12 +136,13 @@ def merge_users(users: StoredTable, increment: DataFrame) -> DataFrame:
 def repair_channel_keys(silver_chat: DataFrame, silver_folder: str, quarantine_folder: str) -> DataFrame:
     """Write a Silver table in which every row has a valid room, and quarantine the rows that cannot get one.
 
-    Returns all the orphans with their outcome. ``silver_chat`` is read three times, so hand in a stored table.
+    Returns all the orphans with their outcome. Hand in Silver as it is stored by day: it is read three times, and
+    its sound rows are written in the layout that they have, without a shuffle.
     """
     orphans = materialize(match_orphans(silver_chat, gold.dim_channel(silver_chat)))
     repaired = orphans.where("outcome = 'repaired'").withColumn("room_id", F.col("channel_key"))
-    sound = silver_chat.where("room_id > 0").unionByName(repaired.select(*silver_chat.columns))
-    store(sound.hint("rebalance", "dt"), silver_folder, partition_by="dt")
+    restored = repaired.select(*silver_chat.columns).hint("rebalance", "dt")
+    store(silver_chat.where("room_id > 0").unionByName(restored), silver_folder, partition_by="dt")
     unsound = orphans.where("outcome <> 'repaired'").selectExpr(*silver_chat.columns, "outcome AS reason")
     store(unsound, quarantine_folder)
     return orphans

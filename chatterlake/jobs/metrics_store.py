@@ -10,6 +10,9 @@ from chatterlake.sources.stored import StoredTable, no_rows, partitions_of
 
 SLOT_SECONDS = 300
 
+MAX_EMPTIED_SLOTS = 24
+"""An emptied slot leaves its folder behind. Beyond this many, expiry rewrites the whole store to be rid of them."""
+
 
 def open_store(spark: SparkSession, folder: str) -> StoredTable:
     """The store in ``folder``. It is cut into slots of time, so writers and expiry touch only its two ends."""
@@ -40,4 +43,6 @@ def expire_items(store: StoredTable, now: int) -> None:
     """Remove the items that expire at or before ``now``. An item without an expiry stays for good."""
     store.recover()
     if slots := partitions_of(store.read().where(f"expire_at <= {now}"), "slot"):
+        if len(store.folders() - store.partitions()) > MAX_EMPTIED_SLOTS:
+            slots = None
         store.rewrite(store.read(slots).where(f"expire_at IS NULL OR expire_at > {now}"), slots)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chatterlake import schemas
 from chatterlake.operators.joins import union_all
 from chatterlake.plans import gold, silver
+from chatterlake.plans.parsing import payload_to_json
 from chatterlake.session import run_concurrently
 from chatterlake.sources import files
 from chatterlake.sources.stored import StoredTable
@@ -90,7 +91,7 @@ def build_warehouse(
     spark = scored_chat.sparkSession
     warehouse = Warehouse(spark, folder)
     cleaned = {
-        "silver_chat": silver.silver_chat(scored_chat, salt),
+        "silver_chat": silver.silver_chat(payload_to_json(scored_chat), salt),
         "silver_viewers": silver.silver_viewers(heartbeats),
     }
 

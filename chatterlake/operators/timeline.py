@@ -18,6 +18,7 @@ from chatterlake.sources.scratch import materialize
 
 BLOCK_SECONDS = 900
 SPANS_PER_CELL = 32
+CELLS_PER_INTERVAL = 1000
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -129,10 +130,18 @@ def max_in_spans(spans: DataFrame, points: DataFrame, key: str, value: str, widt
 
 
 def join_intervals(rows: DataFrame, intervals: DataFrame, key: str, start: str, end: str) -> DataFrame:
-    """Pair each row with every interval of its key that has ``start <= ts < end``, as an equi-join by hour."""
-    hourly = intervals.selectExpr("*", f"{_blocks(start, end, HOUR)} AS _block")
-    paired = rows.selectExpr("*", f"{_block('ts', HOUR)} AS _block").join(hourly, [key, "_block"])
-    return paired.where(f"ts >= {start} AND ts < {end}").drop("_block")
+    """Pair each row with every interval of its key that has ``start <= ts < end``, as an equi-join by hour.
+
+    An interval of months or years, as a stray timestamp makes, gets longer cells, so none is copied more than about
+    ``CELLS_PER_INTERVAL`` times. ``intervals`` is read twice, so hand in stored rows.
+    """
+    level = f"greatest(floor(log({CELLS_PER_INTERVAL}, {end} / {HOUR} - {start} / {HOUR})), 0)"
+    sized = intervals.selectExpr("*", f"{HOUR} * pow({CELLS_PER_INTERVAL}, {level}) AS _width")
+    widths = [width for (width,) in sized.select("_width").distinct().collect()] or [float(HOUR)]
+    cells = sized.selectExpr("*", f"explode(sequence(floor({start} / _width), floor({end} / _width))) AS _cell")
+    probes = rows.withColumn("_width", F.explode(F.lit(widths))).selectExpr("*", "floor(ts / _width) AS _cell")
+    paired = probes.join(cells, [key, "_width", "_cell"])
+    return paired.where(f"ts >= {start} AND ts < {end}").drop("_width", "_cell")
 
 
 def with_earlier_max(rows: DataFrame, key: str, order: str, value: str, name: str) -> DataFrame:

@@ -175,6 +175,21 @@ def live_board(items: DataFrame, now: int, selected: str | None = None) -> DataF
     return board if selected is None else select_tab(board, recent, selected)
 
 
+_CHARTS = {"emotes": emote_leaderboard, "rates": rate_series, "sentiment": sentiment_series}
+PANELS = ("tiles", "viewers", *_CHARTS)
+
+
+def board_panel(items: DataFrame, name: str, now: int, selected: str | None = None) -> DataFrame:
+    """One of the ``PANELS``, for every tab or the ``selected`` one. The viewer ranking always has all channels."""
+    if name == "tiles":
+        return live_board(items, now, selected)
+    if name == "viewers":
+        return viewer_ranking(current_viewers(items, now))
+    recent = recent_metrics(items, now)
+    chart = _CHARTS[name](recent)
+    return chart if selected is None else select_tab(chart, recent, selected)
+
+
 def continue_daily_trend(trend: DataFrame, items: DataFrame) -> DataFrame:
     """Serve both layers as one: ``reports.daily_trend``, plus the store's figures for channel days that it lacks.
 

@@ -42,7 +42,7 @@ def viewers_per_minute(heartbeats: DataFrame) -> DataFrame:
 def broadcast_summary(chat: DataFrame, heartbeats: DataFrame) -> DataFrame:
     """One line per broadcast: its audience, and the chat from its first sample to one poll after its last."""
     key = ["channel", "started_at"]
-    broadcasts = (
+    broadcasts = materialize(
         heartbeats.where(_IN_BROADCAST)
         .groupBy(*key, "ts")
         .agg(F.expr("max(viewer_count) AS viewers"))

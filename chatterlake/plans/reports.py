@@ -160,16 +160,23 @@ def viewer_profile(heartbeats: DataFrame, channels: Iterable[str] | None = None)
 def engagement_cube(messages: DataFrame) -> DataFrame:
     """Engagement for every combination of room, weekday and hour; null stands for "all".
 
-    A cube copies each row eight times, so each writer's messages in a cell are folded first.
+    ``cube`` with a distinct count would shuffle every row eight times. Instead each writer's messages are folded
+    to one row per room and hour of the week, and those rows are copied only once they share a task.
     """
-    by_writer = (
+    axes = ["channel_key", "dow", "hr"]
+    totals = [F.expr(f"sum({name}) AS {name}") for name in ("written", "bits", "mood")]
+    cells = (
         messages.where("channel_key > 0 AND date_key IS NOT NULL")
         .groupBy("channel_key", weekday("date_key").alias("dow"), hour_of_day("ts").alias("hr"), "user_key")
         .agg(F.expr("count(*) AS written"), F.expr("sum(bits) AS bits"), score_total("sentiment_score").alias("mood"))
+        .repartition("user_key")
     )
-    return by_writer.cube("channel_key", "dow", "hr").agg(
+    for axis in axes:
+        cells = cells.withColumn(axis, F.expr(f"explode(array({axis}, NULL))"))
+    by_writer = cells.groupBy(*axes, "user_key").agg(*totals)
+    return by_writer.groupBy(*axes).agg(
         F.expr("sum(written) AS messages"),
-        F.expr("count(DISTINCT user_key) AS chatters"),
+        F.expr("count(user_key) AS chatters"),
         F.expr("coalesce(sum(bits), 0) AS cheer_bits"),
         mean_of_total("sum(mood)", "sum(written)").alias("avg_sentiment"),
     )

@@ -46,6 +46,10 @@ class Inputs:
         """An input table."""
         return read_table(self.spark, self.data_dir, name)
 
+    def chat(self) -> DataFrame:
+        """Raw chat, ready to be scored."""
+        return read_table(self.spark, self.data_dir, "chat_raw", on_all_cores=True)
+
     def records(self) -> DataFrame:
         """The captured stream records, ready to be decoded."""
         return read_table(self.spark, self.data_dir, "stream_records", on_all_cores=True)

@@ -31,7 +31,7 @@ def text_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row's text score and emote score, their blend and its label."""
     inputs = Inputs(spark, data_dir)
-    chat = inputs.table("chat_raw").select("ts", "channel", "text", "emotes")
+    chat = inputs.chat().select("ts", "channel", "text", "emotes")
     return inputs.scorer.score_in_detail(chat).drop("emote_names")
 
 
@@ -57,5 +57,5 @@ def score_with_own_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
         raise ValueError(f"the example scorer holds its lexicon in memory, which is limited to {MAX_WORDS} words")
     own = MeanValence({token: Decimal(str(word.weight)) for token, word in words.items()})
     scorer = ChatScorer.create(function_scorer(own), inputs.table("emote_weights"))
-    scored = scorer.score_in_detail(inputs.table("chat_raw"))
+    scored = scorer.score_in_detail(inputs.chat())
     return scored.select("ts", "channel", "text", "text_score", "sentiment_score")

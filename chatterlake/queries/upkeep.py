@@ -10,8 +10,7 @@ from chatterlake.operators.joins import join_matching_nulls
 from chatterlake.plans import audits, gold, history, monitoring, reports, silver
 from chatterlake.plans.parsing import chat_records, decode_records
 from chatterlake.queries.inputs import Inputs
-from chatterlake.sources.scratch import materialize
-from chatterlake.sources.stored import StoredTable
+from chatterlake.sources.stored import StoredTable, store
 
 
 def _stored(inputs: Inputs, name: str, rows: DataFrame) -> StoredTable:
@@ -57,7 +56,7 @@ def refresh_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse and merge the dropped chat into Silver and Gold; return its headline totals afterwards."""
     inputs = Inputs(spark, data_dir)
-    chat, heartbeats = inputs.scorer.score(inputs.table("chat_raw")), inputs.table("viewers_raw")
+    chat, heartbeats = inputs.scorer.score(inputs.chat()), inputs.table("viewers_raw")
     built = build_warehouse(chat, heartbeats, inputs.folder("warehouse"), inputs.salt, inputs.database)
     increments.refresh_warehouse(built, _silver_increment(inputs))
     return reports.kpi_totals(built.read_all())
@@ -76,7 +75,8 @@ def subscriber_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_channel_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give rows without a valid room id theirs back by name, and quarantine the rest; return all such rows."""
     inputs = Inputs(spark, data_dir)
-    chat = materialize(inputs.silver(*(name for name in schemas.SILVER_CHAT if name != "sentiment_score")))
+    unscored = inputs.silver(*(name for name in schemas.SILVER_CHAT if name != "sentiment_score"))
+    chat = store(unscored.hint("rebalance", "dt"), inputs.folder("unrepaired"), partition_by="dt").read()
     orphans = increments.repair_channel_keys(chat, inputs.folder("silver_chat"), inputs.folder("quarantine"))
     return orphans.select("ts", "channel", "room_id", "user_key", "msg_type", "channel_key", "outcome")
 

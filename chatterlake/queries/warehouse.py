@@ -11,7 +11,7 @@ from chatterlake.queries.inputs import Inputs
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store all nine tables; return the rows and nulls of every stored column."""
     inputs = Inputs(spark, data_dir)
-    chat, heartbeats = inputs.scorer.score(inputs.table("chat_raw")), inputs.table("viewers_raw")
+    chat, heartbeats = inputs.scorer.score(inputs.chat()), inputs.table("viewers_raw")
     built = warehouse.build_warehouse(chat, heartbeats, inputs.folder("warehouse"), inputs.salt, inputs.database)
     return built.column_profile()
 

@@ -12,7 +12,6 @@ import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
-from chatterlake.session import shuffle_partitions
 from chatterlake.sources import files
 
 
@@ -42,7 +41,7 @@ def restore_files(archive: DataFrame, folder: str) -> None:
             system.move(draft, target)
             yield pa.record_batch({"file_path": [path]})
 
-    ordered = archive.repartition(shuffle_partitions(spark), "file_path").sortWithinPartitions("file_path", "line_no")
+    ordered = archive.repartition("file_path").sortWithinPartitions("file_path", "line_no")
     written = ordered.select("file_path", "line_text").mapInArrow(write_files, "file_path string")
     written.write.format("noop").mode("append").save()
 

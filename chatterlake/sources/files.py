@@ -37,11 +37,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def is_file_under(spark: SparkSession, path: str, size: int) -> bool:
-    """Whether the path is a single file of fewer than ``size`` bytes."""
+def row_groups(spark: SparkSession, path: str) -> int | None:
+    """How many row groups a Parquet file has, or ``None`` for a folder."""
     system, location = _locate(spark, path)
-    status = system.getFileStatus(location)
-    return status.isFile() and status.getLen() < size
+    if system.isDirectory(location):
+        return None
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    return reader.readFooter(system.getConf(), location).getBlocks().size()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

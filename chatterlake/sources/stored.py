@@ -50,9 +50,14 @@ class StoredTable:
         untouched = set(self.partitions() if partitions is None else partitions) - set(state["partitions"])
         return self._scan(self.path, untouched).unionByName(self._scan(self._staged, partitions))
 
-    def partitions(self) -> set[str]:
+    def partitions(self, among: Collection[str] = ("*",)) -> set[str]:
         """The names of the partitions that hold rows."""
-        return {_partition_name(path) for path in self._data_files(["*"])}
+        return {_partition_name(path) for path in self._data_files(among)}
+
+    def folders(self) -> set[str]:
+        """The names of all partitions, emptied ones too. This takes one listing, however many there are."""
+        pattern = f"{files.literal(self.path)}/{self.partition_by}=*"
+        return {path.rpartition("=")[2] for path in files.glob(self.spark, pattern)}
 
     def in_partitions(self, partitions: Collection[str]) -> Column:
         """Whether a row belongs to one of these partitions."""

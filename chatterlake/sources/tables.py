@@ -15,19 +15,15 @@ INPUT_TABLES = {
     "word_lexicon": schemas.LEXICON_WORD,
 }
 
-ROW_GROUP_BYTES = 4 << 20
-"""About the smallest piece of a Parquet file that a task can be given."""
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str, on_all_cores: bool = False) -> DataFrame:
     """Scan an input table with its declared schema.
 
-    Ask for ``on_all_cores`` ahead of costly work per row. A single file that is too small to give every core a
-    piece is then spread by a shuffle; a large table never is.
+    Ask for ``on_all_cores`` ahead of costly work per row. Spark cannot split a row group, so a single file with too
+    few of them to keep even half the cores busy is then spread by a shuffle.
     """
     path = f"{data_dir}/{name}.parquet"
     rows = spark.read.schema(schemas.ddl(INPUT_TABLES[name])).parquet(files.literal(path))
     cores = spark.sparkContext.defaultParallelism
-    if on_all_cores and files.is_file_under(spark, path, cores * ROW_GROUP_BYTES):
-        return rows.repartition(cores)
-    return rows
+    pieces = files.row_groups(spark, path) if on_all_cores else None
+    return rows.repartition(cores) if pieces and 2 * pieces < cores else rows

@@ -36,9 +36,10 @@ class _RecomputeSlots(StreamJob):
         """The result rows of whole slots of the log."""
 
     def process(self, batch: DataFrame, number: int) -> None:
-        self._log.append(self.condense(batch), number)
-        if slots := self._log.slots(number):
-            self.table.overwrite(self.summarize(self._log.read(slots)), slots)
+        with cached(self.condense(batch)) as logged:
+            if slots := partitions_of(logged, "slot"):
+                self._log.append(logged, number)
+                self.table.overwrite(self.summarize(self._log.read(slots)), slots)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("slot")
@@ -144,7 +145,7 @@ class LiveSessions(StreamJob):
         if not starts:
             return touched
         earliest = min(starts) - 2 * self._gap - SLOT_SECONDS
-        return touched | {slot for slot in self.table.partitions() - {NULL_PARTITION} if int(slot) > earliest}
+        return touched | {slot for slot in self.table.folders() - {NULL_PARTITION} if int(slot) > earliest}
 
     def result(self) -> DataFrame:
         return self.table.read().drop("slot")

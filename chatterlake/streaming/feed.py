@@ -6,7 +6,6 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from chatterlake import schemas
-from chatterlake.session import shuffle_partitions
 from chatterlake.sources import files
 
 
@@ -55,8 +54,7 @@ def replay(capture: DataFrame, folder: str, order: str = "seq", instalments: int
 
     The feed is yielded after each instalment, so that a job can be run until it has caught up.
     """
-    spark = capture.sparkSession
-    feed = read_records(spark, folder)
+    feed = read_records(capture.sparkSession, folder)
     for instalment in cut(capture, order, instalments):
-        instalment.repartition(shuffle_partitions(spark), "seq").write.mode("append").parquet(folder)
+        instalment.hint("rebalance", "seq").write.mode("append").parquet(folder)
         yield feed

@@ -7,6 +7,7 @@ they keep their state in tables that are cut into slots of time, and a micro-bat
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -82,15 +83,15 @@ class BatchLog:
         rows = self._table.read(slots)
         return (rows if before is None else rows.where(f"micro_batch < {before}")).drop("micro_batch")
 
-    def slots(self, number: int | None = None) -> set[str]:
-        """The slots that hold rows, or rows of one micro-batch."""
-        batch = "*" if number is None else number
-        pattern = f"{files.literal(self._table.path)}/{self._layout[0]}=*/micro_batch={batch}"
-        return {path.split("/")[-2].partition("=")[2] for path in files.glob(self._table.spark, pattern)}
+    def is_new(self) -> bool:
+        """Whether nothing has ever been appended."""
+        return not self._table.folders()
 
-    def clear(self, slots: Collection[str]) -> None:
-        """Forget whole slots."""
-        self._table.clear(slots)
+    def clear_until(self, last: int) -> None:
+        """Forget the time slots up to ``last``, going back only as far as the one that was cleared last time."""
+        over = sorted((slot for slot in self._table.folders() if int(slot) <= last), key=int, reverse=True)
+        filled = list(takewhile(lambda slot: self._table.partitions([slot]), over))
+        self._table.clear(filled[::-1])
 
 
 class Editions:

@@ -10,7 +10,7 @@ from chatterlake.jobs.metrics_store import SLOT_SECONDS, expire_items, fill_stor
 from chatterlake.operators.joins import union_all
 from chatterlake.plans import board, deliveries
 from chatterlake.plans.scoring import ChatScorer
-from chatterlake.sources.stored import no_rows
+from chatterlake.sources.stored import no_rows, partitions_of
 from chatterlake.streaming.job import BatchLog, Editions, StreamJob, cached
 
 DELIVERY_SPREAD_SECONDS = 60
@@ -46,7 +46,7 @@ class LiveMetrics(StreamJob):
         self._tallies = BatchLog(spark, f"{folder}/tallies", {**deliveries.STAMPED_TALLY, "slot": "bigint"}, "slot")
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        if not self._tallies.slots():
+        if self._tallies.is_new():
             fill_store(self.store, self._initial)
         return super().start(*streams, every=every)
 
@@ -57,9 +57,10 @@ class LiveMetrics(StreamJob):
         # A tally is logged in every slot that its delivery could still end up in, so each slot stands alone.
         nearby = [time_bucket(f"window_s + {side * DELIVERY_SPREAD_SECONDS}", SLOT_SECONDS) for side in (-1, 1)]
         tallies = deliveries.stamped_tallies(batch, self._scorer)
-        self._tallies.append(tallies.withColumn("slot", F.explode(F.array_distinct(F.array(*nearby)))), number)
-        if slots := self._tallies.slots(number):
-            self.store.overwrite(with_slot(self._items_in(slots)), slots)
+        with cached(tallies.withColumn("slot", F.explode(F.array_distinct(F.array(*nearby))))) as logged:
+            if slots := partitions_of(logged, "slot"):
+                self._tallies.append(logged, number)
+                self.store.overwrite(with_slot(self._items_in(slots)), slots)
 
     def _items_in(self, slots: set[str]) -> DataFrame:
         logged = self._tallies.read(slots)
@@ -86,8 +87,7 @@ class LiveBoard(LiveMetrics):
         super().process(batch, number)
         now = board.latest_second(self.store.read())
         expire_items(self.store, now)
-        oldest_needed = now - deliveries.RETENTION_SECONDS - SLOT_SECONDS
-        self._tallies.clear([slot for slot in self._tallies.slots() if int(slot) <= oldest_needed])
+        self._tallies.clear_until(now - deliveries.RETENTION_SECONDS - SLOT_SECONDS)
         self._board.publish(board.live_board(self.store.read(), now), number)
 
     def result(self) -> DataFrame:

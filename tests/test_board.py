@@ -32,6 +32,13 @@ def test_a_selected_channel_without_recent_chat_falls_back_to_all(spark, selecte
     assert tuples(board.live_board(items, NOW, selected).select("tab", "messages", "viewers")) == [shown]
 
 
+@pytest.mark.parametrize("name", ["emotes", "rates", "sentiment"])
+def test_every_chart_follows_the_selection(spark, name):
+    items = frame(spark, METRICS_ITEM, [item(channel, age, top_emote="Yay") for channel in "ab" for age in (0, 60)])
+    for selected, tabs in [(None, {"a", "b", None}), ("a", {"a"}), ("gone", {None})]:
+        assert {row.tab for row in board.board_panel(items, name, NOW, selected).collect()} == tabs
+
+
 def test_chart_lines_skip_unseen_buckets_and_the_open_one(spark):
     items = frame(spark, METRICS_ITEM, [item("a", 100), item("a", 70), item("b", 55)])
     together = board.rate_series(board.recent_metrics(items, NOW)).where("tab IS NULL").drop("tab")

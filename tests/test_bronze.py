@@ -41,6 +41,13 @@ def test_landing_finds_every_chat_file_and_changes_no_byte(spark, tmp_path, many
     assert_same_rows(bronze.landed_files(spark, f"{tmp_path}/bronze"), sizes)
 
 
+def test_a_path_of_any_length_can_be_landed(spark, tmp_path):
+    deep = "a-folder-with-a-long-name/" * 14 + "chat_a.jsonl"
+    drop = write_files(tmp_path / "drop", {deep: ["one", "two"], "chat_a.jsonl": ["three"]})
+    bronze.land_chat_files(spark, drop, f"{tmp_path}/bronze")
+    assert_same_rows(bronze.landed_files(spark, f"{tmp_path}/bronze"), [(deep, 2, 8), ("chat_a.jsonl", 1, 6)])
+
+
 def test_restoring_an_archive_gives_its_files_back(spark, tmp_path):
     files = {path: [path, "", "é"] for path in CHAT_PATHS}
     files |= {"long.jsonl": [str(n) for n in range(25_000)], "one": [""]}

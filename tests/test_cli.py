@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import shlex
 
 import pytest
 
@@ -20,7 +21,7 @@ def run(spark, tmp_path):
     """Run a command line in which '@' stands for the test's folder."""
     write_files(tmp_path / "drop", DROP)
     (tmp_path / "salt").write_text("pepper\n")
-    return lambda line: cli.main([word.replace("@", str(tmp_path)) for word in line.split()], spark)
+    return lambda line: cli.main([word.replace("@", str(tmp_path)) for word in shlex.split(line)], spark)
 
 
 def test_the_list_describes_every_query(capsys):
@@ -53,6 +54,8 @@ def test_a_warehouse_is_built_refreshed_checked_and_queried(spark, run, tmp_path
     assert run("query channel_summary --data @/lake/warehouse --output @/summary") == 0
     summary = spark.read.parquet(f"{tmp_path}/summary")
     assert dict(summary.select("channel", "messages").collect()) == {"alpha": 2, "beta": 1}
+    assert run("sql --warehouse @/lake/warehouse 'SELECT game_name FROM dim_game'") == 0
+    assert "Chess" in capsys.readouterr().out
 
 
 def test_published_files_reach_the_board_and_expire(spark, run, tmp_path, awkward_data, capsys):

@@ -113,6 +113,16 @@ def test_range_totals(spark, include_end):
     assert_same_rows(actual, [(*span, total(*span)) for span in ranges])
 
 
+def test_interval_join_copes_with_intervals_of_any_length(spark):
+    rows = [row[:2] for row in points(16)] + [("a", 1e12), ("a", None)]
+    intervals = [(key, ts, ts + 1800 * length) for key, ts, length in points(17, 20)]
+    intervals += [("a", 60, 2e12), ("b", -1e300, 90)]
+    expected = [(*row, lo, hi) for row in rows[:-1] for key, lo, hi in intervals if key == row[0] and lo <= row[1] < hi]
+    spans = frame(spark, "key string, lo double, hi double", intervals)
+    paired = timeline.join_intervals(frame(spark, "key string, ts double", rows), spans, "key", "lo", "hi")
+    assert_same_rows(paired, expected)
+
+
 def test_span_maxima(spark):
     rows, spans = points(7, 120), {row[:2] for row in points(8)}
     expected = [

@@ -98,6 +98,16 @@ def test_expiry_removes_items_from_the_files_and_survives_a_stop(spark, tmp_path
     assert sorted(Path(table.path).rglob("*")) == settled
 
 
+def test_expiry_does_not_let_emptied_folders_pile_up(spark, tmp_path):
+    seconds = [slot * metrics_store.SLOT_SECONDS for slot in range(metrics_store.MAX_EMPTIED_SLOTS + 3)]
+    items = [{"channel": "a", "window_s": second, "expire_at": second} for second in seconds]
+    table = metrics_store.open_store(spark, f"{tmp_path}/store")
+    metrics_store.fill_store(table, frame(spark, METRICS_ITEM, items))
+    for now in seconds[-3:-1]:
+        metrics_store.expire_items(table, now)
+    assert table.folders() == {str(seconds[-1])} and table.read().count() == 1
+
+
 def test_scratch_space_is_the_folder_that_the_cluster_names():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
