@@ -47,7 +47,7 @@ def lexicon_scorer(lexicon: Mapping[str, Word]) -> TextScorer:
 
     @F.arrow_udf(DoubleType())
     def text_sentiment(texts: pa.Array) -> pa.Array:
-        return _apply_rules(texts.fill_null(""), entries)
+        return _apply_rules(_Tokens(texts), entries)
 
     return text_sentiment
 
@@ -57,8 +57,9 @@ def lexicon_keys(text: str) -> Column:
 
     @F.arrow_udf(ArrayType(StringType()))
     def keys(texts: pa.Array) -> pa.Array:
-        tokens, text_of = _tokenize(texts.fill_null(""))
-        return pa.ListArray.from_arrays(np.searchsorted(text_of, np.arange(len(texts) + 1)), pc.utf8_lower(tokens))
+        tokens = _Tokens(texts)
+        starts = np.searchsorted(tokens.text_of, np.arange(len(texts) + 1))
+        return pa.ListArray.from_arrays(starts, tokens.lowered.take(tokens.form_of))
 
     return keys(text)
 
@@ -68,58 +69,75 @@ def score_with_entries(text: str, entries: str) -> Column:
 
     @F.arrow_udf(DoubleType())
     def text_sentiment(texts: pa.Array, found: pa.Array) -> pa.Array:
-        return _apply_rules(texts.fill_null(""), found.flatten())
+        return _apply_rules(_Tokens(texts), found.flatten())
 
     return text_sentiment(text, entries)
 
 
-def _apply_rules(texts: pa.Array, lexicon: pa.StructArray) -> pa.Array:
+class _Tokens:
+    """The tokens of a batch of texts. Chat repeats itself, so string work is done once per distinct *form*.
+
+    ``written``, ``stripped`` and ``lowered`` have one entry per form; ``form_of`` and ``text_of`` one per token.
+    """
+
+    def __init__(self, texts: pa.Array):
+        # Arrow also splits at these four control characters, which are not white space in Unicode.
+        pieces = pc.utf8_split_whitespace(pc.replace_substring_regex(texts.fill_null(""), "[\x1c-\x1f]", "\x01"))
+        encoded = pieces.flatten().dictionary_encode()
+        filled = pc.not_equal(encoded.dictionary, "").take(encoded.indices)
+        self.text_count = len(texts)
+        self.text_of = pc.list_parent_indices(pieces).filter(filled).to_numpy()
+        self.form_of = encoded.indices.filter(filled).to_numpy()
+        self.written = encoded.dictionary
+        # Short tokens such as ':)' keep their punctuation.
+        bare = pc.ascii_trim(self.written, string.punctuation)
+        self.stripped = pc.if_else(pc.greater(pc.utf8_length(bare), 2), bare, self.written)
+        self.lowered = pc.utf8_lower(self.stripped)
+
+    def each(self, per_form: pa.Array) -> np.ndarray:
+        """Hand every token the value of its form."""
+        return per_form.to_numpy(zero_copy_only=False)[self.form_of]
+
+    def total(self, per_form: pa.Array) -> np.ndarray:
+        """Add up a count over each text's tokens."""
+        return np.bincount(self.text_of, self.each(per_form), self.text_count).astype(np.int64)
+
+
+def _apply_rules(tokens: _Tokens, lexicon: pa.StructArray) -> pa.Array:
     def weights(kind: str, neutral: float) -> np.ndarray:
         """One weight per entry, and a last one for words that the lexicon lacks."""
         return np.append(pc.if_else(pc.equal(lexicon.field("kind"), kind), lexicon.field("weight"), neutral), neutral)
 
     valence, degree, negation = weights("valence", 0.0), weights("degree", 0.0), weights("negation", 1.0)
-    written, text_of = _tokenize(texts)
-    lowered = pc.utf8_lower(written)
-    entry = pc.index_in(lowered, lexicon.field("token")).fill_null(len(lexicon)).to_numpy()
+    entry = tokens.each(pc.index_in(tokens.lowered, lexicon.field("token")).fill_null(len(lexicon)))
+    text_of = tokens.text_of
 
     at = np.flatnonzero(valence[entry])
-    boost = CAPITALS_BOOST * _stands_out(written, text_of, len(texts))[at]
-    factor = _contrast(lowered, text_of, len(texts))[at]
+    boost = CAPITALS_BOOST * _stands_out(tokens)[at]
+    factor = _contrast(tokens, at)
     for distance, damping in enumerate(DEGREE_DAMPING, start=1):
         back = np.maximum(at - distance, 0)
         earlier = np.where((at >= distance) & (text_of[back] == text_of[at]), entry[back], len(lexicon))
         boost += damping * degree[earlier]
         factor *= negation[earlier]
     terms = (valence[entry[at]] + np.sign(valence[entry[at]]) * boost) * factor
-    return pa.array(_normalize(_sum_per_text(terms, text_of[at], len(texts)), texts))
-
-
-def _tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All tokens of a batch, and the text that each came from. Short ones such as ':)' keep their punctuation."""
-    # Arrow also splits at these four control characters, which are not white space in Unicode.
-    pieces = pc.utf8_split_whitespace(pc.replace_substring_regex(texts, "[\x1c-\x1f]", "\x01"))
-    filled = pc.not_equal(pieces.flatten(), "")
-    tokens = pieces.flatten().filter(filled)
-    bare = pc.utf8_trim(tokens, string.punctuation)
-    tokens = pc.if_else(pc.greater(pc.utf8_length(bare), 2), bare, tokens)
-    return tokens, pc.list_parent_indices(pieces).filter(filled).to_numpy()
+    return pa.array(_normalize(_sum_per_text(terms, text_of[at], tokens.text_count), tokens))
 
 
-def _stands_out(tokens: pa.Array, text_of: np.ndarray, texts: int) -> np.ndarray:
+def _stands_out(tokens: _Tokens) -> np.ndarray:
     """Which tokens are in capitals while their text is not all capitals."""
-    capitals = pc.utf8_is_upper(tokens).to_numpy(zero_copy_only=False)
-    return capitals & (np.bincount(text_of[~capitals], minlength=texts) > 0)[text_of]
+    capitals = pc.utf8_is_upper(tokens.stripped)
+    return tokens.each(capitals) & (tokens.total(pc.invert(capitals)) > 0)[tokens.text_of]
 
 
-def _contrast(tokens: pa.Array, text_of: np.ndarray, texts: int) -> np.ndarray:
-    """Each token's factor for its side of the text's first 'but'."""
-    none = len(tokens)
-    buts = np.flatnonzero(pc.equal(tokens, "but").to_numpy(zero_copy_only=False))
-    first = np.full(texts, none)
-    np.minimum.at(first, text_of[buts], buts)
-    position, pivot = np.arange(len(tokens)), first[text_of]
-    return np.select([pivot == none, position < pivot, position > pivot], [1.0, BEFORE_BUT, AFTER_BUT], 1.0)
+def _contrast(tokens: _Tokens, at: np.ndarray) -> np.ndarray:
+    """The factors of the tokens ``at`` some places, for their side of their text's first 'but'."""
+    none = len(tokens.text_of)
+    buts = np.flatnonzero(tokens.each(pc.equal(tokens.lowered, "but")))
+    first = np.full(tokens.text_count, none)
+    np.minimum.at(first, tokens.text_of[buts], buts)
+    pivot = first[tokens.text_of[at]]
+    return np.select([pivot == none, at < pivot, at > pivot], [1.0, BEFORE_BUT, AFTER_BUT], 1.0)
 
 
 def _sum_per_text(terms: np.ndarray, text_of: np.ndarray, texts: int) -> np.ndarray:
@@ -129,11 +147,11 @@ def _sum_per_text(terms: np.ndarray, text_of: np.ndarray, texts: int) -> np.ndar
     return np.where(exact == 0, 0.0, np.bincount(text_of, terms, texts))
 
 
-def _normalize(totals: np.ndarray, texts: pa.Array) -> np.ndarray:
+def _normalize(totals: np.ndarray, tokens: _Tokens) -> np.ndarray:
     """Add the emphasis of '!' and '?', and squeeze into (-1, 1) with four decimals."""
     size = np.abs(totals)
     for mark, boost in (("!", EXCLAMATION_BOOST), ("?", QUESTION_BOOST)):
-        size += np.take(boost, pc.count_substring(texts, mark).to_numpy(), mode="clip")
+        size += np.take(boost, tokens.total(pc.count_substring(tokens.written, mark)), mode="clip")
     steps = np.sign(totals) * np.floor(1e4 * size / np.sqrt(size * size + NORMALIZER) + 0.5)
     return steps.astype(np.int64) / 1e4
 

@@ -115,8 +115,12 @@ def replacing(spark: SparkSession, path: str) -> Iterator[FileBuilder]:
     if system.isDirectory(location):
         raise IsADirectoryError(path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    with closing(system.create(draft)) as stream:
-        yield FileBuilder(spark, stream)
+    try:
+        with closing(system.create(draft)) as stream:
+            yield FileBuilder(spark, stream)
+    except BaseException:
+        system.delete(draft, False)
+        raise
     if not system.rename(draft, location):
         # HDFS only renames onto an existing file when it is told to.
         option = _hadoop(spark, "fs.Options$Rename")

@@ -35,18 +35,19 @@ class LiveMetrics(StreamJob):
 
     Adding straight to the store would count a repeated micro-batch twice. Instead each micro-batch logs its
     tallies, and the slots of the store that it touches are recomputed from the log and the ``initial`` items.
-    The store is then the same however the stream is cut, stopped or restarted.
+    The store is then the same however the stream is cut, stopped or restarted. The initial items, such as a
+    backfill, must be kept outside the job's folder and be handed in at every start.
     """
 
     def __init__(self, spark: SparkSession, folder: str, scorer: ChatScorer, initial: DataFrame | None = None):
         super().__init__(spark, folder)
         self.store = open_store(spark, f"{folder}/store")
         self._scorer = scorer
-        self._initial = no_rows(spark, schemas.METRICS_ITEM) if initial is None else initial
+        self._initial = initial
         self._tallies = BatchLog(spark, f"{folder}/tallies", {**deliveries.STAMPED_TALLY, "slot": "bigint"}, "slot")
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        if self._tallies.is_new():
+        if self._initial is not None and self._tallies.is_new():
             fill_store(self.store, self._initial)
         return super().start(*streams, every=every)
 
@@ -67,10 +68,14 @@ class LiveMetrics(StreamJob):
         seconds = logged.groupBy("slot", "batch_id").agg(F.expr("max(window_s) AS window_s"))
         ending_here = seconds.where(f"window_s >= slot AND window_s < slot + {SLOT_SECONDS}")
         tallies = deliveries.add_tallies(logged.drop("window_s").join(ending_here, ["slot", "batch_id"]))
-        starts = [int(slot) for slot in slots]
+        return deliveries.apply_deliveries(self._initial_in([int(slot) for slot in slots]), tallies)
+
+    def _initial_in(self, slots: list[int]) -> DataFrame:
+        if self._initial is None:
+            return no_rows(self.spark, schemas.METRICS_ITEM)
         # The range lets Parquet skip the initial items altogether once the stream has moved past them.
-        in_range = self._initial.where(f"window_s >= {min(starts)} AND window_s < {max(starts) + SLOT_SECONDS}")
-        return deliveries.apply_deliveries(in_range.where(time_bucket("window_s", SLOT_SECONDS).isin(starts)), tallies)
+        in_range = self._initial.where(f"window_s >= {min(slots)} AND window_s < {max(slots) + SLOT_SECONDS}")
+        return in_range.where(time_bucket("window_s", SLOT_SECONDS).isin(slots))
 
     def result(self) -> DataFrame:
         return self.store.read().drop("slot")

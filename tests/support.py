@@ -11,6 +11,7 @@ from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -58,6 +59,9 @@ class Finished:
     def collect(self):
         return self.rows
 
+    def to_pandas(self):
+        return pd.DataFrame(tuples(self.rows), columns=list(dict(self.dtypes)))
+
 
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -2,7 +2,9 @@
 
 import hashlib
 import json
+import re
 import shlex
+from pathlib import Path
 
 import pytest
 
@@ -29,6 +31,11 @@ def test_the_list_describes_every_query(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())
 
 
+def test_the_documentation_lists_every_query():
+    text = (Path(__file__).parent.parent / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)` \|", text, re.MULTILINE) == list(all_queries())
+
+
 def test_a_warehouse_is_built_refreshed_checked_and_queried(spark, run, tmp_path, capsys):
     def published(name):
         return json.loads((tmp_path / name).read_text())["kpis"]["msgs"]

@@ -7,8 +7,16 @@ import numpy as np
 import pytest
 
 from chatterlake.plans import sketches
-from chatterlake.queries import analytics, learning, streams
-from tests.support import Definitions
+from tests.support import Definitions, run_ahead
+
+ESTIMATED = (
+    "approx_unique_chatters",
+    "stream_approx_chatters",
+    "approx_message_quantiles",
+    "approx_frequent_words",
+    "raid_influence",
+    "learn_emote_weights",
+)
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward"])
@@ -16,6 +24,11 @@ def folder(request, sample_data, awkward_data):
     return str(sample_data / "sf0.1") if request.param == "sample" else awkward_data
 
 
+@pytest.fixture(scope="module")
+def results(spark, folder):
+    yield from run_ahead(spark, folder, ESTIMATED)
+
+
 @pytest.fixture(scope="module")
 def exact(folder):
     return Definitions(folder)
@@ -28,22 +41,22 @@ def assert_distinct_counts_are_close(estimated, counted):
     assert all(abs(estimates[key] - truth) <= max(0.05 * truth, 2) for key, truth in truths.items())
 
 
-def test_unique_chatters(spark, folder, exact):
+def test_unique_chatters(results, exact):
     counted = exact["room_messages"].query(
         "m",
         """SELECT channel_key, date_key, count(*), count(DISTINCT user_key) FROM m
         WHERE user_key IS NOT NULL AND date_key IS NOT NULL GROUP BY CUBE (channel_key, date_key)""",
     )
-    assert_distinct_counts_are_close(analytics.approx_unique_chatters(spark, folder).collect(), counted.fetchall())
+    assert_distinct_counts_are_close(results["approx_unique_chatters"].result().rows, counted.fetchall())
 
 
-def test_live_unique_chatters(spark, folder, exact):
+def test_live_unique_chatters(results, exact):
     counted = exact["decoded_records"].query(
         "r",
         """SELECT arrived_s // 300 * 300 AS since, channel, count(*), count(DISTINCT user_id) FROM r
         WHERE kind = 'chat' AND user_id IS NOT NULL GROUP BY since, ROLLUP (channel)""",
     )
-    assert_distinct_counts_are_close(streams.stream_approx_chatters(spark, folder).collect(), counted.fetchall())
+    assert_distinct_counts_are_close(results["stream_approx_chatters"].result().rows, counted.fetchall())
 
 
 def test_a_sketch_stays_small_for_a_huge_audience(spark):
@@ -54,9 +67,9 @@ def test_a_sketch_stays_small_for_a_huge_audience(spark):
     assert sketches.roll_up_chatters(daily).first().chatters == pytest.approx(500_000, rel=0.05)
 
 
-def test_quantiles(spark, folder, exact):
+def test_quantiles(results, exact):
     messages = exact["fact_message"].filter("channel_key > 0").df()
-    rows = analytics.approx_message_quantiles(spark, folder).collect()
+    rows = results["approx_message_quantiles"].result().rows
     assert len({row[:3] for row in rows}) == len(rows) == 12 * (messages.channel_key.nunique() + 1)
     for room, metric, pct, count, estimate in rows:
         values = messages[metric] if room is None else messages[metric][messages.channel_key == room]
@@ -65,11 +78,11 @@ def test_quantiles(spark, folder, exact):
         assert first - slack <= count * pct / 100 <= last + slack
 
 
-def test_frequent_words(spark, folder, exact):
+def test_frequent_words(results, exact):
     texts = exact["clean_chat"].filter("msg_type IN ('chat', 'cheer') AND dt IS NOT NULL").select("dt, text").fetchall()
     counts = Counter((dt, token) for dt, text in texts for token in re.findall(r"\S+", text, re.ASCII))
     totals = Counter(dt for dt, _ in counts.elements())
-    listed = {(row.dt, row.token): row for row in analytics.approx_frequent_words(spark, folder).collect()}
+    listed = {(row.dt, row.token): row for row in results["approx_frequent_words"].result().rows}
     assert listed.keys() >= {key for key, count in counts.items() if count >= 0.005 * totals[key[0]]}
     for key, row in listed.items():
         assert row.day_tokens == totals[row.dt] and counts[key] >= 0.004 * row.day_tokens
@@ -83,19 +96,19 @@ def test_frequent_words_stand_out_from_far_more_words_than_there_are_counters(sp
     assert row.token == "often" and row.occurrences == pytest.approx(2000, abs=400)
 
 
-def test_raid_influence(spark, folder, exact):
+def test_raid_influence(results, exact):
     links = Counter(exact["raid_links"].select("source_channel, channel").fetchall())
     names = sorted({name for link in links for name in link})
     raids = np.array([[links[source, target] for target in names] for source in names])
     walk = np.where(raids.any(axis=1, keepdims=True), raids, 1)
     walk = 0.85 * walk / walk.sum(axis=1, keepdims=True) + 0.15 / len(names)
 
-    rows = sorted(analytics.raid_influence(spark, folder).collect())
+    rows = sorted(results["raid_influence"].result().rows)
     assert [row[:3] for row in rows] == list(zip(names, raids.sum(axis=0), raids.sum(axis=1)))
     assert [row.influence for row in rows] == pytest.approx(np.linalg.matrix_power(walk, 512)[0], abs=1e-9)
 
 
-def test_learned_emote_weights(spark, folder, exact):
+def test_learned_emote_weights(results, exact):
     scores = {row[:2]: (set(row[2]) - {""}, row[3]) for row in exact["message_scores"].fetchall()}
     bodies = exact["clean_chat"].filter("msg_type IN ('chat', 'cheer') AND emotes <> ''").select("text, emotes")
     examples = [scores[body] for body in bodies.fetchall()]
@@ -108,7 +121,7 @@ def test_learned_emote_weights(spark, folder, exact):
         moments[held] += target
 
     listed = dict(exact["message_scores"].query("s", "FROM emote_weights").fetchall())
-    rows = sorted(learning.learn_emote_weights(spark, folder).collect())
+    rows = sorted(results["learn_emote_weights"].result().rows)
     expected = [(name, counts[name], listed.get(name)) for name in place]
     assert [(row.emote, row.messages, row.listed_weight) for row in rows] == expected
     assert [row.learned_weight for row in rows] == pytest.approx(np.linalg.solve(matrix, moments), abs=0.002)

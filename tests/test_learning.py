@@ -16,7 +16,7 @@ from chatterlake.learning.topics import chat_topics
 from chatterlake.queries import learning
 from chatterlake.queries.inputs import Inputs
 from chatterlake.schemas import CHAT
-from tests.support import MIDNIGHT, Definitions, assert_same_rows, chat, frame
+from tests.support import MIDNIGHT, Definitions, assert_same_rows, chat, frame, run_ahead
 
 
 @pytest.fixture(scope="module")
@@ -24,6 +24,11 @@ def large(sample_data):
     return str(sample_data / "sf0.1")
 
 
+@pytest.fixture(scope="module")
+def on_large(spark, large):
+    yield from run_ahead(spark, large, ["predict_chatter_return", "forecast_viewers", "chatter_segments"])
+
+
 @pytest.fixture(scope="module")
 def small(spark, sample_data):
     return Inputs(spark, str(sample_data / "sf0.01"))
@@ -40,8 +45,8 @@ def area_under_curve(scores, outcomes):
     return (scores.rank()[outcomes].sum() - hits * (hits + 1) / 2) / (hits * misses)
 
 
-def test_return_prediction_beats_counting_messages(spark, large):
-    users = learning.predict_chatter_return(spark, large).toPandas()
+def test_return_prediction_beats_counting_messages(on_large):
+    users = on_large["predict_chatter_return"].result().to_pandas()
     baseline = area_under_curve(users.past_messages, users.returned)
     assert area_under_curve(users.probability, users.returned) >= baseline + 0.02
     assert ((users.probability - users.returned) ** 2).mean() < users.returned.var(ddof=0)
@@ -69,8 +74,8 @@ def test_the_last_week_does_not_leak_into_predictions(small, model):
     assert_same_rows(model(messages).drop("returned"), model(earlier.union(another_week)).drop("returned"))
 
 
-def test_forecasts_beat_assuming_no_change(spark, large):
-    rows = learning.forecast_viewers(spark, large).toPandas()
+def test_forecasts_beat_assuming_no_change(on_large):
+    rows = on_large["forecast_viewers"].result().to_pandas()
     actual = np.log1p(rows.actual_viewers)
     assert (np.log1p(rows.forecast) - actual).abs().mean() <= 0.9 * (np.log1p(rows.viewers) - actual).abs().mean()
 
@@ -97,8 +102,8 @@ def test_forecasts_use_nothing_after_their_own_minute(small):
     assert_same_rows(forecast_viewers(tripled).drop("actual_viewers").where(so_far), forecasts.where(so_far))
 
 
-def test_segments_are_compact(spark, large):
-    users = learning.chatter_segments(spark, large).toPandas()
+def test_segments_are_compact(on_large):
+    users = on_large["chatter_segments"].result().to_pandas()
     points = np.column_stack([np.log(users.messages), np.log1p(users.avg_len), users.emote_share, users.sub_share])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(users.segment) == set(range(5))

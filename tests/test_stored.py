@@ -81,6 +81,7 @@ def test_a_file_is_replaced_whole_or_not_at_all(spark, tmp_path):
         file.write("thi")
         raise Stop
     assert files.read_text(spark, path) == "sécond"
+    assert not list(tmp_path.glob("*.draft"))
 
 
 def test_expiry_removes_items_from_the_files_and_survives_a_stop(spark, tmp_path):
