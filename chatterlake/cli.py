@@ -204,6 +204,6 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         return options.run(spark or build_session(options.master), options) or 0
-    except FileNotFoundError as missing:
-        print(f"chatterlake: {missing}", file=sys.stderr)
+    except (FileNotFoundError, daily.WrongSalt) as mistake:
+        print(f"chatterlake: {mistake}", file=sys.stderr)
         return 1

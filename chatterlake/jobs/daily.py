@@ -1,8 +1,9 @@
 """The daily batch: from dropped files to a tested warehouse and a published snapshot.
 
-The output folder holds ``bronze/``, ``warehouse/``, ``quality_report/`` and ``snapshot.json``.
+The output folder holds ``bronze/``, ``warehouse/``, ``quality_report/``, ``snapshot.json`` and ``salt.sha256``.
 """
 
+import hashlib
 import logging
 from dataclasses import dataclass
 
@@ -16,11 +17,16 @@ from chatterlake.plans.quality import Verdict, quality_gate
 from chatterlake.plans.scoring import ChatScorer
 from chatterlake.plans.silver import silver_chat
 from chatterlake.session import run_concurrently
+from chatterlake.sources import files
 from chatterlake.sources.stored import StoredTable, store
 
 logger = logging.getLogger(__name__)
 
 
+class WrongSalt(ValueError):
+    """The salt is not the one that the warehouse was built with, so every known user would get a second key."""
+
+
 @dataclass(frozen=True)
 class DailyRun:
     """What a daily run built. The snapshot was published if and only if ``verdict.passed``."""
@@ -69,6 +75,7 @@ def run_daily(
     chat, heartbeats = run_concurrently(spark, [load_chat, load_heartbeats])
     logger.info("Building the warehouse.")
     warehouse = build_warehouse(chat.read(), heartbeats.read(), f"{output_folder}/warehouse", salt, database)
+    files.write_text(spark, f"{output_folder}/salt.sha256", _fingerprint(salt))
     return _check_and_publish(warehouse, output_folder)
 
 
@@ -82,12 +89,14 @@ def run_increment(
 ) -> DailyRun:
     """Merge the new, late and resent chat in ``input_folder`` into what :func:`run_daily` built, and publish.
 
-    Use the salt of that run. Heartbeats have no key that would tell a resent one from a new one, so only the full
-    run loads them. This job, too, is simply run again after a stop.
+    Heartbeats have no key that would tell a resent one from a new one, so only the full run loads them. This job,
+    too, is simply run again after a stop.
     """
     warehouse = Warehouse(spark, f"{output_folder}/warehouse")
     if not warehouse.exists():
         raise FileNotFoundError(f"there is no warehouse in {output_folder} to merge into")
+    if files.read_text(spark, f"{output_folder}/salt.sha256") != _fingerprint(salt):
+        raise WrongSalt(f"no full run in {output_folder} has finished with this salt")
     logger.info("Scoring the chat in %s.", input_folder)
     folder, name = f"{output_folder}/bronze/chat_increment", f"{database}.chat_increment"
     chat = bronze.score_chat_files(spark, input_folder, folder, scorer or ChatScorer.create(), name).scored
@@ -97,6 +106,10 @@ def run_increment(
     return _check_and_publish(warehouse, output_folder)
 
 
+def _fingerprint(salt: str) -> str:
+    return hashlib.sha256(salt.encode()).hexdigest()
+
+
 def _check_and_publish(warehouse: Warehouse, output_folder: str) -> DailyRun:
     tables = warehouse.read_all()
     run = DailyRun(warehouse, quality_gate(tables), f"{output_folder}/snapshot.json")

@@ -1,5 +1,7 @@
 """Graph algorithms as loops of joins. Each pass is written to shared storage, which cuts its lineage."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,30 +63,56 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     ``x = restart + damping * P'x`` for any constant ``restart``. No step then needs a global sum, and a pass
     can chain many. The loop ends when the ranks are within ``tolerance`` of the limit, summed over all nodes.
     """
-    # A link of no weight from each node to itself keeps nodes that nobody links to in the result.
+    moves = materialize(_moves(links, damping))
+    ranks = start = moves.where("passes IS NOT NULL").selectExpr("source", "passes", "1D AS rank", "0D AS previous")
+    slowest, last_change, restart = damping**STEPS_PER_PASS, math.inf, 1 - damping
+    while True:
+        size, total, passed, change = ranks.selectExpr(
+            "count(*)", "sum(rank)", "sum(rank * passes)", "sum(abs(rank - previous))"
+        ).first()
+        if not size or 2 * change * damping / (1 - damping) <= tolerance * total:
+            return ranks.selectExpr("source AS node", f"rank / {total or 1.0!r}D AS rank")
+        if change > 0.8 * slowest * last_change:
+            ranks = _extrapolate(start, ranks, slowest)
+        else:
+            # Restarting exactly the mass that a step loses keeps the total steady, which converges fastest.
+            restart = (total - passed) / size
+        start, last_change = ranks, change
+        ranks = materialize(_walk(start, moves, restart))
+
+
+def _moves(links: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of its source's rank that each link carries.
+
+    Every node also has a link of no share to itself, which keeps it in the result if nobody links to it. Only
+    that link has ``passes``, the share that the node passes on in all.
+    """
     nodes = links.selectExpr("stack(2, source, weight, target, 0L) AS (source, weight)")
     nodes = nodes.groupBy("source").agg(F.expr("sum(weight) AS outgoing"))
     shares = links.join(nodes, "source").selectExpr(
         "source", "target", f"{damping}D * weight / outgoing AS share", "NULL AS passes"
     )
     stays = nodes.selectExpr("source", "source AS target", "0D AS share", f"IF(outgoing > 0, {damping}D, 0D) AS passes")
-    moves = materialize(shares.unionByName(stays))
+    return shares.unionByName(stays)
 
-    ranks = moves.where("passes IS NOT NULL").selectExpr("source", "passes", "1D AS rank", "0D AS previous")
-    while True:
-        size, total, passed, change = ranks.selectExpr(
-            "count(*)", "sum(rank)", "sum(rank * passes)", "sum(abs(rank - previous))"
-        ).first()
-        if not size or 2 * change * damping / (1 - damping) <= tolerance * total:
-            return ranks.selectExpr("source AS node", f"rank / {total or 1.0!r}D AS rank")
-        # Restarting exactly the mass that a step loses keeps the total steady, which converges fastest.
-        restart = (total - passed) / size
-        step = [
-            F.expr(f"{restart!r}D + sum(rank * share) AS rank"),
-            F.expr("max(passes) AS passes"),
-            F.expr("max(IF(passes IS NULL, NULL, rank)) AS previous"),
-        ]
-        target = F.expr("target AS source")
-        for _ in range(STEPS_PER_PASS):
-            ranks = ranks.select("source", "rank").join(moves, "source").groupBy(target).agg(*step)
-        ranks = materialize(ranks)
+
+def _walk(ranks: DataFrame, moves: DataFrame, restart: float) -> DataFrame:
+    """The ranks one pass later, beside their ``previous`` values of one step before."""
+    target = F.expr("target AS source")
+    step = [
+        F.expr(f"{restart!r}D + sum(rank * share) AS rank"),
+        F.expr("max(passes) AS passes"),
+        F.expr("max(IF(passes IS NULL, NULL, rank)) AS previous"),
+    ]
+    for _ in range(STEPS_PER_PASS):
+        ranks = ranks.select("source", "rank").join(moves, "source").groupBy(target).agg(*step)
+    return ranks
+
+
+def _extrapolate(start: DataFrame, end: DataFrame, factor: float) -> DataFrame:
+    """Cancel the error that a pass shrank by exactly ``factor``, as it does in closed circles of links.
+
+    This is power extrapolation (Haveliwala, Kamvar, Klein, Manning and Golub, 2003).
+    """
+    both = end.join(start.selectExpr("source", "rank AS earlier"), "source")
+    return both.selectExpr("source", f"(rank - {factor!r}D * earlier) / {1 - factor!r}D AS rank")

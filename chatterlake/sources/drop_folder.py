@@ -4,8 +4,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from chatterlake.sources import files
 
@@ -42,7 +43,8 @@ def _regex(pattern: str) -> str:
 def read_lines(spark: SparkSession, folder: str, file_set: FileSet) -> DataFrame:
     """Every line of the set's files. Large files are split; ``offset`` is where a line's split begins."""
     root = files.qualify(spark, folder)
-    return _lines(spark.read, root, _depth(spark, root), file_set)
+    folders = files.glob(spark, _all_folders(root, _depth(spark, root))) or [root]
+    return _lines(spark.read, root, [files.literal(path) for path in folders], file_set)
 
 
 def watch_lines(
@@ -57,7 +59,7 @@ def watch_lines(
     root = files.qualify(spark, folder)
     # By default Spark skips a file that is a week older than the newest one, such as a restored backup.
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return _lines(reader, root, _depth(spark, root) + spare_depth, file_set)
+    return _lines(reader, root, _all_folders(root, _depth(spark, root) + spare_depth), file_set)
 
 
 def has_files(spark: SparkSession, folder: str, file_set: FileSet) -> bool:
@@ -78,11 +80,17 @@ def _depth(spark: SparkSession, root: str) -> int:
     return next(level for level in count() if not files.glob(spark, files.literal(root) + "/*" * (level + 1)))
 
 
-def _lines(reader, root: str, depth: int, file_set: FileSet) -> DataFrame:
-    # A recursive listing passes over folders such as "_inbox", but Spark does list one that is named to it.
+def _all_folders(root: str, depth: int) -> str:
+    """A pattern for the root and for folders such as '_inbox', which Spark lists only if they are named to it."""
     hidden = ",".join(f"/{'*/' * level}[_.]*" for level in range(max(depth - 1, 1)))
+    return f"{files.literal(root)}{{,{hidden}}}"
+
+
+def _lines(
+    reader: DataFrameReader | DataStreamReader, root: str, paths: str | list[str], file_set: FileSet
+) -> DataFrame:
     text = reader.options(recursiveFileLookup=True, pathGlobFilter=file_set.name, lineSep="\n")
-    lines = text.format("text").load(f"{files.literal(root)}{{,{hidden}}}")
+    lines = text.format("text").load(paths)
 
     segments = len([segment for segment in root.split("/") if segment])
     below_root = rf"regexp_replace(_metadata.file_path, r'\A([^/]++/++){{{segments}}}', '')"

@@ -47,6 +47,8 @@ def test_a_warehouse_is_built_refreshed_checked_and_queried(spark, run, tmp_path
     assert hashlib.sha256(b"pepper7").hexdigest()[:12] in users
 
     write_files(tmp_path / "next", {"chat_b.jsonl": [chat(text="good"), chat(ts=MIDNIGHT + 86_400)]})
+    (tmp_path / "other").write_text("sugar")
+    assert run("refresh --input @/next --output @/lake --salt-file @/other") == 1
     assert run(f"refresh --input @/next {target}") == 0
     assert published("lake/snapshot.json") == spark.table("cli_tests.fact_message").count() == 3
 
