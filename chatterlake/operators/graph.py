@@ -1,11 +1,11 @@
-"""Graph algorithms as loops of joins. Each pass is written to shared storage, which cuts its lineage."""
+"""Graph algorithms as loops of joins. Each pass replaces the last in shared storage, which cuts its lineage."""
 
 import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatterlake.sources.scratch import materialize
+from chatterlake.sources.scratch import Passes, materialize, materialize_from
 
 JUMPS_PER_PASS = 3
 STEPS_PER_PASS = 12
@@ -17,7 +17,8 @@ def forest_roots(parents: DataFrame) -> DataFrame:
     Every pass follows the pointers of the pass before, so the distance covered grows geometrically and a
     chain of a million nodes takes ten passes. Nodes that have reached their root leave the joins.
     """
-    state = materialize(
+    passes = Passes()
+    state = passes.materialize(
         parents.selectExpr("node", "parent AS root", "bigint(node <> parent) AS depth", "node = parent AS settled")
     )
     while not (moving := state.where("NOT settled")).isEmpty():
@@ -26,31 +27,36 @@ def forest_roots(parents: DataFrame) -> DataFrame:
             moving = moving.join(pointers, "root").selectExpr(
                 "node", "next_root AS root", "depth + distance AS depth", "next_settled AS settled"
             )
-        state = materialize(state.where("settled").unionByName(moving).hint("rebalance"))
+        state = passes.materialize(state.where("settled").unionByName(moving).hint("rebalance"))
     return state.drop("settled")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Each ``node``'s ``component``, named after its smallest node, and that component's ``size``.
+def component_labels(links: DataFrame) -> DataFrame:
+    """Each ``node``'s ``component``, named after its smallest node.
 
     ``links`` has the undirected ends ``a`` and ``b``; a node without neighbours links to itself. Every node is
     hooked to its smallest neighbour and the resulting trees are contracted, which at least halves the graph
     every other time. Neighbours are only ever aggregated, so a hub is no burden.
     """
-    levels = []
+    levels, passes = [], Passes()
     while not levels or not links.isEmpty():
         ends = links.selectExpr("explode(array(a, b)) AS node", "least(a, b) AS smaller")
         roots = forest_roots(ends.groupBy("node").agg(F.expr("min(smaller) AS parent"))).drop("depth")
         levels.append(roots)
         contracted = links.join(roots.toDF("a", "root_a"), "a").join(roots.toDF("b", "root_b"), "b")
         between_trees = contracted.selectExpr("least(root_a, root_b) AS a", "greatest(root_a, root_b) AS b")
-        links = materialize(between_trees.where("a <> b").distinct())
+        links = passes.materialize(between_trees.where("a <> b").distinct())
 
     labels = levels.pop()
     for finer in reversed(levels):
         lifted = finer.join(labels.toDF("root", "merged"), "root", "left")
         labels = lifted.selectExpr("node", "coalesce(merged, root) AS root")
-    labels = labels.toDF("node", "component")
+    return labels.toDF("node", "component")
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """The :func:`component_labels`, with the ``size`` of each node's component."""
+    labels = materialize_from(lambda: component_labels(links))
     sizes = labels.groupBy("component").agg(F.expr("count(*) AS size"))
     return labels.join(sizes, "component").select("node", "component", "size")
 

@@ -14,6 +14,8 @@ SQL_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Opening a file costs about as much as parsing this much chat. The default packs the largest files into one task.
     "spark.sql.files.openCostInBytes": "128k",
+    # Long texts reach Python workers a few megabytes at a time, however many rows that is.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # No stream here waits for its watermark to emit rows, so a micro-batch without records has nothing to do.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }

@@ -1,9 +1,9 @@
 """Scratch space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,3 +53,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(spark, "rows")
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(files.literal(folder))
+
+
+def materialize_from(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and give back the scratch space that it took on the way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(materialize, build())
+
+
+class Passes:
+    """The tables of a loop in which each pass needs only the one before. Only the newest takes scratch space."""
+
+    def __init__(self):
+        self._newest = ExitStack()
+        if scope := _scope.get():
+            scope.enter_context(self._newest)
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Store the next pass, and remove the previous one."""
+        return self.materialize_from(lambda: rows)
+
+    def materialize_from(self, build: Callable[[], DataFrame]) -> DataFrame:
+        """The same for a pass that takes scratch space of its own while it is built."""
+        with scratch_scope():
+            stored = materialize_from(build)
+            self._newest.close()
+            self._newest.enter_context(_scope.get().pop_all())
+        return stored

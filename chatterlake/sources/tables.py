@@ -17,13 +17,14 @@ INPUT_TABLES = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, on_all_cores: bool = False) -> DataFrame:
-    """Scan an input table with its declared schema.
-
-    Ask for ``on_all_cores`` ahead of costly work per row. Spark cannot split a row group, so a single file with too
-    few of them to keep even half the cores busy is then spread by a shuffle.
-    """
+    """Scan an input table with its declared schema. Ask for ``on_all_cores`` ahead of costly work per row."""
     path = f"{data_dir}/{name}.parquet"
     rows = spark.read.schema(schemas.ddl(INPUT_TABLES[name])).parquet(files.literal(path))
-    cores = spark.sparkContext.defaultParallelism
-    pieces = files.row_groups(spark, path) if on_all_cores else None
+    return spread_over_cores(rows, path) if on_all_cores else rows
+
+
+def spread_over_cores(rows: DataFrame, path: str) -> DataFrame:
+    """Shuffle the rows of a single file that has too few row groups to keep even half the cores busy."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    pieces = files.row_groups(rows.sparkSession, path)
     return rows.repartition(cores) if pieces and 2 * pieces < cores else rows

@@ -16,7 +16,7 @@ def spark(tmp_path_factory):
         {
             "spark.driver.memory": "4g",
             # Thousands of tiny jobs generate much code, and have no use for large memory pages.
-            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
             "spark.buffer.pageSize": "1m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
             "spark.sql.shuffle.partitions": "8",
@@ -42,6 +42,8 @@ def many_tasks(spark):
 @pytest.fixture(scope="session")
 def sample_data():
     """The folder that holds the sample tables at scales sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
