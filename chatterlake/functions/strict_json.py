@@ -6,6 +6,8 @@ of a two-item array, which only works if it is exactly one value, and fields are
 JSON type. The ``as_*`` functions then turn such a variant into a plain column if its type fits.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from chatterlake.schemas import Schema
 _OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'bad')"
 _BIGINT_MAX = 2**63 - 1
 
+_END = secrets.token_hex(8)
+"""Ends the wrapper around a text. No text can know it, so none can close the wrapper itself and hide a tail."""
+
 
 def _let(value: str, body: str) -> str:
     """SQL that evaluates ``value`` a single time and hands it to ``body`` under the name ``v``."""
@@ -22,9 +27,9 @@ def _let(value: str, body: str) -> str:
 
 def _parse(text: str, data_type: str) -> str:
     """SQL for the value that ``text`` spells, or null unless it is one valid value of that type."""
-    wrapped = f"""concat('{{"items":[', {text}, ',null],"end":true}}')"""
-    parsed = f"from_json({wrapped}, 'items ARRAY<{data_type}>, end BOOLEAN, bad STRING', {_OPTIONS})"
-    return _let(parsed, "IF(v.bad IS NULL AND v.end AND size(v.items) = 2, v.items[0], NULL)")
+    wrapped = f"""concat('{{"items":[', {text}, ',null],"end":"{_END}"}}')"""
+    parsed = f"from_json({wrapped}, 'items ARRAY<{data_type}>, end STRING, bad STRING', {_OPTIONS})"
+    return _let(parsed, f"IF(v.bad IS NULL AND v.end = '{_END}' AND size(v.items) = 2, v.items[0], NULL)")
 
 
 def _field(text: str, key: str) -> str:
@@ -98,3 +103,14 @@ def json_uint(text: str, key: str) -> Column:
     # The parser reads -0 as 0. Spelling it -1 instead keeps the sign and changes no digits-only value.
     signed = rf"regexp_replace({text}, r'(:\s*)-0(?![0-9])', '$1-1')"
     return F.expr(_let(_field(signed, key), f"IF({is_digits}, try_cast(v AS INT), NULL)"))
+
+
+def without_key(text: str, key: str) -> Column:
+    """An object without one of its top-level keys. Any text that is no object with that key stays as it is."""
+
+    def rewritten(entries: Column) -> Column:
+        kept = F.filter(entries, lambda entry: entry["key"] != key)
+        return F.when(F.size(kept) < F.size(entries), F.to_json(F.map_from_entries(kept)))
+
+    changed = F.when(F.expr(f"{text} <> '{{}}'"), F.transform(F.array(object_entries(text)), rewritten)[0])
+    return F.coalesce(changed, F.expr(text))

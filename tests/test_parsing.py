@@ -28,6 +28,7 @@ def test_line_statuses(spark):
             *('{"bits": 1.0}', '{"bits": 1e2}', '{"bits": 2147483648}', '{"is_sub": "true"}', '{"is_sub": 1}'),
         ],
         "malformed": [
+            *('{"text":"x"},null],"end":true} junk', '{},null],"end":""}'),
             *("null", "7", '"x"', "[{}]", "{} x", "{}{}", "{},{}", "{}]", "{}]}", "{},null", "{},null]}", "{'ts': 1}"),
             *('{"ts": NaN}', '{"ts": 01}', '{"ts": 1,}', '{"ts": 1', '{"text": "a\tb"}', '{"other": "\\x"}'),
         ],
