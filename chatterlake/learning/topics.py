@@ -1,71 +1,88 @@
-"""Learn what chat talks about, with latent Dirichlet allocation."""
+"""Learn what chat talks about, with a topic model fitted by expectation maximization (Hofmann, 1999).
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+The weights of words and of documents are tables, so neither the vocabulary nor the corpus has a limit, and every
+step learns from all of both. Only one total per topic leaves the cluster.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from chatterlake.functions.clock import epoch_to_date, time_bucket
 from chatterlake.functions.text import extract_emotes, words
-from chatterlake.operators.ranking import number_rows
+from chatterlake.operators.joins import join_matching_nulls
+from chatterlake.operators.ranking import top_per_group
 from chatterlake.plans.silver import IS_MESSAGE
-from chatterlake.session import shuffle_partitions
-from chatterlake.sources.scratch import materialize
-from chatterlake.sources.stored import no_rows
-
-TOPIC_MIX = {"channel_key": "bigint", "dt": "date", "topic": "int", "share": "double", "top_words": "string"}
+from chatterlake.sources.scratch import Passes, materialize
 
 DOCUMENT_SECONDS = 1800
 """One message is too short to have a mix of topics, so a document is a room's chat over this long."""
 
-MAX_FEATURES = 1 << 17
-"""The model's width. Words beyond it, the rarest, share a feature with another word."""
+SMOOTHING = 0.01
+"""Added to every weight, so that no word or document is shut out of a topic for good."""
 
-MIN_DOCUMENTS_PER_STEP = 20_000
-"""The steps of online learning share out the corpus between them, but none takes fewer documents than this."""
+_DOCUMENT = ["channel_key", "start_s"]
 
 
 def chat_topics(
-    silver_chat: DataFrame, topics: int = 12, steps: int = 20, top_words: int = 10, seed: int = 7
+    silver_chat: DataFrame, topics: int = 12, steps: int = 16, top_words: int = 10, seed: int = 7
 ) -> DataFrame:
     """Each room's ``share`` of every ``topic`` per day, with the words that describe the topic.
 
-    A room's shares add up to 1 for each day on which it used any topical word.
+    The shares add up to 1 for every room and day with chat. One without a topical word has the mix of all chat.
     """
     counts = materialize(_word_counts(silver_chat))
-    vocabulary = materialize(_vocabulary(counts))
-    width = min(vocabulary.count(), MAX_FEATURES)
-    if not width:
-        return no_rows(silver_chat.sparkSession, TOPIC_MIX)
-
-    corpus = materialize(_corpus(counts, vocabulary, width))
-    model = LDA(
-        k=topics,
-        maxIter=steps,
-        seed=seed,
-        subsamplingRate=min(1.0, max(1 / steps, MIN_DOCUMENTS_PER_STEP / corpus.count())),
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-    ).fit(corpus)
+    names = [f"topic_{number}" for number in range(topics)]
+    weights = _fit(materialize(counts.join(_topical_words(counts), "word")), names, steps, seed)
+    by_topic = weights.selectExpr(*_DOCUMENT, "word", f"posexplode(array({', '.join(names)})) AS (topic, weight)")
+
+    day, sizes = epoch_to_date("start_s").alias("dt"), _topic_sizes(weights, names)
+    overall = F.posexplode(F.lit([size / sum(sizes) for size in sizes])).alias("topic", "overall")
+    days = counts.select("channel_key", day).distinct().select("*", overall)
+    used = by_topic.where("word IS NULL").groupBy("channel_key", day, "topic").agg(F.expr("sum(weight) AS weight"))
+    share = "coalesce(weight / sum(weight) OVER (PARTITION BY channel_key, dt), overall) AS share"
     return (
-        model.transform(corpus)
-        .select("channel_key", "dt", "size", F.posexplode(vector_to_array("topicDistribution")).alias("topic", "part"))
-        .groupBy("channel_key", "dt", "topic")
-        .agg(F.expr("sum(part * size) / sum(size) AS share"))
-        .join(_describe(model, vocabulary, top_words), "topic")
-        .select(*TOPIC_MIX)
+        join_matching_nulls(days, used, ["channel_key", "dt", "topic"], "left")
+        .join(_describe(by_topic, top_words), "topic", "left")
+        .selectExpr("channel_key", "dt", "topic", share, "coalesce(top_words, '') AS top_words")
     )
 
 
+def _fit(counts: DataFrame, names: list[str], steps: int, seed: int) -> DataFrame:
+    """How many uses fall to each topic: one row per word, and one per document, whose word is null."""
+    passes = Passes()
+    drawn = [f"pow(1 + pmod(xxhash64(word, '{name}', {seed}), 1000), 4) AS {name}" for name in names]
+    weights = passes.materialize(_share_out(counts.selectExpr("*", *drawn), names))
+    for _ in range(steps):
+        of_words = weights.where("word IS NOT NULL").selectExpr("word", *(f"{name} AS word_{name}" for name in names))
+        both = counts.join(of_words, "word").join(weights.where("word IS NULL").drop("word"), _DOCUMENT)
+        affinities = (
+            f"({name} + {SMOOTHING}D) * (word_{name} + {SMOOTHING}D) / {size!r}D AS {name}"
+            for name, size in zip(names, _topic_sizes(weights, names))
+        )
+        weights = passes.materialize(_share_out(both.selectExpr(*counts.columns, *affinities), names))
+    return weights
+
+
+def _share_out(affinities: DataFrame, names: list[str]) -> DataFrame:
+    """Split each count among the topics by its affinities, and add the parts up per word and per document."""
+    scaled = affinities.withColumn("unit", F.expr(f"count / ({' + '.join(names)})"))
+    totals = scaled.groupingSets([["word"], _DOCUMENT], "word", *_DOCUMENT)
+    return totals.agg(*(F.expr(f"sum(unit * {name}) AS {name}") for name in names))
+
+
+def _topic_sizes(weights: DataFrame, names: list[str]) -> list[float]:
+    sizes = (f"coalesce(sum({name} + {SMOOTHING}D), 1D)" for name in names)
+    return list(weights.where("word IS NOT NULL").selectExpr(*sizes).first())
+
+
 def _word_counts(silver_chat: DataFrame) -> DataFrame:
     """How many messages of each document hold each word. Emotes, mentions, commands and links are not words."""
     tokens = F.array_except(words(), extract_emotes())
     word = F.expr(r"lower(regexp_extract(token, r'\A[(\x22]*+(\p{L}[\p{L}\p{M}]++)\p{Punct}*+\z'))")
     return (
         silver_chat.where(f"{IS_MESSAGE} AND room_id > 0 AND ts IS NOT NULL")
-        .select("room_id", time_bucket("ts", DOCUMENT_SECONDS).alias("start_s"), F.explode(tokens).alias("token"))
+        .withColumn("start_s", time_bucket("ts", DOCUMENT_SECONDS))
+        .select("room_id", "start_s", F.explode_outer(tokens).alias("token"))
         # Counting first runs the pattern once per token of a document, not once per use.
         .groupBy(F.expr("room_id AS channel_key"), "start_s", "token")
         .count()
@@ -74,8 +91,8 @@ def _word_counts(silver_chat: DataFrame) -> DataFrame:
     )
 
 
-def _vocabulary(counts: DataFrame) -> DataFrame:
-    """The topical words, with their ``rank`` by use from 1.
+def _topical_words(counts: DataFrame) -> DataFrame:
+    """The words that topics are made of.
 
     A word is topical if it comes in bursts: it recurs within documents at least twice as often as it would if
     its uses fell at random. That leaves out filler in any language without a stop list.
@@ -93,35 +110,10 @@ def _vocabulary(counts: DataFrame) -> DataFrame:
         )
         .withColumn("total", total)
     )
-    topical = spread.where("documents >= 3 AND repeats * total >= 2D * uses * (uses - 1)")
-    return number_rows(topical.select("word", "uses"), [], [F.desc("uses"), "word"], "rank")
+    return spread.where("documents >= 3 AND repeats * total >= 2D * uses * (uses - 1)").select("word")
 
 
-def _corpus(counts: DataFrame, vocabulary: DataFrame, width: int) -> DataFrame:
-    """One row per document. Its vector has at most ``width`` entries, however busy the room was."""
-    document = ["channel_key", "start_s"]
-    return (
-        counts.join(vocabulary, "word")
-        .groupBy(*document, F.expr(f"int((rank - 1) % {width}) AS feature"))
-        .agg(F.expr("sum(count) AS count"))
-        .repartition(shuffle_partitions(counts.sparkSession), *document)
-        .groupBy(*document)
-        .agg(F.expr("sum(count) AS size"), F.expr("sort_array(collect_list(struct(feature, count))) AS entries"))
-        .select("channel_key", epoch_to_date("start_s").alias("dt"), "size", _sparse_vector("entries", width))
-    )
-
-
-def _sparse_vector(entries: str, width: int) -> Column:
-    """Build an ML vector inside the JVM, by way of the JSON form of its four stored fields."""
-    fields = f"0 AS type, {width} AS size, {entries}.feature AS indices, {entries}.count AS values"
-    text = F.expr(f"to_json(struct(struct({fields}) AS features))")
-    return F.from_json(text, StructType().add("features", VectorUDT()))["features"].alias("features")
-
-
-def _describe(model: LDAModel, vocabulary: DataFrame, top_words: int) -> DataFrame:
-    terms = model.describeTopics(top_words).selectExpr("topic", "posexplode(termIndices) AS (place, feature)")
-    return (
-        terms.join(vocabulary, F.expr("rank = feature + 1"))
-        .groupBy("topic")
-        .agg(F.expr("listagg(word, ' ') WITHIN GROUP (ORDER BY place) AS top_words"))
-    )
+def _describe(by_topic: DataFrame, top_words: int) -> DataFrame:
+    typical = by_topic.where("word IS NOT NULL AND weight >= 0.5")
+    leaders = top_per_group(typical, ["topic"], [F.desc("weight"), "word"], top_words)
+    return leaders.groupBy("topic").agg(F.expr("listagg(word, ' ') WITHIN GROUP (ORDER BY place) AS top_words"))

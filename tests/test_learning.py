@@ -156,3 +156,10 @@ def test_topics_recover_planted_themes(spark):
     for room, theme in enumerate(themes, start=1):
         own = mixes[(mixes.channel_key == room) & mixes.top_words.map(lambda text: set(text.split()) <= set(theme))]
         assert own.share.sum() > 0.9
+
+
+def test_every_room_day_of_the_sample_has_a_mix_of_topics(spark, sample_data):
+    folder = str(sample_data / "sf0.01")
+    mixes = learning.chat_topics(spark, folder).groupBy("channel_key", "dt").agg(F.sum("share"))
+    days = Definitions(folder)["room_messages"].filter("date_key IS NOT NULL").select("channel_key, date_key")
+    assert_same_rows(mixes, [(*day, 1.0) for day in days.distinct().fetchall()])
