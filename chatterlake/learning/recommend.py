@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chatterlake.learning.holdout import first_held_out_day
 from chatterlake.operators.ranking import number_rows, top_per_group
-from chatterlake.plans.audience import audience_overlap, daily_visits
+from chatterlake.plans.audience import daily_visits
 from chatterlake.sources.scratch import materialize
 
 _ANY_HOME = 0
@@ -15,8 +15,8 @@ _ANY_HOME = 0
 def recommend_channels(messages: DataFrame, size: int = 5) -> DataFrame:
     """Each user's ``size`` best new rooms, learned from the days before the last week.
 
-    A user's home is the room where they write most. They are offered the rooms whose audiences are most like
-    their home's, and after those the most popular ones. Someone who knows n rooms finds enough new ones within
+    A user's home is the room where they write most. They are offered the rooms that others with the same home
+    favour, and after those the most popular ones. Someone who knows n rooms finds enough new ones within
     the first n + ``size`` of either list, so no user is ever scored against every room.
     """
     visits = materialize(daily_visits(messages)).withColumn("day", F.unix_date("date_key"))
@@ -25,14 +25,15 @@ def recommend_channels(messages: DataFrame, size: int = 5) -> DataFrame:
         .groupBy("user_key", "channel_key")
         .agg(F.expr("sum(messages) AS messages"), F.expr("max(day) AS last_day"))
     )
-    wanted = (
+    homes = (
         known.groupBy("user_key")
         .agg(F.expr("max(struct(messages, last_day, channel_key)) AS top"), F.expr("count(*) AS rooms"))
-        .selectExpr("user_key", "rooms", f"explode(array(top.channel_key, {_ANY_HOME})) AS home")
-        .selectExpr("user_key", "home", f"explode(sequence(1, rooms + {size})) AS position")
+        .selectExpr("user_key", "rooms", "top.channel_key AS home")
     )
+    lists = homes.selectExpr("user_key", "rooms", f"explode(array(home, {_ANY_HOME})) AS home")
+    wanted = lists.selectExpr("user_key", "home", f"explode(sequence(1, rooms + {size})) AS position")
     offers = (
-        wanted.join(_ranked_lists(known), ["home", "position"])
+        wanted.join(_ranked_lists(known, homes), ["home", "position"])
         .groupBy("user_key", "channel_key")
         .agg(
             F.expr(f"min(position) FILTER (WHERE home <> {_ANY_HOME}) AS by_likeness"),
@@ -44,11 +45,19 @@ def recommend_channels(messages: DataFrame, size: int = 5) -> DataFrame:
     return best.select("user_key", "place", "channel_key")
 
 
-def _ranked_lists(known: DataFrame) -> DataFrame:
-    """For each home, rooms by the cosine similarity of their audiences; for any home, all rooms by audience."""
-    alike = audience_overlap(known).selectExpr(
-        "stack(2, channel_a, channel_b, channel_b, channel_a) AS (home, channel_key)",
-        "shared_chatters / sqrt(chatters_a * chatters_b) AS merit",
+def _ranked_lists(known: DataFrame, homes: DataFrame) -> DataFrame:
+    """For each home, the rooms that its users visit, by cosine similarity; for any home, all rooms by audience.
+
+    Each visit pairs one room with one home, so even a user who is everywhere adds only a row per room.
+    """
+    audiences = known.groupBy("channel_key").agg(F.expr("double(count(*)) AS audience"))
+    alike = (
+        known.join(homes, "user_key")
+        .where("channel_key <> home")
+        .groupBy("home", "channel_key")
+        .count()
+        .join(audiences, "channel_key")
+        .selectExpr("home", "channel_key", "count / sqrt(audience) AS merit")
     )
-    popular = known.groupBy("channel_key").agg(F.expr(f"{_ANY_HOME}L AS home"), F.expr("double(count(*)) AS merit"))
+    popular = audiences.selectExpr(f"{_ANY_HOME}L AS home", "channel_key", "audience AS merit")
     return number_rows(alike.unionByName(popular), ["home"], [F.desc("merit"), "channel_key"], "position")

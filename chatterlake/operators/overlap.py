@@ -46,6 +46,54 @@ def overlapping_groups(memberships: DataFrame, min_shared: int, tile_groups: int
     return totals.where(f"shared >= {min_shared}").select("a", "b", "shared", "size_a", "size_b")
 
 
+def closest_groups(memberships: DataFrame, min_shared: int, wide_reach: int = TILE_GROUPS) -> DataFrame:
+    """Each ``grp``'s ``closest`` among its :func:`overlapping_groups`: by Jaccard similarity, then the smallest.
+
+    A few members who are everywhere would make all groups overlap. So only members of at most ``wide_reach`` groups
+    pair groups up. Groups with the same wide members form a class, and classes are compared instead: through wide
+    members alone, a class's smallest group is closer to anyone than its others are.
+    """
+    members = materialize(memberships.select("grp", "member").distinct())
+    members = materialize(members.join(members.groupBy("member").agg(F.expr("count(*) AS reach")), "member"))
+    wide = f"reach > {wide_reach}"
+    signature = ", ".join(f"bit_xor(xxhash64({seed}, member)) FILTER (WHERE {wide})" for seed in (1, 2))
+    kin = F.expr(f"concat_ws(':', {signature}) AS kin")
+    groups = materialize(members.groupBy("grp").agg(F.expr("count(*) AS size"), kin))
+    smallest = top_per_group(groups, ["kin"], ["size", "grp"], 2)
+    classes = materialize(members.where(wide).join(smallest.where("place = 1"), "grp").selectExpr("kin grp", "member"))
+
+    ordinary = members.where(f"reach > 1 AND NOT {wide}").select("grp", "member")
+    paired = ordinary.toDF("a", "member").join(ordinary.toDF("b", "member"), "member").where("a < b")
+    counted = paired.groupBy("a", "b").count()
+    for side in "ab":
+        counted = counted.join(groups.toDF(side, f"size_{side}", f"kin_{side}"), side)
+    counted = materialize(counted)
+    wide_shared = (
+        counted.select("kin_a", "kin_b")
+        .distinct()
+        .join(classes.toDF("kin_a", "member"), "kin_a")
+        .join(classes.toDF("kin_b", "member"), ["kin_b", "member"])
+        .groupBy("kin_a", "kin_b")
+        .agg(F.expr("count(*) AS wide_count"))
+    )
+    candidates = counted.join(wide_shared, ["kin_a", "kin_b"], "left").selectExpr(
+        "stack(2, a, b, b, a) AS (grp, other)", "count + coalesce(wide_count, 0) AS shared", "size_a + size_b AS sizes"
+    )
+    if not classes.isEmpty():
+        kindred = groups.join(_class_overlaps(classes, min_shared), "kin")
+        kindred = kindred.join(smallest.toDF("other", "other_size", "other_kin", "place"), "other_kin")
+        candidates = candidates.unionByName(kindred.selectExpr("grp", "other", "shared", "size + other_size AS sizes"))
+    by_group = candidates.where(f"grp <> other AND shared >= {min_shared}").groupBy("grp")
+    return by_group.agg(F.expr("min_by(other, struct(-shared / (sizes - shared), other)) AS closest"))
+
+
+def _class_overlaps(classes: DataFrame, min_shared: int) -> DataFrame:
+    """The members that each class has in common with itself, and with each class that it overlaps."""
+    own = classes.groupBy(F.expr("grp AS kin")).agg(F.expr("max(grp) AS other_kin"), F.expr("count(*) AS shared"))
+    others = overlapping_groups(classes, min_shared).selectExpr("stack(2, a, b, b, a) AS (kin, other_kin)", "shared")
+    return own.unionByName(others)
+
+
 def _count_pairs(proposing: DataFrame, tile_groups: int) -> DataFrame:
     """Count common members per pair. A member of many groups is cut into tiles, which go to different tasks."""
     tiled = proposing.selectExpr("grp", "member", f"int(ceil(reach / {tile_groups})) AS tiles").selectExpr(

@@ -7,8 +7,9 @@ from chatterlake.functions.clock import DAY
 from chatterlake.functions.identity import pseudonymize
 from chatterlake.functions.strict_json import json_string
 from chatterlake.operators import graph
+from chatterlake.operators.overlap import closest_groups
 from chatterlake.operators.timeline import latest_value
-from chatterlake.plans.audience import attributed, audience_overlap
+from chatterlake.plans.audience import attributed
 from chatterlake.sources.scratch import materialize
 
 
@@ -46,15 +47,10 @@ def raid_trains(raids: DataFrame, patience: int = DAY) -> DataFrame:
     )
 
 
-def audience_communities(messages: DataFrame) -> DataFrame:
+def audience_communities(messages: DataFrame, min_shared: int = 3) -> DataFrame:
     """Link each room to the one whose audience is most like its own, and name the communities that result."""
     audiences = materialize(attributed(messages).select("channel_key", "user_key").distinct())
-    closest = (
-        audience_overlap(audiences)
-        .selectExpr("jaccard", "stack(2, channel_a, channel_b, channel_b, channel_a) AS (channel_key, partner)")
-        .groupBy("channel_key")
-        .agg(F.expr("min_by(partner, struct(-jaccard, partner)) AS closest_key"))
-    )
+    closest = closest_groups(audiences.toDF("grp", "member"), min_shared).toDF("channel_key", "closest_key")
     rooms = materialize(audiences.select("channel_key").distinct().join(closest, "channel_key", "left"))
     links = rooms.selectExpr("channel_key AS a", "coalesce(closest_key, channel_key) AS b")
     communities = graph.connected_components(links).toDF("channel_key", "community_key", "community_size")

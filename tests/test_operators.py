@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chatterlake.operators import checks, graph, joins, ranking, sessions, timeline
 from chatterlake.operators.history import versions
-from chatterlake.operators.overlap import overlapping_groups
+from chatterlake.operators.overlap import closest_groups, overlapping_groups
 from chatterlake.operators.ridge import fit_ridge
 from tests.support import assert_same_rows, frame, tuples
 
@@ -203,3 +203,18 @@ def test_ridge_reaches_the_minimum_with_features_that_go_together(spark):
     rows = [(int(row), int(feature), int(repeats[row]), targets[row]) for row, feature in np.argwhere(design)]
     fitted = fit_ridge(frame(spark, "example int, feature int, repeats bigint, target double", rows), 10, 1e-4)
     assert [weight for _, weight in sorted(tuples(fitted))] == pytest.approx(expected, abs=1e-4)
+
+
+@pytest.mark.parametrize("wide_reach", [4, 12])
+def test_closest_groups_are_those_of_all_pairs_whoever_counts_as_wide(spark, wide_reach):
+    rng = random.Random(wide_reach)
+    groups = defaultdict(set)
+    for member, reach in enumerate([40, 40, 30, 20, 13, *(rng.randrange(1, 8) for _ in range(40))]):
+        for group in rng.sample(range(40), reach):
+            groups[group].add(member)
+    expected = []
+    for group, own in groups.items():
+        near = [(-len(own & its) / len(own | its), key) for key, its in groups.items() if len(own & its) >= 3]
+        expected += [(group, key) for _, key in sorted(near) if key != group][:1]
+    rows = frame(spark, "grp int, member int", [(group, member) for group, own in groups.items() for member in own])
+    assert_same_rows(closest_groups(rows, 3, wide_reach), expected)
