@@ -1,6 +1,7 @@
 """Graph algorithms as loops of joins. Each pass replaces the last in shared storage, which cuts its lineage."""
 
 import math
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,6 +73,8 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     moves = materialize(_moves(links, damping))
     ranks = start = moves.where("passes IS NOT NULL").selectExpr("source", "passes", "1D AS rank", "0D AS previous")
     slowest, last_change, restart = damping**STEPS_PER_PASS, math.inf, 1 - damping
+    # Extrapolating needs both the start and the end of a pass, so the last two tables are kept.
+    walks = cycle([Passes(), Passes()])
     while True:
         size, total, passed, change = ranks.selectExpr(
             "count(*)", "sum(rank)", "sum(rank * passes)", "sum(abs(rank - previous))"
@@ -79,12 +82,12 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
         if not size or 2 * change * damping / (1 - damping) <= tolerance * total:
             return ranks.selectExpr("source AS node", f"rank / {total or 1.0!r}D AS rank")
         if change > 0.8 * slowest * last_change:
-            ranks = _extrapolate(start, ranks, slowest)
+            ranks = next(walks).materialize(_extrapolate(start, ranks, slowest))
         else:
             # Restarting exactly the mass that a step loses keeps the total steady, which converges fastest.
             restart = (total - passed) / size
         start, last_change = ranks, change
-        ranks = materialize(_walk(start, moves, restart))
+        ranks = next(walks).materialize(_walk(start, moves, restart))
 
 
 def _moves(links: DataFrame, damping: float) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatterlake.sources.scratch import materialize
+from chatterlake.sources.scratch import Passes, materialize
 
 
 def fit_ridge(examples: DataFrame, penalty: float, tolerance: float) -> DataFrame:
@@ -25,9 +25,10 @@ def fit_ridge(examples: DataFrame, penalty: float, tolerance: float) -> DataFram
         F.expr(f"{penalty}D + sum(IF(features = 1, repeats, 0)) AS alone"),
         F.expr("sum(target) AS residual"),
     )
-    state = materialize(state).selectExpr("*", "0D AS weight", "residual / diagonal AS direction")
+    passes = Passes()
+    state = passes.materialize(state).selectExpr("*", "0D AS weight", "residual / diagonal AS direction")
     while True:
-        state = materialize(_with_product(state, shared))
+        state = passes.materialize(_with_product(state, shared))
         error, fit, curvature, cross, square = state.selectExpr(
             "coalesce(sum(residual * residual / alone), 0)",
             "sum(residual * residual / diagonal)",

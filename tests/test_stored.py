@@ -126,3 +126,14 @@ def test_a_scope_gives_back_only_the_scratch_space_taken_inside_it(spark):
         assert files.exists(spark, taken)
     assert files.exists(spark, kept) and not files.exists(spark, taken)
     assert kept.startswith(spark.conf.get(scratch.SETTING))
+
+
+def test_a_loop_keeps_only_its_newest_pass(spark):
+    shared = Path(spark.conf.get(scratch.SETTING))
+    before, rows = set(shared.iterdir()), spark.range(1)
+    with scratch.scratch_scope():
+        passes = scratch.Passes()
+        for _ in range(3):
+            rows = passes.materialize(rows.selectExpr("id + 1 AS id"))
+        assert tuples(rows) == [(3,)] and len(set(shared.iterdir()) - before) == 1
+    assert set(shared.iterdir()) == before
