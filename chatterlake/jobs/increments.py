@@ -49,9 +49,16 @@ class SilverChanges:
         if self.days - self.corrected_days:
             self.silver.append(rows.where(~is_corrected))
 
+    def replaced(self) -> DataFrame:
+        """The stored rows that give way to a correction."""
+        return self._against_corrections("left_semi")
+
     def _survivors(self) -> DataFrame:
-        replaced = self.rows.where("outcome = 'replaced'").select(*SILVER_KEY)
-        return join_matching_nulls(self.silver.read(self.corrected_days), replaced, SILVER_KEY, "left_anti")
+        return self._against_corrections("left_anti")
+
+    def _against_corrections(self, how: str) -> DataFrame:
+        corrections = self.rows.where("outcome = 'replaced'").select(*SILVER_KEY)
+        return join_matching_nulls(self.silver.read(self.corrected_days), corrections, SILVER_KEY, how)
 
 
 def find_silver_changes(silver: StoredTable, increment: DataFrame) -> SilverChanges:
@@ -87,26 +94,55 @@ def merge_silver(silver: StoredTable, increment: DataFrame, totals: StoredTable
 def refresh_warehouse(warehouse: Warehouse, increment: DataFrame) -> SilverChanges:
     """Merge cleaned new chat into a built warehouse, which then equals one built from all the chat.
 
-    The facts are replaced for the changed days only. A correction can take a name or a subscription out of a
-    dimension, so those are derived again, from Silver's key columns. No old message is scored or shuffled.
+    The facts are replaced for the changed days only, and the dimensions are upserted from the changed rows. Other
+    days are read only if a correction may have taken a name or a subscription out of a dimension.
     """
-    silver = warehouse.table("silver_chat")
-    changes = find_silver_changes(silver, increment)
-    if changes.days:
-        changed = changes.merged()
-        whole = silver.read(silver.partitions() - changes.days).unionByName(changed)
+    changes = find_silver_changes(warehouse.table("silver_chat"), increment)
 
-        def replace(model, source: DataFrame, days: set[str] | None) -> None:
-            table = warehouse.table(model.__name__)
-            table.overwrite(table.arrange(model(source)), days)
+    def replace_days(model) -> None:
+        table = warehouse.table(model.__name__)
+        table.overwrite(table.arrange(model(changes.merged())), changes.days)
 
-        facts = [partial(replace, model, changed, changes.days) for model in gold.CHAT_FACTS]
-        dimensions = [partial(replace, model, whole, None) for model in gold.CHAT_DIMENSIONS]
-        run_concurrently(warehouse.spark, facts + dimensions)
+    def update(name: str, updated) -> None:
+        table = warehouse.table(name)
+        table.recover()
+        table.rewrite(updated(table.read(), changes))
+
+    if changes.days:
+        dimensions = {"dim_user": _updated_users, "dim_channel": _updated_channels, "dim_date": _updated_dates}
+        updates = [partial(update, *dimension) for dimension in dimensions.items()]
+        run_concurrently(warehouse.spark, [partial(replace_days, model) for model in gold.CHAT_FACTS] + updates)
         changes.apply()
     return changes
 
 
+def _updated_users(stored: DataFrame, changes: SilverChanges) -> DataFrame:
+    sightings = _rechecked(stored.toDF("user_key", "is_sub", "dt"), changes, ["user_key"], "is_sub")
+    return gold.dim_user(sightings.unionByName(changes.rows.select(*sightings.columns)))
+
+
+def _updated_channels(stored: DataFrame, changes: SilverChanges) -> DataFrame:
+    sightings = _rechecked(stored.toDF("room_id", "channel"), changes, ["room_id", "channel"])
+    return gold.dim_channel(sightings.unionByName(changes.rows.select(*sightings.columns)))
+
+
+def _updated_dates(stored: DataFrame, changes: SilverChanges) -> DataFrame:
+    return stored.unionByName(gold.dim_date(changes.rows)).distinct()
+
+
+def _rechecked(sightings: DataFrame, changes: SilverChanges, keys: list[str], *values: str) -> DataFrame:
+    """A dimension in Silver's columns, with Silver's own rows for each key that loses a value on the changed days."""
+    if not changes.corrected_days:
+        return sightings
+    columns = [*keys, *values]
+    lost = materialize(changes.replaced().select(*columns).subtract(changes.merged().select(*columns)).select(*keys))
+    if lost.isEmpty():
+        return sightings
+    whole = changes.silver.read(changes.silver.folders() - changes.days).unionByName(changes.merged())
+    afresh = join_matching_nulls(whole.select(*sightings.columns), lost, keys, "left_semi")
+    return join_matching_nulls(sightings, lost, keys, "left_anti").unionByName(afresh)
+
+
 def store_daily_totals(silver: StoredTable, folder: str) -> StoredTable:
     """Compute the daily totals of every room afresh, stored by day so that single days can be replaced."""
     return store(daily_totals(gold.fact_message(silver.read())).hint("rebalance", "dt"), folder, partition_by="dt")

@@ -69,6 +69,16 @@ def test_a_refreshed_warehouse_equals_a_rebuilt_one_even_after_stops(spark, scor
         assert_same_rows(warehouse.table(name).read(), rebuilt)
 
 
+def test_a_refresh_that_only_inserts_reads_no_other_day(spark, scorer, tmp_path):
+    scored, heartbeats = scorer.score(frame(spark, CHAT, HISTORY)), frame(spark, HEARTBEAT, [])
+    warehouse = build_warehouse(scored, heartbeats, str(tmp_path), "salt", "increment_tests")
+    # Deliberately corrupted for the test: reading these days would now fail.
+    for path in data_files(warehouse.table("silver_chat"), "2026-01-0[12]"):
+        path.write_bytes(b"not Parquet")
+    increments.refresh_warehouse(warehouse, cleaned(spark, scorer, [chat(ts=day(4), user_id="9", room_id=2)]))
+    assert_same_rows(reports.kpi_totals(warehouse.read_all()), [(6, 2, 2, 5, 0, 0)])
+
+
 def test_interrupted_merges_end_like_a_full_rebuild(spark, scorer, tmp_path):
     silver = store(cleaned(spark, scorer, HISTORY), f"{tmp_path}/silver", "dt")
     totals = increments.store_daily_totals(silver, f"{tmp_path}/totals")
