@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType
 
@@ -161,15 +161,46 @@ def function_scorer(score: Callable[[str], float]) -> TextScorer:
 
     @F.arrow_udf(DoubleType())
     def own_sentiment(texts: pa.Array) -> pa.Array:
-        encoded = texts.fill_null("").dictionary_encode()
-        scores = np.array([score(text) for text in encoded.dictionary.to_pylist()], dtype=float)
-        if not np.all(np.abs(scores) <= 1):
-            raise ValueError("a text scorer must return a number from -1 to 1")
-        return pa.array(scores).take(encoded.indices)
+        return _score_each(score, texts)
 
     return own_sentiment
 
 
+class LookupScorer(NamedTuple):
+    """A text scorer whose ``lexicon`` is joined by its first column, and so may have any length.
+
+    ``keys`` gives what to look up for a text column, and ``score`` takes that column and the rows that were found.
+    """
+
+    lexicon: DataFrame
+    keys: Callable[[str], Column]
+    score: Callable[[str, str], Column]
+
+
+def function_lookup_scorer(
+    lexicon: DataFrame, tokens: Callable[[str], list[str]], build: Callable[[list[dict]], Callable[[str], float]]
+) -> LookupScorer:
+    """Like :func:`function_scorer`, for a function that ``build`` makes from the lexicon rows of some ``tokens``."""
+
+    @F.arrow_udf(ArrayType(StringType()))
+    def keys(texts: pa.Array) -> pa.Array:
+        return pa.array(map(tokens, texts.fill_null("").to_pylist()), pa.list_(pa.string()))
+
+    @F.arrow_udf(DoubleType())
+    def own_sentiment(texts: pa.Array, found: pa.Array) -> pa.Array:
+        return _score_each(build(found.flatten().to_pylist()), texts)
+
+    return LookupScorer(lexicon, keys, own_sentiment)
+
+
+def _score_each(score: Callable[[str], float], texts: pa.Array) -> pa.Array:
+    encoded = texts.fill_null("").dictionary_encode()
+    scores = np.array([score(text) for text in encoded.dictionary.to_pylist()], dtype=float)
+    if not np.all(np.abs(scores) <= 1):
+        raise ValueError("a text scorer must return a number from -1 to 1")
+    return pa.array(scores).take(encoded.indices)
+
+
 def weight_map(weights: Mapping[str, float]) -> Column:
     """Emote weights as a constant map column."""
     return F.from_json(F.lit(json.dumps(dict(weights))), "MAP<STRING, DOUBLE>")

@@ -1,5 +1,6 @@
 """Score chat for sentiment. Batch jobs and streams use this one scorer, so their figures agree."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -8,31 +9,39 @@ from pyspark.sql import functions as F
 
 from chatterlake.functions import sentiment
 from chatterlake.functions.text import extract_emotes
-from chatterlake.operators.joins import with_matches
+from chatterlake.operators.joins import union_all, with_matches
+from chatterlake.plans.silver import IS_MESSAGE
 from chatterlake.sources import lexicons
 
+logger = logging.getLogger(__name__)
+
+Words = sentiment.TextScorer | sentiment.LookupScorer | DataFrame
+
 
 @dataclass(frozen=True)
 class ChatScorer:
     """Scores rows that have ``text`` and ``emotes``.
 
-    ``words`` is a text scorer and ``emotes`` maps names to weights; scoring then needs no shuffle and also works
-    on streams. Either may instead be a lexicon table that is too long to hand to every task. Such a table is
-    joined, which gives the same scores but only in batch.
+    ``words`` is a text scorer and ``emotes`` maps names to weights; scoring then needs no shuffle. Either may
+    instead be a lexicon table that is too long to hand to every task. Such a table is joined, which gives the same
+    scores. The streaming jobs score inside each micro-batch, so they take either kind.
     """
 
-    words: sentiment.TextScorer | DataFrame
+    words: Words
     emotes: Mapping[str, float] | DataFrame
 
     @classmethod
-    def create(
-        cls, words: sentiment.TextScorer | DataFrame | None = None, emotes: DataFrame | None = None
-    ) -> "ChatScorer":
+    def create(cls, words: Words | None = None, emotes: DataFrame | None = None) -> "ChatScorer":
         """A scorer from lexicon tables, which are loaded if they are short enough, or from the starter lexicons.
 
         ``words`` is a ``(token, kind, weight)`` table or your own text scorer; ``emotes`` has ``(emote, weight)``.
         """
         if words is None:
+            logger.warning(
+                "No word list was given, so only %d starter words are scored and most chat will look neutral. "
+                "Pass one, as --words on the command line; lexicon_coverage shows what a list covers.",
+                len(lexicons.STARTER_WORDS),
+            )
             words = sentiment.lexicon_scorer(lexicons.STARTER_WORDS)
         elif isinstance(words, DataFrame) and (loaded := lexicons.load_words(words)) is not None:
             words = sentiment.lexicon_scorer(loaded)
@@ -56,11 +65,14 @@ class ChatScorer:
 
     def score_text(self, texts: DataFrame) -> DataFrame:
         """Add ``text_score`` alone."""
-        if not isinstance(self.words, DataFrame):
-            return texts.withColumn("text_score", self.words("text"))
-        lexicon = self.words.select("token", "kind", "weight")
-        found = with_matches(texts, sentiment.lexicon_keys("text"), lexicon, "_entries")
-        return found.withColumn("text_score", sentiment.score_with_entries("text", "_entries")).drop("_entries")
+        words = self.words
+        if isinstance(words, DataFrame):
+            lexicon = words.select("token", "kind", "weight")
+            words = sentiment.LookupScorer(lexicon, sentiment.lexicon_keys, sentiment.score_with_entries)
+        if not isinstance(words, sentiment.LookupScorer):
+            return texts.withColumn("text_score", words("text"))
+        found = with_matches(texts, words.keys("text"), words.lexicon, "_entries")
+        return found.withColumn("text_score", words.score("text", "_entries")).drop("_entries")
 
     def _tally_emotes(self, chat: DataFrame) -> DataFrame:
         if isinstance(self.emotes, DataFrame):
@@ -74,3 +86,24 @@ def emote_occurrences(chat: DataFrame) -> DataFrame:
     """One row per emote in a message, numbered from 1 in the order of its span string."""
     spans = chat.select("ts", "channel", F.posexplode(extract_emotes()))
     return spans.selectExpr("ts", "channel", "pos + 1 AS span_no", "col AS emote")
+
+
+def lexicon_coverage(silver_chat: DataFrame, words: DataFrame, emotes: DataFrame) -> DataFrame:
+    """How many messages have a listed valence word, a listed emote, both or neither; per room and for all (null)."""
+    # When every valence is positive and nothing negates it, a text scores above zero exactly if it has one.
+    scorer = ChatScorer.create(words.where("kind = 'valence'").withColumn("weight", F.lit(1.0)), emotes)
+    found = scorer.score_in_detail(silver_chat.where(f"{IS_MESSAGE} AND room_id > 0")).selectExpr(
+        "explode(array(room_id, NULL)) AS channel_key", "text_score > 0 AS word", "emote_score IS NOT NULL AS emote"
+    )
+    return (
+        union_all([found, silver_chat.sparkSession.sql("SELECT bigint(NULL) AS channel_key")])
+        .groupBy("channel_key")
+        .agg(
+            F.expr("count(word) AS messages"),
+            F.expr("count_if(word AND NOT emote) AS words_only"),
+            F.expr("count_if(emote AND NOT word) AS emotes_only"),
+            F.expr("count_if(word AND emote) AS words_and_emotes"),
+            F.expr("count_if(NOT (word OR emote)) AS uncovered"),
+        )
+        .selectExpr("*", "try_divide(messages - uncovered, messages) AS coverage")
+    )

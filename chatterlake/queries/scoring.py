@@ -1,16 +1,17 @@
 """Emotes and sentiment of raw chat."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatterlake.functions.sentiment import function_scorer
+from chatterlake.functions.sentiment import function_lookup_scorer, function_scorer
+from chatterlake.plans import scoring
 from chatterlake.plans.scoring import ChatScorer, emote_occurrences
 from chatterlake.queries.inputs import Inputs
-from chatterlake.sources.lexicons import MAX_WORDS, load_words
+from chatterlake.sources.lexicons import MAX_WORDS, rows_within
 
 # A run of anything but Unicode white space. Python counts four more control characters as space.
 _TOKEN = re.compile(r"[\S\x1c-\x1f]+")
@@ -35,14 +36,23 @@ def message_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.scorer.score_in_detail(chat).drop("emote_names")
 
 
+def _tokens(text: str) -> list[str]:
+    return _TOKEN.findall(text.lower())
+
+
 @dataclass(frozen=True)
 class MeanValence:
     """An example of a caller's own scorer: the mean valence of a text's words, scaled to [-1, 1]."""
 
     valences: Mapping[str, Decimal]
 
+    @classmethod
+    def of(cls, entries: Iterable[Mapping]) -> "MeanValence":
+        """From rows with a ``token`` and a ``weight``."""
+        return cls({entry["token"]: Decimal(str(entry["weight"])) for entry in entries})
+
     def __call__(self, text: str) -> float:
-        found = [self.valences[token] for token in _TOKEN.findall(text.lower()) if token in self.valences]
+        found = [self.valences[token] for token in _tokens(text) if token in self.valences]
         if not found:
             return 0.0
         mean = (sum(found) / (4 * len(found))).quantize(Decimal("0.0001"), ROUND_HALF_UP)
@@ -52,10 +62,17 @@ class MeanValence:
 def score_with_own_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all chat with :class:`MeanValence` in place of the built-in text rules. The emote blend stays."""
     inputs = Inputs(spark, data_dir)
-    words = load_words(inputs.table("word_lexicon").where("kind = 'valence'"))
-    if words is None:
-        raise ValueError(f"the example scorer holds its lexicon in memory, which is limited to {MAX_WORDS} words")
-    own = MeanValence({token: Decimal(str(word.weight)) for token, word in words.items()})
-    scorer = ChatScorer.create(function_scorer(own), inputs.table("emote_weights"))
-    scored = scorer.score_in_detail(inputs.chat())
+    valences = inputs.table("word_lexicon").where("kind = 'valence'").select("token", "weight")
+    if (entries := rows_within(valences, MAX_WORDS)) is None:
+        own = function_lookup_scorer(valences, _tokens, MeanValence.of)
+    else:
+        own = function_scorer(MeanValence.of(entries))
+    scored = ChatScorer.create(own, inputs.table("emote_weights")).score_in_detail(inputs.chat())
     return scored.select("ts", "channel", "text", "text_score", "sentiment_score")
+
+
+def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each room's chat the word and emote lists can score at all."""
+    inputs = Inputs(spark, data_dir)
+    chat = inputs.silver("room_id", "msg_type", "text", "emotes")
+    return scoring.lexicon_coverage(chat, inputs.table("word_lexicon"), inputs.table("emote_weights"))

@@ -60,18 +60,19 @@ _STARTER_GROUPS = {
 STARTER_WORDS = {token: word for word, tokens in _STARTER_GROUPS.items() for token in tokens.split()}
 
 
-def _rows_within(table: DataFrame, limit: int) -> list[Row] | None:
+def rows_within(table: DataFrame, limit: int) -> list[Row] | None:
+    """A table's rows, or ``None`` if there are more than ``limit``."""
     rows = table.take(limit + 1)
     return rows if len(rows) <= limit else None
 
 
 def load_words(lexicon: DataFrame, limit: int = MAX_WORDS) -> dict[str, Word] | None:
     """A ``(token, kind, weight)`` table as a mapping, or ``None`` if it is too long to hand to every task."""
-    rows = _rows_within(lexicon.select("token", "kind", "weight"), limit)
+    rows = rows_within(lexicon.select("token", "kind", "weight"), limit)
     return None if rows is None else {token: Word(kind, weight) for token, kind, weight in rows}
 
 
 def load_emotes(weights: DataFrame, limit: int = MAX_EMOTES) -> dict[str, float] | None:
     """An ``(emote, weight)`` table as a mapping, or ``None`` if it is too long to hand to every task."""
-    rows = _rows_within(weights.select("emote", "weight"), limit)
+    rows = rows_within(weights.select("emote", "weight"), limit)
     return None if rows is None else dict(rows)

@@ -12,10 +12,11 @@ from pyspark.errors import PythonException
 from chatterlake.functions.sentiment import function_scorer, sentiment_label
 from chatterlake.functions.text import extract_emotes
 from chatterlake.plans.scoring import ChatScorer
+from chatterlake.queries import scoring as scoring_queries
 from chatterlake.schemas import EMOTE_WEIGHT, LEXICON_WORD
 from chatterlake.sources import lexicons
 from tests.awkward import EMOTES, WORDS
-from tests.support import assert_same_rows, frame
+from tests.support import Definitions, assert_same_rows, frame
 
 MESSAGE = "text string, emotes string"
 
@@ -172,3 +173,14 @@ def test_own_scorer_gets_null_as_empty_and_keeps_the_blend(spark, tables):
 def test_own_scorer_must_stay_in_range(spark):
     with pytest.raises(PythonException, match="from -1 to 1"):
         ChatScorer.create(function_scorer(len)).score(frame(spark, MESSAGE, [("long", "")])).collect()
+
+
+def test_the_example_scorer_gives_the_same_scores_when_its_lexicon_is_joined(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr(scoring_queries, "MAX_WORDS", 1)
+    scored = scoring_queries.score_with_own_scorer(spark, awkward_data)
+    Definitions(awkward_data).assert_matches("score_with_own_scorer", scored)
+
+
+def test_falling_back_to_the_starter_words_is_not_silent(spark, caplog):
+    ChatScorer.create()
+    assert "--words" in caplog.text
