@@ -9,14 +9,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatterlake.jobs import daily, feeds, metrics_store, snapshot
+from chatterlake.jobs import daily, feeds, metrics_store, privacy, snapshot
 from chatterlake.jobs.warehouse import DEFAULT_DATABASE, Warehouse
 from chatterlake.plans import board, quality
 from chatterlake.plans.scoring import ChatScorer
 from chatterlake.queries import all_queries
 from chatterlake.session import build_session
 from chatterlake.sources import files
-from chatterlake.streaming import feed, live
+from chatterlake.streaming import archive, feed, live
 
 CHECKS_FAILED = 3
 """The exit status of a job that ran to its end but withheld the snapshot."""
@@ -51,8 +51,13 @@ def _snapshot(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Publish a drop folder's chat and heartbeats as keyed records, each room in time order."""
-    feeds.publish_keyed(feeds.read_drop_folder(spark, _existing(spark, options.input)), options.output)
+    """Add a drop folder's chat and heartbeats to the sinks as keyed records, each room in time order."""
+    feeds.publish_keyed(feeds.read_drop_folder(spark, _existing(spark, options.input)), options.output, options.number)
+
+
+def _anonymize(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write a copy of a drop folder's chat with pseudonyms and masked mentions."""
+    privacy.anonymize_chat_logs(spark, _existing(spark, options.input), options.output, _salt(spark, options))
 
 
 def _viewer_feed(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -63,23 +68,29 @@ def _viewer_feed(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _live(spark: SparkSession, options: argparse.Namespace) -> None:
     """Consume the record streams into the metrics store, and keep the board current."""
-    if options.published:
-        streams = [feed.watch_published(spark, options.published, name) for name in feeds.STREAM_NAMES]
-    else:
-        streams = [feed.read_records(spark, folder) for folder in options.records]
     job = live.LiveBoard(spark, options.output, _scorer(spark, options))
-    job.start(*streams, every=options.every).awaitTermination()
+    job.start(*_streams(spark, options), every=options.every).awaitTermination()
+
+
+def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Archive the record streams as a drop folder for the daily batch."""
+    job = archive.ArchiveRecords(spark, options.output)
+    job.start(*_streams(spark, options), every=options.every).awaitTermination()
 
 
 def _board(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Show a panel of the live board for a metrics store."""
-    store = metrics_store.open_store(spark, _existing(spark, options.store))
-    panel = board.board_panel(store.read(), options.panel, options.now, options.channel)
+    """Show a panel of the board that the live job published last, or of a backfilled metrics store."""
+    if options.live:
+        published = live.published_board(spark, _existing(spark, options.live))
+        panel = board.panel_of(published, options.panel, options.channel)
+    else:
+        store = metrics_store.open_store(spark, _existing(spark, options.store))
+        panel = board.board_panel(store.read(), options.panel, options.now, options.channel)
     _show(panel.orderBy([name for name in ("tab", "place", "bucket_s") if name in panel.columns]), options)
 
 
 def _expire(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Remove the expired items from a metrics store that no stream is writing to."""
+    """Remove the expired items from a backfilled metrics store."""
     metrics_store.expire_items(metrics_store.open_store(spark, _existing(spark, options.store)), options.now)
 
 
@@ -103,13 +114,22 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
 
 
 def _run_batch(job: Callable[..., daily.DailyRun], spark: SparkSession, options: argparse.Namespace) -> int:
-    salt = files.read_text(spark, _existing(spark, options.salt_file)).removesuffix("\n")
     drop = _existing(spark, options.input)
-    run = job(spark, drop, options.output, salt, _scorer(spark, options), options.database)
+    run = job(spark, drop, options.output, _salt(spark, options), _scorer(spark, options), options.database)
     _show(run.verdict.report, options)
     return 0 if run.verdict.passed else CHECKS_FAILED
 
 
+def _salt(spark: SparkSession, options: argparse.Namespace) -> str:
+    return files.read_text(spark, _existing(spark, options.salt_file)).removesuffix("\n")
+
+
+def _streams(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
+    if options.published:
+        return [feed.watch_published(spark, options.published, name) for name in feeds.STREAM_NAMES]
+    return [feed.read_records(spark, folder) for folder in options.records]
+
+
 def _scorer(spark: SparkSession, options: argparse.Namespace) -> ChatScorer:
     words, emotes = (spark.read.parquet(path) if path else None for path in (options.words, options.emotes))
     return ChatScorer.create(words, emotes)
@@ -153,8 +173,9 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     drop, lake = "the drop folder of JSON Lines files", "the folder for Bronze, the warehouse and the snapshot"
+    salt = "a file that holds the salt of the pseudonyms"
     batches = [
-        add(name, run, input=drop, output=lake, salt_file="a file that holds the salt of the pseudonyms")
+        add(name, run, input=drop, output=lake, salt_file=salt)
         for name, run in (("daily", _daily), ("refresh", _refresh))
     ]
     for command in batches:
@@ -162,7 +183,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     add("check", _check, warehouse="the warehouse folder")
     add("snapshot", _snapshot, warehouse="the warehouse folder", output="the JSON file")
-    add("publish", _publish, input=drop, output="the folder for the two sinks")
+    add("anonymize", _anonymize, input=drop, output="the folder for the copy, which is replaced", salt_file=salt)
+    publish = add("publish", _publish, input=drop, output="the folder for the two sinks")
+    publish.add_argument("--number", type=int, help="this publish's number from 1, which makes a retry harmless")
 
     viewer_feed = add("viewer-feed", _viewer_feed, input=drop, output="the folder for the feed")
     viewer_feed.add_argument("--channels", nargs="+", required=True, help="in the order of their turns")
@@ -170,15 +193,20 @@ def build_parser() -> argparse.ArgumentParser:
     viewer_feed.add_argument("--gap", type=float, default=feeds.FEED_GAP_SECONDS, help="seconds between rows")
 
     consumer = add("live", _live, output="the folder for the store, the board and the checkpoint")
-    source = consumer.add_mutually_exclusive_group(required=True)
-    source.add_argument("--records", nargs="+", help="folders that stream records are delivered to")
-    source.add_argument("--published", help="the output folder of the publish command")
-    consumer.add_argument("--every", help="such as '2 seconds'; without it the job stops once it has caught up")
+    archiver = add("archive", _archive, output="the folder for the archive, the rejects and the checkpoint")
+    for command in (consumer, archiver):
+        source = command.add_mutually_exclusive_group(required=True)
+        source.add_argument("--records", nargs="+", help="folders that stream records are delivered to")
+        source.add_argument("--published", help="the output folder of the publish command")
+        command.add_argument("--every", help="such as '2 seconds'; without it the job stops once it has caught up")
     for command in [*batches, consumer]:
-        command.add_argument("--words", help="a Parquet table of (token, kind, weight)")
+        command.add_argument("--words", help="a Parquet table of (token, kind, weight); the default is tiny")
         command.add_argument("--emotes", help="a Parquet table of (emote, weight)")
 
-    tiles, expiry = add("board", _board, store="the metrics store"), add("expire", _expire, store="the metrics store")
+    tiles, expiry = add("board", _board), add("expire", _expire, store="the metrics store")
+    shown = tiles.add_mutually_exclusive_group(required=True)
+    shown.add_argument("--live", help="the output folder of the live command")
+    shown.add_argument("--store", help="a backfilled metrics store, which is shown as of --now")
     tiles.add_argument("--panel", choices=board.PANELS, default="tiles")
     tiles.add_argument("--channel", help="show only this channel's tab")
     for command in (tiles, expiry):

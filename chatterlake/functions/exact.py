@@ -5,7 +5,7 @@ decimals, so they are added as whole millionths and divided in integer arithmeti
 the same figures on any number of partitions.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -46,3 +46,9 @@ def percent_of_max(value: str, greatest: str) -> Column:
     """The width of a bar: a whole percentage of the greatest value, halves up, or 0 if that is 0."""
     rounded = f"floor(try_divide(200L * ({value}) + ({greatest}), 2L * ({greatest})))"
     return F.expr(f"coalesce(try_cast({rounded} AS INT), 0)")
+
+
+def row_count(rows: DataFrame, condition: str = "true") -> Column:
+    """Aggregate: how many rows meet a condition. In a folded table, each row stands for its ``repeats``."""
+    total = "sum(repeats)" if "repeats" in rows.columns else "count(*)"
+    return F.expr(f"coalesce({total} FILTER (WHERE {condition}), 0)")

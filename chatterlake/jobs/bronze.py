@@ -10,55 +10,48 @@ from chatterlake.operators.joins import union_all
 from chatterlake.plans.parsing import CHAT_FIELDS, parse_lines
 from chatterlake.plans.scoring import ChatScorer
 from chatterlake.sources import files
-from chatterlake.sources.drop_folder import CHAT_FILES, VIEWER_FILES, FileSet, has_files, read_lines
+from chatterlake.sources.drop_folder import BYTE_ORDER_MARK, CHAT_FILES, VIEWER_FILES, FileSet, as_read, read_lines
 from chatterlake.sources.scratch import materialize
-from chatterlake.sources.stored import StoredTable, no_rows, store
+from chatterlake.sources.stored import StoredTable, store
 
-_LANDED_LINE = {"line_text": "string", "file_path": "string", "offset": "bigint"}
+_LANDED = {"file_path": "string", "offset": "bigint", "position": "bigint", "content": "string"}
 _IS_BAD = "status IN ('malformed', 'mistyped')"
 
-# Most file systems allow 255 bytes for a folder's name, and escaping can triple a path.
-_IS_LONG_PATH = "octet_length(file_path) > 80"
-_PATH_DIGEST = "sha2(file_path, 256)"
-
 
 def land_chat_files(spark: SparkSession, drop_folder: str, bronze_folder: str, file_set: FileSet = CHAT_FILES) -> None:
-    """Replace Bronze by the lines of the drop folder's chat files, unchanged and in order.
+    """Replace Bronze by the content of the drop folder's chat files, unchanged.
 
-    They stay JSON Lines text, under ``file_path=<source>/offset=<first byte>``, so that a large file is landed
-    by many tasks. A path too long to name a folder is replaced there by its digest, and kept in ``_long_paths``.
+    Bronze is a Parquet table whose files are sized by the tasks, however many or large the source files are. A
+    source file is the ``content`` of its rows in the order of ``offset`` and ``position``: each line with a line
+    feed, after the byte order mark if it had one.
     """
-    lines = read_lines(spark, drop_folder, file_set)
-    folder_name = F.expr(f"IF({_IS_LONG_PATH}, {_PATH_DIGEST}, file_path)")
-    placed = lines.withColumns({"file_path": folder_name, "position": F.monotonically_increasing_id()})
-    ordered = placed.sortWithinPartitions("file_path", "offset", "position").drop("position")
-    writer = ordered.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("file_path", "offset").text(bronze_folder)
-    if files.glob(spark, f"{files.literal(bronze_folder)}/file_path={'[0-9a-f]' * 64}"):
-        long_paths = lines.where(_IS_LONG_PATH).selectExpr(f"{_PATH_DIGEST} AS digest", "file_path AS path")
-        _long_paths(spark, bronze_folder).overwrite(long_paths.distinct())
+    lines = read_lines(spark, drop_folder, file_set).selectExpr(
+        "* EXCEPT (line_text)",
+        "monotonically_increasing_id() AS position",
+        r"concat(line_text, '\n') AS content",
+        "octet_length(line_text) + 1 AS size",
+    )
+    # The line reader skips a mark, which shows as three missing bytes; as two if the last line had no line feed.
+    by_file = store(lines, bronze_folder).read().groupBy("file_path")
+    marked = by_file.agg(F.expr("max(file_size) - sum(size) AS missing")).where("missing >= 2")
+    if not marked.isEmpty():
+        marks = marked.selectExpr("file_path", "0L AS offset", "-1L AS position", f"'{BYTE_ORDER_MARK}' AS content")
+        StoredTable(spark, bronze_folder, _LANDED).append(marks)
 
 
 def read_landed_lines(spark: SparkSession, bronze_folder: str) -> DataFrame:
     """The lines in Bronze, each with the ``file_path`` that it came from."""
-    folder, long_paths = files.literal(bronze_folder), _long_paths(spark, bronze_folder)
-    if not files.glob(spark, f"{folder}/file_path=*"):
-        return no_rows(spark, _LANDED_LINE)
-    lines = spark.read.schema(schemas.ddl(_LANDED_LINE)).text(folder, lineSep="\n")
-    named = lines.join(long_paths.read(), F.expr("file_path = digest"), "left")
-    return named.selectExpr("line_text", "coalesce(path, file_path) AS file_path", "offset")
-
-
-def _long_paths(spark: SparkSession, bronze_folder: str) -> StoredTable:
-    return StoredTable(spark, f"{bronze_folder}/_long_paths/rows", {"digest": "string", "path": "string"})
+    lines = StoredTable(spark, bronze_folder, _LANDED).read().where("position >= 0")
+    return lines.selectExpr("file_path", r"substring_index(content, '\n', 1) AS line_text")
 
 
 def landed_files(spark: SparkSession, bronze_folder: str) -> DataFrame:
     """The lines and bytes that Bronze holds of each source file."""
     return (
-        read_landed_lines(spark, bronze_folder)
+        StoredTable(spark, bronze_folder, _LANDED)
+        .read()
         .groupBy("file_path")
-        .agg(F.expr("count(*) AS line_count"), F.expr("sum(octet_length(line_text) + 1) AS byte_count"))
+        .agg(F.expr("count_if(position >= 0) AS line_count"), F.expr("sum(octet_length(content)) AS byte_count"))
     )
 
 
@@ -106,7 +99,7 @@ def load_viewer_files(
     file_set: FileSet = VIEWER_FILES,
 ) -> StoredTable:
     """Gather the good lines of the heartbeat files into one named table. Finding no such file is an error."""
-    if not has_files(spark, input_folder, file_set):
+    if not any(file_set.find(spark, input_folder)):
         raise FileNotFoundError(f"no heartbeat file in {input_folder} matches {file_set}")
     parsed = parse_lines(read_lines(spark, input_folder, file_set), schemas.HEARTBEAT)
     table = store(parsed.where("status = 'good'").select("file_path", *schemas.HEARTBEAT), output_folder)
@@ -117,7 +110,7 @@ def load_viewer_files(
 def audit_lines(lines: DataFrame, quarantine_folder: str) -> DataFrame:
     """Account for every line of every dropped file, and quarantine the bad ones with their number and reason."""
     feed = F.when(CHAT_FILES.holds(), "chat").when(VIEWER_FILES.holds(), "viewers").otherwise("ignored")
-    routed = lines.withColumn("feed", feed)
+    routed = as_read(lines).withColumn("feed", feed)
     judged = union_all(
         [
             parse_lines(routed.where("feed = 'chat'"), CHAT_FIELDS),

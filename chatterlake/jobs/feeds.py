@@ -27,30 +27,46 @@ def read_drop_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     }
 
 
-def publish_keyed(streams: Mapping[str, DataFrame], folder: str) -> None:
-    """Write each stream's rows to its own sink as ``(key, value)`` records, keyed by room and in time order.
+def publish_keyed(streams: Mapping[str, DataFrame], folder: str, number: int | None = None) -> int:
+    """Add each stream's rows to its own sink as ``(key, value)`` records, keyed by room and in time order.
 
-    The order runs through a sink's files by name, so a hot room spans many files that were written in parallel.
+    Every publish has a number, which is returned, and a subfolder that appears whole and never changes. Its order
+    runs through its files by name, so a hot room spans many files that were written in parallel. By default the
+    number follows the last finished one, which also completes an interrupted publish when that is run again.
+    Repeating a finished ``number`` changes nothing.
     """
+    spark = next(iter(streams.values())).sparkSession
+    finished = int(files.read_text(spark, f"{folder}/_last_publish") or 0)
+    number = finished + 1 if number is None else number
+    if not 1 <= number <= finished + 1:
+        raise ValueError(f"the next publish to {folder} is number {finished + 1}, not {number}")
 
     def publish(name: str) -> None:
-        # A sort reads its input twice, so rows are encoded after it.
-        ordered = sort_evenly(streams[name], [record_key(streams[name]), F.asc_nulls_last("ts")])
-        store(keyed_records(ordered), f"{folder}/stream_name={name}")
-
-    run_concurrently(next(iter(streams.values())).sparkSession, [partial(publish, name) for name in streams])
-
-
-def read_published(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of all sinks, each with its position ``send_no`` under its key."""
-    stored = spark.read.schema("key string, value string, stream_name string").parquet(files.literal(folder))
-    return number_as_stored(stored, ["key"], "send_no").selectExpr(
-        "stream_name",
-        "key AS partition_key",
-        "send_no",
-        "double(get_json_object(value, '$.ts')) AS ts",
-        "value AS payload",
-    )
+        draft, target = f"{folder}/_draft_{name}", f"{folder}/stream_name={name}/publish_no={number}"
+        if not files.exists(spark, target):
+            # A sort reads its input twice, so rows are encoded after it.
+            ordered = sort_evenly(streams[name], [record_key(streams[name]), F.asc_nulls_last("ts")])
+            store(keyed_records(ordered), draft)
+            files.make_folder(spark, target.rpartition("/")[0])
+            files.rename(spark, draft, target)
+
+    if number > finished:
+        run_concurrently(spark, [partial(publish, name) for name in streams])
+        files.write_text(spark, f"{folder}/_last_publish", str(number))
+    return number
+
+
+def read_published(spark: SparkSession, folder: str, number: int) -> DataFrame:
+    """The records of one publish to all sinks, each with its position ``send_no`` under its key."""
+    columns = "key string, value string, stream_name string, publish_no int"
+    stored = spark.read.schema(columns).parquet(files.literal(folder)).where(f"publish_no = {number}")
+    return describe_records(number_as_stored(stored, ["key"], "send_no")).drop("publish_no")
+
+
+def describe_records(records: DataFrame) -> DataFrame:
+    """Numbered keyed records for a reader, with the time that their payload holds."""
+    time = "double(get_json_object(value, '$.ts')) AS ts"
+    return records.selectExpr("stream_name", "key AS partition_key", "send_no", "publish_no", time, "value AS payload")
 
 
 def interleave_heartbeats(

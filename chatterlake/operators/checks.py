@@ -6,6 +6,8 @@ means that the check passed.
 
 from pyspark.sql import DataFrame
 
+from chatterlake.functions.exact import row_count
+
 
 def check_unique(table: DataFrame, column: str) -> DataFrame:
     """Non-null values that occur more than once."""
@@ -24,7 +26,7 @@ def check_relationship(table: DataFrame, column: str, parent: DataFrame, key: st
 
 
 def _value_counts(table: DataFrame, column: str) -> DataFrame:
-    return table.groupBy(table[column].alias("value")).count()
+    return table.groupBy(table[column].alias("value")).agg(row_count(table).alias("count"))
 
 
 def _offenders(counts: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ The board has one *tab* per channel, and a tab for all channels together, which
 second: pass the clock for a running store, or :func:`latest_second` for a stored one.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from chatterlake.operators.joins import fill_grid, join_matching_nulls, union_al
 from chatterlake.operators.ranking import number_rows, top_per_group
 from chatterlake.operators.sessions import pauses
 from chatterlake.plans.deliveries import VIEWER_PREFIX
+from chatterlake.schemas import Schema
+from chatterlake.sources.stored import no_rows
 
 HORIZON_SECONDS = 300
 TILE_SECONDS = 15
@@ -175,8 +179,37 @@ def live_board(items: DataFrame, now: int, selected: str | None = None) -> DataF
     return board if selected is None else select_tab(board, recent, selected)
 
 
-_CHARTS = {"emotes": emote_leaderboard, "rates": rate_series, "sentiment": sentiment_series}
-PANELS = ("tiles", "viewers", *_CHARTS)
+_CHARTS = {"emotes": emote_leaderboard, "rate": rate_series, "sentiment": sentiment_series}
+
+PANEL_COLUMNS = {
+    "tiles": ("tab", "messages", "rate", "sentiment", "label", "gauge", "emote", "viewers", "game", "is_stale"),
+    "emotes": ("tab", "place", "emote", "weight", "pct"),
+    "rate": ("tab", "bucket_s", "channel", "messages"),
+    "sentiment": ("tab", "bucket_s", "sentiment"),
+    "viewers": ("channel", "viewers", "game", "window_s", "place", "pct"),
+}
+PANELS = tuple(PANEL_COLUMNS)
+
+WHOLE_BOARD: Schema = {
+    "panel": "string",
+    "tab": "string",
+    "place": "bigint",
+    "bucket_s": "bigint",
+    "channel": "string",
+    "now_s": "bigint",
+    "messages": "bigint",
+    "rate": "double",
+    "sentiment": "double",
+    "label": "string",
+    "gauge": "double",
+    "emote": "string",
+    "weight": "bigint",
+    "pct": "int",
+    "viewers": "bigint",
+    "game": "string",
+    "window_s": "bigint",
+    "is_stale": "boolean",
+}
 
 
 def board_panel(items: DataFrame, name: str, now: int, selected: str | None = None) -> DataFrame:
@@ -190,17 +223,39 @@ def board_panel(items: DataFrame, name: str, now: int, selected: str | None = No
     return chart if selected is None else select_tab(chart, recent, selected)
 
 
-def continue_daily_trend(trend: DataFrame, items: DataFrame) -> DataFrame:
-    """Serve both layers as one: ``reports.daily_trend``, plus the store's figures for channel days that it lacks.
+def whole_board(items: DataFrame, now: int | None, panels: Sequence[str] = PANELS) -> DataFrame:
+    """The rows of several panels in one table, each with null in the others' columns. An empty store has no ``now``."""
+    parts = (board_panel(items, name, now or 0).withColumn("panel", F.lit(name)) for name in panels)
+    rows = union_all([no_rows(items.sparkSession, WHOLE_BOARD), *parts]).withColumn("now_s", F.lit(now))
+    return rows.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in WHOLE_BOARD.items()))
+
+
+def panel_of(whole: DataFrame, name: str, selected: str | None = None) -> DataFrame:
+    """One panel of a :func:`whole_board`, as :func:`board_panel` gives it."""
+    panel = whole.where(F.col("panel") == name).select(*PANEL_COLUMNS[name])
+    if selected is None or "tab" not in panel.columns:
+        return panel
+    return select_tab(panel, whole.selectExpr("tab AS channel"), selected)
 
-    ``layer`` tells them apart. Live figures are provisional: they cover only the store's retention, and they count
+
+def continue_daily_trend(days: DataFrame, items: DataFrame) -> DataFrame:
+    """Serve both layers as one: ``reports.channel_days``, each continued by the store's later seconds of that day.
+
+    The second of a channel's last batch message belongs to the batch, so none is counted in both. ``layer`` is
+    'batch', 'live' or 'both'. Live figures are provisional: they cover only the store's retention, and they count
     events and redeliveries too.
     """
     live = (
         items.where(f"NOT {_IS_VIEWER_ITEM} AND msg_count > 0")
-        .groupBy(epoch_to_date("window_s").cast("string").alias("dt"), "channel")
+        .withColumn("dt", epoch_to_date("window_s").cast("string"))
+        .join(days.select("dt", "channel", "last_ts"), ["dt", "channel"], "left")
+        .where("last_ts IS NULL OR window_s > last_ts")
+        .groupBy("dt", "channel")
         .agg(F.expr("sum(msg_count) AS messages"), score_total("coalesce(sent_sum, 0)").alias("mood"))
-        .join(trend, ["dt", "channel"], "left_anti")
-        .select("dt", "channel", "messages", mean_of_total("mood", "messages").alias("avg_sentiment"))
     )
-    return trend.selectExpr("*", "'batch' AS layer").unionByName(live.selectExpr("*", "'live' AS layer"))
+    layers = union_all([days.selectExpr("*", "'batch' AS layer"), live.selectExpr("*", "'live' AS layer")])
+    return layers.groupBy("dt", "channel").agg(
+        F.expr("sum(messages) AS messages"),
+        mean_of_total("sum(mood)", "sum(messages)").alias("avg_sentiment"),
+        F.expr("IF(count(*) > 1, 'both', max(layer)) AS layer"),
+    )

@@ -16,6 +16,9 @@ from chatterlake.schemas import Schema
 VIEWER_PREFIX = "#viewers#"
 RETENTION_SECONDS = 1800
 
+ITEM_NAME = f"IF(kind = 'heartbeat', concat('{VIEWER_PREFIX}', channel), channel) AS channel"
+"""The name under which the store keeps the item of a tally."""
+
 STAMPED_TALLY: Schema = {
     "batch_id": "bigint",
     "window_s": "bigint",
@@ -55,13 +58,28 @@ def stamped_tallies(records: DataFrame, scorer: ChatScorer) -> DataFrame:
 
 
 def add_tallies(pieces: DataFrame) -> DataFrame:
-    """Combine the stamped tallies of several pieces of the same deliveries."""
-    return pieces.groupBy("batch_id", "window_s", "channel", "kind", "emote").agg(
+    """Combine the stamped tallies of several pieces of the same deliveries. Those that were taken back vanish."""
+    totals = pieces.groupBy("batch_id", "window_s", "channel", "kind", "emote").agg(
         F.expr("sum(uses) AS uses"),
         F.expr("sum(mood) AS mood"),
         F.expr("min(first_seen) AS first_seen"),
         F.expr("max(newest) AS newest"),
     )
+    return totals.where("uses <> 0")
+
+
+def continue_deliveries(earlier: DataFrame, fresh: DataFrame) -> DataFrame:
+    """What to add to the ``earlier`` tallies for ``fresh`` ones, which may belong to the same deliveries.
+
+    A delivery counts in the second of its last record. If that moves, its earlier tallies are taken back from their
+    old second and added to the new one.
+    """
+    begun = add_tallies(earlier.join(fresh.select("batch_id"), "batch_id", "left_semi"))
+    seconds = union_all([begun, fresh]).groupBy("batch_id").agg(F.expr("max(window_s) AS final_s"))
+    moved = begun.join(seconds, "batch_id").where("window_s < final_s")
+    taken_back = moved.withColumns({"uses": -F.col("uses"), "mood": -F.col("mood")})
+    added = union_all([moved, fresh.join(seconds, "batch_id")]).withColumn("window_s", F.col("final_s"))
+    return union_all([taken_back, added]).select(*STAMPED_TALLY)
 
 
 def chat_metrics(tallies: DataFrame) -> DataFrame:
@@ -129,7 +147,7 @@ def _writes(tallies: DataFrame) -> DataFrame:
     return figures.selectExpr("*", "kind = 'heartbeat' AS replaces").selectExpr(
         "batch_id",
         "replaces",
-        f"IF(replaces, concat('{VIEWER_PREFIX}', channel), channel) AS channel",
+        ITEM_NAME,
         "window_s",
         *(f"IF(replaces, NULL, {name}) AS {name}" for name in _CHAT_FIGURES),
         "IF(replaces, channel, NULL) AS channel_name",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chatterlake import schemas
 from chatterlake.functions.clock import calendar_parts
+from chatterlake.functions.exact import score_total
 from chatterlake.functions.strict_json import json_uint
 from chatterlake.plans.silver import IS_MESSAGE
 
@@ -47,6 +48,21 @@ def _fact(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.select([_FEATURES.get(name, F.expr)(_SOURCES.get(name, name)) for name in columns]).toDF(*columns)
 
 
+def fold(silver_chat: DataFrame) -> DataFrame:
+    """One row for all that agree in everything but their measures, for reports that need only totals.
+
+    ``repeats`` counts those rows. ``bits`` is added up, ``ts`` is the latest, and ``sentiment_score`` gives way to
+    its total ``mood``. Facts and dimensions can be derived from the result, and the reports and checks take them.
+    """
+    measures = {
+        "bits": F.expr("sum(bits) AS bits"),
+        "ts": F.expr("max(ts) AS ts"),
+        "sentiment_score": score_total("sentiment_score").alias("mood"),
+    }
+    totals = (total for name, total in measures.items() if name in silver_chat.columns)
+    return silver_chat.groupBy(*silver_chat.drop(*measures).columns).agg(F.expr("count(*) AS repeats"), *totals)
+
+
 def fact_viewer(silver_viewers: DataFrame) -> DataFrame:
     """One row per heartbeat. Heartbeats carry no room id, so this fact is keyed by channel name."""
     return silver_viewers.selectExpr(

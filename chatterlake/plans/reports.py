@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatterlake.functions.clock import hour_of_day, weekday
-from chatterlake.functions.exact import mean_of_total, mean_score, percentage, score_total
+from chatterlake.functions.exact import mean_of_total, mean_score, percentage, row_count, score_total
 from chatterlake.operators.joins import fill_grid, union_all
 from chatterlake.operators.ranking import number_rows, sort_evenly
 from chatterlake.sources.scratch import materialize
@@ -28,13 +28,14 @@ def filter_channels(rows: DataFrame, channels: Iterable[str] | None) -> DataFram
 
 def kpi_totals(gold: Mapping[str, DataFrame]) -> DataFrame:
     """One row of headline totals, from one aggregate per table."""
+    messages, raids = gold["fact_message"], gold["fact_event"].where("event_type = 'raid'")
     parts = union_all(
         [
-            gold["fact_message"].selectExpr("count(*) AS messages", "sum(bits) AS cheer_bits"),
+            messages.select(row_count(messages).alias("messages"), F.expr("sum(bits) AS cheer_bits")),
             gold["dim_user"].selectExpr("count(*) AS unique_users"),
             gold["dim_channel"].selectExpr("count(*) AS channels"),
             gold["dim_date"].selectExpr("count(*) AS days"),
-            gold["fact_event"].where("event_type = 'raid'").selectExpr("count(*) AS raids"),
+            raids.select(row_count(raids).alias("raids")),
         ]
     )
     names = ("messages", "unique_users", "channels", "days", "raids", "cheer_bits")
@@ -47,9 +48,7 @@ def channel_summary(messages: DataFrame, channels: DataFrame) -> DataFrame:
     ``dau`` counts distinct chatters over the whole period; ``audience.active_chatters`` counts them by day.
     """
     by_writer = messages.groupBy("channel_key", "user_key").agg(
-        F.expr("count(*) AS written"),
-        F.expr("count_if(is_sub) AS as_sub"),
-        score_total("sentiment_score").alias("mood"),
+        row_count(messages).alias("written"), row_count(messages, "is_sub").alias("as_sub"), _mood(messages)
     )
     return (
         with_channel_name(by_writer, channels)
@@ -64,23 +63,38 @@ def channel_summary(messages: DataFrame, channels: DataFrame) -> DataFrame:
     )
 
 
-def daily_trend(messages: DataFrame, channels: DataFrame) -> DataFrame:
-    """Messages and mean sentiment per day and channel, oldest day first."""
+def channel_days(messages: DataFrame, channels: DataFrame) -> DataFrame:
+    """Per day and channel: ``messages``, their total ``mood`` and, if they have times, the ``last_ts``."""
     by_room = messages.groupBy("date_key", "channel_key").agg(
-        F.expr("count(*) AS written"), score_total("sentiment_score").alias("mood")
+        row_count(messages).alias("written"),
+        _mood(messages),
+        F.expr(f"max({'ts' if 'ts' in messages.columns else 'double(NULL)'}) AS last_ts"),
     )
     return (
         with_channel_name(by_room, channels)
         .groupBy(F.expr("string(date_key) AS dt"), "channel")
-        .agg(F.expr("sum(written) AS messages"), mean_of_total("sum(mood)", "sum(written)").alias("avg_sentiment"))
+        .agg(F.expr("sum(written) AS messages"), F.expr("sum(mood) AS mood"), F.expr("max(last_ts) AS last_ts"))
+    )
+
+
+def _mood(messages: DataFrame) -> Column:
+    return (F.sum("mood") if "mood" in messages.columns else score_total("sentiment_score")).alias("mood")
+
+
+def daily_trend(messages: DataFrame, channels: DataFrame) -> DataFrame:
+    """Messages and mean sentiment per day and channel, oldest day first."""
+    return (
+        channel_days(messages, channels)
+        .select("dt", "channel", "messages", mean_of_total("mood", "messages").alias("avg_sentiment"))
         .orderBy(F.asc_nulls_last("dt"), F.asc_nulls_last("channel"))
     )
 
 
 def daily_channel_grid(messages: DataFrame, channels: DataFrame) -> DataFrame:
     """The daily message counts with a zero for each quiet channel, as a stacked chart needs them."""
+    by_room = messages.groupBy("date_key", "channel_key").agg(row_count(messages).alias("count"))
     cells = materialize(
-        with_channel_name(messages.groupBy("date_key", "channel_key").count(), channels)
+        with_channel_name(by_room, channels)
         .groupBy(F.expr("string(date_key) AS dt"), "channel")
         .agg(F.expr("sum(count) AS messages"))
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatterlake.plans import audience, broadcasts, gold, moments, networks, sketches
+from chatterlake.plans import audience, broadcasts, moments, networks, sketches
 from chatterlake.queries.inputs import Inputs
 from chatterlake.sources.stored import store
 
@@ -41,9 +41,9 @@ def heartbeat_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def raid_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each raid did to chat and audience, and how many of its newcomers came back."""
     inputs = Inputs(spark, data_dir)
-    messages, channels = inputs.messages_and_channels("ts", "channel_key", "user_key")
+    messages, channels = inputs.messages("ts", "channel_key", "user_key"), inputs.channels()
     events = inputs.events("ts", "channel_key", "event_type")
-    return broadcasts.raid_impact(messages, events, channels, gold.fact_viewer(inputs.heartbeats()))
+    return broadcasts.raid_impact(messages, events, channels, inputs.viewers())
 
 
 def hype_moments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatterlake.jobs import bronze, feeds
+from chatterlake.jobs import bronze, feeds, privacy
 from chatterlake.jobs.daily import run_daily
 from chatterlake.queries.inputs import Inputs
 
@@ -45,12 +45,19 @@ def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.audit_lines(inputs.lines(), inputs.folder("quarantine"))
 
 
+def anonymize_chat_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a copy of the dropped chat with pseudonyms and masked mentions, fit for sharing; return its lines."""
+    inputs = Inputs(spark, data_dir)
+    privacy.anonymize_chat_logs(spark, inputs.drop_folder(), inputs.folder("shared"), inputs.salt)
+    return privacy.read_anonymized(spark, inputs.folder("shared"))
+
+
 def publish_keyed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish chat and heartbeats as JSON records in time order per room; return what the sinks hold."""
     inputs = Inputs(spark, data_dir)
     sinks = inputs.folder("sinks")
-    feeds.publish_keyed({"chat": inputs.table("chat_raw"), "viewers": inputs.table("viewers_raw")}, sinks)
-    return feeds.read_published(spark, sinks)
+    number = feeds.publish_keyed({"chat": inputs.table("chat_raw"), "viewers": inputs.table("viewers_raw")}, sinks)
+    return feeds.read_published(spark, sinks, number)
 
 
 def interleave_viewer_feed(spark: SparkSession, data_dir: str) -> DataFrame:

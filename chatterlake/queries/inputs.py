@@ -1,6 +1,7 @@
 """What the named queries start from: a data folder's tables, and Silver and Gold derived from them."""
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -13,7 +14,7 @@ from chatterlake.plans.parsing import CHAT_FIELDS, good_rows
 from chatterlake.plans.scoring import ChatScorer
 from chatterlake.session import configure
 from chatterlake.sources.archive import restore_files
-from chatterlake.sources.drop_folder import CHAT_FILES, VIEWER_FILES
+from chatterlake.sources.drop_folder import CHAT_FILES, VIEWER_FILES, as_read
 from chatterlake.sources.scratch import materialize, scratch_folder
 from chatterlake.sources.tables import read_table
 
@@ -28,7 +29,7 @@ SALT_SETTING = "spark.chatterlake.secret.salt"
 class Inputs:
     """One query's view of a data folder. Derived tables hold only the columns that are asked for.
 
-    The folder holds either the raw input tables or a built warehouse, whose stored Silver is then read as it is.
+    The folder holds either the raw input tables or a built warehouse, whose tables are then read as they are.
     """
 
     spark: SparkSession
@@ -67,7 +68,7 @@ class Inputs:
         """Silver chat. Scoring comes after de-duplication, so that copies are not scored."""
         columns = columns or tuple(schemas.SILVER_CHAT)
         if self._warehouse:
-            return self._warehouse.table("silver_chat").read().select(*columns)
+            return self._stored("silver_chat").select(*columns)
         if "sentiment_score" not in columns:
             return silver.silver_chat(self.table("chat_raw"), self.salt, columns)
         unscored = [name for name in dict.fromkeys([*columns, "text", "emotes"]) if name != "sentiment_score"]
@@ -82,43 +83,67 @@ class Inputs:
     def heartbeats(self) -> DataFrame:
         """Silver heartbeats."""
         if self._warehouse:
-            return self._warehouse.table("silver_viewers").read()
+            return self._stored("silver_viewers")
         return silver.silver_viewers(self.table("viewers_raw"))
 
     def messages(self, *columns: str) -> DataFrame:
         """The message fact."""
+        if self._warehouse:
+            return self._stored("fact_message").select(*columns)
         return gold.fact_message(self.silver(*gold.silver_columns(columns)), columns)
 
     def events(self, *columns: str) -> DataFrame:
         """The event fact."""
+        if self._warehouse:
+            return self._stored("fact_event").select(*columns)
         return gold.fact_event(self.silver(*gold.silver_columns(columns)), columns)
 
+    def viewers(self) -> DataFrame:
+        """The viewer fact."""
+        return self._stored("fact_viewer") if self._warehouse else gold.fact_viewer(self.heartbeats())
+
     def channels(self) -> DataFrame:
         """The channel dimension."""
-        return gold.dim_channel(self.silver("room_id", "channel"))
+        return self._stored("dim_channel") if self._warehouse else gold.dim_channel(self.silver("room_id", "channel"))
+
+    def users(self) -> DataFrame:
+        """The user dimension."""
+        return self._stored("dim_user") if self._warehouse else gold.dim_user(self.silver("user_key", "is_sub", "dt"))
+
+    def dates(self) -> DataFrame:
+        """The date dimension."""
+        return self._stored("dim_date") if self._warehouse else gold.dim_date(self.appearances())
+
+    def games(self) -> DataFrame:
+        """The game dimension."""
+        return self._stored("dim_game") if self._warehouse else gold.dim_game(self.heartbeats())
 
     def messages_and_channels(self, *columns: str) -> tuple[DataFrame, DataFrame]:
-        """The message fact and the channel dimension, from a single pass over chat."""
-        chat = self._stored_silver(*columns, "channel", "channel_key")
-        return gold.fact_message(chat, columns), gold.dim_channel(chat)
+        """The message fact, folded if it is derived, and the channel dimension, from a single pass over chat."""
+        if self._warehouse:
+            return self.messages(*columns), self.channels()
+        chat = self._folded(*columns, "channel", "channel_key")
+        return gold.fact_message(chat, _folded_columns(columns)), gold.dim_channel(chat)
 
     def star(self, *measures: str) -> dict[str, DataFrame]:
         """The chat side of the star schema from a single pass: keys, dimensions and the given message measures."""
+        if self._warehouse:
+            return {model.__name__: self._stored(model.__name__) for model in gold.CHAT_FACTS + gold.CHAT_DIMENSIONS}
         keys = ("channel_key", "user_key", "date_key")
-        chat = self._stored_silver(*keys, "channel", "is_sub", *measures)
+        chat = self._folded(*keys, "channel", "is_sub", *measures)
         return {
-            "fact_message": gold.fact_message(chat, [*keys, *measures]),
-            "fact_event": gold.fact_event(chat, [*keys, "event_type"]),
+            "fact_message": gold.fact_message(chat, _folded_columns([*keys, *measures])),
+            "fact_event": gold.fact_event(chat, _folded_columns([*keys, "event_type"])),
             **{model.__name__: model(chat) for model in gold.CHAT_DIMENSIONS},
         }
 
     def dropped_chat(self) -> DataFrame:
         """The good lines of the archived chat files, as raw chat."""
-        return good_rows(self.lines().where(CHAT_FILES.holds()), CHAT_FIELDS)
+        return good_rows(as_read(self.lines()).where(CHAT_FILES.holds()), CHAT_FIELDS)
 
     def dropped_heartbeats(self) -> DataFrame:
         """The good lines of the archived heartbeat files, as raw heartbeats."""
-        return good_rows(self.lines().where(VIEWER_FILES.holds()), schemas.HEARTBEAT)
+        return good_rows(as_read(self.lines()).where(VIEWER_FILES.holds()), schemas.HEARTBEAT)
 
     def drop_folder(self) -> str:
         """Restore the archived files, and give the folder that holds them."""
@@ -144,7 +169,13 @@ class Inputs:
         warehouse = Warehouse(self.spark, self.data_dir)
         return warehouse if warehouse.exists() else None
 
-    def _stored_silver(self, *fact_columns: str) -> DataFrame:
-        """Silver for several readers, which must not each clean the raw chat again."""
-        chat = self.silver(*gold.silver_columns(fact_columns))
-        return chat if self._warehouse else materialize(chat)
+    def _stored(self, name: str) -> DataFrame:
+        return self._warehouse.table(name).read()
+
+    def _folded(self, *fact_columns: str) -> DataFrame:
+        """Silver's totals for several readers, which must not each clean the raw chat again."""
+        return materialize(gold.fold(self.silver(*gold.silver_columns(fact_columns))))
+
+
+def _folded_columns(columns: Sequence[str]) -> list[str]:
+    return [*("mood" if name == "sentiment_score" else name for name in columns), "repeats"]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chatterlake.jobs import snapshot
-from chatterlake.plans import board, gold, reports
+from chatterlake.plans import board, reports
 from chatterlake.queries.inputs import Inputs
 from chatterlake.sources.scratch import materialize
 
@@ -14,7 +14,7 @@ def export_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {
         **inputs.star("bits", "is_sub", "sentiment_score"),
         "fact_event": inputs.events("channel_key", "event_type", "raid_viewers"),
-        "fact_viewer": gold.fact_viewer(inputs.heartbeats()),
+        "fact_viewer": inputs.viewers(),
     }
     snapshot.export_snapshot(tables, inputs.folder("snapshot.json"))
     return snapshot.read_snapshot(spark, inputs.folder("snapshot.json"))
@@ -38,9 +38,10 @@ def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_trend_to_now(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily trend, continued from the live store for the days that the batch layer has not reached."""
-    trend = materialize(daily_trend(spark, data_dir))
-    return board.continue_daily_trend(trend, Inputs(spark, data_dir).table("metrics_store"))
+    """The daily trend, continued from the live store for the seconds that the batch layer has not reached."""
+    inputs = Inputs(spark, data_dir)
+    days = reports.channel_days(*inputs.messages_and_channels("ts", "channel_key", "date_key", "sentiment_score"))
+    return board.continue_daily_trend(materialize(days), inputs.table("metrics_store"))
 
 
 def daily_channel_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +63,7 @@ def raid_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peak_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's greatest audience and the game shown then."""
-    return reports.peak_viewers(gold.fact_viewer(Inputs(spark, data_dir).heartbeats()))
+    return reports.peak_viewers(Inputs(spark, data_dir).viewers())
 
 
 def viewer_profile(spark: SparkSession, data_dir: str) -> DataFrame:

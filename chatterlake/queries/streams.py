@@ -6,24 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlake.functions.exact import score_total
-from chatterlake.jobs.feeds import publish_keyed
+from chatterlake.jobs.feeds import STREAM_NAMES, describe_records, publish_keyed
+from chatterlake.plans.board import panel_of
 from chatterlake.plans.parsing import chat_records, heartbeat_records
 from chatterlake.queries.inputs import Inputs
 from chatterlake.sources.archive import restore_files
-from chatterlake.sources.drop_folder import CHAT_FILES, watch_lines
 from chatterlake.sources.scratch import materialize
-from chatterlake.streaming import alerts, event_time, feed, ingest, live, windows
+from chatterlake.streaming import alerts, archive, event_time, feed, ingest, live, windows
 from chatterlake.streaming.job import StreamJob
 
-_BY_ARRIVAL = "unix_seconds(arrived_at)"
 
+def _replay(inputs: Inputs) -> Iterator[DataFrame]:
+    return feed.replay(inputs.table("stream_records"), inputs.folder("feed"))
 
-def _replay(inputs: Inputs, order: str = "seq") -> Iterator[DataFrame]:
-    return feed.replay(inputs.table("stream_records"), inputs.folder("feed"), order)
 
-
-def _run(job: StreamJob, inputs: Inputs, order: str = "seq") -> DataFrame:
-    for records in _replay(inputs, order):
+def _run(job: StreamJob, inputs: Inputs) -> DataFrame:
+    for records in _replay(inputs):
         job.start(records).awaitTermination()
     return job.result()
 
@@ -32,13 +30,19 @@ def stream_live_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume both streams into the existing metrics store; return the store."""
     inputs = Inputs(spark, data_dir)
     job = live.LiveMetrics(spark, inputs.folder("job"), inputs.scorer, initial=inputs.table("metrics_store"))
-    return _run(job, inputs, order="batch_id")
+    return _run(job, inputs)
 
 
 def stream_live_board(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole live path from an empty store; return the last board that it published."""
+    """Run the live path from an empty store to the board's tiles; return the last ones that it published."""
     inputs = Inputs(spark, data_dir)
-    return _run(live.LiveBoard(spark, inputs.folder("job"), inputs.scorer), inputs, order="batch_id")
+    return panel_of(_run(live.LiveBoard(spark, inputs.folder("job"), inputs.scorer, ["tiles"]), inputs), "tiles")
+
+
+def stream_board_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the live path from an empty store to all five panels of the board; return its last refresh."""
+    inputs = Inputs(spark, data_dir)
+    return _run(live.LiveBoard(spark, inputs.folder("job"), inputs.scorer), inputs)
 
 
 def stream_published_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,13 +56,38 @@ def stream_published_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_channel.agg(F.expr("sum(msg_count) AS msg_count"), (score_total("sent_sum") / 1e6).alias("sent_sum"))
 
 
+def append_to_streams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the history, the dropped files and a replay of those; return what a consumer that was away received."""
+    inputs = Inputs(spark, data_dir)
+    sinks, consumer = inputs.folder("sinks"), archive.ReceiveMessages(spark, inputs.folder("consumer"))
+
+    def catch_up() -> None:
+        consumer.start(*(feed.watch_messages(spark, sinks, name) for name in STREAM_NAMES)).awaitTermination()
+
+    publish_keyed({"chat": inputs.table("chat_raw"), "viewers": inputs.table("viewers_raw")}, sinks)
+    catch_up()
+    dropped = {"chat": materialize(inputs.dropped_chat()), "viewers": materialize(inputs.dropped_heartbeats())}
+    second = publish_keyed(dropped, sinks)
+    publish_keyed(dropped, sinks)
+    publish_keyed(dropped, sinks, second)
+    catch_up()
+    publish_no = f"int(shiftright(offset, {feed.PUBLISH_SHIFT})) AS publish_no"
+    return describe_records(consumer.result().selectExpr("*", "topic AS stream_name", publish_no))
+
+
+def stream_archive_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive both streams as files for the daily batch; return what is stored per kind, hour and channel."""
+    inputs = Inputs(spark, data_dir)
+    return _run(archive.ArchiveRecords(spark, inputs.folder("job")), inputs)
+
+
 def stream_score_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the archived files as they appear in a watched folder; return the scored table's totals per file."""
     inputs = Inputs(spark, data_dir)
-    job, watched = ingest.ScoreFiles(spark, inputs.folder("job"), inputs.scorer), inputs.folder("drop")
+    job = ingest.ScoreFiles(spark, inputs.folder("job"), inputs.scorer, watched=inputs.folder("drop"))
     for instalment in feed.cut(inputs.table("landing_lines"), "hash(file_path)", parts=2):
-        restore_files(instalment, watched)
-        job.start(watch_lines(spark, watched, CHAT_FILES)).awaitTermination()
+        restore_files(instalment, inputs.folder("drop"))
+        job.start().awaitTermination()
     sent_sum = (score_total("sentiment_score") / 1e6).alias("sent_sum")
     by_file = job.result().groupBy("file_path")
     return by_file.agg(F.expr("count(*) AS row_count"), sent_sum, F.expr("max(ts) AS last_ts"))
@@ -85,7 +114,7 @@ def stream_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sliding_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each channel's five-minute message rate and mood, in windows 15 seconds apart."""
     inputs = Inputs(spark, data_dir)
-    return _run(windows.SlidingRates(spark, inputs.folder("job"), inputs.scorer), inputs, _BY_ARRIVAL)
+    return _run(windows.SlidingRates(spark, inputs.folder("job"), inputs.scorer), inputs)
 
 
 def stream_raid_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,4 +141,4 @@ def stream_chat_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_approx_chatters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep estimates of the distinct chatters per five minutes, per channel and overall."""
     inputs = Inputs(spark, data_dir)
-    return _run(windows.ApproxChatters(spark, inputs.folder("job")), inputs, _BY_ARRIVAL)
+    return _run(windows.ApproxChatters(spark, inputs.folder("job")), inputs)

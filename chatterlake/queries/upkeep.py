@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlake import schemas
-from chatterlake.jobs import increments
+from chatterlake.functions.clock import epoch_to_date
+from chatterlake.jobs import increments, privacy
 from chatterlake.jobs.warehouse import Warehouse, build_warehouse
 from chatterlake.operators.joins import join_matching_nulls
 from chatterlake.plans import audits, gold, history, monitoring, reports, silver
@@ -62,6 +63,16 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.kpi_totals(built.read_all())
 
 
+def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all layers and erase the users whose ids end in 42, as if they had asked; return what each table lost."""
+    inputs = Inputs(spark, data_dir)
+    raw, heartbeats = inputs.table("chat_raw"), inputs.table("viewers_raw")
+    dated = raw.withColumn("dt", epoch_to_date("ts")).hint("rebalance", "dt")
+    bronze, scored = store(dated, inputs.folder("bronze_chat"), partition_by="dt"), inputs.scorer.score(inputs.chat())
+    built = build_warehouse(scored, heartbeats, inputs.folder("warehouse"), inputs.salt, inputs.database)
+    return privacy.erase_users(bronze, built, raw.where("endswith(user_id, '42')"), inputs.salt)
+
+
 def channel_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each room's names, with the period in which each was used."""
     return history.channel_name_history(Inputs(spark, data_dir).silver("room_id", "ts", "channel"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatterlake import schemas
 from chatterlake.jobs import warehouse
-from chatterlake.plans import gold, quality
+from chatterlake.plans import quality
 from chatterlake.queries.inputs import Inputs
 
 
@@ -33,17 +33,17 @@ def dim_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pseudonymous user: whether they ever subscribed, and their first day."""
-    return gold.dim_user(Inputs(spark, data_dir).silver("user_key", "is_sub", "dt"))
+    return Inputs(spark, data_dir).users()
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that have chat, with their calendar parts."""
-    return gold.dim_date(Inputs(spark, data_dir).appearances())
+    return Inputs(spark, data_dir).dates()
 
 
 def dim_game(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream categories."""
-    return gold.dim_game(Inputs(spark, data_dir).heartbeats())
+    return Inputs(spark, data_dir).games()
 
 
 def fact_message(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def fact_event(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_viewer(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per sampled viewer count."""
-    return gold.fact_viewer(Inputs(spark, data_dir).heartbeats())
+    return Inputs(spark, data_dir).viewers()
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:

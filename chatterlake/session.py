@@ -16,8 +16,6 @@ SQL_SETTINGS = {
     "spark.sql.files.openCostInBytes": "128k",
     # Long texts reach Python workers a few megabytes at a time, however many rows that is.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
-    # No stream here waits for its watermark to emit rows, so a micro-batch without records has nothing to do.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 """Settings that can be changed in a running session. No result depends on the session's time zone."""
 

@@ -1,16 +1,25 @@
 """Folders of JSON Lines files, read as ``(file_path, line_text)`` rows with paths relative to the folder."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import count
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from chatterlake.sources import files
 
 ANY_FOLDER = "**/"
+BYTE_ORDER_MARK = "\ufeff"
+
+_UNLISTED_FOLDER = re.compile(r"(?:\A|/)(?:_[^/=]*|\.[^/]*|[^/]*\._COPYING_)/\Z")
+
+# Hadoop's glob patterns and its local checksum files both take a colon in a name for the end of a URI scheme.
+_ANY_NAME = {
+    "__globPaths__": "false",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -27,9 +36,17 @@ class FileSet:
 
     def holds(self, path: str = "file_path") -> Column:
         """Whether a relative path belongs to the set."""
+        return F.col(path).rlike(rf"\A{self._pattern()}\z")
+
+    def find(self, spark: SparkSession, folder: str) -> Iterator[str]:
+        """The relative paths of the set's files in a drop folder."""
+        belongs = re.compile(self._pattern()).fullmatch
+        return filter(belongs, (place + name for place, names in files.walk(spark, folder) for name in names))
+
+    def _pattern(self) -> str:
         folders = "|".join("(?s:.*/)?" if folder == ANY_FOLDER else _regex(folder) for folder in self.folders)
-        unwanted = "".join(rf"(?!\Q{name}\E\z)" for name in self.excluded)
-        return F.col(path).rlike(rf"\A(?:{folders}){unwanted}{_regex(self.name)}\z")
+        unwanted = "".join(rf"(?!{re.escape(name)}(?![^/]))" for name in self.excluded)
+        return f"(?:{folders}){unwanted}{_regex(self.name)}"
 
 
 CHAT_FILES = FileSet("chat_*.jsonl")
@@ -37,65 +54,35 @@ VIEWER_FILES = FileSet("viewers_*.jsonl", ("", "data/", "_inbox/partner-*/data/"
 
 
 def _regex(pattern: str) -> str:
-    return "[^/]*".join(rf"\Q{piece}\E" for piece in pattern.split("*"))
+    return "[^/]*".join(map(re.escape, pattern.split("*")))
 
 
 def read_lines(spark: SparkSession, folder: str, file_set: FileSet) -> DataFrame:
-    """Every line of the set's files. Large files are split; ``offset`` is where a line's split begins."""
-    root = files.qualify(spark, folder)
-    folders = files.glob(spark, _all_folders(root, _depth(spark, root))) or [root]
-    return _lines(spark.read, root, [files.literal(path) for path in folders], file_set)
+    """Every line of the set's files, with the ``file_size``.
 
-
-def watch_lines(
-    spark: SparkSession, folder: str, file_set: FileSet, files_per_batch: int = 10_000, spare_depth: int = 4
-) -> DataFrame:
-    """The same lines as a stream that reads each new file once.
-
-    Folders named with a leading '_' or '.' are searched down to ``spare_depth`` levels below the present tree.
-    Any deeper ones are picked up at the next start.
+    Large files are split; ``offset`` is where a line's split begins. A byte order mark at the start of a file is not
+    part of its first line.
     """
-    files.make_folder(spark, folder)
-    root = files.qualify(spark, folder)
-    # By default Spark skips a file that is a week older than the newest one, such as a restored backup.
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return _lines(reader, root, _all_folders(root, _depth(spark, root) + spare_depth), file_set)
+    # Spark lists folders such as '_inbox' only if they are named to it.
+    hidden = [place for place, _ in files.walk(spark, folder) if _UNLISTED_FOLDER.search(place)]
+    return read_paths(spark, folder, ["", *hidden], pathGlobFilter=file_set.name).where(file_set.holds())
 
 
-def has_files(spark: SparkSession, folder: str, file_set: FileSet) -> bool:
-    """Whether the set has any file in the folder, even an empty one."""
+def read_paths(spark: SparkSession, folder: str, paths: Sequence[str], **options: str) -> DataFrame:
+    """The lines, as :func:`read_lines` gives them, of some files or folders that are relative to ``folder``."""
     root = files.qualify(spark, folder)
-    places = file_set.folders
-    if ANY_FOLDER in places:
-        places = ["*/" * level for level in range(_depth(spark, root))]
-    return any(
-        path.rpartition("/")[2] not in file_set.excluded
-        for place in places
-        for path in files.glob(spark, f"{files.literal(root)}/{place}{file_set.name}")
-    )
-
-
-def _depth(spark: SparkSession, root: str) -> int:
-    """The number of segments in the longest path below the root."""
-    return next(level for level in count() if not files.glob(spark, files.literal(root) + "/*" * (level + 1)))
-
-
-def _all_folders(root: str, depth: int) -> str:
-    """A pattern for the root and for folders such as '_inbox', which Spark lists only if they are named to it."""
-    hidden = ",".join(f"/{'*/' * level}[_.]*" for level in range(max(depth - 1, 1)))
-    return f"{files.literal(root)}{{,{hidden}}}"
-
-
-def _lines(
-    reader: DataFrameReader | DataStreamReader, root: str, paths: str | list[str], file_set: FileSet
-) -> DataFrame:
-    text = reader.options(recursiveFileLookup=True, pathGlobFilter=file_set.name, lineSep="\n")
-    lines = text.format("text").load(paths)
-
+    reader = spark.read.options(**_ANY_NAME, **options, recursiveFileLookup=True, lineSep="\n")
     segments = len([segment for segment in root.split("/") if segment])
     below_root = rf"regexp_replace(_metadata.file_path, r'\A([^/]++/++){{{segments}}}', '')"
-    return lines.selectExpr(
+    return reader.text([f"{root}/{path}" for path in paths]).selectExpr(
         f"url_decode(replace({below_root}, '+', '%2B')) AS file_path",
+        "_metadata.file_size AS file_size",
         "_metadata.file_block_start AS offset",
         "value AS line_text",
-    ).where(file_set.holds())
+    )
+
+
+def as_read(archive: DataFrame) -> DataFrame:
+    """Archived lines as they would be read from their files, without a byte order mark before the first."""
+    unmarked = f"IF(line_no = 1 AND startswith(line_text, '{BYTE_ORDER_MARK}'), substring(line_text, 2), line_text)"
+    return archive.withColumn("line_text", F.expr(unmarked))

@@ -77,11 +77,32 @@ class TemporaryFolder:
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, hidden ones included."""
     system, location = _locate(spark, pattern)
-    paths = _hadoop(spark, "fs.FileUtil").stat2Paths(system.globStatus(location))
-    if not paths:
-        return []
+    return _strings(spark, _hadoop(spark, "fs.FileUtil").stat2Paths(system.globStatus(location)))
+
+
+def walk(spark: SparkSession, root: str) -> Iterator[tuple[str, list[str]]]:
+    """Each folder of a tree with the names of its files, one at a time. Folders are relative and end in a slash.
+
+    Unlike :func:`glob`, this copes with any name, even one with a colon. A missing tree has no folders.
+    """
+    waiting = [""] if exists(spark, root) else []
+    while waiting:
+        folder, names = waiting.pop(), []
+        system, location = _locate(spark, f"{root}/{folder}")
+        statuses = system.listStatus(location)
+        paths = _strings(spark, _hadoop(spark, "fs.FileUtil").stat2Paths(statuses))
+        for path, status in zip(paths, _strings(spark, statuses)):
+            name = path.rpartition("/")[2]
+            if f"path={path}; isDirectory=true" in status:
+                waiting.append(f"{folder}{name}/")
+            else:
+                names.append(name)
+        yield folder, names
+
+
+def _strings(spark: SparkSession, objects: JavaObject | None) -> list[str]:
     # One string crosses from the JVM much faster than one object per file.
-    return getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
+    return getattr(spark._jvm, "scala.Predef").genericWrapArray(objects).mkString("\0").split("\0") if objects else []
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

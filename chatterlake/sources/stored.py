@@ -47,7 +47,7 @@ class StoredTable:
             return self._scan(self.path, partitions)
         if state["partitions"] is None:
             return self._scan(self._staged, partitions)
-        untouched = set(self.partitions() if partitions is None else partitions) - set(state["partitions"])
+        untouched = set(self.folders() if partitions is None else partitions) - set(state["partitions"])
         return self._scan(self.path, untouched).unionByName(self._scan(self._staged, partitions))
 
     def partitions(self, among: Collection[str] = ("*",)) -> set[str]:
@@ -101,6 +101,12 @@ class StoredTable:
             self._write(self._scan(self._staged, None), self.path, state["partitions"])
             self._set_state(pending=False, partitions=None, version=state["version"])
 
+    def clear_staging(self) -> None:
+        """Overwrite the copy of its rows that the last rewrite left beside the table."""
+        self.recover()
+        if files.exists(self.spark, self._staged):
+            self._write(no_rows(self.spark, self.schema), self._staged, None)
+
     def version(self) -> int | None:
         """The version recorded by the last rewrite."""
         return self._state()["version"]

@@ -1,7 +1,5 @@
 """Streams on the time when records were written. None of them drops a late record; it corrects the result."""
 
-from abc import abstractmethod
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,47 +10,19 @@ from chatterlake.operators import sessions, timeline
 from chatterlake.operators.joins import union_all
 from chatterlake.plans.parsing import chat_records
 from chatterlake.plans.scoring import ChatScorer
-from chatterlake.schemas import Schema
-from chatterlake.sources.stored import NULL_PARTITION, StoredTable, partitions_of
-from chatterlake.streaming.job import BatchLog, StreamJob, cached
+from chatterlake.sources.scratch import materialize
+from chatterlake.sources.stored import NULL_PARTITION, partitions_of
+from chatterlake.streaming.job import DeltaLog, PartialAggregates, StreamJob, cached
 
 SLOT_SECONDS = 900
 
 
-class _RecomputeSlots(StreamJob):
-    """Log what each micro-batch contributes, then recompute the slots of the result that it touches."""
-
-    def __init__(self, spark: SparkSession, folder: str, logged: Schema, published: Schema):
-        super().__init__(spark, folder)
-        self._log = BatchLog(spark, f"{folder}/log", {**logged, "slot": "bigint"}, "slot")
-        self.table = StoredTable(spark, f"{folder}/result", {**published, "slot": "bigint"}, "slot")
-
-    @abstractmethod
-    def condense(self, batch: DataFrame) -> DataFrame:
-        """The rows to log for a micro-batch."""
-
-    @abstractmethod
-    def summarize(self, logged: DataFrame) -> DataFrame:
-        """The result rows of whole slots of the log."""
-
-    def process(self, batch: DataFrame, number: int) -> None:
-        with cached(self.condense(batch)) as logged:
-            if slots := partitions_of(logged, "slot"):
-                self._log.append(logged, number)
-                self.table.overwrite(self.summarize(self._log.read(slots)), slots)
-
-    def result(self) -> DataFrame:
-        return self.table.read().drop("slot")
-
-
-class EventTimeMetrics(_RecomputeSlots):
+class EventTimeMetrics(PartialAggregates):
     """Count, sentiment and top emote per channel and second of writing. A replay gives the same figures."""
 
     def __init__(self, spark: SparkSession, folder: str, scorer: ChatScorer):
-        second = {"channel": "string", "window_s": "bigint"}
-        logged = {**second, "emote": "string", "uses": "bigint", "mood": "bigint"}
-        figures = {"msg_count": "bigint", "sent_sum": "double", "avg_sentiment": "double", "top_emote": "string"}
-        super().__init__(spark, folder, logged, {**second, **figures})
+        columns = {"channel": "string", "window_s": "bigint", "emote": "string", "uses": "bigint", "mood": "bigint"}
+        super().__init__(spark, folder, columns)
         self._scorer = scorer
 
     def prepare(self, records: DataFrame) -> DataFrame:
@@ -69,60 +39,94 @@ class EventTimeMetrics(_RecomputeSlots):
             .withColumn("slot", time_bucket("window_s", SLOT_SECONDS))
         )
 
-    def summarize(self, logged: DataFrame) -> DataFrame:
-        second = ["slot", "channel", "window_s"]
+    def merge(self, parts: DataFrame) -> DataFrame:
+        emotes = parts.groupBy("slot", "channel", "window_s", "emote")
+        return emotes.agg(F.expr("sum(uses) AS uses"), F.expr("sum(mood) AS mood"))
+
+    def result(self) -> DataFrame:
         return (
-            logged.groupBy(*second, "emote")
-            .agg(F.expr("sum(uses) AS uses"), F.expr("sum(mood) AS mood"))
-            .groupBy(*second)
+            self.parts.current()
+            .groupBy("channel", "window_s")
             .agg(
                 F.expr("sum(uses) FILTER (WHERE emote = '') AS msg_count"),
                 F.expr("sum(mood) FILTER (WHERE emote = '') AS mood"),
                 F.expr("min_by(emote, struct(emote = '', -uses, emote)) AS top_emote"),
             )
             .withColumns({"sent_sum": F.expr("mood / 1e6"), "avg_sentiment": mean_of_total("mood", "msg_count")})
+            .select("channel", "window_s", "msg_count", "sent_sum", "avg_sentiment", "top_emote")
         )
 
 
-class ChatPerHeartbeat(_RecomputeSlots):
-    """Join the two decoded streams: for each heartbeat, the chat records of the minute that it ends."""
+class ChatPerHeartbeat(StreamJob):
+    """Join the two decoded streams: for each heartbeat, the chat records of the minute that it ends.
+
+    A micro-batch adds the matches of its heartbeats with all chat, and of its chat with the earlier heartbeats. Of
+    the stored records it needs only those of its own channels from the minutes around its own.
+    """
+
+    _ROW = {"seq": "bigint", "channel": "string", "ts": "double", "viewer_count": "int", "messages": "bigint"}
 
     def __init__(self, spark: SparkSession, folder: str):
-        row = {"seq": "bigint", "channel": "string", "ts": "double", "viewer_count": "int", "messages": "bigint"}
-        super().__init__(spark, folder, row, {**row, "messages_per_100": "double"})
+        super().__init__(spark, folder)
+        self._records = DeltaLog(spark, f"{folder}/records", self._ROW, self._add_up)
+        self._matches = DeltaLog(spark, f"{folder}/matches", self._ROW, self._add_up)
 
     def prepare(self, chat: DataFrame, heartbeats: DataFrame) -> DataFrame:
-        # Chat from the end of a slot is also logged in the next one, whose first heartbeats look back at it.
-        own, following = time_bucket("ts", SLOT_SECONDS), time_bucket(f"ts + {MINUTE}", SLOT_SECONDS)
-        written = chat.select("channel", "ts", F.explode(F.array_distinct(F.array(own, following))).alias("slot"))
-        sampled = heartbeats.select("seq", "channel", "ts", "viewer_count", own.alias("slot"))
-        return union_all([written, sampled]).where("ts IS NOT NULL")
+        both = union_all([chat.select("channel", "ts"), heartbeats.select("seq", "channel", "ts", "viewer_count")])
+        return both.where("ts IS NOT NULL").withColumns({"slot": time_bucket("ts", SLOT_SECONDS), "messages": F.lit(1)})
 
-    def condense(self, batch: DataFrame) -> DataFrame:
-        return batch.groupBy(*batch.columns).agg(F.expr("count(*) AS messages"))
+    def process(self, batch: DataFrame, number: int) -> None:
+        with cached(self._add_up(batch)) as fresh:
+            if slots := partitions_of(fresh, "slot"):
+                matches = materialize(self._new_matches(fresh, self._stored_near(fresh, number)))
+                self._matches.change(matches, partitions_of(matches, "slot"), number)
+                self._records.change(fresh, slots, number)
 
-    def summarize(self, logged: DataFrame) -> DataFrame:
-        lanes = logged.selectExpr("*", "struct(slot, channel) AS lane")
+    def result(self) -> DataFrame:
+        ratio = "try_divide(100 * messages, viewer_count) AS messages_per_100"
+        return self._matches.current().selectExpr(*self._ROW, ratio)
+
+    def _stored_near(self, fresh: DataFrame, number: int) -> DataFrame:
+        around = fresh.selectExpr("channel", f"explode(array(ts - {MINUTE}, ts, ts + {MINUTE})) AS ts")
+        slots = partitions_of(around.withColumn("slot", time_bucket("ts", SLOT_SECONDS)), "slot")
+        minutes = around.select("channel", sessions.cell_of(MINUTE)).distinct()
+        stored = self._records.read(slots, before=number).select("*", sessions.cell_of(MINUTE))
+        return stored.join(materialize(minutes), ["channel", "cell"], "left_semi").drop("cell")
+
+    @staticmethod
+    def _new_matches(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+        # The stored heartbeats meet only fresh chat, in a lane of their own.
+        lanes = union_all(
+            [
+                fresh.selectExpr("*", "explode(IF(seq IS NULL, array(true, false), array(true))) AS for_fresh"),
+                stored.selectExpr("*", "seq IS NULL AS for_fresh"),
+            ]
+        ).selectExpr("* EXCEPT (for_fresh)", "struct(for_fresh, channel) AS lane")
         heartbeats, chat = lanes.where("seq IS NOT NULL").drop("messages"), lanes.where("seq IS NULL")
         joined = timeline.total_between(heartbeats, chat, "lane", "messages", f"ts - {MINUTE}", "ts", include_end=True)
-        return joined.selectExpr("*", "try_divide(100 * messages, viewer_count) AS messages_per_100")
+        return joined.where("lane.for_fresh OR messages > 0")
+
+    @staticmethod
+    def _add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("slot", "seq", "channel", "ts", "viewer_count").agg(F.expr("sum(messages) AS messages"))
 
 
 class LiveSessions(StreamJob):
     """Keep a table of chatters' sessions. A late record extends a session, or joins two into one.
 
-    Sessions are stored by the slot in which they end. New records can only reach those that end at most a gap
-    before them, so older slots are left alone.
+    A micro-batch looks up the sessions of its own chatters. It takes back those that change, with a ``sign`` of -1,
+    and adds their successors. Sessions are stored by the slot in which they end, and new records can only reach
+    those that end at most a gap before them.
     """
 
     _KEY = ("channel", "user_key")
+    _SESSION = {**dict.fromkeys(_KEY, "string"), "first_ts": "double", "last_ts": "double", "records": "bigint"}
 
     def __init__(self, spark: SparkSession, folder: str, salt: str, gap: int = 300):
         super().__init__(spark, folder)
         self._salt = salt
         self._gap = gap
-        span = {"first_ts": "double", "last_ts": "double", "records": "bigint", "slot": "bigint"}
-        self.table = StoredTable(spark, f"{folder}/sessions", {**dict.fromkeys(self._KEY, "string"), **span}, "slot")
+        self._sessions = DeltaLog(spark, f"{folder}/sessions", {**self._SESSION, "sign": "bigint"}, self._cancel_out)
 
     def prepare(self, records: DataFrame) -> DataFrame:
         chat = chat_records(records).where("ts IS NOT NULL AND user_id IS NOT NULL")
@@ -130,22 +134,22 @@ class LiveSessions(StreamJob):
         return keyed.selectExpr(*self._KEY, "ts", "1 AS records")
 
     def process(self, batch: DataFrame, number: int) -> None:
-        self.table.recover()
-        if self.table.version() == number:
-            return
         slot = time_bucket("last_ts", SLOT_SECONDS)
-        with cached(sessions.fold_cells(batch, self._KEY, self._gap, ["records"]).withColumn("slot", slot)) as spans:
-            slots = self._reachable(partitions_of(spans, "slot"))
-            merged = sessions.merge_spans(union_all([self.table.read(slots), spans]), self._KEY, self._gap, ["records"])
-            self.table.rewrite(merged.withColumn("slot", slot), slots, version=number)
+        spans = materialize(sessions.fold_cells(batch, self._KEY, self._gap, ["records"]).withColumn("slot", slot))
+        stored = self._sessions.read(self._reachable(partitions_of(spans, "slot")), before=number)
+        old = self._cancel_out(stored.join(spans, list(self._KEY), "left_semi"))
+        new = sessions.merge_spans(union_all([old, spans]), self._KEY, self._gap, ["records"])
+        signed = union_all([old.withColumn("sign", F.lit(-1)), new.withColumns({"slot": slot, "sign": F.lit(1)})])
+        changes = materialize(self._cancel_out(signed))
+        self._sessions.change(changes, partitions_of(changes, "slot"), number)
+
+    def result(self) -> DataFrame:
+        return self._sessions.current().select(*self._SESSION)
 
     def _reachable(self, touched: set[str]) -> set[str]:
         """The slots whose sessions can be joined by spans, each at most a gap long, that end in ``touched``."""
         starts = [int(slot) for slot in touched - {NULL_PARTITION}]
-        if not starts:
-            return touched
-        earliest = min(starts) - 2 * self._gap - SLOT_SECONDS
-        return touched | {slot for slot in self.table.folders() - {NULL_PARTITION} if int(slot) > earliest}
+        return touched | self._sessions.slots_from(min(starts) - 2 * self._gap - SLOT_SECONDS) if starts else touched
 
-    def result(self) -> DataFrame:
-        return self.table.read().drop("slot")
+    def _cancel_out(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("slot", *self._SESSION).agg(F.expr("sum(sign) AS sign")).where("sign <> 0")

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from chatterlake import schemas
 from chatterlake.sources import files
 
+PUBLISH_SHIFT = 45
+_FILE_SHIFT = 27
+
 
 def read_records(spark: SparkSession, folder: str, file_format: str = "parquet", **options) -> DataFrame:
     """The records of both streams, from the folder that the broker's connector delivers files to."""
@@ -32,13 +35,26 @@ def stamp_arrivals(messages: DataFrame) -> DataFrame:
     )
 
 
-def watch_published(spark: SparkSession, folder: str, stream_name: str) -> DataFrame:
-    """Records from one of the sinks that ``jobs.feeds.publish_keyed`` writes, stamped as they are read."""
+def watch_messages(spark: SparkSession, folder: str, stream_name: str) -> DataFrame:
+    """The messages of one of the sinks that ``jobs.feeds.publish_keyed`` adds to, each once.
+
+    An offset holds the numbers of the publish, the file and the row, in 18, 18 and 27 bits.
+    """
     sink = f"{folder}/stream_name={stream_name}"
     files.make_folder(spark, sink)
-    published = spark.readStream.schema("key string, value string").parquet(files.literal(sink))
-    offset = "shiftleft(bigint(regexp_extract(_metadata.file_name, 'part-([0-9]+)')), 32) + _metadata.row_index"
-    return stamp_arrivals(published.selectExpr(f"'{stream_name}' AS topic", "key", "value", f"{offset} AS offset"))
+    # By default Spark skips a file that is a week older than the newest one.
+    reader = spark.readStream.schema("key string, value string").options(recursiveFileLookup=True, maxFileAge="36500d")
+    publish, part = (
+        rf"bigint(regexp_extract(_metadata.file_path, r'publish_no=([0-9]+)/part-([0-9]+)[^/]*\z', {group}))"
+        for group in (1, 2)
+    )
+    offset = f"shiftleft({publish}, {PUBLISH_SHIFT}) + shiftleft({part}, {_FILE_SHIFT}) + _metadata.row_index AS offset"
+    return reader.parquet(files.literal(sink)).selectExpr(f"'{stream_name}' AS topic", "key", "value", offset)
+
+
+def watch_published(spark: SparkSession, folder: str, stream_name: str) -> DataFrame:
+    """The same messages as records, stamped as they are read."""
+    return stamp_arrivals(watch_messages(spark, folder, stream_name))
 
 
 def cut(rows: DataFrame, order: str, parts: int) -> list[DataFrame]:
@@ -49,12 +65,12 @@ def cut(rows: DataFrame, order: str, parts: int) -> list[DataFrame]:
     return [rows.where(f"NOT ({lower}) AND {upper}") for lower, upper in pairwise(limits)]
 
 
-def replay(capture: DataFrame, folder: str, order: str = "seq", instalments: int = 2) -> Iterator[DataFrame]:
+def replay(capture: DataFrame, folder: str, instalments: int = 2) -> Iterator[DataFrame]:
     """Deliver captured records to a feed folder in instalments, for a backfill or a rehearsal.
 
     The feed is yielded after each instalment, so that a job can be run until it has caught up.
     """
     feed = read_records(capture.sparkSession, folder)
-    for instalment in cut(capture, order, instalments):
+    for instalment in cut(capture, "seq", instalments):
         instalment.hint("rebalance", "seq").write.mode("append").parquet(folder)
         yield feed

@@ -1,5 +1,7 @@
 """Streams that feed the batch layer's tables as data comes in."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chatterlake import schemas
@@ -9,24 +11,45 @@ from chatterlake.operators.joins import join_matching_nulls
 from chatterlake.plans.parsing import chat_records
 from chatterlake.plans.scoring import ChatScorer
 from chatterlake.plans.silver import SILVER_KEY, anonymize, dedup_messages
+from chatterlake.sources import files
+from chatterlake.sources.drop_folder import CHAT_FILES, read_paths
 from chatterlake.sources.stored import partitions_of
 from chatterlake.streaming.job import BatchLog, StreamJob, cached
 
 
 class ScoreFiles(StreamJob):
-    """Score chat files as they land, each exactly once. Its stream comes from ``drop_folder.watch_lines``."""
+    """Score the chat files of a ``watched`` folder as they land, each exactly once. It is started without a stream.
+
+    Spark's file source cannot see into folders such as '_inbox' at any depth. The job therefore lists the folder
+    itself at every trigger, and notes which files a micro-batch takes before it reads them.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, scorer: ChatScorer):
+    def __init__(self, spark: SparkSession, folder: str, scorer: ChatScorer, watched: str):
         super().__init__(spark, folder)
         self._scorer = scorer
+        self._watched = watched
+        self._taken: set[str] | None = None
         columns = {**schemas.SCORED_CHAT, **schemas.REJECTED_LINE, "outcome": "string"}
         self._lines = BatchLog(spark, f"{folder}/chat_scored", columns, "outcome")
 
-    def prepare(self, lines: DataFrame) -> DataFrame:
-        return lines.select("file_path", "line_text")
+    def prepare(self) -> DataFrame:
+        return self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
 
     def process(self, batch: DataFrame, number: int) -> None:
-        self._lines.append(score_lines(batch, self._scorer), number)
+        if paths := self._files_of(number):
+            self._lines.append(score_lines(read_paths(self.spark, self._watched, paths), self._scorer), number)
+
+    def _files_of(self, number: int) -> list[str]:
+        notes = f"{self.folder}/taken"
+        if noted := files.read_text(self.spark, f"{notes}/{number}.json"):
+            return json.loads(noted)
+        if self._taken is None:
+            earlier = files.glob(self.spark, f"{files.literal(notes)}/*.json")
+            self._taken = {path for note in earlier for path in json.loads(files.read_text(self.spark, note))}
+        if paths := [path for path in CHAT_FILES.find(self.spark, self._watched) if path not in self._taken]:
+            files.write_text(self.spark, f"{notes}/{number}.json", json.dumps(paths))
+            self._taken.update(paths)
+        return paths
 
     def result(self) -> DataFrame:
         return self._lines.read(["scored"]).select(*schemas.SCORED_CHAT)

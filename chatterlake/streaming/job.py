@@ -1,11 +1,11 @@
 """What the streaming jobs share: how they start, and sinks for which a repeated micro-batch does no harm.
 
-Most jobs must count a record however late it comes. Spark's state store could then never forget anything, so
-they keep their state in tables that are cut into slots of time, and a micro-batch touches only its own slots.
+The jobs count a record however late it comes. Spark's state store could then never forget anything, so they keep
+their state in tables that are cut into slots of time, to which a micro-batch appends only what it changes.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from itertools import takewhile
 
@@ -15,14 +15,16 @@ from pyspark.sql.streaming import StreamingQuery
 from chatterlake.schemas import Schema
 from chatterlake.sources import files
 from chatterlake.sources.scratch import scratch_scope
-from chatterlake.sources.stored import StoredTable, no_rows
+from chatterlake.sources.stored import NULL_PARTITION, StoredTable, no_rows, partitions_of
+
+QUIET_SLOT_PIECES = 8
+BUSY_SLOT_PIECES = 512
+"""From how many pieces a slot is compacted: once the stream has left it, and while the stream still writes to it."""
 
 
 class StreamJob(ABC):
     """A streaming query that maintains tables in ``folder``."""
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -32,8 +34,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(self._process_in_scope)
             .start()
@@ -65,13 +66,28 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+class _Pieces(StoredTable):
+    """A stored table whose partitions hold one folder per micro-batch."""
+
+    def pieces(self, partition: str) -> int:
+        return len(files.glob(self.spark, f"{files.literal(self.path)}/{self.partition_by}={partition}/micro_batch=*"))
+
+    def _write(self, rows: DataFrame, folder: str, partitions: Collection[str] | None) -> None:
+        if partitions is None:
+            return super()._write(rows, folder, None)
+        for name in partitions:
+            writer = rows.where(self.in_partitions([name])).drop(self.partition_by).write.mode("overwrite")
+            writer.option("partitionOverwriteMode", "static")
+            writer.parquet(f"{folder}/{self.partition_by}={name}", partitionBy="micro_batch")
+
+
 class BatchLog:
     """An append-only table. Each micro-batch owns its folders, so appending it again replaces its own rows."""
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema, slot: str | None = None):
         self._columns = list(schema)
         self._layout = [slot, "micro_batch"] if slot else ["micro_batch"]
-        self._table = StoredTable(spark, path, {**schema, "micro_batch": "bigint"}, self._layout[0])
+        self._table = _Pieces(spark, path, {**schema, "micro_batch": "bigint"}, self._layout[0])
 
     def append(self, rows: DataFrame, number: int) -> None:
         """Add the rows of micro-batch ``number``."""
@@ -94,6 +110,37 @@ class BatchLog:
         self._table.clear(filled[::-1])
 
 
+class DeltaLog(BatchLog):
+    """A table that is stored as the changes of each micro-batch, which ``merge`` turns into its current rows.
+
+    Rows have a ``slot`` of time. Merged rows must be changes too, so that a slot of many pieces can be compacted.
+    A micro-batch therefore writes only its own changes, however full its slots are.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, merge: Callable[[DataFrame], DataFrame]):
+        super().__init__(spark, path, {**schema, "slot": "bigint"}, "slot")
+        self.merge = merge
+        self._last_slots: set[str] = set()
+
+    def change(self, rows: DataFrame, slots: set[str], number: int) -> None:
+        """Add the changes of micro-batch ``number``, which fall in ``slots``. They must not read this log."""
+        self._table.recover()
+        limits = dict.fromkeys(self._last_slots, QUIET_SLOT_PIECES) | dict.fromkeys(slots, BUSY_SLOT_PIECES)
+        if due := {slot for slot, limit in limits.items() if self._table.pieces(slot) >= limit}:
+            merged = self.merge(self.read(due, before=number))
+            self._table.rewrite(merged.selectExpr(*self._columns, f"{number - 1}L AS micro_batch"), due)
+        self.append(rows, number)
+        self._last_slots = slots
+
+    def current(self, since: int | None = None) -> DataFrame:
+        """The merged rows, optionally only those of the slots from ``since`` on."""
+        return self.merge(self.read(None if since is None else self.slots_from(since)))
+
+    def slots_from(self, first: int) -> set[str]:
+        """The stored slots that start at or after a second."""
+        return {slot for slot in self._table.folders() - {NULL_PARTITION} if int(slot) >= first}
+
+
 class Editions:
     """A small table that each micro-batch writes anew, such as one row per channel.
 
@@ -120,3 +167,24 @@ class Editions:
         """The newest complete edition, if there is one."""
         number = files.read_text(self._spark, self._pointer)
         return self._sides[int(number) % 2].read() if number else None
+
+
+class PartialAggregates(StreamJob):
+    """A job whose result is an aggregate. Each micro-batch stores its own part, and readers add the parts up."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: Schema):
+        super().__init__(spark, folder)
+        self.parts = DeltaLog(spark, f"{folder}/parts", schema, self.merge)
+
+    @abstractmethod
+    def condense(self, batch: DataFrame) -> DataFrame:
+        """A micro-batch's part, with the ``slot`` of each row."""
+
+    @abstractmethod
+    def merge(self, parts: DataFrame) -> DataFrame:
+        """Several parts as one."""
+
+    def process(self, batch: DataFrame, number: int) -> None:
+        with cached(self.condense(batch)) as part:
+            if slots := partitions_of(part, "slot"):
+                self.parts.change(part, slots, number)

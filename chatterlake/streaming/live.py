@@ -1,101 +1,162 @@
 """The live path: from both record streams to the metrics store, and on to the board."""
 
+import json
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chatterlake import schemas
-from chatterlake.functions.clock import time_bucket
-from chatterlake.jobs.metrics_store import SLOT_SECONDS, expire_items, fill_store, open_store, with_slot
+from chatterlake.jobs.metrics_store import SLOT_SECONDS, with_slot
 from chatterlake.operators.joins import union_all
 from chatterlake.plans import board, deliveries
 from chatterlake.plans.scoring import ChatScorer
-from chatterlake.sources.stored import no_rows, partitions_of
-from chatterlake.streaming.job import BatchLog, Editions, StreamJob, cached
-
-DELIVERY_SPREAD_SECONDS = 60
-"""How far apart the pieces of one delivery may arrive, when the source cuts it between micro-batches."""
-
-BOARD = {
-    "tab": "string",
-    "messages": "bigint",
-    "rate": "double",
-    "sentiment": "double",
-    "label": "string",
-    "gauge": "double",
-    "emote": "string",
-    "viewers": "bigint",
-    "game": "string",
-    "is_stale": "boolean",
-}
+from chatterlake.sources import files
+from chatterlake.sources.scratch import materialize
+from chatterlake.sources.stored import no_rows
+from chatterlake.streaming.job import DeltaLog, Editions, StreamJob, cached
+
+
+@dataclass(frozen=True)
+class _Extent:
+    """Per slot, the least and greatest delivery id of some tallies; and the newest second that they write to."""
+
+    ids: dict[str, list[int]] = field(default_factory=dict)
+    now: int | None = None
+
+    @classmethod
+    def of(cls, tallies: DataFrame) -> "_Extent":
+        written = F.expr("max(window_s) FILTER (WHERE kind <> 'rejected') AS now")
+        slots = tallies.groupBy("slot").agg(F.expr("array(min(batch_id), max(batch_id)) AS ids"), written).collect()
+        return cls({str(row.slot): row.ids for row in slots}, _newest(*(row.now for row in slots)))
+
+    def joined(self, other: "_Extent") -> "_Extent":
+        both = {slot: self.ids.get(slot, []) + other.ids.get(slot, []) for slot in self.ids | other.ids}
+        return _Extent({slot: [min(ids), max(ids)] for slot, ids in both.items()}, _newest(self.now, other.now))
+
+    def slots_meeting(self, other: "_Extent") -> set[str]:
+        """The slots that may hold one of the other's deliveries."""
+        theirs = other.ids.values()
+        return {slot for slot, (low, high) in self.ids.items() if any(low <= b and a <= high for a, b in theirs)}
+
+
+def _newest(*seconds: int | None) -> int | None:
+    return max((second for second in seconds if second is not None), default=None)
 
 
 class LiveMetrics(StreamJob):
     """Fold the records of both streams into per-channel, per-second items of the metrics store.
 
     Adding straight to the store would count a repeated micro-batch twice. Instead each micro-batch logs its
-    tallies, and the slots of the store that it touches are recomputed from the log and the ``initial`` items.
-    The store is then the same however the stream is cut, stopped or restarted. The initial items, such as a
-    backfill, must be kept outside the job's folder and be handed in at every start.
+    tallies, recomputes the items of just its own seconds from the log and the ``initial`` items, and upserts them.
+    If it holds the rest of an earlier delivery, however late, that delivery is moved to its new second. The store
+    is then the same however the stream is cut, stopped or restarted. The initial items, such as a backfill, must be
+    kept outside the job's folder and be handed in at every start.
     """
 
     def __init__(self, spark: SparkSession, folder: str, scorer: ChatScorer, initial: DataFrame | None = None):
         super().__init__(spark, folder)
-        self.store = open_store(spark, f"{folder}/store")
         self._scorer = scorer
         self._initial = initial
-        self._tallies = BatchLog(spark, f"{folder}/tallies", {**deliveries.STAMPED_TALLY, "slot": "bigint"}, "slot")
+        upsert = {**schemas.METRICS_ITEM, "version": "bigint", "present": "boolean"}
+        self._items = DeltaLog(spark, f"{folder}/store", upsert, _latest_versions)
+        self._tallies = DeltaLog(spark, f"{folder}/tallies", deliveries.STAMPED_TALLY, _add_tallies)
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         if self._initial is not None and self._tallies.is_new():
-            fill_store(self.store, self._initial)
+            first = with_slot(self._initial).selectExpr("*", "-1L AS version", "true AS present")
+            self._items.append(first.hint("rebalance", "slot"), -1)
         return super().start(*streams, every=every)
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         return union_all(streams).select("seq", "batch_id", "arrived_at", "payload")
 
     def process(self, batch: DataFrame, number: int) -> None:
-        # A tally is logged in every slot that its delivery could still end up in, so each slot stands alone.
-        nearby = [time_bucket(f"window_s + {side * DELIVERY_SPREAD_SECONDS}", SLOT_SECONDS) for side in (-1, 1)]
-        tallies = deliveries.stamped_tallies(batch, self._scorer)
-        with cached(tallies.withColumn("slot", F.explode(F.array_distinct(F.array(*nearby))))) as logged:
-            if slots := partitions_of(logged, "slot"):
-                self._tallies.append(logged, number)
-                self.store.overwrite(with_slot(self._items_in(slots)), slots)
-
-    def _items_in(self, slots: set[str]) -> DataFrame:
-        logged = self._tallies.read(slots)
-        seconds = logged.groupBy("slot", "batch_id").agg(F.expr("max(window_s) AS window_s"))
-        ending_here = seconds.where(f"window_s >= slot AND window_s < slot + {SLOT_SECONDS}")
-        tallies = deliveries.add_tallies(logged.drop("window_s").join(ending_here, ["slot", "batch_id"]))
-        return deliveries.apply_deliveries(self._initial_in([int(slot) for slot in slots]), tallies)
-
-    def _initial_in(self, slots: list[int]) -> DataFrame:
-        if self._initial is None:
-            return no_rows(self.spark, schemas.METRICS_ITEM)
-        # The range lets Parquet skip the initial items altogether once the stream has moved past them.
-        in_range = self._initial.where(f"window_s >= {min(slots)} AND window_s < {max(slots) + SLOT_SECONDS}")
-        return in_range.where(time_bucket("window_s", SLOT_SECONDS).isin(slots))
+        with cached(with_slot(deliveries.stamped_tallies(batch, self._scorer))) as changes:
+            logged, changed = self._logged(), _Extent.of(changes)
+            if continued := logged.slots_meeting(changed):
+                earlier = self._tallies.read(continued, before=number)
+                changes = materialize(with_slot(deliveries.continue_deliveries(earlier, changes)))
+                changed = _Extent.of(changes)
+            if slots := set(changed.ids):
+                self._tallies.change(changes, slots, number)
+                files.write_text(self.spark, f"{self.folder}/extent.json", json.dumps(asdict(logged.joined(changed))))
+                self._items.change(self._upserts(changes, slots).selectExpr("*", f"{number}L version"), slots, number)
 
     def result(self) -> DataFrame:
-        return self.store.read().drop("slot")
+        return self.items()
+
+    def items(self, since: int | None = None) -> DataFrame:
+        """The store's items, optionally only those from a second on."""
+        items = self._items.current(None if since is None else since - SLOT_SECONDS).select(*schemas.METRICS_ITEM)
+        return items if since is None else items.where(f"window_s >= {since}")
+
+    def _logged(self) -> _Extent:
+        return _Extent(**json.loads(files.read_text(self.spark, f"{self.folder}/extent.json") or "{}"))
+
+    def _upserts(self, changes: DataFrame, slots: set[str]) -> DataFrame:
+        """The items of the changed seconds, and a deletion of each item that a delivery has left."""
+        # The range lets Parquet skip the initial items altogether once the stream has moved past them.
+        in_range = f"window_s >= {min(map(int, slots))} AND window_s < {max(map(int, slots)) + SLOT_SECONDS}"
+        seconds = changes.select("window_s")
+        initial = no_rows(self.spark, schemas.METRICS_ITEM) if self._initial is None else self._initial
+        items = deliveries.apply_deliveries(
+            initial.where(in_range).join(seconds, "window_s", "left_semi"),
+            deliveries.add_tallies(self._tallies.read(slots).join(seconds, "window_s", "left_semi")),
+        )
+        left = changes.where("uses < 0 AND kind <> 'rejected'").selectExpr(deliveries.ITEM_NAME, "window_s")
+        return with_slot(union_all([items.selectExpr("*", "true AS present"), left.selectExpr("*", "false present")]))
+
+
+def _add_tallies(pieces: DataFrame) -> DataFrame:
+    return with_slot(deliveries.add_tallies(pieces))
+
+
+def _latest_versions(upserts: DataFrame) -> DataFrame:
+    turn = "row_number() OVER (PARTITION BY channel, window_s ORDER BY version DESC, present DESC)"
+    return upserts.selectExpr("*", f"{turn} AS turn").where("turn = 1 AND present").drop("turn")
 
 
 class LiveBoard(LiveMetrics):
-    """Maintain the metrics store, keep it to its retention and publish the board after every micro-batch."""
+    """Maintain the metrics store, keep it to its retention and publish the board after every micro-batch.
 
-    def __init__(self, spark: SparkSession, folder: str, scorer: ChatScorer):
+    A refresh holds all the ``panels``, computed from one state of the store at the newest second written so far.
+    Expired items are out of sight at once, and their files go with the last item of their slot. The tallies stay,
+    because the rest of a delivery may still come.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, scorer: ChatScorer, panels: Sequence[str] = board.PANELS):
         super().__init__(spark, folder, scorer)
-        self._board = Editions(spark, f"{folder}/board", BOARD)
+        self._panels = panels
 
     def process(self, batch: DataFrame, number: int) -> None:
         super().process(batch, number)
-        now = board.latest_second(self.store.read())
-        expire_items(self.store, now)
-        self._tallies.clear_until(now - deliveries.RETENTION_SECONDS - SLOT_SECONDS)
-        self._board.publish(board.live_board(self.store.read(), now), number)
+        now = self._logged().now
+        if now is not None:
+            self._items.clear_until(now - deliveries.RETENTION_SECONDS - SLOT_SECONDS + 1)
+        recent = materialize(self.items(since=(now or 0) - board.HORIZON_SECONDS))
+        _refreshes(self.spark, self.folder).publish(board.whole_board(recent, now, self._panels), number)
 
     def result(self) -> DataFrame:
-        """The last board published; before the first, the board of an empty store."""
-        published = self._board.latest()
-        return board.live_board(no_rows(self.spark, schemas.METRICS_ITEM), 0) if published is None else published
+        return published_board(self.spark, self.folder)
+
+    def items(self, since: int | None = None) -> DataFrame:
+        return self._unexpired(super().items(since))
+
+    def _upserts(self, changes: DataFrame, slots: set[str]) -> DataFrame:
+        return self._unexpired(super()._upserts(changes, slots))
+
+    def _unexpired(self, items: DataFrame) -> DataFrame:
+        return items.where(f"window_s > {(self._logged().now or 0) - deliveries.RETENTION_SECONDS}")
+
+
+def published_board(spark: SparkSession, folder: str) -> DataFrame:
+    """The last complete refresh of the :class:`LiveBoard` in a folder; before the first, that of an empty store."""
+    published = _refreshes(spark, folder).latest()
+    return board.whole_board(no_rows(spark, schemas.METRICS_ITEM), None, ["tiles"]) if published is None else published
+
+
+def _refreshes(spark: SparkSession, folder: str) -> Editions:
+    return Editions(spark, f"{folder}/board", board.WHOLE_BOARD)

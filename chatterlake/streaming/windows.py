@@ -1,84 +1,86 @@
 """Windows on the time when records arrived.
 
-That clock only moves forwards, so a watermark lets Spark's state store drop closed windows without losing a
-record. Updated windows are running totals, and upserting them twice changes nothing.
+One shard's clock may trail another's by any amount, so there is no watermark and no window ever closes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlake.functions.clock import time_bucket
-from chatterlake.functions.exact import mean_score
-from chatterlake.operators.joins import upsert
+from chatterlake.functions.exact import mean_of_total, score_total
 from chatterlake.plans.parsing import chat_records
 from chatterlake.plans.scoring import ChatScorer
 from chatterlake.plans.sketches import user_sketch
-from chatterlake.schemas import Schema
-from chatterlake.sources.stored import StoredTable, partitions_of
-from chatterlake.streaming.job import StreamJob, cached
+from chatterlake.streaming.job import PartialAggregates
 
 WINDOW_SECONDS = 300
 SLIDE_SECONDS = 15
 SLOT_SECONDS = 900
 
-CLOCK_SKEW = "10 minutes"
-"""How far one shard's arrival times may trail another's."""
+_ARRIVAL = "floor(unix_micros(arrived_at) / 1e6)"
 
 
-class _PublishWindows(StreamJob):
-    """Upsert the windows that each micro-batch updates into a stored table."""
+class SlidingRates(PartialAggregates):
+    """Each channel's message rate and mood over five minutes, for a window that starts every 15 seconds.
 
-    output_mode = "update"
-
-    def __init__(self, spark: SparkSession, folder: str, columns: Schema):
-        super().__init__(spark, folder)
-        self.table = StoredTable(spark, f"{folder}/windows", {**columns, "slot": "bigint"}, "slot")
-
-    def process(self, batch: DataFrame, number: int) -> None:
-        self.table.recover()
-        starts = batch.withColumn("window_start", F.expr("unix_seconds(window.start)"))
-        with cached(starts.withColumn("slot", time_bucket("window_start", SLOT_SECONDS))) as updated:
-            if slots := partitions_of(updated, "slot"):
-                self.table.rewrite(upsert(self.table.read(slots), updated, ["channel", "window_start"]), slots)
-
-    def result(self) -> DataFrame:
-        return self.table.read().drop("slot")
-
-
-class SlidingRates(_PublishWindows):
-    """Each channel's message rate and mood over five minutes, for a window that starts every 15 seconds."""
+    A record is stored once, in its 15-second pane, and not in each of the twenty windows that cover it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, scorer: ChatScorer):
-        figures = {"messages": "bigint", "rate": "double", "avg_sentiment": "double"}
-        super().__init__(spark, folder, {"channel": "string", "window_start": "bigint", **figures})
+        super().__init__(spark, folder, {"channel": "string", "pane": "bigint", "messages": "bigint", "mood": "bigint"})
         self._scorer = scorer
 
     def prepare(self, records: DataFrame) -> DataFrame:
+        pane = time_bucket(_ARRIVAL, SLIDE_SECONDS).alias("pane")
+        return chat_records(records).select("channel", pane, "text", "emotes")
+
+    def condense(self, batch: DataFrame) -> DataFrame:
         return (
-            self._scorer.score(chat_records(records).select("arrived_at", "channel", "text", "emotes"))
-            .withWatermark("arrived_at", CLOCK_SKEW)
-            .groupBy(F.window("arrived_at", f"{WINDOW_SECONDS} seconds", f"{SLIDE_SECONDS} seconds"), "channel")
+            self._scorer.score(batch)
+            .groupBy(time_bucket("pane", SLOT_SECONDS).alias("slot"), "channel", "pane")
+            .agg(F.expr("count(*) AS messages"), score_total("sentiment_score").alias("mood"))
+        )
+
+    def merge(self, parts: DataFrame) -> DataFrame:
+        panes = parts.groupBy("slot", "channel", "pane")
+        return panes.agg(F.expr("sum(messages) AS messages"), F.expr("sum(mood) AS mood"))
+
+    def result(self, since: int | None = None) -> DataFrame:
+        """All windows, or those that start from ``since`` on, for which only the latest slots are read."""
+        starts = f"explode(sequence(pane - {WINDOW_SECONDS - SLIDE_SECONDS}, pane, {SLIDE_SECONDS}))"
+        windows = (
+            self.parts.read(None if since is None else self.parts.slots_from(since - SLOT_SECONDS))
+            .selectExpr("*", f"{starts} AS window_start")
+            .groupBy("channel", "window_start")
             .agg(
-                F.expr("count(*) AS messages"),
-                F.expr(f"count(*) / {WINDOW_SECONDS} AS rate"),
-                mean_score("sentiment_score").alias("avg_sentiment"),
+                F.expr("sum(messages) AS messages"),
+                F.expr(f"sum(messages) / {WINDOW_SECONDS} AS rate"),
+                mean_of_total("sum(mood)", "sum(messages)").alias("avg_sentiment"),
             )
         )
+        return windows if since is None else windows.where(f"window_start >= {since}")
 
 
-class ApproxChatters(_PublishWindows):
+class ApproxChatters(PartialAggregates):
     """Estimated distinct chatters per five minutes, for each channel and for all (null), in bounded memory."""
 
+    _KEY = ("slot", "window_start", "channel")
+
     def __init__(self, spark: SparkSession, folder: str):
-        columns = {"window_start": "bigint", "channel": "string", "records": "bigint", "chatters": "bigint"}
+        columns = {"window_start": "bigint", "channel": "string", "records": "bigint", "sketch": "binary"}
         super().__init__(spark, folder, columns)
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        return (
-            chat_records(records)
-            .where("user_id IS NOT NULL")
-            .selectExpr("arrived_at", "user_id", "explode(array(channel, NULL)) AS channel")
-            .withWatermark("arrived_at", CLOCK_SKEW)
-            .groupBy(F.window("arrived_at", f"{WINDOW_SECONDS} seconds"), "channel")
-            .agg(F.expr("count(*) AS records"), F.hll_sketch_estimate(user_sketch("user_id")).alias("chatters"))
-        )
+        times = {"window_start": time_bucket(_ARRIVAL, WINDOW_SECONDS), "slot": time_bucket(_ARRIVAL, SLOT_SECONDS)}
+        named = chat_records(records).where("user_id IS NOT NULL").withColumns(times)
+        return named.selectExpr(*times, "user_id", "explode(array(channel, NULL)) AS channel")
+
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*self._KEY).agg(F.expr("count(*) AS records"), user_sketch("user_id").alias("sketch"))
+
+    def merge(self, parts: DataFrame) -> DataFrame:
+        windows = parts.groupBy(*self._KEY)
+        return windows.agg(F.expr("sum(records) AS records"), F.expr("hll_union_agg(sketch) AS sketch"))
+
+    def result(self) -> DataFrame:
+        return self.parts.current().selectExpr("* EXCEPT (slot, sketch)", "hll_sketch_estimate(sketch) AS chatters")

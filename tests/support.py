@@ -54,7 +54,6 @@ class Finished:
 
     dtypes: list
     rows: list
-    plan: str = ""
 
     def collect(self):
         return self.rows
@@ -70,7 +69,7 @@ def physical_plan(rows):
 def selected_names(request):
     """The ``name`` parameters of the selected tests that use the requesting fixture."""
     users = [item for item in request.session.items if request.fixturename in item.fixturenames]
-    return list(dict.fromkeys(item.callspec.params["name"] for item in users))
+    return list(dict.fromkeys(item.callspec.params["name"] for item in users if hasattr(item, "callspec")))
 
 
 def run_ahead(spark, data_dir, names):
@@ -79,7 +78,7 @@ def run_ahead(spark, data_dir, names):
 
     def run(name):
         result = queries[name](spark, data_dir)
-        return Finished(result.dtypes, result.collect(), physical_plan(result))
+        return Finished(result.dtypes, result.collect())
 
     pool = ThreadPoolExecutor(max_workers=5)
     yield {name: pool.submit(run, name) for name in names}

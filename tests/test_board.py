@@ -32,7 +32,7 @@ def test_a_selected_channel_without_recent_chat_falls_back_to_all(spark, selecte
     assert tuples(board.live_board(items, NOW, selected).select("tab", "messages", "viewers")) == [shown]
 
 
-@pytest.mark.parametrize("name", ["emotes", "rates", "sentiment"])
+@pytest.mark.parametrize("name", ["emotes", "rate", "sentiment"])
 def test_every_chart_follows_the_selection(spark, name):
     items = frame(spark, METRICS_ITEM, [item(channel, age, top_emote="Yay") for channel in "ab" for age in (0, 60)])
     for selected, tabs in [(None, {"a", "b", None}), ("a", {"a"}), ("gone", {None})]:

@@ -1,8 +1,8 @@
 """Landing, scoring and auditing dropped files. Their content is made up for the tests."""
 
 from pathlib import Path
-from urllib.parse import unquote
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 
@@ -16,18 +16,21 @@ CHAT_PATHS = [
     "_inbox/chat_a.jsonl",
     "_inbox/x/_deeper/.hidden/a/b/chat_a.jsonl",
     "day=1/chat_a.jsonl",
+    "_day=1/chat_a.jsonl",
+    "backup/2026-01-08T05:00/_x/chat_b.jsonl",
+    "chat_05:00.jsonl",
     "chat_folder.jsonl/chat_a.jsonl",
     "odd [1] {a,b}/chat_é 100%+%20*.jsonl",
 ]
 OTHER_PATHS = ["Chat_a.jsonl", "old_chat_a.jsonl", "chat_a.jsonl.tmp", "_chat_a.jsonl", "chat_folder.jsonl/notes.txt"]
+OTHER_PATHS += ["notes 05:00.txt"]
 
 
 def landed_content(folder):
     """The bytes of each source file, put together from its pieces in Bronze."""
     content = {}
-    for piece in sorted(Path(folder).glob("*/*/part-*"), key=lambda path: int(path.parent.name.partition("=")[2])):
-        source = unquote(piece.parent.parent.name.partition("=")[2])
-        content[source] = content.get(source, b"") + piece.read_bytes()
+    for row in pq.read_table(folder).sort_by([("offset", "ascending"), ("position", "ascending")]).to_pylist():
+        content[row["file_path"]] = content.get(row["file_path"], b"") + row["content"].encode()
     return content
 
 
@@ -41,6 +44,20 @@ def test_landing_finds_every_chat_file_and_changes_no_byte(spark, tmp_path, many
     assert_same_rows(bronze.landed_files(spark, f"{tmp_path}/bronze"), sizes)
 
 
+def test_a_byte_order_mark_is_landed_and_neither_loader_nor_audit_minds_it(spark, tmp_path, scorer):
+    contents = {"chat_a.jsonl": ["\ufeff{}", "\ufeff{}"], "chat_b.jsonl": ["{}"]}
+    drop = write_files(tmp_path / "drop", contents)
+    bronze.land_chat_files(spark, drop, f"{tmp_path}/bronze")
+    assert landed_content(tmp_path / "bronze") == {path: Path(drop, path).read_bytes() for path in contents}
+    assert_same_rows(bronze.landed_files(spark, f"{tmp_path}/bronze"), [("chat_a.jsonl", 2, 12), ("chat_b.jsonl", 1, 3)])
+
+    loaded = bronze.score_chat_files(spark, drop, f"{tmp_path}/scored", scorer, "bronze_tests.marked").scored.read()
+    rows = [(path, number, line) for path, lines in contents.items() for number, line in enumerate(lines, start=1)]
+    audit = bronze.audit_lines(frame(spark, ARCHIVED_LINE, rows), f"{tmp_path}/quarantine")
+    for counts in (loaded.groupBy("file_path").count(), audit.select("file_path", "good_lines")):
+        assert_same_rows(counts, [(path, 1) for path in contents])
+
+
 def test_a_path_of_any_length_can_be_landed(spark, tmp_path):
     deep = "a-folder-with-a-long-name/" * 14 + "chat_a.jsonl"
     drop = write_files(tmp_path / "drop", {deep: ["one", "two"], "chat_a.jsonl": ["three"]})

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from chatterlake import cli
+from chatterlake.jobs.metrics_store import fill_store, open_store
 from chatterlake.queries import all_queries
 from tests.support import MIDNIGHT, chat, tuples, write_files
 
@@ -73,11 +74,19 @@ def test_published_files_reach_the_board_and_expire(spark, run, tmp_path, awkwar
     item = spark.read.parquet(f"{tmp_path}/live/store").where("channel = 'alpha'").first()
     assert item.sent_sum == 0.4404
 
-    assert run(f"board --store @/live/store --channel alpha --now {item.window_s}") == 0
-    shown = capsys.readouterr().out
-    assert "Chess" in shown and "beta" not in shown
-    assert run(f"expire --store @/live/store --now {item.expire_at}") == 0
-    assert not list(tmp_path.glob("live/store/*/*.parquet"))
+    fill_store(open_store(spark, f"{tmp_path}/store"), spark.read.parquet(f"{tmp_path}/live/store"))
+    for source in ("--live @/live", f"--store @/store --now {item.window_s}"):
+        assert run(f"board {source} --channel alpha") == 0
+        shown = capsys.readouterr().out
+        assert "Chess" in shown and "beta" not in shown
+    assert run(f"expire --store @/store --now {item.expire_at}") == 0
+    assert not list(tmp_path.glob("store/*/*.parquet"))
+
+
+def test_dropped_chat_is_anonymized(run, tmp_path, caplog):
+    assert run("anonymize --input @/drop --output @/shared --salt-file @/salt") == 0
+    assert hashlib.sha256(b"pepper7").hexdigest()[:12] in "".join(map(Path.read_text, tmp_path.glob("shared/part-*")))
+    assert "Left 1 bad lines out" in caplog.text
 
 
 def test_a_viewer_feed_is_written_from_dropped_files(spark, run, tmp_path):

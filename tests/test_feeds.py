@@ -1,6 +1,7 @@
 """Publishing keyed records and the interleaved heartbeat feed."""
 
 import json
+from collections import Counter
 from itertools import groupby
 
 import pyarrow.parquet as pq
@@ -9,7 +10,8 @@ import pytest
 from chatterlake import schemas
 from chatterlake.jobs import feeds
 from chatterlake.queries.ingest import publish_keyed_records
-from tests.support import frame
+from chatterlake.queries.streams import append_to_streams
+from tests.support import Definitions, frame
 
 
 def spelled(text):
@@ -50,3 +52,23 @@ def test_the_feed_takes_turns_in_the_order_of_the_list(spark, tmp_path, many_tas
     assert written == [(100, 9), (100.1, 1), (100.2, 2), (100.3, 3)]
     with pytest.raises(ValueError, match="none of the listed channels"):
         feeds.write_viewer_feed(heartbeats, ["quiet"], f"{tmp_path}/feed", start=100)
+
+
+def test_a_consumer_gets_every_publish_once_and_in_order(spark, awkward_data):
+    records, expected = append_to_streams(spark, awkward_data).collect(), Definitions(awkward_data)
+    history = sum(pq.read_metadata(f"{awkward_data}/{name}_raw.parquet").num_rows for name in feeds.STREAM_NAMES)
+    dropped = len(expected["score_chat_files"]) + len(expected["load_viewer_files"])
+    assert Counter(row.publish_no for row in records) == {1: history, 2: dropped, 3: dropped}
+    for _, own in groupby(sorted(records, key=lambda row: row[:3]), key=lambda row: row[:2]):
+        numbers, order = zip(*((row.send_no, (row.publish_no, row.ts is None, row.ts or 0)) for row in own))
+        assert (numbers, order) == (tuple(range(1, len(order) + 1)), tuple(sorted(order)))
+
+
+def test_an_interrupted_publish_is_completed_without_doubling_a_record(spark, tmp_path):
+    rows = frame(spark, schemas.HEARTBEAT, [{"ts": 1.0}])
+    with pytest.raises(Exception, match="killed for the test"):
+        failing = rows.selectExpr("ts", "string(raise_error('killed for the test')) AS game")
+        feeds.publish_keyed({"chat": rows, "viewers": failing}, str(tmp_path))
+    assert feeds.publish_keyed({"chat": rows, "viewers": rows}, str(tmp_path)) == 1
+    published = feeds.read_published(spark, str(tmp_path), 1).collect()
+    assert sorted(row.stream_name for row in published) == ["chat", "viewers"]

@@ -1,7 +1,9 @@
 """Every named query against its plain SQL definition, on sample, awkward and empty tables."""
 
 import re
+from concurrent.futures import wait
 from functools import cache
+from unittest.mock import patch
 
 import pytest
 
@@ -25,8 +27,25 @@ def empty_data(tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def on_sample(request, spark, sample_data):
-    yield from run_ahead(spark, str(sample_data / "sf0.01"), selected_names(request))
+def watched(spark):
+    """A session, and the plan of everything that is written or collected in it, inner stages and streams included."""
+    plans, frames = [], type(spark.range(0))
+
+    def noting(action):
+        def noted(rows):
+            if rows.sparkSession.conf.get("spark.tests.watched", None):
+                plans.append(physical_plan(rows))
+            return action(rows)
+
+        return noted
+
+    with patch.multiple(frames, collect=noting(frames.collect), write=property(noting(frames.write.fget))):
+        yield session_with(spark, {"spark.tests.watched": "true"}), plans
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, watched, sample_data):
+    yield from run_ahead(watched[0], str(sample_data / "sf0.01"), selected_names(request))
 
 
 @pytest.fixture(scope="module")
@@ -44,9 +63,15 @@ def test_matches_its_definition_on_sample_tables(sample_data, on_sample, name):
     definitions_over(str(sample_data / "sf0.01")).assert_matches(name, on_sample[name].result())
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_ends_without_cross_joins_or_row_by_row_python(on_sample, name):
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", on_sample[name].result().plan)
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINED])
+def test_returns_rows_on_sample_tables(on_sample, name):
+    assert on_sample[name].result().collect()
+
+
+def test_no_stage_of_any_query_has_a_cross_join_or_row_by_row_python(watched, on_sample):
+    wait(on_sample.values())
+    unwanted = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
+    assert list(filter(unwanted.search, watched[1])) == []
 
 
 @pytest.mark.parametrize("name", DEFINED)
@@ -63,5 +88,8 @@ def test_copes_with_empty_tables(empty_data, on_empty, name):
         definitions_over(empty_data).assert_matches(name, on_empty[name].result())
     elif name == "stream_live_board":
         definitions_over(empty_data).assert_matches("live_board", on_empty[name].result())
+    elif name == "stream_board_panels":
+        (row,) = on_empty[name].result().collect()
+        assert (row.panel, row.now_s, row.messages) == ("tiles", None, 0)
     else:
         assert on_empty[name].result().collect() == []

@@ -5,10 +5,12 @@ import re
 import pytest
 
 from chatterlake.jobs.warehouse import build_warehouse
+from chatterlake.learning.recommend import recommend_channels
 from chatterlake.plans import reports, silver
+from chatterlake.plans.networks import audience_communities
 from chatterlake.queries import all_queries
 from chatterlake.queries.inputs import SALT, Inputs
-from tests.support import MANY_TASKS, Definitions, physical_plan, session_with
+from tests.support import MANY_TASKS, Definitions, physical_plan, session_with, tuples
 
 QUERIES = all_queries()
 
@@ -84,3 +86,24 @@ def test_queries_on_a_stored_warehouse_neither_clean_nor_score_again(spark, awkw
     assert not re.search("WindowGroupLimit|EvalPython", physical_plan(result))
     assert "text" not in columns_read(physical_plan(result))
     Definitions(awkward_data).assert_matches(name, result)
+
+
+@pytest.mark.parametrize("name", ["fact_message", "dim_user", "kpi_totals", "daily_trend", "revenue_events"])
+def test_reports_on_a_stored_warehouse_read_only_gold(plan_of, warehouse, name):
+    assert re.search(f"{warehouse.folder}/(fact|dim)_", plan := plan_of(name, warehouse.folder))
+    assert "silver_" not in plan
+
+
+@pytest.mark.parametrize("model", [audience_communities, recommend_channels])
+def test_three_users_in_every_room_do_not_pair_all_rooms(spark, model):
+    # All pairs of these rooms would be 200 million rows.
+    rooms = 20_000
+    visits = spark.range(4 * rooms).selectExpr(
+        f"id % {rooms} + 1 AS channel_key",
+        f"string(IF(id < {3 * rooms}, id div {rooms}, id)) AS user_key",
+        "date_add(DATE'2026-01-01', IF(id = 0, 30, 0)) AS date_key",
+    )
+    if model is audience_communities:
+        assert tuples(model(visits).groupBy("community_key", "community_size").count()) == [(1, rooms, rooms)]
+    else:
+        assert model(visits).count() == 5 * rooms + 1

@@ -4,17 +4,23 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from chatterlake.jobs.feeds import publish_keyed
+from chatterlake.plans.board import PANELS, panel_of
 from chatterlake.plans.parsing import chat_records, heartbeat_records
+from chatterlake.plans.scoring import ChatScorer
 from chatterlake.queries.inputs import SALT, Inputs
-from chatterlake.queries.streams import stream_live_board
+from chatterlake.queries.streams import stream_board_panels
 from chatterlake.schemas import CHAT, STREAM_RECORD
-from chatterlake.sources.drop_folder import CHAT_FILES, watch_lines
-from chatterlake.streaming import alerts, event_time, feed, ingest, live, windows
+from chatterlake.sources.lexicons import MAX_EMOTES
+from chatterlake.streaming import alerts, archive, event_time, feed, ingest, live, windows
+from chatterlake.streaming.job import QUIET_SLOT_PIECES, DeltaLog
 from tests.support import (
     MIDNIGHT,
     Definitions,
@@ -83,27 +89,122 @@ def test_cuts_through_deliveries_and_repeated_batches_change_nothing(awkward_dat
 
 
 @pytest.mark.parametrize("data", ["sample", "awkward"])
-def test_the_streamed_board_equals_the_board_of_the_complete_store(spark, sample_data, awkward_data, data):
+def test_each_streamed_panel_equals_its_query_over_the_complete_store(spark, sample_data, awkward_data, data):
     folder = str(sample_data / "sf0.01") if data == "sample" else awkward_data
-    complete = Definitions(folder)["delivered_items"].to_arrow_table()
-    Definitions(folder, metrics_store=complete).assert_matches("live_board", stream_live_board(spark, folder))
+    expected = Definitions(folder, metrics_store=Definitions(folder)["delivered_items"].to_arrow_table())
+    whole = stream_board_panels(spark, folder)
+    names = ("live_board", "emote_leaderboard", "rate_series", "sentiment_series", "viewer_ranking")
+    for panel, name in zip(PANELS, names):
+        assert_same_rows(panel_of(whole, panel).select(*expected[name].columns), expected[name].fetchall())
 
 
 def test_the_board_is_refreshed_and_old_items_are_dropped_as_the_stream_runs(spark, scorer, tmp_path):
-    job = live.LiveBoard(spark, f"{tmp_path}/job", scorer)
+    job = live.LiveBoard(spark, f"{tmp_path}/job", scorer, ["tiles"])
     first = deliver(job, tmp_path, record(1, chat()), record(2, chat(channel="beta"), arrived=MIDNIGHT + 1201))
     assert {row.tab for row in first.collect()} == {"beta", None}
     second = deliver(job, tmp_path, record(3, chat(channel="gamma"), arrived=MIDNIGHT + 3000))
-    assert {row.tab for row in second.collect()} == {"gamma", None}
-    assert {row.channel for row in spark.read.parquet(job.store.path).collect()} == {"beta", "gamma"}
-    assert {row.channel for row in spark.read.parquet(f"{tmp_path}/job/tallies").collect()} == {"beta", "gamma"}
+    assert {(row.tab, row.now_s) for row in second.collect()} == {("gamma", MIDNIGHT + 3000), (None, MIDNIGHT + 3000)}
+    assert {row.channel for row in spark.read.parquet(f"{tmp_path}/job/store").collect()} == {"beta", "gamma"}
+    revived = deliver(job, tmp_path, record(4, chat(), batch_id=1, arrived=MIDNIGHT + 3600))
+    assert_same_rows(revived.select("tab", "messages"), [("alpha", 2), (None, 2)])
 
 
-def test_the_rest_of_a_delivery_moves_it_to_a_later_second(spark, scorer, tmp_path):
+def test_the_rest_of_a_delivery_moves_it_to_a_later_second_however_late(spark, scorer, tmp_path):
     job = live.LiveMetrics(spark, f"{tmp_path}/job", scorer)
-    deliver(job, tmp_path, record(1, chat(), batch_id=1, arrived=MIDNIGHT - 1))
-    store = deliver(job, tmp_path, record(2, "not json", batch_id=1, arrived=MIDNIGHT + 1))
-    assert tuples(store.select("window_s", "msg_count")) == [(MIDNIGHT + 1, 1)]
+    channels = ["alpha", "alpha", "beta", "gamma"]
+    deliver(job, tmp_path, *(record(n, chat(channel=name), arrived=MIDNIGHT + 290) for n, name in enumerate(channels)))
+    rests = [(1, chat(), 365), (2, "not json", 3890), (3, chat(channel="gamma"), -3600)]
+    store = deliver(job, tmp_path, *(record(10 + n, rest, n, MIDNIGHT + second) for n, rest, second in rests))
+    expected = [("alpha", 290, 1), ("alpha", 365, 2), ("beta", 3890, 1), ("gamma", 290, 2)]
+    assert_same_rows(store.selectExpr("channel", f"window_s - {MIDNIGHT}", "msg_count"), expected)
+
+
+def test_a_record_half_an_hour_behind_is_counted_even_with_a_joined_emote_list(spark, tmp_path):
+    emotes = spark.range(MAX_EMOTES + 1).selectExpr("concat('E', id) AS emote", "0.6D AS weight")
+    rates = windows.SlidingRates(spark, f"{tmp_path}/rates", ChatScorer.create(emotes=emotes))
+    chatters = windows.ApproxChatters(spark, f"{tmp_path}/chatters")
+    for seq, second in enumerate([MIDNIGHT + 1800, MIDNIGHT]):
+        deliver(rates, tmp_path, record(seq, chat(text="E7", emotes="1:0-1"), arrived=second))
+        chatters.start(feed.read_records(spark, f"{tmp_path}/feed")).awaitTermination()
+    assert tuples(rates.result().groupBy("messages", "avg_sentiment").count()) == [(1, 0.3, 40)]
+    assert rates.result(since=MIDNIGHT).count() == 21
+    expected = [(second, channel, 1, 1) for second in (MIDNIGHT, MIDNIGHT + 1800) for channel in ("alpha", None)]
+    assert_same_rows(chatters.result(), expected)
+
+
+def stored_rows(folder):
+    return {path: pq.read_metadata(path).num_rows for path in Path(folder).rglob("micro_batch=*/*.parquet")}
+
+
+def trigger(job, number, *records):
+    rows = frame(job.spark, STREAM_RECORD, records)
+    joins = isinstance(job, event_time.ChatPerHeartbeat)
+    job.process(job.prepare(chat_records(rows), heartbeat_records(rows)) if joins else job.prepare(rows), number)
+
+
+def test_a_trigger_writes_no_more_as_its_slot_fills_and_replaces_no_file(spark, awkward_data, tmp_path):
+    inputs = Inputs(spark, awkward_data)
+
+    def rows_per_trigger(name):
+        job, written = JOBS[name](inputs, f"{tmp_path}/{name}"), []
+        for number in range(3):
+            before, second = stored_rows(job.folder), 6000 + 70 * number
+            heartbeat = {"ts": second, "channel": "alpha", "viewer_count": 1}
+            contents = enumerate([chat(ts=second, user_id=str(number)), heartbeat], start=2 * number)
+            trigger(job, number, *(record(seq, content, arrived=second) for seq, content in contents))
+            assert before.items() <= stored_rows(job.folder).items()
+            written.append(sum(stored_rows(job.folder).values()) - sum(before.values()))
+        return written
+
+    names = ["stream_live_metrics", "stream_event_time_metrics", "stream_chat_viewer_join", "stream_chat_sessions"]
+    with ThreadPoolExecutor() as pool:
+        assert list(pool.map(rows_per_trigger, names)) == [[4] * 3, [1] * 3, [3] * 3, [1] * 3]
+
+
+def test_a_slot_is_compacted_once_the_stream_has_left_it_even_after_a_stop(spark, tmp_path):
+    total = F.expr("sum(n) AS n")
+    log = DeltaLog(spark, f"{tmp_path}/log", {"n": "bigint"}, lambda rows: rows.groupBy("slot").agg(total))
+
+    def count(slot, number):
+        log.change(spark.sql(f"SELECT {slot}L AS slot, 1L AS n"), {str(slot)}, number)
+
+    for number in range(QUIET_SLOT_PIECES):
+        count(0, number)
+    with patch("chatterlake.streaming.job._Pieces.recover", side_effect=[None, Stop]), pytest.raises(Stop):
+        count(900, QUIET_SLOT_PIECES)
+    assert tuples(log.current()) == [(0, QUIET_SLOT_PIECES)]
+    for _ in range(2):
+        count(900, QUIET_SLOT_PIECES)
+    assert_same_rows(log.current(), [(0, QUIET_SLOT_PIECES), (900, 1)])
+    assert list(stored_rows(tmp_path / "log").values()) == [1, 1]
+
+
+def test_a_stray_old_record_leaves_other_sessions_alone(spark, tmp_path):
+    job = event_time.LiveSessions(spark, f"{tmp_path}/job", SALT)
+    trigger(job, 0, *(record(seq, chat(ts=1000 * seq)) for seq in range(1, 4)))
+    before = stored_rows(job.folder)
+    trigger(job, 1, record(9, chat(ts=5)))
+    assert [rows for _, rows in stored_rows(job.folder).items() ^ before.items()] == [1]
+
+
+def test_the_archive_holds_each_record_once_and_serves_as_a_drop_folder(spark, tmp_path):
+    # The payloads are made up for the test, and some are deliberately broken.
+    contents = ['{"ts": 5,\n"extra": [1]}', chat(ts=7), chat(bits="many"), {"channel": "b", "viewer_count": 2}, "[]"]
+    records = [record(seq, content, arrived=1800 * seq) for seq, content in enumerate(contents)]
+    frame(spark, STREAM_RECORD, records).write.parquet(f"{tmp_path}/feed")
+    new_job = partial(archive.ArchiveRecords, spark, f"{tmp_path}/job")
+    run_twice(new_job, feed.read_records(spark, f"{tmp_path}/feed"))
+    assert_same_rows(
+        new_job().result(),
+        [
+            ("chat", 0, "unknown", 1, 1, 5.0, 5.0),
+            ("chat", 0, "alpha", 1, 1, 7.0, 7.0),
+            ("chat", 3600, "alpha", 1, 0, None, None),
+            ("heartbeat", 3600, "b", 1, 1, None, None),
+            ("rejected", 7200, None, 1, 0, None, None),
+        ],
+    )
+    assert any('{"ts": 5, "extra": [1]}\n' in path.read_text() for path in tmp_path.glob("job/archive/data/chat_*"))
 
 
 def test_a_late_record_joins_two_sessions(spark, tmp_path):
@@ -115,14 +216,20 @@ def test_a_late_record_joins_two_sessions(spark, tmp_path):
 
 def test_files_are_scored_once_wherever_and_whenever_they_appear(spark, scorer, tmp_path):
     def new_job():
-        return ingest.ScoreFiles(spark, f"{tmp_path}/job", scorer)
+        return ingest.ScoreFiles(spark, f"{tmp_path}/job", scorer, f"{tmp_path}/drop")
 
     # The lines are made up for the test.
-    instalments = [{"chat_a.jsonl": [chat(), chat(), '{"cut']}, {"_new/x/_y/chat_a.jsonl": [chat()], "notes": ["x"]}]
+    instalments = [{"chat_a.jsonl": [chat(), chat(), '{"cut']}, {"_new/x/_y/chat_a.jsonl": [chat()], "at 05:00": ["x"]}]
     for files in instalments:
-        run_twice(new_job, watch_lines(spark, write_files(tmp_path / "drop", files), CHAT_FILES))
-    by_file = new_job().result().groupBy("file_path").count()
-    assert_same_rows(by_file, [("chat_a.jsonl", 2), ("_new/x/_y/chat_a.jsonl", 1)])
+        write_files(tmp_path / "drop", files)
+        run_twice(new_job)
+
+    deep, job = "a/b/c/d/e/f/g/h/i/_x/T05:00/chat_b.jsonl", new_job()
+    job.start().awaitTermination()
+    write_files(tmp_path / "drop", {deep: [chat()]})
+    job.start().awaitTermination()
+    by_file = job.result().groupBy("file_path").count()
+    assert_same_rows(by_file, [("chat_a.jsonl", 2), ("_new/x/_y/chat_a.jsonl", 1), (deep, 1)])
     assert tuples(new_job().rejected()) == [("chat_a.jsonl", '{"cut', "malformed")]
 
 
