@@ -52,7 +52,8 @@ def test_each_version_is_read_by_its_own_fields(spark):
     found = arc.read_arc(archives(spark, b"".join(FIRST_VERSION + SECOND_VERSION))).orderBy("offset").collect()
     assert [row.version for row in found] == [1] * 4 + [2] * 4
     assert [row.kind for row in found] == ["description", "capture", "capture", "capture"] * 2
-    assert (found[1].url, found[1].offset, found[1].payload) == ("http://example.org/a page", len(FIRST_VERSION[0]), PAGE)
+    assert (found[1].url, found[1].payload) == ("http://example.org/a page", PAGE)
+    assert found[1].offset == len(FIRST_VERSION[0])
     assert (found[2].media_type, found[2].payload) == ("text/html; charset=x", TRICKY)
     assert (found[5].status, found[5].checksum, found[5].location, found[6].location) == ("302", "abc", "/there", None)
     assert found[4].media_type == "text/plain"

@@ -3,7 +3,7 @@ import pytest
 from chatterlake.llm.license_catalog import RULES, SENTENCES, Rule
 from chatterlake.llm.licenses import scan_licenses
 from tests.llm.corpus import ODD_ROWS, documents, prose
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows
 
 # The notices are standard licence wording; their holders are made up for the test.
 BSD_OPENING = """/*

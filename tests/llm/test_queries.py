@@ -79,11 +79,13 @@ def test_each_stage_takes_out_what_was_planted_for_it_and_nothing_else(spark, tm
     clean = {number: prose(number, 120) for number in range(100)} | {100: f"{prose(100, 90)} {passage}"}
     # Deliberately corrupted text, made up for the test.
     junk = {number: prose(number, 60).replace(" ", "$$$ ") for number in range(200, 240)}
-    planted = {301: clean[1].replace(" ", "  "), 302: f"{passage}\n{prose(302, 90)}", 303: f"{prose(303, 90)} {question}"}
+    planted = {301: clean[1].replace(" ", "  "), 302: f"{passage}\n{prose(302, 90)}"}
+    planted[303] = f"{prose(303, 90)} {question}"
     labels = [*((number, 1) for number in clean), *((number, 0) for number in junk)]
     folder = write_tables(tmp_path, labels=labels, items=[(1, question)])
     rows = [*(clean | junk | planted).items(), (2, clean[2]), *ODD_ROWS]
-    docs = documents(spark, rows, "score", "row", "n_words", "kept_text").selectExpr("*", "bigint(len(text)) AS n_chars")
+    docs = documents(spark, rows, "score", "row", "n_words", "kept_text")
+    docs = docs.selectExpr("*", "bigint(length(text)) AS n_chars")
 
     columns, texts = docs.dtypes, clean | junk | planted
     changes = [dict.fromkeys(junk), {301: None}, {302: prose(302, 90)}, {303: None}]
