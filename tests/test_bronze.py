@@ -49,7 +49,8 @@ def test_a_byte_order_mark_is_landed_and_neither_loader_nor_audit_minds_it(spark
     drop = write_files(tmp_path / "drop", contents)
     bronze.land_chat_files(spark, drop, f"{tmp_path}/bronze")
     assert landed_content(tmp_path / "bronze") == {path: Path(drop, path).read_bytes() for path in contents}
-    assert_same_rows(bronze.landed_files(spark, f"{tmp_path}/bronze"), [("chat_a.jsonl", 2, 12), ("chat_b.jsonl", 1, 3)])
+    sizes = [("chat_a.jsonl", 2, 12), ("chat_b.jsonl", 1, 3)]
+    assert_same_rows(bronze.landed_files(spark, f"{tmp_path}/bronze"), sizes)
 
     loaded = bronze.score_chat_files(spark, drop, f"{tmp_path}/scored", scorer, "bronze_tests.marked").scored.read()
     rows = [(path, number, line) for path, lines in contents.items() for number, line in enumerate(lines, start=1)]
