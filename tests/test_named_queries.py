@@ -8,7 +8,15 @@ from unittest.mock import patch
 import pytest
 
 from chatterlake.queries import all_queries, definitions
-from tests.support import MANY_TASKS, Definitions, run_ahead, selected_names, session_with, write_data_folder
+from tests.support import (
+    MANY_TASKS,
+    Definitions,
+    physical_plan,
+    run_ahead,
+    selected_names,
+    session_with,
+    write_data_folder,
+)
 
 QUERIES = all_queries()
 DEFINED = [name for name in QUERIES if name in definitions.defined()]
@@ -71,6 +79,7 @@ def test_returns_rows_on_sample_tables(on_sample, name):
 def test_no_stage_of_any_query_has_a_cross_join_or_row_by_row_python(watched, on_sample):
     wait(on_sample.values())
     unwanted = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
+    assert len(watched[1]) >= len(on_sample)
     assert list(filter(unwanted.search, watched[1])) == []
 
 
