@@ -12,8 +12,8 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BATCH_BYTES = 1 << 21
-"""How much text is unfolded into arrays at a time."""
+BATCH_BYTES = 1 << 19
+"""How much text is unfolded into arrays at a time. The arrays take about fifty times as much memory."""
 
 WHITE_SPACE = b" \t\n\v\f\r"
 PUNCTUATION = string.punctuation.encode()
