@@ -23,8 +23,7 @@ SHINGLE_WORDS = 3
 BROADCAST_BYTES = 64 << 20
 """Windows that take no more memory than this go to every task. Beyond it, the same joins shuffle."""
 
-# ASCII control characters, spaces and punctuation, as the inside of a character class.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 
 
 def find_contamination(
@@ -47,7 +46,7 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, **options: int) ->
 
     Clean documents get empty lists. A null text has no words and is clean.
     """
-    counted = docs.withColumn("n_words", F.expr(f"bigint(regexp_count(coalesce(text, ''), r'[^{_SEPARATORS}]+'))"))
+    counted = docs.withColumn("n_words", F.size(_words("text")).cast("bigint"))
     joined, found = look_up(counted, identity(), find_contamination(docs, benchmark, **options))
     lists = {name: F.expr(f"coalesce({found}.{name}, array())") for name in ("hit_positions", "item_ids")}
     return joined.withColumns({**lists, "contaminated": F.col(found).isNotNull()}).drop(found)
@@ -97,8 +96,9 @@ def _join_sets(docs: DataFrame, windows: DataFrame, broadcast_bytes: int) -> Dat
 
 
 def _words(text: str) -> Column:
-    lowered = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(f"[^{_SEPARATORS}]+"), 0)
+    """Turning every separator into a space spares the regular expression, which would cost more than the join."""
+    written, plain = string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS)
+    return F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), written, plain), " "), "")
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
