@@ -52,15 +52,7 @@ class BytePairCodec:
 
     def decode(self, token_ids: Column | str) -> Column:
         """The bytes that ids stand for; null if the list is null or has an id that is null or not in the vocabulary."""
-        tokens, ids = self._slot_tokens, pa.array(self._slot_ids)
-
-        def decode_batch(lists: pa.Array) -> pa.Array:
-            pieces = tokens.take(pc.index_in(lists.flatten(), ids))
-            offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-            grouped = pa.LargeListArray.from_arrays(offsets, pieces, mask=lists.is_null())
-            return pc.binary_join(grouped, pa.scalar(b"", pieces.type)).cast(pa.binary())
-
-        return text_function(decode_batch, "binary")(token_ids)
+        return text_function(self.decode_batch, "binary")(token_ids)
 
     def encode_batch(self, texts: pa.Array) -> pa.Array:
         """Encode a batch inside a task, handling each of its distinct pre-tokens once."""
@@ -72,6 +64,13 @@ class BytePairCodec:
         token_ids = pa.ListArray.from_arrays(offsets, ids.values)
         return struct_array(token_ids=token_ids, n_tokens=np.diff(offsets).astype(np.int64))
 
+    def decode_batch(self, lists: pa.Array) -> pa.Array:
+        """Decode a batch of id lists inside a task."""
+        pieces = self._slot_tokens.take(pc.index_in(lists.flatten(), pa.array(self._slot_ids)))
+        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+        grouped = pa.LargeListArray.from_arrays(offsets, pieces, mask=lists.is_null())
+        return pc.binary_join(grouped, pa.scalar(b"", pieces.type)).cast(pa.binary())
+
     def _encode_distinct(self, pieces: pa.Array) -> pa.Array:
         contents = pieces.to_numpy(zero_copy_only=False)
         slots = self._hash.slots(contents)

@@ -1,7 +1,8 @@
 """Named queries over a folder of corpus tables: each applies one operator to a whole table and reports per row."""
 
 import hashlib
-from functools import cache
+from collections.abc import Buffer, Iterable
+from functools import cache, partial
 from importlib.resources import files as package_files
 from itertools import pairwise
 from pathlib import Path
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 
 from chatterlake.llm import decontamination, licenses, quality_rules, sharding, simhash, substring_dedup
 from chatterlake.llm.byte_pair import BytePairCodec
+from chatterlake.llm.documents import with_fields
 from chatterlake.llm.quality_classifier import QualityClassifier
-from chatterlake.llm.texts import offsets_of, text_function
+from chatterlake.llm.texts import offsets_of, struct_array, text_function
 from chatterlake.llm.token_counts import PieceCounter
 from chatterlake.llm.vocabularies import read_ranks, tokenizer_file
 from chatterlake.session import configure
@@ -49,11 +51,13 @@ def fit_classifier(docs: DataFrame, data_dir: str) -> QualityClassifier:
 
 
 def encode_with_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode documents, and add the SHA-256 of the ids as little-endian 32-bit integers and of what they decode to."""
-    codec = _codec(tokenizer_file(VOCABULARY, tokenizer_dir))
-    ids_digest = text_function(_digest_ids, "string")("token_ids")
-    decoded_digest = F.sha2(codec.decode("token_ids"), 256)
-    return codec.encode(docs).withColumns({"ids_sha256": ids_digest, "decoded_sha256": decoded_digest})
+    """Encode documents, and add the SHA-256 of the ids as little-endian 32-bit integers and of what they decode to.
+
+    Both directions run in one function, because a second one would cost every task another Python worker.
+    """
+    round_trip = partial(_round_trip, _codec(tokenizer_file(VOCABULARY, tokenizer_dir)))
+    fields = "token_ids array<int>, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+    return with_fields(docs, text_function(round_trip, fields)("text"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,6 +143,16 @@ def _codec(path: Path) -> BytePairCodec:
     return BytePairCodec(read_ranks(path))
 
 
-def _digest_ids(lists: pa.Array) -> pa.Array:
-    ids, offsets = lists.flatten().to_numpy().astype("<u4"), offsets_of(lists.value_lengths().to_numpy())
-    return pa.array([hashlib.sha256(ids[start:end]).hexdigest() for start, end in pairwise(offsets)], pa.string())
+def _round_trip(codec: BytePairCodec, texts: pa.Array) -> pa.Array:
+    token_ids, n_tokens = codec.encode_batch(texts).flatten()
+    ids, offsets = token_ids.flatten().to_numpy().astype("<u4"), offsets_of(n_tokens.to_numpy())
+    return struct_array(
+        token_ids=token_ids,
+        n_tokens=n_tokens,
+        ids_sha256=_digests(ids[start:end] for start, end in pairwise(offsets)),
+        decoded_sha256=_digests(codec.decode_batch(token_ids).to_pylist()),
+    )
+
+
+def _digests(contents: Iterable[Buffer]) -> pa.Array:
+    return pa.array([hashlib.sha256(content).hexdigest() for content in contents], pa.string())
