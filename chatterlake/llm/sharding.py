@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatterlake.operators.ranking import number_rows
+from chatterlake.sources import files
 from chatterlake.sources.scratch import materialize, scratch_scope
 
 RECORD_OVERHEAD = 16
@@ -35,6 +36,18 @@ def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
     return assign_shards(docs, shards, stored_size(), F.coalesce("text", F.lit("")), F.col("doc_id"))
 
 
+def write_shards(docs: DataFrame, folder: str, shards: int) -> DataFrame:
+    """Write documents as Parquet below ``shard=N`` in a new folder; return each shard's ``documents`` and ``size``.
+
+    A file holds a run of consecutive slots, so a large shard has many writers. Empty shards have no folder and no row.
+    """
+    with scratch_scope():
+        placed = shard_documents(docs, shards)
+        placed.orderBy("shard", "slot").write.partitionBy("shard").parquet(folder)
+    written = docs.sparkSession.read.schema(placed.schema).parquet(files.literal(folder))
+    return written.groupBy("shard").agg(F.expr("count(*) AS documents"), F.sum(stored_size()).alias("size"))
+
+
 def assign_shards(rows: DataFrame, shards: int, size: Column, group: Column, order: Column) -> DataFrame:
     """Add each row's ``shard`` from 0, and its gapless ``slot`` from 0 within that shard.
 

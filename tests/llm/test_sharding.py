@@ -2,10 +2,12 @@ import random
 from itertools import accumulate, groupby
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from chatterlake.llm.sharding import assign_shards, shard_documents
+from chatterlake.llm.sharding import assign_shards, shard_documents, write_shards
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows, frame, tuples
 
@@ -49,5 +51,20 @@ def test_a_huge_group_takes_one_shard_and_the_rest_is_shared_evenly(spark, many_
     assert max(loads[2:]) < 1.03 * min(loads[2:])
 
 
-def test_an_empty_table_has_no_shards(spark):
+def test_written_shards_hold_every_row_in_slot_order_and_replace_nothing(spark, tmp_path):
+    rows, folder = [*ODD_ROWS, *((key, prose(key, 30)) for key in range(60))], tmp_path / "shards"
+    stored = []
+    for shard, count, size in write_shards(documents(spark, rows, "shard", "size"), str(folder), 3).collect():
+        paths = sorted(folder.glob(f"shard={shard}/*.parquet"))
+        members = [row for path in paths for row in pq.read_table(path).to_pylist()]
+        assert [row["slot"] for row in members] == list(range(count))
+        assert sum(len((row["text"] or "").encode()) + 16 for row in members) == size
+        stored += [(row["doc_id"], row["text"]) for row in members]
+    assert_same_rows(stored, rows)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        write_shards(documents(spark, []), str(folder), 3)
+
+
+def test_an_empty_table_has_no_shards(spark, tmp_path):
     assert tuples(shard_documents(documents(spark, []), 4)) == []
+    assert tuples(write_shards(documents(spark, []), f"{tmp_path}/shards", 4)) == []
