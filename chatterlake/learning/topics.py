@@ -52,17 +52,24 @@ def _fit(counts: DataFrame, names: list[str], steps: int, seed: int) -> DataFram
     passes = Passes()
     drawn = [f"pow(1 + pmod(xxhash64(word, '{name}', {seed}), 1000), 4) AS {name}" for name in names]
     weights = passes.materialize(_share_out(counts.selectExpr("*", *drawn), names))
+    affinities = [f"({name} + {SMOOTHING}D) * chance_in_{name} AS {name}" for name in names]
     for _ in range(steps):
-        of_words = weights.where("word IS NOT NULL").selectExpr("word", *(f"{name} AS word_{name}" for name in names))
-        both = counts.join(of_words, "word").join(weights.where("word IS NULL").drop("word"), _DOCUMENT)
-        affinities = (
-            f"({name} + {SMOOTHING}D) * (word_{name} + {SMOOTHING}D) / {size!r}D AS {name}"
-            for name, size in zip(names, _topic_sizes(weights, names))
-        )
+        of_documents = weights.where("word IS NULL").drop("word")
+        both = counts.join(_word_chances(weights, names), "word").join(of_documents, _DOCUMENT)
         weights = passes.materialize(_share_out(both.selectExpr(*counts.columns, *affinities), names))
     return weights
 
 
+def _word_chances(weights: DataFrame, names: list[str]) -> DataFrame:
+    """Each word's probability in each topic.
+
+    Dividing per word, not per use, keeps the changing totals out of the large join, whose compiled code is then reused.
+    """
+    sizes = _topic_sizes(weights, names)
+    chances = (f"({name} + {SMOOTHING}D) / {size!r}D AS chance_in_{name}" for name, size in zip(names, sizes))
+    return weights.where("word IS NOT NULL").selectExpr("word", *chances)
+
+
 def _share_out(affinities: DataFrame, names: list[str]) -> DataFrame:
     """Split each count among the topics by its affinities, and add the parts up per word and per document."""
     scaled = affinities.withColumn("unit", F.expr(f"count / ({' + '.join(names)})"))
