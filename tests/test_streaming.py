@@ -132,6 +132,27 @@ def test_a_record_half_an_hour_behind_is_counted_even_with_a_joined_emote_list(s
     assert_same_rows(chatters.result(), expected)
 
 
+def test_every_scoring_job_lifts_a_message_by_an_emote_of_a_joined_list(spark, tmp_path):
+    scorer = ChatScorer.create(emotes=spark.range(MAX_EMOTES + 1).selectExpr("'E' || id AS emote", "0.6D AS weight"))
+    message = chat(text="E7", emotes="1:0-1")
+    frame(spark, STREAM_RECORD, [record(1, message)]).write.parquet(f"{tmp_path}/feed")
+    drop, records = write_files(tmp_path / "drop", {"chat_a.jsonl": [message]}), f"{tmp_path}/feed"
+    jobs = {
+        live.LiveBoard(spark, f"{tmp_path}/board", scorer, ["tiles"]): "avg_sentiment",
+        event_time.EventTimeMetrics(spark, f"{tmp_path}/seconds", scorer): "avg_sentiment",
+        ingest.SilverFeed(spark, f"{tmp_path}/silver", scorer, SALT): "sentiment_score",
+        ingest.ScoreFiles(spark, f"{tmp_path}/files", scorer, drop): "sentiment_score",
+    }
+
+    def scores(job):
+        streams = [] if isinstance(job, ingest.ScoreFiles) else [feed.read_records(spark, records)]
+        job.start(*streams).awaitTermination()
+        return tuples((job.items() if isinstance(job, live.LiveBoard) else job.result()).select(jobs[job]))
+
+    with ThreadPoolExecutor() as pool:
+        assert list(pool.map(scores, jobs)) == [[(0.3,)]] * len(jobs)
+
+
 def stored_rows(folder):
     return {path: pq.read_metadata(path).num_rows for path in Path(folder).rglob("micro_batch=*/*.parquet")}
 
