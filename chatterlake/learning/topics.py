@@ -61,10 +61,7 @@ def _fit(counts: DataFrame, names: list[str], steps: int, seed: int) -> DataFram
 
 
 def _word_chances(weights: DataFrame, names: list[str]) -> DataFrame:
-    """Each word's probability in each topic.
-
-    Dividing per word, not per use, keeps the changing totals out of the large join, whose compiled code is then reused.
-    """
+    """Each word's probability in each topic."""
     sizes = _topic_sizes(weights, names)
     chances = (f"({name} + {SMOOTHING}D) / {size!r}D AS chance_in_{name}" for name, size in zip(names, sizes))
     return weights.where("word IS NOT NULL").selectExpr("word", *chances)
