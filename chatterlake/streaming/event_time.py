@@ -88,10 +88,12 @@ class ChatPerHeartbeat(StreamJob):
 
     def _stored_near(self, fresh: DataFrame, number: int) -> DataFrame:
         around = fresh.selectExpr("channel", f"explode(array(ts - {MINUTE}, ts, ts + {MINUTE})) AS ts")
-        slots = partitions_of(around.withColumn("slot", time_bucket("ts", SLOT_SECONDS)), "slot")
-        minutes = around.select("channel", sessions.cell_of(MINUTE)).distinct()
-        stored = self._records.read(slots, before=number).select("*", sessions.cell_of(MINUTE))
-        return stored.join(materialize(minutes), ["channel", "cell"], "left_semi").drop("cell")
+        slot, cell = time_bucket("ts", SLOT_SECONDS).alias("slot"), sessions.cell_of(MINUTE)
+        wanted = materialize(around.select("channel", slot, cell).distinct())
+        stored = self._records.read(partitions_of(wanted, "slot"), before=number).select("*", cell)
+        # A slot has a fixed number of minutes. Naming them keeps the rest of it out of the join.
+        minutes = [minute for (minute,) in wanted.select("cell").distinct().collect()]
+        return stored.where(F.col("cell").isin(minutes)).join(wanted, ["channel", "cell"], "left_semi").drop("cell")
 
     @staticmethod
     def _new_matches(fresh: DataFrame, stored: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,20 +22,29 @@ from chatterlake.streaming.job import DeltaLog, Editions, StreamJob, cached
 
 @dataclass(frozen=True)
 class _Extent:
-    """Per slot, the least and greatest delivery id of some tallies; and the newest second that they write to."""
+    """Where some tallies lie: the range of delivery ``ids`` per slot, and that of all their ``seconds``.
+
+    ``now`` is the newest second that they write an item to.
+    """
 
     ids: dict[str, list[int]] = field(default_factory=dict)
+    seconds: list[int] = field(default_factory=list)
     now: int | None = None
 
     @classmethod
     def of(cls, tallies: DataFrame) -> "_Extent":
-        written = F.expr("max(window_s) FILTER (WHERE kind <> 'rejected') AS now")
-        slots = tallies.groupBy("slot").agg(F.expr("array(min(batch_id), max(batch_id)) AS ids"), written).collect()
-        return cls({str(row.slot): row.ids for row in slots}, _newest(*(row.now for row in slots)))
+        per_slot = tallies.groupBy("slot").agg(
+            F.expr("array(min(batch_id), max(batch_id)) AS ids"),
+            F.expr("array(min(window_s), max(window_s)) AS seconds"),
+            F.expr("max(window_s) FILTER (WHERE kind <> 'rejected') AS now"),
+        )
+        slots = per_slot.collect()
+        seconds, now = _spanning(*(row.seconds for row in slots)), _newest(*(row.now for row in slots))
+        return cls({str(row.slot): row.ids for row in slots}, seconds, now)
 
     def joined(self, other: "_Extent") -> "_Extent":
-        both = {slot: self.ids.get(slot, []) + other.ids.get(slot, []) for slot in self.ids | other.ids}
-        return _Extent({slot: [min(ids), max(ids)] for slot, ids in both.items()}, _newest(self.now, other.now))
+        ids = {slot: _spanning(self.ids.get(slot, []), other.ids.get(slot, [])) for slot in self.ids | other.ids}
+        return _Extent(ids, _spanning(self.seconds, other.seconds), _newest(self.now, other.now))
 
     def slots_meeting(self, other: "_Extent") -> set[str]:
         """The slots that may hold one of the other's deliveries."""
@@ -42,6 +52,11 @@ class _Extent:
         return {slot for slot, (low, high) in self.ids.items() if any(low <= b and a <= high for a, b in theirs)}
 
 
+def _spanning(*ranges: list[int]) -> list[int]:
+    ends = list(chain(*ranges))
+    return [min(ends), max(ends)] if ends else []
+
+
 def _newest(*seconds: int | None) -> int | None:
     return max((second for second in seconds if second is not None), default=None)
 
@@ -77,13 +92,14 @@ class LiveMetrics(StreamJob):
         with cached(with_slot(deliveries.stamped_tallies(batch, self._scorer))) as changes:
             logged, changed = self._logged(), _Extent.of(changes)
             if continued := logged.slots_meeting(changed):
-                earlier = self._tallies.read(continued, before=number)
+                in_range = F.col("batch_id").between(*_spanning(*changed.ids.values()))
+                earlier = self._tallies.read(continued, before=number).where(in_range)
                 changes = materialize(with_slot(deliveries.continue_deliveries(earlier, changes)))
                 changed = _Extent.of(changes)
             if slots := set(changed.ids):
                 self._tallies.change(changes, slots, number)
                 files.write_text(self.spark, f"{self.folder}/extent.json", json.dumps(asdict(logged.joined(changed))))
-                self._items.change(self._upserts(changes, slots).selectExpr("*", f"{number}L version"), slots, number)
+                self._items.change(self._upserts(changes, changed).selectExpr("*", f"{number}L version"), slots, number)
 
     def result(self) -> DataFrame:
         return self.items()
@@ -96,16 +112,17 @@ class LiveMetrics(StreamJob):
     def _logged(self) -> _Extent:
         return _Extent(**json.loads(files.read_text(self.spark, f"{self.folder}/extent.json") or "{}"))
 
-    def _upserts(self, changes: DataFrame, slots: set[str]) -> DataFrame:
+    def _upserts(self, changes: DataFrame, changed: _Extent) -> DataFrame:
         """The items of the changed seconds, and a deletion of each item that a delivery has left."""
-        # The range lets Parquet skip the initial items altogether once the stream has moved past them.
-        in_range = f"window_s >= {min(map(int, slots))} AND window_s < {max(map(int, slots)) + SLOT_SECONDS}"
-        seconds = changes.select("window_s")
+
+        def in_changed_seconds(rows: DataFrame) -> DataFrame:
+            # The range lets Parquet skip the initial items and the earlier micro-batches of a slot.
+            in_range = rows.where(F.col("window_s").between(*changed.seconds))
+            return in_range.join(changes.select("window_s").distinct(), "window_s", "left_semi")
+
         initial = no_rows(self.spark, schemas.METRICS_ITEM) if self._initial is None else self._initial
-        items = deliveries.apply_deliveries(
-            initial.where(in_range).join(seconds, "window_s", "left_semi"),
-            deliveries.add_tallies(self._tallies.read(slots).join(seconds, "window_s", "left_semi")),
-        )
+        tallies = deliveries.add_tallies(in_changed_seconds(self._tallies.read(changed.ids)))
+        items = deliveries.apply_deliveries(in_changed_seconds(initial), tallies)
         left = changes.where("uses < 0 AND kind <> 'rejected'").selectExpr(deliveries.ITEM_NAME, "window_s")
         return with_slot(union_all([items.selectExpr("*", "true AS present"), left.selectExpr("*", "false present")]))
 
@@ -145,8 +162,8 @@ class LiveBoard(LiveMetrics):
     def items(self, since: int | None = None) -> DataFrame:
         return self._unexpired(super().items(since))
 
-    def _upserts(self, changes: DataFrame, slots: set[str]) -> DataFrame:
-        return self._unexpired(super()._upserts(changes, slots))
+    def _upserts(self, changes: DataFrame, changed: _Extent) -> DataFrame:
+        return self._unexpired(super()._upserts(changes, changed))
 
     def _unexpired(self, items: DataFrame) -> DataFrame:
         return items.where(f"window_s > {(self._logged().now or 0) - deliveries.RETENTION_SECONDS}")

@@ -3,6 +3,7 @@
 import base64
 import json
 import math
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -62,6 +63,30 @@ class Finished:
         return pd.DataFrame(tuples(self.rows), columns=list(dict(self.dtypes)))
 
 
+@contextmanager
+def shuffled_rows(spark, folder):
+    """Yields a counter that holds, after the block, the rows shuffled under each job description."""
+    context, jvm, totals = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
+    plain = jvm.SparkConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    location = jvm.java.net.URI(folder.as_uri())
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", jvm.scala.Option.empty(), location, plain)
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield totals
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+
+    descriptions = {}
+    for event in map(json.loads, (folder / "events").read_bytes().splitlines()):
+        if event["Event"] == "SparkListenerStageSubmitted":
+            descriptions[event["Stage Info"]["Stage ID"]] = event["Properties"].get("spark.job.description")
+        elif metrics := event.get("Task Metrics"):
+            totals[descriptions.get(event["Stage ID"])] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+
+
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 

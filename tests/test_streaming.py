@@ -30,6 +30,8 @@ from tests.support import (
     frame,
     record,
     selected_names,
+    session_with,
+    shuffled_rows,
     tuples,
     write_files,
 )
@@ -182,6 +184,33 @@ def test_a_trigger_writes_no_more_as_its_slot_fills_and_replaces_no_file(spark,
         assert list(pool.map(rows_per_trigger, names)) == [[4] * 3, [1] * 3, [3] * 3, [1] * 3]
 
 
+def test_a_trigger_shuffles_no_more_as_its_slot_fills(spark, awkward_data, tmp_path):
+    without_broadcasts = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sessions = {
+        "stream_live_metrics": without_broadcasts,
+        "stream_event_time_metrics": without_broadcasts,
+        "stream_chat_viewer_join": without_broadcasts,
+        # Any open session may go on, so only a broadcast of the chatters spares the others the shuffle.
+        "stream_chat_sessions": spark,
+    }
+
+    def run(name):
+        job = JOBS[name](Inputs(sessions[name], awkward_data), f"{tmp_path}/{name}")
+        for number in range(4):
+            spark.sparkContext.setJobDescription(f"{name} {number}")
+            second = 6300 + 60 * number
+            heartbeat = {"ts": second, "channel": "alpha", "viewer_count": 1}
+            # Each micro-batch finishes the delivery that the one before began.
+            rest = record(2 * number, chat(ts=second, user_id=str(number)), number, second)
+            trigger(job, number, rest, record(2 * number + 1, heartbeat, number + 1, second))
+
+    with shuffled_rows(spark, tmp_path) as shuffled, ThreadPoolExecutor() as pool:
+        list(pool.map(run, sessions))
+    # From the third micro-batch on, each finds the same rows in the minute before its own.
+    third, fourth = ({name: shuffled[f"{name} {number}"] for name in sessions} for number in (2, 3))
+    assert all(third.values()) and fourth == third
+
+
 def test_a_slot_is_compacted_once_the_stream_has_left_it_even_after_a_stop(spark, tmp_path):
     total = F.expr("sum(n) AS n")
     log = DeltaLog(spark, f"{tmp_path}/log", {"n": "bigint"}, lambda rows: rows.groupBy("slot").agg(total))
