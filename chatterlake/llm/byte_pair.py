@@ -1,13 +1,11 @@
 """Byte-level byte-pair encoding (Radford et al., 2019) and decoding, with a given vocabulary.
 
 A pattern splits a text into pre-tokens, which are looked up in two tiers. A minimal perfect hash resolves those that
-are tokens as a whole. The others start as a linked list of bytes, whose neighbours a heap merges in rank order, so
-even a huge pre-token takes only ``n log n`` steps. Neither direction shuffles.
+are tokens as a whole. The others start as a linked list of bytes, whose neighbours a heap merges in rank order.
+Neither direction shuffles, and a task keeps nothing from one batch of texts to the next.
 """
 
-from array import array
 from collections.abc import Mapping
-from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -16,6 +14,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 
+from chatterlake.llm.byte_merging import ByteMerger
 from chatterlake.llm.documents import with_fields
 from chatterlake.llm.perfect_hash import PerfectHash
 from chatterlake.llm.texts import offsets_of, struct_array, text_function
@@ -23,9 +22,6 @@ from chatterlake.llm.texts import offsets_of, struct_array, text_function
 # How the GPT-2 family of vocabularies splits a text into pre-tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_PIECES = 1 << 19
-_REMEMBERED_LENGTH = 32
-
 
 class BytePairCodec:
     """Turns texts into token ids and back. ``ranks`` maps each token to its id; a lower id merges first.
@@ -36,9 +32,8 @@ class BytePairCodec:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([value]) not in ranks for value in range(256)) or len(set(ranks.values())) < len(ranks):
             raise ValueError("a byte-level vocabulary needs a token for every byte, and distinct ranks")
-        self._ranks = dict(ranks)
         self._pattern = regex.compile(pattern)
-        self._merged: dict[bytes, bytes] = {}
+        self._merger = ByteMerger(ranks)
 
         tokens = list(ranks)
         self._hash = PerfectHash(tokens)
@@ -72,47 +67,8 @@ class BytePairCodec:
         return pc.binary_join(grouped, pa.scalar(b"", pieces.type)).cast(pa.binary())
 
     def _encode_distinct(self, pieces: pa.Array) -> pa.Array:
-        contents = pieces.to_numpy(zero_copy_only=False)
-        slots = self._hash.slots(contents)
-        is_token = pc.equal(self._slot_tokens.take(slots), pieces).to_numpy(zero_copy_only=False)
-        remembered = self._merged.get
-        merged = [remembered(piece) or self._merge_and_remember(piece) for piece in contents[~is_token]]
-
-        sizes = np.ones(len(pieces), np.int64)
-        sizes[~is_token] = np.fromiter(map(len, merged), np.int64) // 4
-        ids = np.repeat(self._slot_ids[slots], sizes)
-        ids[np.repeat(~is_token, sizes)] = np.frombuffer(b"".join(merged), np.int32)
-        return pa.ListArray.from_arrays(offsets_of(sizes), ids)
-
-    def _merge_and_remember(self, piece: bytes) -> bytes:
-        ids = self._merge(piece).tobytes()
-        if len(piece) <= _REMEMBERED_LENGTH:
-            if len(self._merged) == _REMEMBERED_PIECES:
-                self._merged.clear()
-            self._merged[piece] = ids
-        return ids
-
-    def _merge(self, piece: bytes) -> array:
-        """Merge the neighbours that make the lowest rank, leftmost first, until no two make a token.
-
-        A part is named by its first byte, and links to the start of the next and of the previous one. A heap entry
-        is stale once its two parts no longer span the bytes that they did.
-        """
-        rank_of, size = self._ranks.get, len(piece)
-        following, previous = [*range(1, size + 1), 0], list(range(-1, size))
-        heap = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None]
-        heapify(heap)
-        while heap:
-            _, start, end = heappop(heap)
-            if following[middle := following[start]] == end:
-                following[start], following[middle], previous[end] = end, size, start
-                if start and (rank := rank_of(piece[(before := previous[start]) : end])) is not None:
-                    heappush(heap, (rank, before, end))
-                if end < size and (rank := rank_of(piece[start : (beyond := following[end])])) is not None:
-                    heappush(heap, (rank, start, beyond))
-
-        ids, start = array("i"), 0
-        while start < size:
-            ids.append(rank_of(piece[start : following[start]]))
-            start = following[start]
-        return ids
+        slots = self._hash.slots(pieces.to_numpy(zero_copy_only=False))
+        missed = pc.not_equal(self._slot_tokens.take(slots), pieces).to_numpy(zero_copy_only=False)
+        whole = pa.ListArray.from_arrays(np.arange(len(pieces) + 1), self._slot_ids[slots])
+        chosen = np.where(missed, len(pieces) + np.cumsum(missed) - 1, np.arange(len(pieces)))
+        return pa.concat_arrays([whole, self._merger.merge(pieces.filter(missed))]).take(chosen)

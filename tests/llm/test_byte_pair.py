@@ -1,3 +1,4 @@
+import random
 import sys
 import unicodedata
 
@@ -7,6 +8,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from chatterlake.llm.byte_merging import LONG_BYTES
 from chatterlake.llm.byte_pair import SPLIT_PATTERN, BytePairCodec
 from chatterlake.llm.perfect_hash import PerfectHash
 from chatterlake.llm.queries import VOCABULARY
@@ -57,6 +59,18 @@ def test_every_assigned_character_is_split_as_published(codec, published):
     assert [text for text, ids in zip(texts, encoded(codec, texts)) if ids != published(text)] == []
 
 
+@pytest.mark.parametrize("alphabet", ["a", "\n", "=-", "etaoin", "日本語のé"])
+def test_pre_tokens_of_every_length_merge_as_published(codec, published, alphabet):
+    draw = random.Random(alphabet)
+    lengths = draw.sample(range(2 * LONG_BYTES + 2), 2 * LONG_BYTES + 2)
+    texts = ["".join(draw.choices(alphabet, k=length)) for length in lengths]
+    assert encoded(codec, texts) == list(map(published, texts))
+
+
+def test_a_vocabulary_of_single_bytes_merges_nothing():
+    assert encoded(BytePairCodec({bytes([value]): value for value in range(256)}), ["ab c", ""]) == [[*b"ab c"], []]
+
+
 def test_a_whole_pre_token_wins_even_if_merges_cannot_reach_it():
     small = BytePairCodec({bytes([value]): value for value in range(256)} | {b"abc": 300, b"aa": 256})
     assert encoded(small, ["abc", "abcd", "aaa"]) == [[300], [97, 98, 99, 100], [256, 97]]
