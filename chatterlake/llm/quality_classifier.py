@@ -1,16 +1,18 @@
 """A learned quality score: random-indexing word vectors, pooled per document and fed to a small network."""
 
 from dataclasses import dataclass
+from io import BytesIO
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlake.llm.documents import with_fields
 from chatterlake.llm.network import Network
 from chatterlake.llm.texts import struct_array, text_function
 from chatterlake.llm.word_vectors import POOLED_WIDTH, WordVectors
+from chatterlake.sources import files
 
 MAX_EXAMPLES = 20_000
 
@@ -33,6 +35,20 @@ class QualityClassifier:
         vectors = WordVectors.learn(docs)
         return cls(vectors, Network.fit(*_examples(docs, labels, vectors, max_examples)))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "QualityClassifier":
+        """The classifier that :meth:`save` wrote. It gives the very same scores."""
+        stored = spark.read.parquet(files.literal(folder)).first()
+        table, centre, scale, *weights = np.load(BytesIO(stored.arrays)).values()
+        return cls(WordVectors(table), Network(centre, scale, tuple(weights), stored.temperature))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the classifier, 8 MB for any corpus, into a new folder, so that later crawls are judged alike."""
+        arrays, network = BytesIO(), self.network
+        np.savez(arrays, self.vectors.table, network.centre, network.scale, *network.weights)
+        stored = pa.table({"arrays": [arrays.getvalue()], "temperature": [network.temperature]})
+        spark.createDataFrame(stored).write.parquet(folder)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the probability of quality 1, and ``predicted``, which is 1 from a score of 0.5 up.
 
@@ -51,15 +67,34 @@ class QualityClassifier:
         return docs.where(score("text") >= threshold)
 
 
+def reliability(scored: DataFrame, labels: DataFrame, bands: int = 10) -> DataFrame:
+    """Compare scores with ``labels`` that were not learned from, in equal bands of score that start at ``score_from``.
+
+    A band has its labelled ``documents``, how many of them were predicted ``right``, their ``mean_score`` and their
+    ``good_share``. The last two agree if scores are calibrated. Labels that fitting would ignore are ignored here,
+    and a band without labelled documents has no row.
+    """
+    return (
+        scored.select("doc_id", "score", "predicted")
+        .join(_agreed(labels), "doc_id")
+        .groupBy(F.expr(f"least(floor(score * {bands}), {bands - 1}) / {bands} AS score_from"))
+        .agg(
+            F.expr("count(*) AS documents"),
+            F.expr("count_if(predicted = label) AS right"),
+            F.expr("avg(score) AS mean_score"),
+            F.expr("avg(label) AS good_share"),
+        )
+    )
+
+
+def _agreed(labels: DataFrame) -> DataFrame:
+    per_id = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.expr("avg(quality) AS label"))
+    return per_id.where("label IN (0, 1)")
+
+
 def _examples(docs: DataFrame, labels: DataFrame, vectors: WordVectors, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """The pooled vectors and labels of at most ``limit`` ids, in an order that does not depend on partitioning."""
-    agreed = (
-        labels.where("quality IN (0, 1)")
-        .groupBy("doc_id")
-        .agg(F.expr("avg(quality) AS label"))
-        .where("label IN (0, 1)")
-        .join(docs.select("doc_id").distinct(), "doc_id")
-    )
+    agreed = _agreed(labels).join(docs.select("doc_id").distinct(), "doc_id")
     chosen = F.broadcast(agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
 
     def pool(texts: pa.Array) -> pa.Array:

@@ -3,10 +3,10 @@ import pyarrow as pa
 import pytest
 
 from chatterlake.llm.network import Network, best_temperature
-from chatterlake.llm.quality_classifier import QualityClassifier
+from chatterlake.llm.quality_classifier import QualityClassifier, reliability
 from chatterlake.llm.word_vectors import DIMENSIONS, WordVectors
 from tests.llm.corpus import ODD_ROWS, documents, prose
-from tests.support import frame, tuples
+from tests.support import assert_same_rows, frame, tuples
 
 LABEL = "doc_id bigint, quality int"
 
@@ -44,6 +44,20 @@ def test_odd_rows_get_a_score_and_keep_their_columns(spark, classifier):
     assert len({row.score for row in found if not (row.text or "").strip()}) == 1
 
 
+def test_a_saved_classifier_gives_the_same_scores(spark, classifier, tmp_path):
+    classifier.save(spark, f"{tmp_path}/model[1]")
+    loaded, docs = QualityClassifier.load(spark, f"{tmp_path}/model[1]"), documents(spark, ROWS[:20] + ODD_ROWS)
+    assert set(tuples(loaded.score(docs))) == set(tuples(classifier.score(docs)))
+
+
+def test_scores_are_compared_with_labels_band_by_band(spark):
+    rows = [(1, 0.0, 0), (2, 0.5, 1), (3, 1.0, 1), (4, 0.9, 1), (5, 0.9, 1), (None, 0.1, 0)]
+    scored = frame(spark, "doc_id bigint, score double, predicted int", rows).selectExpr("*", "'mine' AS label")
+    labels = frame(spark, LABEL, [(1, 0), (2, 0), (3, 1), (3, 1), (4, 0), (4, 1), (None, 1)])
+    assert_same_rows(reliability(scored, labels, bands=2), [(0.0, 1, 1, 0.0, 0.0), (0.5, 2, 1, 0.75, 0.5)])
+    assert tuples(reliability(scored, frame(spark, LABEL, []))) == []
+
+
 def test_the_end_of_a_long_text_counts(classifier):
     start = prose(1, 40_000)
     pooled = classifier.vectors.pool(pa.array([start, f"{start} {spoiled(0) * 3000}"]))
