@@ -3,6 +3,7 @@
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chatterlake import schemas
 from chatterlake.functions.clock import HOUR, time_bucket
@@ -63,7 +64,7 @@ class SilverFeed(StreamJob):
     """Append each message to Silver the first time that it is delivered.
 
     Copies share their time, so the table itself remembers them for good: a micro-batch is compared only with
-    the stored hours in which its messages were written. Records must come in ``seq`` order.
+    what is stored for its own hours, from its oldest message to its newest. Records must come in ``seq`` order.
     """
 
     def __init__(self, spark: SparkSession, folder: str, scorer: ChatScorer, salt: str):
@@ -79,9 +80,16 @@ class SilverFeed(StreamJob):
 
     def process(self, batch: DataFrame, number: int) -> None:
         with cached(batch):
-            known = self._silver.read(partitions_of(batch, "hour_s"), before=number).select(*SILVER_KEY)
+            known = self._stored_copies(batch, number)
             firsts = anonymize(dedup_messages(batch, preference=["seq"]), self._salt)
             self._silver.append(self._scorer.score(join_matching_nulls(firsts, known, SILVER_KEY, "left_anti")), number)
 
     def result(self) -> DataFrame:
         return self._silver.read().drop("hour_s")
+
+    def _stored_copies(self, batch: DataFrame, number: int) -> DataFrame:
+        stored = self._silver.read(partitions_of(batch, "hour_s"), before=number).select(*SILVER_KEY)
+        in_range = F.col("ts").isNull() | F.col("ts").between(*batch.selectExpr("min(ts)", "max(ts)").first())
+        # An anti join could only broadcast the stored side. This join lets Spark broadcast a small micro-batch.
+        keys = anonymize(batch, self._salt).select(*SILVER_KEY).distinct()
+        return join_matching_nulls(stored.where(in_range), keys, SILVER_KEY, "left_semi")

@@ -186,13 +186,8 @@ def test_a_trigger_writes_no_more_as_its_slot_fills_and_replaces_no_file(spark,
 
 def test_a_trigger_shuffles_no_more_as_its_slot_fills(spark, awkward_data, tmp_path):
     without_broadcasts = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    sessions = {
-        "stream_live_metrics": without_broadcasts,
-        "stream_event_time_metrics": without_broadcasts,
-        "stream_chat_viewer_join": without_broadcasts,
-        # Any open session may go on, so only a broadcast of the chatters spares the others the shuffle.
-        "stream_chat_sessions": spark,
-    }
+    # Any open chat session may go on, so only a broadcast of the batch's chatters spares the others the shuffle.
+    sessions = dict.fromkeys(JOBS, without_broadcasts) | {"stream_chat_sessions": spark}
 
     def run(name):
         job = JOBS[name](Inputs(sessions[name], awkward_data), f"{tmp_path}/{name}")
