@@ -10,10 +10,13 @@ from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from chatterlake.llm import warc
 from chatterlake.llm.archive_files import digest, parse_archives, read_up_to, split_http
 from chatterlake.llm.texts import BATCH_BYTES
+from chatterlake.operators.joins import union_all
+from chatterlake.sources.scratch import materialize, scratch_scope
 
 FILE_NAMES = "*.{arc,arc.gz}"
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
@@ -21,6 +24,7 @@ UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 RECORD = pa.schema(
     {
         "archive": pa.string(),
+        "record_no": pa.int64(),
         "offset": pa.int64(),
         "described_at": pa.int64(),
         "kind": pa.string(),
@@ -39,16 +43,19 @@ _VERSION_2_FIELDS = r" (?P<status>[0-9]+|-) (?P<checksum>\S+) (?P<location>\S+)
 _LENGTH = r" (?P<length>[0-9]{1,18})\r?\n"
 _HEADER_LINES = {1: re.compile(_COMMON_FIELDS + _LENGTH), 2: re.compile(_COMMON_FIELDS + _VERSION_2_FIELDS + _LENGTH)}
 _LONGEST_LINE = 1 << 22
+_CARRIED_OVER = ("archive", "record_no", "http_headers", "payload_bytes", "payload_digest", "payload")
 
 
-def read_arc(archives: DataFrame, payloads: bool = True) -> DataFrame:
+def read_arc(archives: DataFrame, payloads: bool = True, without: DataFrame | None = None) -> DataFrame:
     """One :data:`RECORD` for everything in files of ``(path, content)``, which may be gzipped.
 
     ``kind`` is 'description', 'capture' or 'damaged': bytes that are no record, up to the next valid header line. A
     record that ends before its declared length is ``truncated``. ``offset`` counts unpacked bytes, and
-    ``described_at`` is the offset of the description in force. A field of '-' is null.
+    ``described_at`` is the offset of the description in force. A field of '-' is null. Records that ``without``
+    lists by ``archive`` and ``record_no`` are left out.
     """
-    return parse_archives(archives, _parse, RECORD if payloads else RECORD.remove(RECORD.get_field_index("payload")))
+    schema = RECORD if payloads else RECORD.remove(RECORD.get_field_index("payload"))
+    return parse_archives(archives, _parse, schema, without)
 
 
 def as_warc(records: DataFrame) -> DataFrame:
@@ -71,18 +78,23 @@ def as_warc(records: DataFrame) -> DataFrame:
         "IF(truncated, 'unspecified', NULL) AS truncated",
         f"IF({is_http}, '{warc.HTTP_RESPONSE}', coalesce(nullif(media_type, 'no-type'), 'application/octet-stream'))"
         " AS content_type",
-        *(name for name in ("http_headers", "payload_bytes", "payload_digest", "payload") if name in records.columns),
+        *(name for name in _CARRIED_OVER if name in records.columns),
     )
 
 
 def convert_to_warc(archives: DataFrame, folder: str, precedence: Column | None = None, min_bytes: int = 0) -> None:
     """Convert ARC files to gzipped WARC files in a new ``folder``, storing equal payloads once.
 
-    Paths must be distinct. Files are parsed twice: first only digests are shuffled, to find the revisits, and then
-    the records are written. See :func:`warc.find_revisits` for ``precedence`` and ``min_bytes``.
+    Paths must be distinct. Files are parsed twice. The first pass lists the records without their payloads, which is
+    enough to find the revisits and to write them, in files of their own. The second pass writes all other records as
+    it reads them, so no record is shuffled with its payload. See :func:`warc.find_revisits` for ``precedence`` and
+    ``min_bytes``.
     """
-    revisits = warc.find_revisits(as_warc(read_arc(archives, payloads=False)), precedence, min_bytes)
-    warc.write_warc(warc.as_revisits(as_warc(read_arc(archives)), revisits), folder)
+    with scratch_scope():
+        listed = as_warc(materialize(read_arc(archives, payloads=False))).withColumn("payload", F.expr("binary(NULL)"))
+        marked = warc.as_revisits(listed, warc.find_revisits(listed, precedence, min_bytes))
+        revisits = materialize(marked.where("refers_to IS NOT NULL"))
+        warc.write_warc(union_all([as_warc(read_arc(archives, without=revisits)), revisits]), folder)
 
 
 def _record_id(offset: str) -> str:

@@ -1,7 +1,8 @@
 """What ARC and WARC files share: records in gzip members, HTTP messages and payload digests.
 
 Files are read and written by Spark, so any store that it reaches will do, and a lost task leaves nothing behind. A
-task holds one file as it is stored, which Spark limits to 2 GB, and unpacks it a member at a time.
+task holds one file as it is stored, which Spark limits to 2 GB, and unpacks it a member at a time. The files that
+are written here are therefore cut by size, however much a partition holds.
 """
 
 import base64
@@ -10,6 +11,7 @@ import io
 import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, islice
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -18,7 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from chatterlake.llm.texts import BATCH_BYTES
+from chatterlake.operators.joins import join_matching_nulls
 from chatterlake.sources import files
+from chatterlake.sources.scratch import materialize
+
+FILE_BYTES = 1 << 24
+"""A written file ends with the first record that takes it to this size."""
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_WINDOW = 31
@@ -32,41 +39,77 @@ def read_archives(spark: SparkSession, folder: str, name_pattern: str) -> DataFr
     return reader.load(files.literal(folder)).select("path", "content")
 
 
-def parse_archives(archives: DataFrame, parse: Callable[[BinaryIO], Iterable[dict]], schema: pa.Schema) -> DataFrame:
-    """The records that ``parse`` finds in each file, with its path as ``archive``. Null content has none."""
+def parse_archives(
+    archives: DataFrame,
+    parse: Callable[[BinaryIO], Iterable[dict]],
+    schema: pa.Schema,
+    without: DataFrame | None = None,
+) -> DataFrame:
+    """The records that ``parse`` finds in each file, with its path as ``archive`` and a ``record_no`` from 0.
+
+    Null content has none. Records that ``without`` lists by these two columns are left out as the file is read.
+    """
+
+    def parse_file(path: str, content: bytes, unwanted: dict[int, int]) -> Iterator[pa.RecordBatch]:
+        stream, records, flushed = io.BufferedReader(_Unpacked(content)), [], 0
+        for number, record in enumerate(parse(stream)):
+            if unwanted.get(number // 64, 0) >> number % 64 & 1:
+                continue
+            records.append(record | {"archive": path, "record_no": number})
+            if stream.tell() - flushed > BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(records, schema)
+                records, flushed = [], stream.tell()
+        yield pa.RecordBatch.from_pylist(records, schema)
 
     def parse_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                stream, records, flushed = io.BufferedReader(_Unpacked(content.as_py() or b"")), [], 0
-                for record in parse(stream):
-                    records.append(record | {"archive": path})
-                    if stream.tell() - flushed > BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(records, schema)
-                        records, flushed = [], stream.tell()
-                yield pa.RecordBatch.from_pylist(records, schema)
+            for path, content, unwanted in zip(*batch.columns):
+                yield from parse_file(path.as_py(), content.as_py() or b"", dict(unwanted.as_py() or ()))
 
-    return archives.select("path", "content").mapInArrow(parse_all, from_arrow_schema(schema))
+    return _with_unwanted(archives.select("path", "content"), without).mapInArrow(parse_all, from_arrow_schema(schema))
+
+
+def _with_unwanted(archives: DataFrame, records: DataFrame | None) -> DataFrame:
+    """Add to each file a bitmap of its records among these. At a bit each, Spark can usually leave files in place."""
+    if records is None:
+        return archives.selectExpr("*", "CAST(NULL AS map<bigint, bigint>) AS unwanted")
+    by_word = records.groupBy(F.expr("archive AS path"), F.expr("record_no div 64 AS word"))
+    words = by_word.agg(F.expr("bit_or(shiftleft(1L, int(record_no % 64))) AS bits"))
+    bitmaps = words.groupBy("path").agg(F.expr("map_from_entries(collect_list(struct(word, bits))) AS unwanted"))
+    return join_matching_nulls(archives, materialize(bitmaps), ["path"], "left")
 
 
 def write_archives(
     rows: DataFrame, serialize: Callable[[Iterator[dict]], Iterable[bytes]], folder: str, suffix: str, level: int = 1
 ) -> None:
-    """Write each partition as a file in a new folder, with a gzip member for each record that ``serialize`` yields."""
+    """Write each partition as files of about :data:`FILE_BYTES` in a new folder.
 
-    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ``serialize`` is called once per file and takes its rows one by one. Each record that it yields is a gzip member.
+    """
+
+    def compress_file(waiting: Iterator[dict]) -> bytearray:
         members = bytearray()
-        for record in serialize(row for batch in batches for row in batch.to_pylist()):
+
+        def until_full() -> Iterator[dict]:
+            for row in waiting:
+                yield row
+                if len(members) >= FILE_BYTES:
+                    return
+
+        for record in serialize(until_full()):
             members += _member(record, level)
-            if len(members) > BATCH_BYTES:
-                yield pa.record_batch({"members": [bytes(members[:-1])]})
-                members.clear()
-        if members:
-            yield pa.record_batch({"members": [bytes(members[:-1])]})
+        return members
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = (row for batch in batches for row in batch.to_pylist())
+        while first := list(islice(waiting, 1)):
+            if members := compress_file(chain(first, waiting)):
+                del members[-1]
+                yield pa.record_batch({"members": pa.array([members], pa.binary())})
 
     # Spark's text sink passes bytes on unchanged but ends each row with a separator: here, the member's last byte.
-    chunks = rows.mapInArrow(compress, "members binary").select(F.col("members").cast("string"))
-    chunks.write.text(folder, compression="none", lineSep="\0")
+    contents = rows.mapInArrow(compress, "members binary").select(F.col("members").cast("string"))
+    contents.write.option("maxRecordsPerFile", 1).text(folder, compression="none", lineSep="\0")
     for path in files.glob(rows.sparkSession, f"{files.literal(folder)}/part-*.txt"):
         files.rename(rows.sparkSession, path, path.removesuffix(".txt") + suffix)
 

@@ -85,7 +85,7 @@ def as_revisits(records: DataFrame, revisits: DataFrame) -> DataFrame:
 
 
 def write_warc(records: DataFrame, folder: str) -> None:
-    """Write one ``.warc.gz`` file per partition into a new folder.
+    """Write each partition as ``.warc.gz`` files of bounded size into a new folder.
 
     A record's block is its ``http_headers`` and ``payload``; null is empty. Its header has the :data:`FIELDS` that
     it has a value for, with control characters and spaces in URIs percent-encoded. Other columns are ignored.

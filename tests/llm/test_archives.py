@@ -1,6 +1,7 @@
 import base64
 import gzip
 import hashlib
+import random
 import re
 import uuid
 
@@ -8,7 +9,7 @@ import pytest
 
 from chatterlake.llm import arc, warc
 from chatterlake.llm.archive_files import read_archives
-from tests.support import tuples
+from tests.support import task_bytes, tuples
 
 # All archives here are made up for the tests, and some are deliberately corrupted.
 HEADERS = b"HTTP/1.0 200 OK\r\nContent-Type: text/html\r\n\r\n"
@@ -121,3 +122,29 @@ def test_no_archives_give_no_records_and_a_folder_is_never_replaced(spark, tmp_p
     assert converted(spark, tmp_path / "warc") == []
     with pytest.raises(Exception, match="already exists"):
         converted(spark, tmp_path / "warc")
+
+
+def captures(payloads):
+    fields = b"http://example.org/%d 192.0.2.1 19970102030405 text/html"
+    return FIRST_VERSION[0] + b"".join(record(fields % n, HEADERS + payload) for n, payload in enumerate(payloads))
+
+
+def test_a_large_partition_is_written_as_several_files(spark, tmp_path):
+    payloads = [random.Random(number).randbytes(1_000_000) for number in range(20)]
+    found = converted(spark, tmp_path / "warc", captures(payloads))
+    assert max(path.stat().st_size for path in tmp_path.glob("warc/*.warc.gz")) < 18_000_000
+    assert sorted(row.payload for row in found if row.target_uri and row.intact) == sorted(payloads)
+
+
+def test_payloads_stay_out_of_the_shuffle_when_the_revisits_are_too_many_to_broadcast(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    payloads = [random.Random(number // 3).randbytes(20_000) for number in range(600)]
+    with task_bytes(spark, tmp_path) as moved:
+        arc.convert_to_warc(archives(session, captures(payloads)), f"{tmp_path}/warc")
+    assert moved["shuffled"] < sum(map(len, payloads)) / 10
+    found = warc.with_originals(warc.read_warc(read_archives(spark, f"{tmp_path}/warc", warc.FILE_NAMES)))
+    rows = found.where("record_type <> 'warcinfo'").collect()
+    assert sorted(row.record_type for row in rows) == ["response"] * 200 + ["revisit"] * 400
+    restored = {int(row.target_uri.rpartition("/")[2]): (row.original or row).payload for row in rows}
+    assert restored == dict(enumerate(payloads))

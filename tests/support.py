@@ -64,29 +64,52 @@ class Finished:
 
 
 @contextmanager
-def shuffled_rows(spark, folder):
-    """Yields a counter that holds, after the block, the rows shuffled under each job description."""
-    context, jvm, totals = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
+def logged_events(spark, folder):
+    """Yields a list that holds, after the block, what Spark logged during it."""
+    context, jvm, events = spark.sparkContext._jsc.sc(), spark._jvm, []
     plain = jvm.SparkConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     location = jvm.java.net.URI(folder.as_uri())
     log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", jvm.scala.Option.empty(), location, plain)
     log.start()
+    context.listenerBus().waitUntilEmpty()
     context.addSparkListener(log)
     try:
-        yield totals
+        yield events
         context.listenerBus().waitUntilEmpty()
     finally:
         context.removeSparkListener(log)
         log.stop()
+    events.extend(map(json.loads, (folder / "events").read_bytes().splitlines()))
+
+
+@contextmanager
+def shuffled_rows(spark, folder):
+    """Yields a counter that holds, after the block, the rows shuffled under each job description."""
+    totals = Counter()
+    with logged_events(spark, folder) as events:
+        yield totals
 
     descriptions = {}
-    for event in map(json.loads, (folder / "events").read_bytes().splitlines()):
+    for event in events:
         if event["Event"] == "SparkListenerStageSubmitted":
             descriptions[event["Stage Info"]["Stage ID"]] = event["Properties"].get("spark.job.description")
         elif metrics := event.get("Task Metrics"):
             totals[descriptions.get(event["Stage ID"])] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
 
 
+@contextmanager
+def task_bytes(spark, folder):
+    """Yields a counter that holds, after the block, the bytes that tasks 'shuffled', have 'written' and 'returned'."""
+    totals = Counter()
+    with logged_events(spark, folder) as events:
+        yield totals
+
+    for metrics in filter(None, (event.get("Task Metrics") for event in events)):
+        totals["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+        totals["written"] += metrics["Output Metrics"]["Bytes Written"]
+        totals["returned"] += metrics["Result Size"]
+
+
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
