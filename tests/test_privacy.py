@@ -5,13 +5,15 @@ import json
 from datetime import date
 from pathlib import Path
 
+import pytest
+
 from chatterlake.functions.clock import epoch_to_date
 from chatterlake.jobs import privacy
 from chatterlake.jobs.warehouse import build_warehouse
 from chatterlake.plans import gold
 from chatterlake.schemas import CHAT, HEARTBEAT
 from chatterlake.sources.stored import store
-from tests.support import MIDNIGHT, assert_same_rows, chat, frame, stop_while_writing, write_files
+from tests.support import MIDNIGHT, assert_same_rows, chat, frame, stop_while_writing, task_bytes, write_files
 
 
 def key(user_id):
@@ -62,3 +64,19 @@ def test_erasure_survives_a_stop_and_leaves_other_days_alone(spark, scorer, tmp_
     tables = warehouse.read_all()
     for model in gold.CHAT_FACTS + gold.CHAT_DIMENSIONS:
         assert_same_rows(tables[model.__name__], model(tables["silver_chat"]))
+
+
+@pytest.mark.parametrize("strangers", [0, 300_000])
+def test_a_short_list_is_erased_without_a_shuffle_and_a_long_one_gives_the_same(spark, scorer, tmp_path, strangers):
+    texts = [hashlib.sha512(bytes(number)).hexdigest() for number in range(6000)]
+    rows = [chat(ts=MIDNIGHT + 20.0 * n, user_id=str(n % 6), text=text) for n, text in enumerate(texts)]
+    raw = frame(spark, CHAT, [*rows, chat(msg_type="subgift", event_info='{"recipientId": "3"}')])
+    bronze = store(raw.withColumn("dt", epoch_to_date("ts")), f"{tmp_path}/bronze", "dt")
+    warehouse = build_warehouse(scorer.score(raw), frame(spark, HEARTBEAT, []), f"{tmp_path}/w", "salt", "erasures")
+    requests = spark.range(strangers + 1).selectExpr("string(3 + 10 * id) AS user_id")
+    with task_bytes(spark, tmp_path) as moved:
+        report = privacy.erase_users(bronze, warehouse, requests, "salt")
+    assert strangers or moved["shuffled"] < sum(map(len, texts)) / 10
+    totals = report.where("dt IS NOT NULL").groupBy("table_name").sum("rows_before", "rows_after", "redacted")
+    chats = [(name, 6001, 5001, 1) for name in ("bronze_chat", "silver_chat")]
+    assert_same_rows(totals, [*chats, ("fact_message", 6000, 5000, 0), ("fact_event", 1, 1, 0)])
