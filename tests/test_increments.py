@@ -1,5 +1,6 @@
 """Upserts into stored tables, repeated and interrupted. The chat is made up for the tests."""
 
+import json
 from datetime import date
 from pathlib import Path
 
@@ -7,9 +8,19 @@ from chatterlake.jobs import increments
 from chatterlake.jobs.warehouse import build_warehouse
 from chatterlake.plans import gold, reports
 from chatterlake.plans.silver import silver_chat
+from chatterlake.queries.upkeep import merge_silver_increment
 from chatterlake.schemas import CHAT, DIM_USER, HEARTBEAT
 from chatterlake.sources.stored import NULL_PARTITION, store
-from tests.support import MIDNIGHT, assert_same_rows, chat, frame, stop_while_writing
+from tests.support import (
+    MIDNIGHT,
+    assert_same_rows,
+    chat,
+    frame,
+    session_with,
+    shuffled_rows,
+    stop_while_writing,
+    write_data_folder,
+)
 
 
 def day(number):
@@ -118,3 +129,23 @@ def test_repair_puts_every_row_in_silver_or_in_quarantine(spark, scorer, tmp_pat
     sound, unsound = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("silver", "quarantine"))
     assert_same_rows(sound.select("text", "room_id"), [("0", 1), ("1", 2), ("2", 3), ("3", 1)])
     assert_same_rows(unsound.select("text", "reason"), [("4", "ambiguous"), ("5", "unknown")])
+
+
+def test_storing_and_merging_shuffles_an_untouched_day_once_and_no_crowd_of_copies(spark, tmp_path):
+    history = [chat(text=str(number)) for number in range(3000)]
+    copies = [chat(ts=day(2), bits=number + 1) for number in range(3000)]
+    lines = [("chat_a.jsonl", number, json.dumps(chat(ts=day(number)))) for number in (2, 3)]
+    folder = write_data_folder(tmp_path, chat_raw=history + copies, landing_lines=lines)
+    without_broadcasts = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with shuffled_rows(spark, tmp_path) as shuffled:
+        merged = merge_silver_increment(without_broadcasts, folder).collect()
+    assert sorted(row.outcome for row in merged) == ["inserted", *["kept"] * len(history), "replaced"]
+    assert shuffled.total() < 1.5 * len(history)
+
+
+def test_silver_by_day_has_the_same_rows_in_few_files(spark, many_tasks, scorer, tmp_path):
+    rows = [chat(ts=day(number % 20), text=str(number % 700), bits=-number) for number in range(2000)] + HISTORY + DROP
+    by_day = silver_chat(scorer.score(frame(spark, CHAT, rows)), "salt", by_day=True)
+    silver = store(by_day, f"{tmp_path}/silver", "dt")
+    assert_same_rows(silver.read(), cleaned(spark, scorer, rows))
+    assert len(data_files(silver)) < len(silver.partitions()) + int(spark.conf.get("spark.sql.shuffle.partitions"))
