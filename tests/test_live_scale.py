@@ -8,6 +8,7 @@ from tests.support import MIDNIGHT, chat, logged_events, record, write_data_fold
 QUERIES = [
     "backfill_live_metrics",
     "stream_live_board",
+    "stream_board_panels",
     "stream_live_metrics",
 ]
 
