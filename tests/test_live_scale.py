@@ -36,3 +36,17 @@ def test_tallies_are_never_broadcast(spark, tmp_path, name):
         result = all_queries()[name](spark, folder).toPandas()
     assert (result.msg_count.sum() if "msg_count" in result else result.messages.max()) == len(messages)
     assert max(broadcast_rows(events), default=0) < 10
+
+
+def test_the_rows_of_channels_are_never_broadcast_for_a_panel(spark, tmp_path):
+    # Every channel has chat with an emote, and a heartbeat, in each of two buckets.
+    channels = [f"room{number}" for number in range(40)]
+    contents = [chat(channel=name, text="E1", emotes="1:0-1") for name in channels]
+    contents += [{"channel": name, "viewer_count": 5} for name in channels]
+    records = [record(seq, content, seq // 80, MIDNIGHT + seq // 80 * 15) for seq, content in enumerate(contents * 2)]
+    folder = write_data_folder(tmp_path, stream_records=records)
+    with logged_events(spark, tmp_path) as events:
+        board = all_queries()["stream_board_panels"](spark, folder).toPandas()
+    assert dict(board.panel.value_counts()) == {"tiles": 41, "emotes": 41, "rate": 80, "sentiment": 41, "viewers": 40}
+    assert (board.messages.max(), board.viewers.max()) == (80, 200)
+    assert max(broadcast_rows(events), default=0) < 10
