@@ -3,7 +3,7 @@
 import pytest
 
 from chatterlake.queries import all_queries
-from tests.support import MIDNIGHT, chat, logged_events, record, write_data_folder
+from tests.support import MIDNIGHT, Definitions, chat, logged_events, record, write_data_folder
 
 QUERIES = [
     "backfill_live_metrics",
@@ -50,3 +50,16 @@ def test_the_rows_of_channels_are_never_broadcast_for_a_panel(spark, tmp_path):
     assert dict(board.panel.value_counts()) == {"tiles": 41, "emotes": 41, "rate": 80, "sentiment": 41, "viewers": 40}
     assert (board.messages.max(), board.viewers.max()) == (80, 200)
     assert max(broadcast_rows(events), default=0) < 10
+
+
+def test_the_ids_of_continued_deliveries_are_never_broadcast(spark, tmp_path):
+    # Each of 300 deliveries has a record in each of three seconds, so the cut goes through all and all of them move.
+    records = [record(seq, chat(), seq % 300 * 2, MIDNIGHT + seq // 300) for seq in range(900)]
+    staying, new = record(-1, chat(), 151, MIDNIGHT), record(900, chat(), 601, MIDNIGHT + 2)
+    folder = write_data_folder(tmp_path, stream_records=[staying, *records, new])
+    with logged_events(spark, tmp_path) as events:
+        store = all_queries()["stream_live_metrics"](spark, folder)
+        counts = {item.window_s - MIDNIGHT: item.msg_count for item in store.collect()}
+    assert counts == {0: 1, 2: 901}
+    Definitions(folder).assert_matches("stream_live_metrics", store)
+    assert max(broadcast_rows(events), default=0) < 10
