@@ -110,6 +110,18 @@ def task_bytes(spark, folder):
         totals["returned"] += metrics["Result Size"]
 
 
+@contextmanager
+def scanned_rows(spark, folder):
+    """Yields a counter that holds, after the block, the rows that each stage read from files."""
+    totals = Counter()
+    with logged_events(spark, folder) as events:
+        yield totals
+
+    for event in events:
+        if (metrics := event.get("Task Metrics")) and (rows := metrics["Input Metrics"]["Records Read"]):
+            totals[event["Stage ID"]] += rows
+
+
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 

@@ -13,7 +13,16 @@ from chatterlake.jobs.warehouse import build_warehouse
 from chatterlake.plans import gold
 from chatterlake.schemas import CHAT, HEARTBEAT
 from chatterlake.sources.stored import store
-from tests.support import MIDNIGHT, assert_same_rows, chat, frame, stop_while_writing, task_bytes, write_files
+from tests.support import (
+    MIDNIGHT,
+    assert_same_rows,
+    chat,
+    frame,
+    scanned_rows,
+    stop_while_writing,
+    task_bytes,
+    write_files,
+)
 
 
 def key(user_id):
@@ -80,3 +89,33 @@ def test_a_short_list_is_erased_without_a_shuffle_and_a_long_one_gives_the_same(
     totals = report.where("dt IS NOT NULL").groupBy("table_name").sum("rows_before", "rows_after", "redacted")
     chats = [(name, 6001, 5001, 1) for name in ("bronze_chat", "silver_chat")]
     assert_same_rows(totals, [*chats, ("fact_message", 6000, 5000, 0), ("fact_event", 1, 1, 0)])
+
+
+def stored_layers(spark, scorer, folder, rows):
+    raw = frame(spark, CHAT, rows)
+    bronze = store(raw.withColumn("dt", epoch_to_date("ts")), f"{folder}/bronze", "dt")
+    return bronze, build_warehouse(scorer.score(raw), frame(spark, HEARTBEAT, []), f"{folder}/w", "salt", "erasures")
+
+
+def test_the_dimensions_cost_no_further_pass_over_silver(spark, scorer, tmp_path):
+    rows = [chat(user_id=str(number % 10), text=str(number)) for number in range(1000)]
+    bronze, warehouse = stored_layers(spark, scorer, tmp_path, rows)
+    with scanned_rows(spark, tmp_path) as scanned:
+        privacy.erase_users(bronze, warehouse, frame(spark, "user_id string", [("3",)]), "salt")
+    # Bronze, Silver and the message fact are each counted, staged and copied back.
+    assert sum(count > len(rows) / 2 for count in scanned.values()) == 9
+
+
+def test_erasure_copes_with_nulls_repeats_and_escaped_keys(spark, scorer, tmp_path):
+    gifts = ['{"recipientId": "42"}', r'{"\u0072ecipientId": "42"}', r'{"recipientId": "\u00342"}']
+    others = [None, "", "{}", '{"recipientId": 42}', '{"recipientId": "42"', '{"RecipientId": "42"}']
+    staying = [chat(text=str(number), event_info=payload) for number, payload in enumerate(gifts + others)]
+    staying += [chat(user_id=None, ts=None, room_id=2, channel=None), chat(room_id=None)]
+    leaving = [chat(user_id="42"), chat(user_id="42", ts=MIDNIGHT + 86_400.0, channel="renamed", event_info=gifts[0])]
+    bronze, warehouse = stored_layers(spark, scorer, tmp_path, 2 * (staying + leaving))
+
+    report = privacy.erase_users(bronze, warehouse, frame(spark, "user_id string", [("42",), ("42",), (None,)]), "salt")
+    days = [(date(2026, 1, 1), 22, 20, 6), (date(2026, 1, 2), 2, 0, 0), (None, 2, 2, 0)]
+    assert_same_rows(report.where("table_name = 'bronze_chat'").drop("table_name"), days)
+    assert_same_rows(warehouse.table("dim_channel").read(), [(1, "alpha"), (2, None)])
+    assert_same_rows(warehouse.table("dim_date").read().select("date_key"), [(date(2026, 1, 1),), (None,)])
