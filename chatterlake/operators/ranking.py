Number received messages where they lie in append_to_streams

Symptom: To give each record its send_no, append_to_streams sorted all that the consumer had stored, wrote a second copy and read that twice, although publishes already arrive in runs per key.
Evidence: For 2,219,439 records it read 16,013,575 rows, shuffled 535 MB and took 86 CPU seconds and 0.64 GB of disk, with 75 MB peak task memory. Numbering made four of the full scans and 357 MB of the shuffle.
Fix: number_rows counts a log's runs of consecutive offsets in one scan without payloads and numbers the rows from those counts. Logs with gaps, overlaps or null offsets are still sorted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 963 -> 462 s, shuffle 5.51 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 7.26 -> 4.42 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 4350 -> 1818 s, shuffle 33.85 -> 11.00 GB, spill 0.00 -> 0.00 GB, read 45.17 -> 27.41 GB, longest task 52 -> 23 s, peak JVM execution memory of a task 336 -> 235 MB; with hot keys, at 1 GB of input CPU 717 -> 455 s, shuffle 5.68 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 7.41 -> 4.50 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 336 -> 201 MB.

@@ -10,6 +10,9 @@ from chatterlake.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
+MAX_RUNS_PER_KEY = 100_000
+"""One task adds up the runs of a key. A log that cuts a key into more of them than this is sorted instead."""
+
 
 def sort_evenly(rows: DataFrame, order: Order) -> DataFrame:
     """A global sort in which a mass of tied rows is still spread over many tasks.
@@ -20,26 +23,63 @@ def sort_evenly(rows: DataFrame, order: Order) -> DataFrame:
     return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
 
 
-def number_as_stored(stored: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+def number_as_stored(stored: DataFrame, keys: Sequence[str], name: str, shifts: DataFrame | None = None) -> DataFrame:
     """Number rows from 1 per key, in the order in which they lie in a Parquet folder sorted by those keys.
 
     A row's number is its position in its file plus the key's rows in earlier files, so the only window is over
-    one count per key and file. If ``stored`` scans several folders, each is numbered on its own.
+    one count per key and file. If ``stored`` scans several folders, each is numbered on its own. For rows that
+    follow each other in another way than by file name, ``shifts`` says what to add to the positions of each run.
     """
+    placed = _placed(stored)
+    shifts = _file_shifts(placed, keys) if shifts is None else shifts
+    shifted = join_matching_nulls(placed, shifts, shifts.drop("_shift").columns)
+    return shifted.selectExpr(*stored.columns, f"_index + _shift AS {name}")
+
+
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str, is_log: bool = False) -> DataFrame:
+    """``row_number`` as a bigint, for groups of any size; without keys it numbers the whole table.
+
+    ``is_log`` says that ``rows`` scans Parquet files and that ``order`` names columns, the last an integer offset.
+    If each key then turns out to lie in runs of consecutive offsets, the rows are neither sorted nor copied.
+    """
+    if is_log:
+        *leading, offset = order
+        # Along a run, the offset and the position in the file rise in step.
+        log = rows.selectExpr("*", f"try_subtract({offset}, _metadata.row_index) AS _run")
+        if (shifts := _run_shifts(_placed(log), keys, leading)) is not None:
+            return number_as_stored(log, keys, name, shifts).drop("_run")
+    return number_as_stored(materialize(sort_evenly(rows, [*keys, *order])), keys, name)
+
+
+def _placed(stored: DataFrame) -> DataFrame:
+    """Add each row's file, as a path and as an id that makes a much shorter join key, and its position there."""
     placed = stored.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _index")
+    return placed.withColumn("_file_id", F.xxhash64("_file"))
+
+
+def _file_shifts(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
     pieces = placed.groupBy("_file", *keys).agg(F.expr("count(*) AS _rows"), F.expr("max(_index) AS _last"))
     run = ", ".join([r"regexp_replace(_file, r'[^/]+\z', '')", *keys])
     file_order = r"int(regexp_extract(_file, r'/part-([0-9]+)[^/]*\z')), length(_file), _file"
-    shifts = pieces.selectExpr(
+    return pieces.selectExpr(
         "_file", *keys, f"sum(_rows) OVER (PARTITION BY {run} ORDER BY {file_order}) - _last AS _shift"
     )
-    shifted = join_matching_nulls(placed, shifts, ["_file", *keys])
-    return shifted.selectExpr(*stored.columns, f"_index + _shift AS {name}")
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
-    """``row_number`` as a bigint, for groups of any size; without keys it numbers the whole table."""
-    return number_as_stored(materialize(sort_evenly(rows, [*keys, *order])), keys, name)
+def _run_shifts(placed: DataFrame, keys: Sequence[str], leading: Sequence[str]) -> DataFrame | None:
+    """The shift of each run of a log, or ``None`` if a key's runs have gaps, overlap or are too many."""
+    run = ["_file_id", *keys, *leading, "_run"]
+    extent = ("count(*) AS _rows", "min(_index) AS _first", "max(_index) AS _last")
+    runs = materialize(placed.groupBy(*run).agg(*map(F.expr, extent)))
+    is_scattered = F.expr(f"bool_or(_run IS NULL OR _rows <= _last - _first) OR count(*) > {MAX_RUNS_PER_KEY}")
+    if not runs.groupBy(*keys).agg(is_scattered.alias("_scattered")).where("_scattered").isEmpty():
+        return None
+
+    start, end = (F.struct(*leading, F.expr(f"_run + {edge} AS _offset")) for edge in ("_first", "_last"))
+    in_order = Window.partitionBy(*keys).orderBy(start)
+    shift, overlaps = F.sum("_rows").over(in_order) - F.col("_last"), F.lag(end).over(in_order) >= start
+    shifts = runs.withColumns({"_shift": shift, "_overlaps": overlaps})
+    return shifts.select(*run, "_shift") if shifts.where("_overlaps").isEmpty() else None
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, size: int) -> DataFrame:

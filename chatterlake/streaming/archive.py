@@ -94,4 +94,5 @@ class ReceiveMessages(StreamJob):
 
     def result(self) -> DataFrame:
         """The messages, with ``send_no``: their place from 1 in the order of receipt within their topic and key."""
-        return number_rows(self._received.read(), ["topic", "key"], ["turn", "offset"], "send_no").drop("turn")
+        received, has_files = self._received.read(), not self._received.is_new()
+        return number_rows(received, ["topic", "key"], ["turn", "offset"], "send_no", is_log=has_files).drop("turn")

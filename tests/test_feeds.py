@@ -9,9 +9,13 @@ import pytest
 
 from chatterlake import schemas
 from chatterlake.jobs import feeds
+from chatterlake.operators import ranking
 from chatterlake.queries.ingest import publish_keyed_records
 from chatterlake.queries.streams import append_to_streams
-from tests.support import Definitions, frame
+from chatterlake.streaming.archive import ReceiveMessages
+from tests.support import Definitions, assert_same_rows, frame, scanned_rows
+
+MESSAGE = "topic string, key string, value string, offset bigint"
 
 
 def spelled(text):
@@ -72,3 +76,46 @@ def test_an_interrupted_publish_is_completed_without_doubling_a_record(spark, tm
     assert feeds.publish_keyed({"chat": rows, "viewers": rows}, str(tmp_path)) == 1
     published = feeds.read_published(spark, str(tmp_path), 1).collect()
     assert sorted(row.stream_name for row in published) == ["chat", "viewers"]
+
+
+def messages(key, *offsets):
+    return [("chat", key, f"message {offset}", offset) for offset in offsets]
+
+
+def receive(spark, folder, batches):
+    """A consumer that has stored each batch, a list of files, and the rows that it should give."""
+    consumer, sent, expected = ReceiveMessages(spark, str(folder)), Counter(), []
+    for number, pieces in enumerate(batches):
+        tasks = spark.sparkContext.parallelize(pieces, len(pieces)).flatMap(list)
+        consumer.process(spark.createDataFrame(tasks, MESSAGE), number)
+        for row in sorted(sum(pieces, []), key=lambda row: (row[3] is not None, row[3])):
+            sent[row[:2]] += 1
+            expected.append((*row, sent[row[:2]]))
+    return consumer, expected
+
+
+@pytest.mark.parametrize(("most_runs", "passes"), [(4, 2), (3, 5)])
+def test_runs_of_messages_are_numbered_where_they_lie(spark, tmp_path, monkeypatch, many_tasks, most_runs, passes):
+    monkeypatch.setattr(ranking, "MAX_RUNS_PER_KEY", most_runs, raising=False)
+    mixed = messages("1", *range(400, 600)) + messages(None, *range(600, 700)) + messages("1", *range(100))
+    batches = [[mixed, messages("1", *range(100, 400))], [messages("1", *range(50)) + messages("2", 50)]]
+    consumer, expected = receive(spark, tmp_path, batches)
+    with scanned_rows(spark, tmp_path) as scanned:
+        assert_same_rows(consumer.result(), expected)
+    assert list(scanned.values()).count(len(expected)) == passes
+
+
+ODD_BATCHES = {
+    "nothing yet": [],
+    "no rows": [[[]]],
+    "keys take turns": [[messages("1", 0) + messages(None, 1) + messages("1", 2) + messages(None, 3)]],
+    "offsets fall and jump": [[messages("1", 9, 5, 3), messages("1", 4, 70)]],
+    "offsets repeat": [[messages("1", 0, 1, 2), messages("1", 0, 1, 2)]],
+    "offsets are null or extreme": [[messages("1", None, None, -(2**63), 2**63 - 1)]],
+}
+
+
+@pytest.mark.parametrize("case", ODD_BATCHES)
+def test_messages_in_any_other_layout_are_numbered_by_offset_too(spark, tmp_path, case):
+    consumer, expected = receive(spark, tmp_path, ODD_BATCHES[case])
+    assert_same_rows(consumer.result(), expected)
