@@ -7,7 +7,7 @@ merge finds nothing to change, and could not know that they were still due.
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from chatterlake.jobs.warehouse import Warehouse
@@ -18,11 +18,13 @@ from chatterlake.plans.reports import daily_totals
 from chatterlake.plans.silver import PREFERENCE, SILVER_KEY
 from chatterlake.session import run_concurrently
 from chatterlake.sources.scratch import materialize
-from chatterlake.sources.stored import StoredTable, partitions_of, store
+from chatterlake.sources.stored import StoredTable, partition_names, partitions_of, store
 
 # A resent payload may be spaced differently, which must not make it count as a correction.
 _STANDING = ", ".join(f"{name} IS NULL, {name}" for name in PREFERENCE if name != "event_info")
 
+_IS_CORRECTION = "outcome = 'replaced'"
+
 
 @dataclass(frozen=True)
 class SilverChanges:
@@ -57,7 +59,7 @@ class SilverChanges:
         return self._against_corrections("left_anti")
 
     def _against_corrections(self, how: str) -> DataFrame:
-        corrections = self.rows.where("outcome = 'replaced'").select(*SILVER_KEY)
+        corrections = self.rows.where(_IS_CORRECTION).select(*SILVER_KEY)
         return join_matching_nulls(self.silver.read(self.corrected_days), corrections, SILVER_KEY, how)
 
 
@@ -73,13 +75,14 @@ def find_silver_changes(silver: StoredTable, increment: DataFrame) -> SilverChan
     # Unlike the outer join below, this semi-join lets Spark leave the stored days in place if the increment is small.
     matches = join_matching_nulls(touched, increment.select(*SILVER_KEY), SILVER_KEY, "left_semi")
     stored = matches.selectExpr(*SILVER_KEY, f"struct({_STANDING}) AS stored")
+    days = Observation()
     changes = materialize(
         join_matching_nulls(increment, stored, SILVER_KEY, "left")
         .where(f"stored IS NULL OR struct({_STANDING}) < stored")
         .selectExpr(*increment.columns, "IF(stored IS NULL, 'inserted', 'replaced') AS outcome")
+        .observe(days, partition_names("dt").alias("all"), partition_names("dt", _IS_CORRECTION).alias("corrected"))
     )
-    corrections = changes.where("outcome = 'replaced'")
-    return SilverChanges(silver, changes, partitions_of(changes, "dt"), partitions_of(corrections, "dt"))
+    return SilverChanges(silver, changes, set(days.get["all"]), set(days.get["corrected"]))
 
 
 def merge_silver(silver: StoredTable, increment: DataFrame, totals: StoredTable | None = None) -> SilverChanges:

@@ -1,9 +1,12 @@
 """Upserts into stored tables, repeated and interrupted. The chat is made up for the tests."""
 
 import json
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
+import pytest
+
 from chatterlake.jobs import increments
 from chatterlake.jobs.warehouse import build_warehouse
 from chatterlake.plans import gold, reports
@@ -16,6 +19,7 @@ from tests.support import (
     assert_same_rows,
     chat,
     frame,
+    scanned_rows,
     session_with,
     shuffled_rows,
     stop_while_writing,
@@ -149,3 +153,26 @@ def test_silver_by_day_has_the_same_rows_in_few_files(spark, many_tasks, scorer,
     silver = store(by_day, f"{tmp_path}/silver", "dt")
     assert_same_rows(silver.read(), cleaned(spark, scorer, rows))
     assert len(data_files(silver)) < len(silver.partitions()) + int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_a_merge_spends_no_pass_on_absent_crowds_or_on_listing_its_days(spark, tmp_path):
+    history = [chat(text=str(number % 2500)) for number in range(3100)]
+    drop = [chat(ts=day(2), text=str(number)) for number in range(70)]
+    # The first line is already stored, so the changes are one row fewer than the increment.
+    lines = [("chat_a.jsonl", number, json.dumps(row)) for number, row in enumerate([history[0], *drop], start=1)]
+    folder = write_data_folder(tmp_path, chat_raw=history, landing_lines=lines)
+    with scanned_rows(spark, tmp_path) as scanned:
+        merged = merge_silver_increment(spark, folder)
+    passes = Counter(scanned.values())
+    assert (passes[len(history)], passes[len(drop)]) == (3, 1)
+    assert_same_rows(merged.groupBy("outcome").count(), [("inserted", 70), ("kept", 2500)])
+
+
+@pytest.mark.parametrize("drop", [[], [chat(text=None)], 2 * [chat(ts=None, user_id=None, msg_type=None, bits=-1)]])
+@pytest.mark.parametrize("history", [[], 2 * [chat(), chat(text=None), chat(ts=None, user_id=None, msg_type=None)]])
+def test_empty_null_and_repeated_rows_merge_like_a_rebuild(spark, scorer, tmp_path, history, drop):
+    silver = store(silver_chat(scorer.score(frame(spark, CHAT, history)), "salt", by_day=True), f"{tmp_path}/s", "dt")
+    changes = increments.merge_silver(silver, cleaned(spark, scorer, drop))
+    days = {NULL_PARTITION for row in drop if row["text"]}
+    assert (changes.days, changes.corrected_days) == (days, days if history else set())
+    assert_same_rows(silver.read(), cleaned(spark, scorer, history + drop))
